@@ -7,6 +7,7 @@ STATS = "operations_stats"
 CHILDREN = (VESSELS, PEOPLE, STATS)
 SOURCES = (OPERATIONS, *CHILDREN)
 
+LINE = "line_no"
 KEY = "operation_id"
 ALERT = "date_heure_reception_alerte"
 END = "date_heure_fin_operation"
@@ -86,6 +87,39 @@ _COLUMNS_BY_WIDTH = {
 }
 TEXT_WIDTHS = {column: width for width, columns in _COLUMNS_BY_WIDTH.items() for column in columns}
 
+# The publisher's own names for the columns that go by a shorter one here.
+_LONG_OUTCOMES = {
+    "autonomes": "tirees_daffaire_seule",
+    "sans_objet": "impliquees_dans_fausse_alerte",
+    "deces_acc": "decedees_accidentellement",
+    "deces_nat": "decedees_naturellement",
+    "deces_disp": "tous_deces_ou_disparues",
+}
+_LONG_VESSEL_KINDS = {
+    "loisirs": "loisirs_nautiques",
+    "moteur_moins_8m": "plaisance_a_moteur_moins_8m",
+    "moteur_plus_8m": "plaisance_a_moteur_plus_8m",
+    "voile_legere": "plaisance_voile_legere",
+    "vehicule_nautique": "vehicule_nautique_a_moteur",
+    "autre_loisir": "autre_loisir_nautique",
+}
+_VESSEL_KINDS = {
+    column.removeprefix("nombre_").removeprefix("flotteurs_"): column
+    for column in (*VESSEL_COUNTS, *VESSEL_DETAIL_COUNTS)
+    if column != "nombre_aeronefs_impliques"
+}
+SHORT_NAMES = {
+    "cross": "centre",
+    "date": "date_operation",
+    "distance_cote_milles_nautiques": "distance_cote_milles",
+    **{
+        f"nombre_personnes_{_LONG_OUTCOMES.get(outcome, outcome)}{ending}": f"nombre_{group}_{outcome}"
+        for group, ending in (("personnes", ""), ("sans_clan", "_sans_clandestins"))
+        for outcome in _PEOPLE_OUTCOMES
+    },
+    **{f"nombre_flotteurs_{_LONG_VESSEL_KINDS.get(kind, kind)}_impliques": name for kind, name in _VESSEL_KINDS.items()},
+}
+
 # A tag that some extracts append to their column names.
 HEADER_TAG = "_m999"
 

@@ -38,6 +38,16 @@ def read_images(rows: DataFrame, types: Mapping[str, str], **images: str) -> Dat
     return rows.withColumns({image: F.expr(_typed(name(image), types)) for image in images})
 
 
+def compare_images(rows: DataFrame, types: Mapping[str, str], one: str, other: str, column: str, only_if: str) -> DataFrame:
+    """Add whether two images are equal in all typed fields; null where `only_if` is not true.
+
+    Images are parsed only where their text differs.
+    """
+    differs = f"({only_if}) and {one} is distinct from {other}"
+    rows = read_images(rows, types, _one=f"if({differs}, {one}, null)", _other=f"if({differs}, {other}, null)")
+    return rows.selectExpr("* except (_one, _other)", f"if({only_if}, not ({differs}) or _one = _other, null) as {name(column)}")
+
+
 def is_json_object(text: str) -> str:
     """SQL that tells whether the text is one well-formed JSON object and nothing else."""
     return f"exists(array({_parsed(text, {})}), parsed -> ({_is_whole('parsed')}) is true)"

@@ -1,5 +1,7 @@
 """Positions on the Earth, taken as a sphere."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 EARTH_RADIUS_KM = 6371.0
@@ -19,6 +21,11 @@ def with_unit_vector(rows: DataFrame) -> DataFrame:
     )
 
 
+def chord(km: float) -> float:
+    """The straight-line distance on the unit sphere that a distance along a great circle amounts to."""
+    return 2 * math.sin(km / EARTH_RADIUS_KM / 2)
+
+
 def distance_km(one: str, other: str) -> str:
     """SQL for the great-circle distance between two structs or aliases that have a latitude and a longitude."""
     north = f"pow(sin(radians({other}.latitude - {one}.latitude) / 2), 2)"

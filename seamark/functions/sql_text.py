@@ -32,3 +32,8 @@ def labels_that_hold(conditions: Mapping[str, str]) -> str:
         return "cast(null as string)"
     parts = ", ".join(f"if({conditions[label]}, {literal(label)}, null)" for label in sorted(conditions))
     return f"nullif(concat_ws(',', {parts}), '')"
+
+
+def rows_where(rows: Mapping[str, str]) -> str:
+    """A generator of one row per condition: the given named values where it is true, and else all nulls."""
+    return f"inline(array({', '.join(f'if({condition}, struct({values}), null)' for condition, values in rows.items())}))"

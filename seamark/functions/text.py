@@ -59,6 +59,31 @@ def clean_text_columns(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(clean_batches, rows.schema.toNullable())
 
 
+def count_cleaned_values(texts: DataFrame) -> DataFrame:
+    """Condense a table of text to `column_name`, `cleaned`, `is_empty` and `n_rows`, per value and batch of rows.
+
+    `is_empty` speaks of the value as it was, and is null for a null.
+    """
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.concat_batches(map(_count_values, batch.schema.names, batch.columns))
+
+    return texts.mapInArrow(count_batches, "column_name string, cleaned string, is_empty boolean, n_rows bigint")
+
+
+def unless_marker(text: str) -> str:
+    """SQL for the text unchanged, or null if it is exactly a missing-value marker."""
+    return f"if({text} in ({sql_text.literals(MISSING_MARKERS)}), null, {text})"
+
+
+def _count_values(column: str, values: pa.Array) -> pa.RecordBatch:
+    distinct, counts = pc.value_counts(values).flatten()
+    names = pa.repeat(pa.scalar(column, values.type), len(distinct))
+    columns = [names, _clean_batch(distinct), pc.equal(distinct, ""), counts]
+    return pa.record_batch(columns, ["column_name", "cleaned", "is_empty", "n_rows"])
+
+
 def _fold_distinct(values: pa.Array) -> pa.Array:
     accented = pc.invert(pc.string_is_ascii(values))
     encoded = values.filter(accented).cast(pa.large_binary()).to_pylist()
@@ -79,8 +104,3 @@ def _clean_batch(values: pa.Array) -> pa.Array:
     markers = pa.array(MISSING_MARKERS, values.type)
     missing = pc.or_(pc.is_in(encoded.dictionary, markers), pc.is_in(folded, markers))
     return pc.if_else(missing, None, folded).take(encoded.indices)
-
-
-def unless_marker(text: str) -> str:
-    """SQL for the text unchanged, or null if it is exactly a missing-value marker."""
-    return f"if({text} in ({sql_text.literals(MISSING_MARKERS)}), null, {text})"

@@ -26,11 +26,9 @@ def midnight(date: str) -> Column:
     return F.expr(f"timestamp_seconds(unix_date({date}) * 86400L)")
 
 
-def clock_text(instant: str) -> Column:
-    """The instant as 'YYYY-MM-DD HH:MM:SS', with any fraction cut."""
-    second = f"pmod(unix_seconds({instant}), 86400)"
-    clock = F.expr(f"format_string(' %02d:%02d:%02d', {second} div 3600, {second} div 60 % 60, {second} % 60)")
-    return F.concat(day(instant).cast("string"), clock)
+def clock_text(instant: str) -> str:
+    """SQL for the instant as 'YYYY-MM-DD HH:MM:SS', with any fraction cut."""
+    return f"string(timestampadd(second, unix_seconds({instant}), timestamp_ntz'1970-01-01'))"
 
 
 def moment(when: datetime) -> Column:

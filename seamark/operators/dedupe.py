@@ -19,13 +19,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ex
     return _pick(rows, keys, order, F.max_by, extras)
 
 
-def mark_later_repeats(rows: DataFrame, key: str, position: str, column: str) -> DataFrame:
-    """Add a flag for the rows whose key also occurs at a lower position.
+def mark_later_repeats(rows: DataFrame, key: str, position: str, column: str, among: DataFrame) -> DataFrame:
+    """Add a flag for the rows whose key occurs at a lower position in `among`.
 
     Only the two narrow columns are shuffled as long as repeated keys are rare, which suits wide tables.
     """
-    firsts = rows.groupBy(key).agg(F.min(position).alias("_first"), F.count("*").alias("_rows"))
-    marked = lookup(rows, firsts.where("_rows > 1").drop("_rows"), [key], expect_few=True)
+    firsts = among.groupBy(key).agg(F.min(position).alias("_first"), F.count("*").alias("_rows"))
+    marked = lookup(rows, firsts.where("_rows > 1").drop("_rows"), [key], like=among, expect_few=True)
     return marked.withColumn(column, F.expr(f"({name(position)} > _first) is true")).drop("_first")
 
 

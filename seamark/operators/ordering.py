@@ -1,12 +1,12 @@
 """Running totals, neighbours and row numbers per key, without handing a whole key to one task.
 
 A window sends all rows of a key to the same task. Here a key that is too large is cut into consecutive slices of its
-order. Each slice is a window of its own, and is handed what the slices around it add up to as two extra rows.
+order. Each slice is a window of its own, and is afterwards joined to what the slices around it add up to.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -14,7 +14,6 @@ from seamark.functions.sql_text import name, names
 from seamark.operators.sizing import sample_slices
 
 _CUT_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_CARRIED_IN, _OWN, _CARRIED_BACK = 0, 1, 2
 
 
 class KeyOrder:
@@ -33,6 +32,10 @@ class KeyOrder:
         self._cut_type = ArrayType(positions.schema.toNullable())
         self._cuts = self._choose_cuts(positions)
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_slice`. Successive scans of rows that keep this column share one shuffle and one sort."""
+        return rows if "_slice" in rows.columns else rows.withColumn("_slice", self._slice())
+
     def scan(
         self,
         rows: DataFrame,
@@ -43,27 +46,32 @@ class KeyOrder:
     ) -> DataFrame:
         """Add columns computed along each key's order. Each mapping goes from a new name to an SQL expression.
 
-        `totals` sum up to and including the row; `before` and `after` take the nearest earlier or later row's value
-        that is not null.
+        `totals` sum values that are never null, up to and including the row; `before` and `after` take the nearest
+        earlier or later row's value that is not null.
         """
-        totals, before, after = totals or {}, before or {}, after or {}
+        groups = totals or {}, before or {}, after or {}
         columns = [name(column) for column in rows.columns]
-        rows = rows.selectExpr("*", *(f"{value} as {name(new)}" for new, value in {**totals, **before, **after}.items()))
-        rows = rows.withColumns({"_slice": self._slice(), "_part": F.lit(_OWN)})
-        if self._cuts:
-            rows = rows.unionByName(self._carried(rows, totals, before, after), allowMissingColumns=True)
-        window = f"partition by {names([*self._keys, '_slice'])} order by {names(['_part', *self._order])}"
-        scanned = rows.selectExpr(
+        values = [f"{value} as {name(new)}" for group in groups for new, value in group.items()]
+        totals, before, after = ([name(new) for new in group] for group in groups)
+        rows = self.sliced(rows).selectExpr("*", *values)
+
+        window = f"partition by {names([*self._keys, '_slice'])} order by {names(self._order)}"
+        within_slice = _along(window, "current row", totals, before, after)
+        if not self._cuts:
+            return rows.selectExpr(*columns, *within_slice)
+
+        place = f"struct({names([*self._keys, '_slice'])}) as _place"
+        around = self._around_slices(rows, totals, before, after)
+        around = around.selectExpr(place, f"struct({', '.join([*totals, *before, *after])}) as _around")
+        scanned = rows.selectExpr(*columns, place, *within_slice).join(F.broadcast(around), "_place", "left")
+        return scanned.selectExpr(
             *columns,
-            "_part",
-            *(f"sum({new}) over ({window} rows unbounded preceding) as {new}" for new in map(name, totals)),
-            *(f"lag({new}) ignore nulls over ({window}) as {new}" for new in map(name, before)),
-            *(f"lead({new}) ignore nulls over ({window}) as {new}" for new in map(name, after)),
+            *(f"{new} + coalesce(_around.{new}, 0) as {new}" for new in totals),
+            *(f"coalesce({new}, _around.{new}) as {new}" for new in [*before, *after]),
         )
-        return scanned.where(f"_part = {_OWN}").drop("_part")
 
     def _choose_cuts(self, positions: DataFrame) -> list:
-        """One cut for each slice of a large key: about two per shuffle partition at most."""
+        """One cut for each slice of a large key: about four per shuffle partition at most, whatever the data."""
         sample = sample_slices(positions)
         if sample is None:
             return []
@@ -90,26 +98,17 @@ class KeyOrder:
 
         return F.when(self._is_split(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
 
-    def _carried(self, rows: DataFrame, totals: Mapping, before: Mapping, after: Mapping) -> DataFrame:
-        """For each slice of a split key, one row that stands for all earlier slices and one for all later ones."""
-        totals, before, after = ([name(new) for new in group] for group in (totals, before, after))
-        place = f"struct({names(self._order)})"
+    def _around_slices(self, rows: DataFrame, totals: list[str], before: list[str], after: list[str]) -> DataFrame:
+        """What the other slices hold for each slice of a split key. That is two rows per cut at most."""
+        position = f"struct({names(self._order)})"
         summaries = [
             *(f"sum({new}) as {new}" for new in totals),
-            *(f"max_by({new}, if({new} is null, null, {place})) as {new}" for new in before),
-            *(f"min_by({new}, if({new} is null, null, {place})) as {new}" for new in after),
+            *(f"max_by({new}, if({new} is null, null, {position})) as {new}" for new in before),
+            *(f"min_by({new}, if({new} is null, null, {position})) as {new}" for new in after),
         ]
         slices = rows.where(self._is_split()).groupBy(*self._keys, "_slice").agg(*map(F.expr, summaries))
         window = f"partition by {names(self._keys) or '0'} order by _slice"
-        earlier = "rows between unbounded preceding and 1 preceding"
-        around = slices.selectExpr(
-            *map(name, self._keys),
-            "_slice",
-            *(f"sum({new}) over ({window} {earlier}) as {new}" for new in totals),
-            *(f"lag({new}) ignore nulls over ({window}) as {new}" for new in before),
-            *(f"lead({new}) ignore nulls over ({window}) as {new}" for new in after),
-        )
-        return around.selectExpr("*", f"explode(array({_CARRIED_IN}, {_CARRIED_BACK})) as _part")
+        return slices.selectExpr(*map(name, self._keys), "_slice", *_along(window, "1 preceding", totals, before, after))
 
 
 def number_rows(
@@ -120,17 +119,31 @@ def number_rows(
     return numbered.withColumn(column, F.col(column) + after)
 
 
-def ids_from_position(rows: DataFrame, position: str, column: str, *, like: DataFrame) -> DataFrame:
-    """Give rows positive ids that follow a unique position, with gaps but without a shuffle.
+def ids_from_position(rows: DataFrame, position: str, column: str, *, like: DataFrame, after: int = 0) -> DataFrame:
+    """Give rows ids above `after` that follow a unique position, with gaps but without a shuffle.
 
-    `like` holds all positions. Only if they span more than 63 bits are the rows numbered one by one instead.
+    `like` holds all positions. Only if they lie so far apart that they would use up a good part of the ids are the
+    rows numbered one by one instead.
     """
     first, last = like.agg(F.min(position), F.max(position)).first()
-    if first is not None and last - first + 1 >= 2**63:
-        return number_rows(rows, [position], column, like=like)
-    return rows.withColumn(column, F.col(position) - F.lit(first).cast("bigint") + 1)
+    if first is not None and after + last - first >= 2**53:
+        return number_rows(rows, [position], column, after=after, like=like)
+    return rows.withColumn(column, F.expr(f"{name(position)} - ({first or 0}L) + ({after + 1}L)"))
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column], count: int, column: str) -> DataFrame:
+    """The first `count` rows in the given order, numbered from 1. Each task passes on only its own best rows."""
+    return rows.orderBy(*order).limit(count).withColumn(column, F.row_number().over(Window.orderBy(*order)))
 
 
 def highest(rows: DataFrame, column: str) -> int:
     """The greatest value of an id column, or 0 without rows."""
     return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
+
+
+def _along(window: str, sum_until: str, totals: list[str], before: list[str], after: list[str]) -> list[str]:
+    return [
+        *(f"sum({new}) over ({window} rows between unbounded preceding and {sum_until}) as {new}" for new in totals),
+        *(f"lag({new}) ignore nulls over ({window}) as {new}" for new in before),
+        *(f"lead({new}) ignore nulls over ({window}) as {new}" for new in after),
+    ]

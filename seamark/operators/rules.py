@@ -35,15 +35,19 @@ class Rule:
 
 @dataclass(frozen=True)
 class Unique:
-    """No two rows share these columns. All rows of a repeated key fail, and a key with a null never repeats."""
+    """No two rows share these columns. All rows of a repeated key fail, and a key with a null never repeats.
+
+    `taken` holds keys that rows outside the table have already, such as those of a stream's earlier batches.
+    """
 
     name: str
     keys: tuple[str, ...]
     column: str | None = None
+    taken: DataFrame | None = None
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """A row's key, unless null, is in `parent`, which has one row per key.
 
     `keys` maps the row's columns to the parent's. The parent's other columns can be used in the schema's rules.
@@ -65,7 +69,7 @@ class TableSchema:
     """
 
     fields: tuple[Field, ...]
-    rules: tuple[Rule | Unique | Reference, ...] = ()
+    rules: tuple[Rule | Unique | ForeignKey, ...] = ()
     prepare: Callable[[DataFrame], DataFrame] | None = None
     on_missing: Literal["null", "reject", "raise"] = "null"
     closed: bool = False
@@ -86,6 +90,15 @@ class TableSchema:
         fields = tuple(field for field in self.fields if field.name in names)
         return replace(self, fields=fields, rules=tuple(rule for rule in self.rules if rule.column in names))
 
+    def row_by_row(self) -> "TableSchema":
+        """The schema without the rules that look at other rows."""
+        return replace(self, rules=tuple(rule for rule in self.rules if isinstance(rule, Rule)))
+
+    def with_taken_keys(self, taken: DataFrame) -> "TableSchema":
+        """The schema whose `Unique` rules also count the given keys."""
+        rules = (replace(rule, taken=taken) if isinstance(rule, Unique) else rule for rule in self.rules)
+        return replace(self, rules=tuple(rules))
+
     def decisive(self) -> "TableSchema":
         """The schema without the fields that cannot change a verdict, for jobs that need no values."""
         used = " ".join(rule.holds if isinstance(rule, Rule) else " ".join(rule.keys) for rule in self.rules)

@@ -48,9 +48,19 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.expr(f"explode(array({name(column)}))"))
 
 
+def as_cells(rows: DataFrame, columns: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
+    """One row per value of the given columns, which share a type: the `keep` columns, `column_name` and `value`."""
+    return rows.unpivot([name(column) for column in keep], [name(column) for column in columns], "column_name", "value")
+
+
+def text_columns(rows: DataFrame) -> list[str]:
+    """The names of the table's text columns."""
+    return [column for column, kind in rows.dtypes if kind == "string"]
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all tables, which have the same column names."""
-    return reduce(lambda one, other: one.unionByName(other), tables)
+    """The rows of all tables, matched by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
 
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_SLICE_SETTING = "spark.seamark.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 _SLICES_WORTH_SPLITTING = 4
-_SLICES_PER_PARTITION = 2
+_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+_BYTES_WORTH_SPREADING = 256 * 1024
+_BYTES_PER_BUSY_CORE = 2 * 1024 * 1024
 
 
 class SliceSample(NamedTuple):
@@ -20,8 +22,17 @@ class SliceSample(NamedTuple):
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the table's size, derived from the size of its files, is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _size_in_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def spread(table: DataFrame, row_id: str) -> DataFrame:
+    """Ahead of costly work per row, deal out a table whose files are too small to give most cores a part.
+
+    A table of any real size is returned as it is, so the shuffle never moves more than a few megabytes per core.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = _BYTES_WORTH_SPREADING <= _size_in_bytes(table) < cores * _BYTES_PER_BUSY_CORE
+    return table.repartition(cores, row_id) if is_small else table
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -29,17 +40,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows below which a group is not worth splitting over several tasks."""
+    return int(spark.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+
+
 def sample_slices(rows: DataFrame) -> SliceSample | None:
-    """Sample a table to find the keys that exceed a slice, which is half of a task's fair share of its rows.
+    """Sample a table to find the keys that exceed a slice, which is a quarter of a task's fair share of its rows.
 
     The sample's size follows the number of shuffle partitions, not the data. A table so small that no key is worth
     splitting gives none.
     """
     spark = rows.sparkSession
-    smallest = int(spark.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    smallest = min_slice_rows(spark)
     total = rows.count()
     if total <= _SLICES_WORTH_SPLITTING * smallest:
         return None
     slice_rows = max(smallest, total // (_SLICES_PER_PARTITION * shuffle_partitions(spark)))
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     return SliceSample(rows.sample(fraction=step / slice_rows, seed=0), step)
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seamark.functions.parsing import read_as
 from seamark.functions.sql_text import labels_that_hold, literal, literals, name
 from seamark.operators.joins import lookup
-from seamark.operators.rules import Field, Reference, Rule, TableSchema, Unique
+from seamark.operators.rules import Field, ForeignKey, Rule, TableSchema, Unique
 from seamark.operators.shape import computed_once
 from seamark.sources.resumable import ResumableOutput
 from seamark.sources.tables import table_path
@@ -65,11 +65,12 @@ class Checked:
         return Checked(output.spark.read.schema(rows.schema).parquet(path))
 
 
-def check(rows: DataFrame, schema: TableSchema) -> Checked:
+def check(rows: DataFrame, schema: TableSchema, keys_from: DataFrame | None = None) -> Checked:
     """Type the declared columns and collect every failure of every row.
 
     A missing value, NaN included, can break only `required`, and an unreadable one only `type`. Without `Unique`
-    and `Reference` rules nothing is shuffled, and the rows may be a stream.
+    and `ForeignKey` rules nothing is shuffled, and the rows may be a stream. Those two read the keys a second time,
+    from `keys_from` if given: a table with the same rows that is cheaper to compute.
     """
     rows, failures = _with_declared_columns(rows, schema)
     columns = rows.columns
@@ -77,7 +78,7 @@ def check(rows: DataFrame, schema: TableSchema) -> Checked:
     for field in schema.fields:
         failures |= _field_failures(field, field.name in parsed)
     for number, rule in enumerate(schema.rules):
-        typed, broken = _with_rule(typed, rows, schema, rule, f"_matched_{number}")
+        typed, broken = _with_rule(typed, rows if keys_from is None else keys_from, schema, rule, f"_matched_{number}")
         label = f"{rule.column}:{rule.name}" if rule.column else rule.name
         failures[label] = f"({failures[label]}) or ({broken})" if label in failures else broken
 
@@ -90,6 +91,21 @@ def check(rows: DataFrame, schema: TableSchema) -> Checked:
     )
 
 
+def check_verdicts(
+    rows: DataFrame, schema: TableSchema, keep: Sequence[str], keys_from: DataFrame | None = None
+) -> Checked:
+    """`check` for jobs that need verdicts but no values: only `keep` and the columns that can fail are read."""
+    schema = schema.decisive()
+    needed = {*keep, *schema.types}
+    return check(rows.selectExpr(*(name(column) for column in rows.columns if column in needed)), schema, keys_from)
+
+
+def typed_values(rows: DataFrame, schema: TableSchema) -> DataFrame:
+    """The rows with their declared columns typed and nothing judged, for rows whose verdict is known."""
+    rows, _ = _with_declared_columns(rows, schema)
+    return _typed(rows, schema)[0].selectExpr(*map(name, rows.columns))
+
+
 def list_failures(rejected: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per failure of rejected rows: the `keep` columns, `column_name`, `rule_name` and `failure_value`."""
     columns = [column for column in rejected.columns if column != "reasons"]
@@ -159,7 +175,7 @@ def _field_failures(field: Field, is_parsed: bool) -> dict[str, str]:
 
 
 def _with_rule(
-    typed: DataFrame, rows: DataFrame, schema: TableSchema, rule: Rule | Unique | Reference, flag: str
+    typed: DataFrame, rows: DataFrame, schema: TableSchema, rule: Rule | Unique | ForeignKey, flag: str
 ) -> tuple[DataFrame, str]:
     """The typed rows joined to whatever the rule needs, and the SQL condition under which a row breaks it."""
     if isinstance(rule, Rule):
@@ -167,7 +183,8 @@ def _with_rule(
     keys = list(rule.keys)
     key_rows = _typed(rows.select(keys), schema)[0].select(keys)
     if isinstance(rule, Unique):
-        repeated = key_rows.groupBy(keys).agg((F.count("*") > 1).alias(flag)).where(flag)
+        all_keys = key_rows if rule.taken is None else key_rows.unionByName(rule.taken.select(keys))
+        repeated = all_keys.groupBy(keys).agg((F.count("*") > 1).alias(flag)).where(flag)
         return lookup(typed, repeated, keys, like=key_rows, expect_few=True), flag
     parent = rule.parent.withColumnsRenamed({theirs: ours for ours, theirs in rule.keys.items()})
     broken = " and ".join([f"{flag} is null", *(f"{name(key)} is not null" for key in keys)])

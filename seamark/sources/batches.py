@@ -1,13 +1,18 @@
-"""Tables that grow batch by batch, where writing a batch again replaces it instead of doubling it."""
+"""Tables that grow batch by batch, where a batch that is written again changes nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from seamark.functions.sql_text import name
 from seamark.sources import folders
 from seamark.sources.tables import empty_table, is_committed
 
+INITIAL = "initial"
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class AppendedTable:
     """Parquet rows in one `batch=<id>` folder per batch. Readers see only the batches whose write has committed."""
@@ -17,38 +22,39 @@ class AppendedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def batch_path(self, batch_id: int | str) -> str:
-        """The folder of one batch."""
-        return folders.join(self.path, f"batch={batch_id}")
-
-    def put(self, batch_id: int | str, rows: DataFrame) -> DataFrame:
-        """Write a batch and return it as written."""
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self.batch_path(batch_id))
+    def add(self, batch_id: int | str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The batch as written. `build` is called only if no earlier attempt has committed it."""
+        path = self._batch_path(batch_id)
+        if not is_committed(self.spark, path):
+            rows = build().selectExpr(*map(name, self.schema.names))
+            rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(path)
         return self.read_batches([batch_id])
 
     def read(self, without: int | str | None = None) -> DataFrame:
-        """All rows, or all but those of the batch that is about to be written."""
-        return self.read_batches(self.batch_ids(lambda batch_id: batch_id != str(without)))
+        """All rows, or all but those of one batch."""
+        return self.read_batches(batch_id for batch_id in self.batch_ids() if batch_id != str(without))
 
-    def read_batches(self, batch_ids: list) -> DataFrame:
+    def read_batches(self, batch_ids: Iterable[int | str]) -> DataFrame:
         """The rows of the given batches."""
-        if not batch_ids:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.batch_path, batch_ids))
+        paths = [self._batch_path(batch_id) for batch_id in batch_ids]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
-    def batch_ids(self, wanted: Callable[[str], bool]) -> list[str]:
+    def batch_ids(self, wanted: Callable[[str], bool] = bool) -> list[str]:
         """The ids of the committed batches among the wanted ones."""
-        names = folders.child_names(self.spark, self.path)
-        found = [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
-        return [batch for batch in found if wanted(batch) and is_committed(self.spark, self.batch_path(batch))]
+        children = folders.child_names(self.spark, self.path)
+        found = [child.removeprefix("batch=") for child in children if child.startswith("batch=")]
+        return [batch for batch in found if wanted(batch) and is_committed(self.spark, self._batch_path(batch))]
+
+    def _batch_path(self, batch_id: int | str) -> str:
+        return folders.join(self.path, f"batch={batch_id}")
 
 
 class MergedTable:
-    """A keyed table that a stream updates.
+    """A table with one row per `keys`, which a stream updates.
 
     Rewriting the table for every batch would cost its full size each time. So a batch writes only the rows it
-    changes, one per key, and `combine` reduces a key's rows from several batches to one when they are read. Every
-    `snapshot_every` batches the combined rows are written as a snapshot, after which older folders are not read again.
+    changes, and `combine` reduces a key's rows from several batches to one when they are read. Every `snapshot_every`
+    batches the combined rows are written as a snapshot, after which older folders are not read again.
     """
 
     def __init__(
@@ -56,37 +62,44 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         snapshot_every: int = 32,
     ):
         self._changes = AppendedTable(spark, folders.join(path, "changes"), schema)
         self._snapshots = AppendedTable(spark, folders.join(path, "snapshots"), self._changes.schema)
+        self._keys = list(keys)
         self._combine = combine
         self._snapshot_every = snapshot_every
 
-    def merge(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Write a batch's changed rows and return them as written."""
+    def start_from(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The rows that the table held before its first batch; they are built and written only once."""
+        return self._snapshots.add(-1, build)
+
+    def merge(self, batch_id: int, build: Callable[[], DataFrame]) -> DataFrame:
+        """Write a batch's changed rows, one per key, unless that has been done, and return them as written."""
         if batch_id > 0 and batch_id % self._snapshot_every == 0:
-            self._snapshot(batch_id - 1)
-        return self._changes.put(batch_id, rows)
-
-    def read(self, before: float = float("inf"), narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as the batches before `before` left it. `narrow` picks keys before their rows are combined."""
-        snapshots = sorted(map(int, self._snapshots.batch_ids(lambda batch: int(batch) < before)))[-1:]
-        since = snapshots[0] if snapshots else float("-inf")
-        changes = self._changes.batch_ids(lambda batch: since < int(batch) < before)
-        rows = self._changes.read_batches(changes)
-        if snapshots:
-            rows = rows.unionByName(self._snapshots.read_batches(snapshots))
-        if narrow:
-            rows = narrow(rows).select(rows.columns)
-        return self._combine(rows).select(rows.columns) if len(snapshots) + len(changes) > 1 else rows
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the batch has been merged."""
-        covered = self._snapshots.batch_ids(lambda batch: int(batch) >= batch_id)
-        return bool(covered or self._changes.batch_ids(lambda batch: int(batch) == batch_id))
-
-    def _snapshot(self, batch_id: int) -> None:
-        if not self._snapshots.batch_ids(lambda batch: int(batch) == batch_id):
-            self._snapshots.put(batch_id, self.read(before=batch_id + 1))
+            self._snapshots.add(batch_id - 1, lambda: self.read(before=batch_id))
+        return self._changes.add(batch_id, build)
+
+    def read(self, before: float = float("inf"), only: DataFrame | None = None) -> DataFrame:
+        """The table as the batches before `before` left it; with `only`, just the rows that match one of its rows.
+
+        The snapshot's rows that no later batch has touched pass through without being combined.
+        """
+        snapshot_ids = sorted(map(int, self._snapshots.batch_ids(lambda batch: int(batch) < before)))[-1:]
+        since = snapshot_ids[0] if snapshot_ids else -1
+        change_ids = self._changes.batch_ids(lambda batch: since < int(batch) < before)
+
+        def part(table: AppendedTable, batch_ids: list) -> DataFrame:
+            rows = table.read_batches(batch_ids)
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
+
+        if not change_ids:
+            return part(self._snapshots, snapshot_ids)
+        changes = part(self._changes, change_ids)
+        if not snapshot_ids:
+            return self._combine(changes) if len(change_ids) > 1 else changes
+        snapshot = part(self._snapshots, snapshot_ids)
+        touched = snapshot.join(changes, self._keys, "left_semi").unionByName(changes)
+        return snapshot.join(changes, self._keys, "left_anti").unionByName(self._combine(touched))

@@ -27,7 +27,7 @@ class ResumableOutput:
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The written table; `build` is called only if this load has not finished it yet."""
         path = table_path(self.folder, name)
-        if self.is_finished(path):
+        if self.has_table(name):
             return read_table(self.spark, self.folder, name)
         written = write_table(build(), self.folder, name)
         self._note_finished(path)
@@ -35,12 +35,15 @@ class ResumableOutput:
 
     def once(self, path: str, write: Callable[[], object]) -> None:
         """Call `write`, which fills the folder `path`, unless this load has finished that folder."""
-        if not self.is_finished(path):
+        if not self._is_finished(path):
             write()
             self._note_finished(path)
 
-    def is_finished(self, path: str) -> bool:
-        """Whether this load has written the folder completely."""
+    def has_table(self, name: str) -> bool:
+        """Whether this load has written the table completely."""
+        return self._is_finished(table_path(self.folder, name))
+
+    def _is_finished(self, path: str) -> bool:
         return folders.exists(self.spark, self._marker(path))
 
     def _note_finished(self, path: str) -> None:
