@@ -48,7 +48,8 @@ def read_source(spark: SparkSession, folder: str, source: str) -> DataFrame:
         if folders.exists(spark, path):
             lines = strip_from_names(read_csv_as_text(spark, path, LINE), HEADER_TAG)
             lines = rename_if_absent(rename_if_absent(lines, FILE_RENAMES[source]), SHORT_NAMES)
-            return lines.withColumn(KEY, F.expr(read_as(KEY, "bigint") if KEY in lines.columns else "bigint(null)"))
+            key = f"coalesce(try_cast({KEY} as bigint), {read_as(KEY, 'bigint')})"
+            return lines.withColumn(KEY, F.expr(key if KEY in lines.columns else "bigint(null)"))
     raise MissingSource(f"{folder} holds no {source}")
 
 

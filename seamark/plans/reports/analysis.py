@@ -84,7 +84,7 @@ def calendar_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # The domains bound this window to 13 × 8 × 5 rows.
     position = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, ranks)))
     groups = spellings.withColumns(ranks).groupBy(*ranks).agg(*totals).withColumn("list_position", position)
-    names = (f"element_at(array({literals(labels)}), {column}_no) as {column}" for column, labels in CALENDAR_DOMAINS.items())
+    names = (f"get(array({literals(labels)}), {column}_no - 1) as {column}" for column, labels in CALENDAR_DOMAINS.items())
     return groups.selectExpr(*names, "list_position", "n_operations", "n_people")
 
 

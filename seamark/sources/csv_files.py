@@ -9,6 +9,8 @@ from seamark.sources.tables import stage
 
 _DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 _WRITTEN = {**_DIALECT, "lineSep": "\n"}
+# Left to its default, the parser takes NUL for the character that escapes an escape, and drops it from quoted text.
+_READ_ONLY = {"multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 _WRITE_ONLY = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -22,7 +24,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     Every value survives, except that empty text and NaN are written as missing.
     """
     empty_to_null(nan_to_null(rows)).write.mode("overwrite").options(**_WRITTEN, **_WRITE_ONLY).csv(path)
-    return rows.sparkSession.read.schema(rows.schema).options(**_WRITTEN, multiLine=True, mode="FAILFAST").csv(path)
+    return rows.sparkSession.read.schema(rows.schema).options(**_WRITTEN, **_READ_ONLY, mode="FAILFAST").csv(path)
 
 
 def read_csv_as_text(spark: SparkSession, path: str, position: str) -> DataFrame:
@@ -31,7 +33,7 @@ def read_csv_as_text(spark: SparkSession, path: str, position: str) -> DataFrame
     Unless the files have a `position` column of their own, it numbers the records from 1 by file name and place in
     the file. They are parsed once, into Parquet, so later steps read only the columns they need.
     """
-    records = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    records = spark.read.options(**_DIALECT, **_READ_ONLY, enforceSchema=False).csv(path)
     if position in records.columns:
         return stage(records.withColumn(position, F.col(position).cast("bigint")), "records")
 
