@@ -4,18 +4,19 @@ An entry is a row with an operation and one of the three actions. Entries take e
 and then by id, whatever their order of arrival.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamark.domain.columns import KEY, LINE, OPERATIONS
 from seamark.domain.store import FIELD_TYPES, LOG, STORED_TYPES, as_schema, read_stored
-from seamark.functions.images import read_images, write_image
-from seamark.functions.sql_text import literals, names
+from seamark.functions.images import read_image, write_image
+from seamark.functions.sql_text import literals, names, unfused
 from seamark.operators.dedupe import last_per_key
 from seamark.operators.ordering import ids_from_position
 from seamark.sources.batches import INITIAL, AppendedTable
+from seamark.sources.resumable import ResumableOutput
 from seamark.sources.tables import empty_table, has_table, table_path
 
 ACTIONS = ("INSERT", "UPDATE", "DELETE")
@@ -24,6 +25,9 @@ LOG_COLUMNS = tuple(STORED_TYPES[LOG])
 LOG_SCHEMA = as_schema(STORED_TYPES[LOG])
 IS_ENTRY = f"{KEY} is not null and audit_action in ({literals(ACTIONS)})"
 
+# Whether the operation exists after an entry. A repeated INSERT, or an UPDATE without one, sets the row all the same.
+IS_LIVE = "audit_action != 'DELETE'"
+
 # All columns of a stored operation as one struct, from which an image is written.
 WHOLE_ROW = f"struct({names(STORED_TYPES[OPERATIONS])})"
 
@@ -33,14 +37,14 @@ def read_log(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_stored(spark, store_dir, LOG) if has_table(spark, store_dir, LOG) else empty_table(spark, LOG_SCHEMA)
 
 
-def open_log(spark: SparkSession, store_dir: str) -> AppendedTable:
-    """A store's log, to which each job adds its entries as one batch."""
-    return AppendedTable(spark, table_path(store_dir, LOG), LOG_SCHEMA)
+def append_to_log(output: ResumableOutput, build: Callable[[], DataFrame]) -> DataFrame:
+    """Add a run's entries to the log of the store that it writes, once however often the run is resumed."""
+    return _batches(output.spark, output.folder).add(output.load_id, build)
 
 
 def copy_log(log: DataFrame, store_dir: str) -> DataFrame:
     """Start a new store's log with the rows of an older one."""
-    return open_log(log.sparkSession, store_dir).add(INITIAL, lambda: log)
+    return _batches(log.sparkSession, store_dir).add(INITIAL, lambda: log)
 
 
 def last_entries(log: DataFrame, columns: Sequence[str] = ("new_row",)) -> DataFrame:
@@ -50,15 +54,16 @@ def last_entries(log: DataFrame, columns: Sequence[str] = ("new_row",)) -> DataF
 
 def rows_from_images(entries: DataFrame, image: str, keep: Sequence[str]) -> DataFrame:
     """The operation's id, the typed fields of the JSON expression `image`, and the `keep` expressions."""
-    return read_images(entries, FIELD_TYPES, _fields=image).selectExpr(KEY, "_fields.*", *keep)
+    return entries.selectExpr("*", f"{read_image(image, FIELD_TYPES)} as fields").selectExpr(KEY, "fields.*", *keep)
 
 
 def with_images(changes: DataFrame) -> DataFrame:
-    """Add `old_row` and `new_row`, written from the structs `old` and `new`; null where the struct is null or absent."""
-    present = changes.columns
-    no_image = F.lit(None).cast("string")
-    images = {side: write_image(STORED_TYPES[OPERATIONS], side) if side in present else no_image for side in ("old", "new")}
-    return changes.withColumns({f"{side}_row": image for side, image in images.items()})
+    """Add `old_row` and `new_row`, written from the structs `old` and `new`; null where one is null or absent."""
+
+    def image(side: str) -> str:
+        return unfused(write_image(side, STORED_TYPES[OPERATIONS])) if side in changes.columns else "string(null)"
+
+    return changes.selectExpr("*", f"{image('old')} as old_row", f"{image('new')} as new_row")
 
 
 def load_entries(changes: DataFrame, lines: DataFrame, after: int, user: str | None) -> DataFrame:
@@ -71,3 +76,7 @@ def load_entries(changes: DataFrame, lines: DataFrame, after: int, user: str | N
     action = F.expr("if(old is null, 'INSERT', 'UPDATE')" if "old" in changes.columns else "'INSERT'")
     entries = entries.withColumns({"audit_action": action, "changed_at": F.current_timestamp(), "changed_by": author})
     return entries.select(*LOG_COLUMNS)
+
+
+def _batches(spark: SparkSession, store_dir: str) -> AppendedTable:
+    return AppendedTable(spark, table_path(store_dir, LOG), LOG_SCHEMA)

@@ -117,7 +117,10 @@ SHORT_NAMES = {
         for group, ending in (("personnes", ""), ("sans_clan", "_sans_clandestins"))
         for outcome in _PEOPLE_OUTCOMES
     },
-    **{f"nombre_flotteurs_{_LONG_VESSEL_KINDS.get(kind, kind)}_impliques": name for kind, name in _VESSEL_KINDS.items()},
+    **{
+        f"nombre_flotteurs_{_LONG_VESSEL_KINDS.get(kind, kind)}_impliques": column
+        for kind, column in _VESSEL_KINDS.items()
+    },
 }
 
 # A tag that some extracts append to their column names.

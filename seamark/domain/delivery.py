@@ -21,8 +21,8 @@ from seamark.sources.tables import empty_table, has_table, read_table
 
 logger = logging.getLogger(__name__)
 
-# The endings that a source's CSV may have, in the order in which they are tried.
-CSV_ENDINGS = (".csv", "_validated.csv", "_normalized.csv")
+# The names that a source's CSV file or folder may have, in the order in which they are tried.
+CSV_NAMES = ("{}.csv", "{}_validated.csv", "{}_normalized.csv", "source_name={}")
 
 
 class MissingSource(FileNotFoundError):
@@ -44,7 +44,7 @@ def read_source(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """The lines of one source. The columns of a CSV file are matched by name, older and longer names included."""
     if has_table(spark, folder, raw_table(source)):
         return read_table(spark, folder, raw_table(source))
-    for path in (folders.join(folder, source + ending) for ending in CSV_ENDINGS):
+    for path in (folders.join(folder, name.format(source)) for name in CSV_NAMES):
         if folders.exists(spark, path):
             lines = strip_from_names(read_csv_as_text(spark, path, LINE), HEADER_TAG)
             lines = rename_if_absent(rename_if_absent(lines, FILE_RENAMES[source]), SHORT_NAMES)

@@ -22,6 +22,13 @@ _PLAIN_FORMS = {
     for code in block
 }
 
+_JSON_TYPES = {
+    "string": "'VARCHAR'",
+    "timestamp": "'VARCHAR'",
+    "boolean": "'BOOLEAN'",
+    "double": "'DOUBLE', 'BIGINT', 'UBIGINT'",
+}
+
 # Per pattern of column names: the type, whether a value is required, and its bounds.
 _FLAT_RULES = """
     ('operation_id', 'text', true, null, null),
@@ -60,7 +67,8 @@ def fold(text: str) -> str:
     for char, letters in _PLAIN_FORMS.items():
         if len(letters) > 1:
             plain = f"replace({plain}, {quoted(char, letters)})"
-    plain = rf"if(strlen({text}) = length({text}), {text}, regexp_replace(strip_accents({plain}), '[^\x00-\x7F]', '', 'g'))"
+    plain = rf"regexp_replace(strip_accents({plain}), '[^\x00-\x7F]', '', 'g')"
+    plain = f"if(strlen({text}) = length({text}), {text}, {plain})"
     return rf"regexp_replace(lower({plain}), '^[\t-\r\x1C- ]+|[\t-\r\x1C- ]+$', '', 'g')"
 
 
@@ -87,12 +95,14 @@ def read_as(text: str, kind: str) -> str:
     if kind == "double":
         return f"{number}::double"
     exact = f"{number}::decimal(38, 18)"
-    return f"try_cast({exact} as {kind})" if "decimal" in kind else f"if({exact} % 1 = 0, try_cast({exact} as {kind}), null)"
+    cast = f"try_cast({exact} as {kind})"
+    return cast if "decimal" in kind else f"if({exact} % 1 = 0, {cast}, null)"
 
 
 def each_source(select, sources=SOURCES) -> str:
     """The rows of `select(source)` for all sources, after a column `source_name`."""
-    return "\nunion all by name\n".join(f"select '{source}' as source_name, * from ({select(source)})" for source in sources)
+    parts = (f"select '{source}' as source_name, * from ({select(source)})" for source in sources)
+    return "\nunion all by name\n".join(parts)
 
 
 def cleaned(source: str) -> str:
@@ -103,7 +113,9 @@ def cleaned(source: str) -> str:
 def cells(lines: str) -> str:
     """One row per line and column: `line_no`, `column_name` and `value` as text."""
     values = "columns(* exclude (line_no))"
-    return f"(from (select line_no, {values}::varchar from {lines}) unpivot include nulls (value for column_name in ({values})))"
+    return f"""(
+        from (select line_no, {values}::varchar from {lines})
+        unpivot include nulls (value for column_name in ({values})))"""
 
 
 def flat_typed(source: str) -> str:
@@ -128,7 +140,9 @@ def flat_failures(source: str) -> str:
 def flat_reasons(source: str) -> str:
     """`line_no` and `reasons` of each rejected line."""
     reason = "column_name || ':' || rule_name"
-    return f"(select line_no, string_agg({reason}, ',' order by {reason}) as reasons from {flat_failures(source)} group by 1)"
+    return f"""(
+        select line_no, string_agg({reason}, ',' order by {reason}) as reasons
+        from {flat_failures(source)} group by 1)"""
 
 
 def valid(source: str) -> str:
@@ -164,13 +178,13 @@ def conforming(source: str) -> str:
 
 def image(text: str) -> str:
     """A struct of the typed fields of a JSON image."""
-    json_types = {"string": "'VARCHAR'", "timestamp": "'VARCHAR'", "boolean": "'BOOLEAN'", "double": "'DOUBLE', 'BIGINT', 'UBIGINT'"}
     fields = []
     for field, kind in FIELD_TYPES.items():
         written = f"json_extract_string(object, '$.{field}')"
         value = read_as(written, kind) if kind in ("string", "timestamp") else f"try_cast({written} as {kind})"
-        fields.append(f"{field} := if(json_type(object, '$.{field}') in ({json_types[kind]}), {value}, null)")
-    return f"list_transform([if({is_object(text)}, {text}, '{{}}')], lambda object: struct_pack({', '.join(fields)}))[1]"
+        fields.append(f"{field} := if(json_type(object, '$.{field}') in ({_JSON_TYPES[kind]}), {value}, null)")
+    sound = f"if({is_object(text)}, {text}, '{{}}')"
+    return f"list_transform([{sound}], lambda object: struct_pack({', '.join(fields)}))[1]"
 
 
 def is_object(text: str) -> str:
@@ -200,24 +214,28 @@ def _as_delivered(source: str) -> str:
 
 
 def _typed(lines: str, types: dict[str, str]) -> str:
-    values = (f"{read_as(f'line.{column}', kind)} as {column}" for column, kind in types.items() if column != "operation_id")
+    values = [f"{read_as(f'line.{column}', kind)} as {column}" for column, kind in types.items()][1:]
     return f"(select line_no, operation_id, {', '.join(values)} from {lines} line)"
 
 
 def _failures(lines: str, types: dict[str, str], rules: str, across: dict[str, str]) -> str:
-    numbers = {kind: read_as("value", kind) for kind in ("double", "int", "smallint", "decimal(7,4)", "decimal(6,2)", "boolean")}
+    kinds = ("double", "int", "smallint", "decimal(7,4)", "decimal(6,2)", "boolean")
+    numbers = {kind: read_as("value", kind) for kind in kinds}
     numbers["timestamp"] = f"epoch({read_as('value', 'timestamp')})"
     numbers |= {column: f"list_position([{quoted(*labels)}], value)" for column, labels in CALENDAR_DOMAINS.items()}
     number = " ".join(f"when '{kind}' then {value}::double" for kind, value in numbers.items())
     others = "".join(
-        f"union all select line_no, {quoted(*label.split(':'))} from (select line_no, {broken} as broken from typed) where broken\n"
+        f"""
+        union all select line_no, {quoted(*label.split(":"))}
+        from (select line_no, {broken} as broken from typed) where broken"""
         for label, broken in across.items()
     )
     return f"""(
         with lines as materialized (select line_no, {", ".join(types)} from {lines}),
         typed as {_typed("lines", types)},
         rules (pattern, kind, is_required, low, high) as (values {rules}),
-        declared as (from (select unnest([{quoted(*types)}]) as column_name) join rules on column_name similar to pattern),
+        declared as (from (select unnest([{quoted(*types)}]) as column_name)
+            join rules on column_name similar to pattern),
         judged as (
             select *, case kind {number} else 0 end as number,
                 case when value is null then if(is_required, 'required', null)

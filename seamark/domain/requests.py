@@ -19,8 +19,7 @@ FORM_FIELDS = ("evenement", "centre", ALERT)
 
 def as_requests(edits: DataFrame) -> DataFrame:
     """The rows with the alert that their date stands for, midnight UTC. One request may be on several equal rows."""
-    alert = utc.midnight("alert_date").alias(ALERT)
-    return edits.select("edit_id", "operation_id", "edit_type", "submitted_at", "submitted_by", "evenement", "centre", alert)
+    return edits.withColumn(ALERT, utc.midnight("alert_date")).drop("alert_date")
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,6 @@ from seamark.domain.columns import (
 )
 from seamark.functions.text import clean_text_columns
 from seamark.operators.rules import Field, Rule, TableSchema, Unique
-from seamark.operators.shape import empty_to_null
 
 _UNIQUE_ID = Unique("unique", (KEY,), KEY)
 _RECENT_ALERT = Rule("year", f"{ALERT} >= timestamp'2000-01-01T00:00:00Z'", ALERT)
@@ -119,8 +118,8 @@ _WAREHOUSE_STATS = _fields(
 )
 
 WAREHOUSE = {
-    OPERATIONS: TableSchema(_WAREHOUSE_OPERATIONS, (_END_AFTER_ALERT,), empty_to_null),
-    VESSELS: TableSchema(_WAREHOUSE_VESSELS, (), empty_to_null),
-    PEOPLE: TableSchema(_WAREHOUSE_PEOPLE, (_INJURED_AMONG_PEOPLE,), empty_to_null),
-    STATS: TableSchema(_WAREHOUSE_STATS, (), empty_to_null),
+    OPERATIONS: TableSchema(_WAREHOUSE_OPERATIONS, (_END_AFTER_ALERT,)),
+    VESSELS: TableSchema(_WAREHOUSE_VESSELS),
+    PEOPLE: TableSchema(_WAREHOUSE_PEOPLE, (_INJURED_AMONG_PEOPLE,)),
+    STATS: TableSchema(_WAREHOUSE_STATS),
 }

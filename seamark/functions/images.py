@@ -1,51 +1,37 @@
-"""Row images: a row written as a JSON object, and read back with strict types."""
+"""Row images: a row written as a JSON object, and read back with strict types. Arguments are SQL expressions."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
 from seamark.functions.parsing import read_as
 from seamark.functions.sql_text import literal, name
 
-_WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+_TIMESTAMP_FORMAT = literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+_WRITE_OPTIONS = f"map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', {_TIMESTAMP_FORMAT})"
 _READ_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _WRITTEN_AS_TEXT = ("string", "timestamp")
 
 
-def write_image(types: Mapping[str, str], struct: str | None = None) -> Column:
-    """The columns named in `types`, of the row or of a struct column, as JSON with nulls kept and NaN as null."""
-    prefix = f"{name(struct)}." if struct else ""
+def write_image(struct: str, types: Mapping[str, str]) -> str:
+    """SQL for a struct's fields as JSON, with nulls kept and NaN as null; null if the struct is null."""
     members = []
     for field, kind in types.items():
-        value = prefix + name(field)
-        members.append(f"{literal(field)}, {f'nanvl({value}, null)' if kind == 'double' else value}")
-    image = F.to_json(F.expr(f"named_struct({', '.join(members)})"), _WRITE_OPTIONS)
-    return F.when(F.col(struct).isNotNull(), image) if struct else image
+        value = f"{struct}.{name(field)}"
+        members.append(f"{f'nanvl({value}, null)' if kind == 'double' else value} as {name(field)}")
+    return f"if({struct} is null, null, to_json(struct({', '.join(members)}), {_WRITE_OPTIONS}))"
 
 
-def read_images(rows: DataFrame, types: Mapping[str, str], **images: str) -> DataFrame:
-    """Add, for each keyword, a struct of the typed fields found in that JSON expression.
+def read_image(text: str, types: Mapping[str, str]) -> str:
+    """A generator of one struct: the typed fields of an image.
 
     A field is null if it is left out, null or of another JSON type, or if the text is no JSON object. The struct
-    itself is never null, so two images are equal exactly if their structs are.
+    itself is never null. As a generator's output it is computed once, however many later steps use its fields.
     """
-    parsed = ", ".join(f"{_parsed(text, types)} as {name(f'_{image}')}" for image, text in images.items())
-    # A generator's output is computed once per row; a plain projection would be inlined into every later filter.
-    rows = rows.selectExpr("*", f"inline(array(struct({parsed})))")
-    objects = [f"if({_is_whole(name(f'_{image}'))}, {name(f'_{image}')}[0], null) as {name(image)}" for image in images]
-    rows = rows.selectExpr("*", *objects).drop(*(f"_{image}" for image in images))
-    return rows.withColumns({image: F.expr(_typed(name(image), types)) for image in images})
-
+    return f"explode({_read_all([text], types)})"
 
-def compare_images(rows: DataFrame, types: Mapping[str, str], one: str, other: str, column: str, only_if: str) -> DataFrame:
-    """Add whether two images are equal in all typed fields; null where `only_if` is not true.
 
-    Images are parsed only where their text differs.
-    """
-    differs = f"({only_if}) and {one} is distinct from {other}"
-    rows = read_images(rows, types, _one=f"if({differs}, {one}, null)", _other=f"if({differs}, {other}, null)")
-    return rows.selectExpr("* except (_one, _other)", f"if({only_if}, not ({differs}) or _one = _other, null) as {name(column)}")
+def same_image(one: str, other: str, types: Mapping[str, str]) -> str:
+    """SQL that tells whether two images are equal in all typed fields. They are parsed only if their text differs."""
+    return f"({one} <=> {other} or exists(array({_read_all([one, other], types)}), pair -> pair[0] = pair[1]))"
 
 
 def is_json_object(text: str) -> str:
@@ -53,6 +39,12 @@ def is_json_object(text: str) -> str:
     return f"exists(array({_parsed(text, {})}), parsed -> ({_is_whole('parsed')}) is true)"
 
 
+def _read_all(texts: list[str], types: Mapping[str, str]) -> str:
+    parsed = f"array({', '.join(_parsed(text, types) for text in texts)})"
+    objects = f"transform({parsed}, parsed -> if({_is_whole('parsed')}, parsed[0], null))"
+    return f"transform({objects}, object -> {_typed('object', types)})"
+
+
 def _parsed(text: str, types: Mapping[str, str]) -> str:
     """SQL for an array of the parsed image and a closing marker.
 
@@ -60,9 +52,11 @@ def _parsed(text: str, types: Mapping[str, str]) -> str:
     it strict. A space is put after each unescaped quote: after a closing quote it means nothing, and after an opening
     one it marks the keys and the real strings. And the marker is reached only if the text held exactly one value.
     """
-    spaced = rf"""replace(replace({text}, '"', '" '), '\\" ', '\\"')"""
-    members = [f"{name(' ' + field)}: {'string' if kind in _WRITTEN_AS_TEXT else kind}" for field, kind in types.items()]
-    schema = f"array<struct<{', '.join([*members, 'closed: boolean'])}>>"
+    spaced = f"""replace({text}, '"', '" ')"""
+    if types:
+        spaced = rf"""replace({spaced}, '\\" ', '\\"')"""
+    kinds = {name(f" {field}"): "string" if kind in _WRITTEN_AS_TEXT else kind for field, kind in types.items()}
+    schema = f"array<struct<{''.join(f'{field}: {kind}, ' for field, kind in kinds.items())}closed: boolean>>"
     return f"""from_json(concat('[', {spaced}, ',{{"closed":true}}]'), {literal(schema)}, {_READ_OPTIONS})"""
 
 
@@ -70,13 +64,13 @@ def _is_whole(parsed: str) -> str:
     return f"array_size({parsed}) = 2 and get({parsed}, 0) is not null and get({parsed}, 1).closed"
 
 
-def _typed(image: str, types: Mapping[str, str]) -> str:
+def _typed(parsed: str, types: Mapping[str, str]) -> str:
     members = []
     for field, kind in types.items():
-        value = f"{image}.{name(' ' + field)}"
+        value = f"{parsed}.{name(f' {field}')}"
         if kind == "string":
             value = f"if(startswith({value}, ' '), substring({value}, 2), null)"
         elif kind == "timestamp":
             value = read_as(value, kind)
-        members.append(f"{literal(field)}, {value}")
-    return f"named_struct({', '.join(members)})"
+        members.append(f"{value} as {name(field)}")
+    return f"struct({', '.join(members)})"

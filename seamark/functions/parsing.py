@@ -4,7 +4,7 @@ Spark's casts accept too much (a bare year is a timestamp, '1e3' a double) and t
 the form of the text is checked first. Outer spaces and letter case never matter; anything unreadable gives null.
 """
 
-from seamark.functions.sql_text import literal, literals
+from seamark.functions.sql_text import literal
 
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
@@ -25,14 +25,11 @@ def read_as(text: str, kind: str) -> str:
             return f"if({_has_form(text, _NUMBER)}, try_cast({text} as {kind}), null)"
         case "bigint" | "int" | "smallint":
             # Most counts are a single digit, which the cast judges rightly without the pattern.
-            readable = f"octet_length({text}) = 1 or {_has_form(text, _WHOLE_NUMBER)}"
-            return f"if({readable}, try_cast(substring_index({text}, '.', 1) as {kind}), null)"
+            whole = f"when {_has_form(text, _WHOLE_NUMBER)} then substring_index({text}, '.', 1)"
+            return f"try_cast(case when octet_length({text}) = 1 then {text} {whole} end as {kind})"
         case "boolean":
-            word = f"lower(trim({text}))"
-            return (
-                f"case when {word} in ({literals(FALSE_WORDS)}) then false "
-                f"when {word} in ({literals(TRUE_WORDS)}) then true end"
-            )
+            pairs = ", ".join(f"'{no}', false, '{yes}', true" for no, yes in zip(FALSE_WORDS, TRUE_WORDS, strict=True))
+            return f"try_element_at(map({pairs}), lower(trim({text})))"
         case "timestamp":
             return f"try_cast({_with_zone(text)} as timestamp)"
         case "date":

@@ -3,7 +3,7 @@
 Wide tables get their projections as SQL text: it reaches the JVM in one call per column, not one per operator.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 
 def name(column: str) -> str:
@@ -26,14 +26,27 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def struct(values: Mapping[str, str]) -> str:
+    """A struct of expressions by field name."""
+    return f"struct({', '.join(f'{value} as {name(field)}' for field, value in values.items())})"
+
+
 def labels_that_hold(conditions: Mapping[str, str]) -> str:
-    """The labels whose condition is true, sorted and joined by commas; null if there is none."""
-    if not conditions:
-        return "cast(null as string)"
-    parts = ", ".join(f"if({conditions[label]}, {literal(label)}, null)" for label in sorted(conditions))
-    return f"nullif(concat_ws(',', {parts}), '')"
+    """The labels whose condition is true, sorted and joined by commas; empty if there is none."""
+    parts = "".join(f", if({conditions[label]}, {literal(label)}, null)" for label in sorted(conditions))
+    return f"concat_ws(','{parts})"
+
+
+def rows_where(rows: Mapping[str, Sequence[str]], columns: Sequence[str]) -> str:
+    """A generator that gives, for each condition that is true, a row with its values in the given columns."""
+    candidates = (f"if({test}, {struct(dict(zip(columns, row, strict=True)))}, null)" for test, row in rows.items())
+    return f"inline(array_compact(array({', '.join(candidates)})))"
+
 
+def unfused(expression: str) -> str:
+    """The same expression, kept out of whole-stage code generation.
 
-def rows_where(rows: Mapping[str, str]) -> str:
-    """A generator of one row per condition: the given named values where it is true, and else all nulls."""
-    return f"inline(array({', '.join(f'if({condition}, struct({values}), null)' for condition, values in rows.items())}))"
+    That puts all expressions of a projection into one Java method, and the JVM only interprets a method of more than
+    8,000 bytes, ten times slower. A projection that holds a lambda is generated on its own, as many small methods.
+    """
+    return f"if(exists(array(true), always -> always), {expression}, null)"

@@ -48,23 +48,19 @@ def without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFra
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, like: DataFrame, expect_few: bool) -> DataFrame:
+    if expect_few and not fits_broadcast(table):
+        table = stage(table, "lookup")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     sample = sample_slices(like.select(keys))
-    if sample is None:
-        return rows.join(table, keys, how)
-    if expect_few:
-        table = stage(table, "lookup")
-        if fits_broadcast(table):
-            return rows.join(F.broadcast(table), keys, how)
-    hot_keys = _hot_keys(sample, keys)
-    if hot_keys.num_rows == 0:
+    hot_keys = sample and _hot_keys(sample, keys)
+    if not hot_keys:
         return rows.join(table, keys, how)
     return _salted_join(rows, table, keys, how, rows.sparkSession.createDataFrame(hot_keys))
 
 
 def _hot_keys(sample: SliceSample, keys: list[str]) -> pa.Table:
-    """The hash and number of salts of each key that fills a slice: about two keys per shuffle partition at most."""
+    """The hash and number of salts of each key that fills a slice: about four keys per shuffle partition at most."""
     counts = sample.rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(f"count >= {sample.step}")
     return counts.selectExpr("_key_hash", f"int(count * {_SALTS_PER_SLICE} / {sample.step}) as _salts").toArrow()
 

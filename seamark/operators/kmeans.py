@@ -75,11 +75,12 @@ def _summarize(points: DataFrame, centres: np.ndarray, cell_sizes: np.ndarray) -
 
     keys = ["centre", *(f"cell_{axis}" for axis in AXES)]
     placed = with_nearest(points.select(*AXES), centres, "centre").selectExpr("*", *map(cell, AXES, centres.T))
+    place = "xxhash64(x, y, z)"
     summaries = [
         "double(count(*))",
         *(f"avg({axis})" for axis in AXES),
-        f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in AXES)})",
-        *(f"min_by({axis}, xxhash64(x, y, z))" for axis in AXES),
+        f"if(min({place}) = max({place}), 0, count(*) * ({' + '.join(f'var_pop({axis})' for axis in AXES)}))",
+        *(f"min_by({axis}, {place})" for axis in AXES),
     ]
     table = placed.groupBy(keys).agg(*map(F.expr, summaries)).toArrow().sort_by([(key, "ascending") for key in keys])
     values = np.column_stack([column.to_numpy() for column in table.columns[len(keys) :]])
@@ -121,8 +122,8 @@ def _without_empty(centres: np.ndarray, members: np.ndarray) -> np.ndarray:
     while True:
         distances = _squared_distances(members, centres)
         empty = np.setdiff1d(np.arange(len(centres)), distances.argmin(axis=1))
-        if not len(empty):
-            return centres
+        if not len(empty) or not distances.min(axis=1).any():
+            return np.delete(centres, empty, axis=0)
         centres[empty[0]] = members[distances.min(axis=1).argmax()]
 
 

@@ -108,7 +108,8 @@ class KeyOrder:
         ]
         slices = rows.where(self._is_split()).groupBy(*self._keys, "_slice").agg(*map(F.expr, summaries))
         window = f"partition by {names(self._keys) or '0'} order by _slice"
-        return slices.selectExpr(*map(name, self._keys), "_slice", *_along(window, "1 preceding", totals, before, after))
+        others = _along(window, "1 preceding", totals, before, after)
+        return slices.selectExpr(*map(name, self._keys), "_slice", *others)
 
 
 def number_rows(

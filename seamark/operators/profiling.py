@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seamark.functions.parsing import read_as
 from seamark.functions.sql_text import literal, literals, name
 from seamark.functions.text import clean, count_cleaned_values
-from seamark.operators.shape import as_cells, computed_once, text_columns
+from seamark.operators.shape import as_cells, text_columns, union_all, where_computed
 
 DATE_WORDS = ("date", "heure")
 
@@ -25,7 +25,6 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     columns = text_columns(rows)
     values = count_cleaned_values(rows.selectExpr(*map(name, columns)))
-    every_column = rows.sparkSession.sql(f"select explode(array({literals(columns)})) as column_name, 0L as n_rows")
     conditions = {
         "n_null": "is_empty is null",
         "n_empty": "is_empty",
@@ -34,19 +33,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         **{count: f"({read_as('cleaned', kind)}) is not null" for count, kind in _READABLE_AS.items()},
     }
     counts = [F.expr(f"sum(if({condition}, n_rows, 0)) as {count}") for count, condition in conditions.items()]
-    values = values.unionByName(every_column, allowMissingColumns=True)
+    values = union_all([values, _column_names(rows, columns).withColumn("n_rows", F.lit(0))])
     return values.groupBy("column_name").agg(*counts, F.expr("max(length(cleaned)) as max_chars"))
 
 
 def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     """Per column: the exact `n_values` that are neither null nor empty, and `approx_distinct` among them."""
-    figures = []
-    for column, kind in rows.dtypes:
-        value = f"if({name(column)} = '', null, {name(column)})" if kind == "string" else name(column)
-        sketch = f"hll_sketch_agg(if({value} is null, null, xxhash64({name(column)})), {_SKETCH_BITS})"
-        figures.append(f"struct({literal(column)}, count({value}), hll_sketch_estimate({sketch}))")
-    totals = rows.selectExpr(f"array({', '.join(figures)}) as figures")
-    return totals.selectExpr("inline(figures) as (column_name, n_values, approx_distinct)")
+    texts = rows.selectExpr(*(f"string({column}) as {column}" for column in map(name, rows.columns)))
+    values = union_all([as_cells(texts, rows.columns).where("value != ''"), _column_names(rows, rows.columns)])
+    return values.groupBy("column_name").agg(
+        F.count("value").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", _SKETCH_BITS)).alias("approx_distinct"),
+    )
 
 
 def date_columns(rows: DataFrame) -> list[str]:
@@ -76,4 +74,9 @@ def find_overlong(rows: DataFrame, widths: Mapping[str, int], keep: Sequence[str
     cells = ", ".join(f"{literal(column)}, {name(column)}, {width}" for column, width in widths.items())
     cells = suspects.selectExpr(*keep, f"stack({len(widths)}, {cells}) as (column_name, value, max_chars)")
     lengths = cells.where(may_exceed("value", "max_chars")).withColumn("n_chars", F.length(clean("value")))
-    return computed_once(lengths, "n_chars").where("n_chars > max_chars").select(*keep, "column_name", "n_chars", "max_chars")
+    return where_computed(lengths, "n_chars > max_chars").select(*keep, "column_name", "n_chars", "max_chars")
+
+
+def _column_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row without a value for each column, so that a table without rows is described too."""
+    return rows.sparkSession.sql(f"select explode(array({literals(columns)})) as column_name")

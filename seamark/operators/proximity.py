@@ -124,7 +124,8 @@ def _join_splitting_crowds(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
     keys, tasks = [*_BLOCK, "share"], shuffle_partitions(hosts.sparkSession)
 
     def dealt(side: DataFrame, share: str) -> DataFrame:
-        return lookup(side, crowds, _BLOCK).selectExpr("*", f"{share} as share").drop("shares").repartition(tasks, *keys)
+        side = lookup(side, crowds, _BLOCK).selectExpr("* except (shares)", f"{share} as share")
+        return side.repartition(tasks, *keys)
 
     hosts = dealt(hosts, "pmod(xxhash64(other.id), coalesce(shares, 1))")
     return dealt(visitors, "explode(sequence(0L, coalesce(shares, 1) - 1))").join(hosts.hint("shuffle_hash"), keys)

@@ -84,6 +84,11 @@ class TableSchema:
         present = set(rows.columns)
         return [field.name for field in self.fields if field.name not in present]
 
+    def present_in(self, rows: DataFrame) -> list[str]:
+        """The declared columns that a table has."""
+        present = set(rows.columns)
+        return [field.name for field in self.fields if field.name in present]
+
     def only(self, names: Iterable[str]) -> "TableSchema":
         """The schema of some of the fields, with the rules held against them."""
         names = set(names)
@@ -101,9 +106,10 @@ class TableSchema:
 
     def decisive(self) -> "TableSchema":
         """The schema without the fields that cannot change a verdict, for jobs that need no values."""
-        used = " ".join(rule.holds if isinstance(rule, Rule) else " ".join(rule.keys) for rule in self.rules)
+        used = " ".join(rule.holds if isinstance(rule, Rule) else " ".join(rule.keys) for rule in self.rules).lower()
 
-        def can_fail(field: Field) -> bool:
-            return field not in (Field(field.name), Field(field.name, field.type, lenient=True))
+        def matters(field: Field) -> bool:
+            accepts_all = field in (Field(field.name), Field(field.name, field.type, lenient=True))
+            return not accepts_all or field.name.lower() in used
 
-        return replace(self, fields=tuple(field for field in self.fields if can_fail(field) or field.name in used))
+        return replace(self, fields=tuple(filter(matters, self.fields)))

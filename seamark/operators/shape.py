@@ -1,12 +1,12 @@
 """Small changes to the shape of a table: renames, missing values, unions and counts."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.functions.sql_text import literal, name
+from seamark.functions.sql_text import literal, literals, name
 from seamark.functions.text import unless_marker
 
 
@@ -48,6 +48,11 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.expr(f"explode(array({name(column)}))"))
 
 
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on costly columns without computing them again: a generator gives the row once or not at all."""
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), null)) as _kept").drop("_kept")
+
+
 def as_cells(rows: DataFrame, columns: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
     """One row per value of the given columns, which share a type: the `keep` columns, `column_name` and `value`."""
     return rows.unpivot([name(column) for column in keep], [name(column) for column in columns], "column_name", "value")
@@ -68,13 +73,19 @@ def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.selectExpr(f"{literal(table)} as {name(label)}", "*") for table, rows in tables.items())
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def count_each(**tables: DataFrame) -> DataFrame:
+    """One row, with the number of rows of each table in a column of its name."""
+    rows = union_labelled({column: table.select() for column, table in tables.items()}, "part")
+    return rows.selectExpr(*(f"count_if(part = {literal(column)}) as {name(column)}" for column in tables))
+
+
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `n_rows` for each table, empty ones too."""
-    counts = {table: rows.selectExpr("count(*) as n_rows") for table, rows in tables.items()}
-    return union_labelled(counts, "table_name")
+    ones = [rows.selectExpr(f"{literal(table)} as table_name", "1 as n") for table, rows in tables.items()]
+    zeros = spark.sql(f"select explode(array({literals(tables)})) as table_name, 0 as n")
+    return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("n").alias("n_rows"))
 
 
-def _rewrite(rows: DataFrame, kinds: tuple[str, ...], rewrite) -> DataFrame:
-    return rows.selectExpr(
-        *(f"{rewrite(name(column))} as {name(column)}" if kind in kinds else name(column) for column, kind in rows.dtypes)
-    )
+def _rewrite(rows: DataFrame, kinds: tuple[str, ...], rewrite: Callable[[str], str]) -> DataFrame:
+    columns = [(name(column), kind) for column, kind in rows.dtypes]
+    return rows.selectExpr(*(f"{rewrite(column)} as {column}" if kind in kinds else column for column, kind in columns))

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamark.functions.parsing import read_as
-from seamark.functions.sql_text import labels_that_hold, literal, literals, name
+from seamark.functions.sql_text import labels_that_hold, literals, name, unfused
 from seamark.operators.joins import lookup
 from seamark.operators.rules import Field, ForeignKey, Rule, TableSchema, Unique
-from seamark.operators.shape import computed_once
+from seamark.operators.shape import where_computed
 from seamark.sources.resumable import ResumableOutput
-from seamark.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
+_VERDICT = ("reasons", "is_valid", "delivered")
+
+# The code for more converted columns than this is too long for one Java method.
+_MAX_FUSED_COLUMNS = 4
+
 
 class SchemaMismatch(ValueError):
     """A table's columns are not those that its schema demands."""
@@ -26,67 +30,61 @@ class SchemaMismatch(ValueError):
 class Checked:
     """Checked rows: the input's columns with declared ones typed, then `reasons`, `is_valid` and `delivered`.
 
-    `reasons` lists a row's failures as `column:rule`, sorted and joined by commas, and is null for a valid row.
-    `delivered` keeps the text that the typed values were read from.
+    `reasons` lists a row's failures as `column:rule`, sorted and joined by commas; it is empty for a valid row.
+    `delivered` keeps the text that a rejected row's typed values were read from.
     """
 
     rows: DataFrame
-
-    @property
-    def columns(self) -> list[str]:
-        """The table's own columns."""
-        return [column for column in self.rows.columns if column not in ("reasons", "is_valid", "delivered")]
+    is_saved: bool = False
 
     @property
     def valid(self) -> DataFrame:
         """The rows that break no rule, typed."""
-        return self.rows.where("is_valid").drop("reasons", "is_valid", "delivered")
+        return self._where("is_valid").drop(*_VERDICT)
 
     @property
     def rejected(self) -> DataFrame:
         """The other rows with their `reasons`, as text, so that an unreadable value can be seen and repaired."""
-        return Checked(self.rows.where("not is_valid")).as_text()
-
-    def as_text(self) -> DataFrame:
-        """The rows with the text that was judged in place of typed values, and their `reasons`."""
         parsed = self.rows.schema["delivered"].dataType.names
-        texts = [f"delivered.{name(column)}" if column in parsed else name(column) for column in self.columns]
-        return self.rows.selectExpr(*texts, "reasons")
+        columns = [column for column in self.rows.columns if column not in _VERDICT]
+        texts = [f"delivered.{name(column)}" if column in parsed else name(column) for column in columns]
+        return self._where("not is_valid").selectExpr(*texts, "reasons")
 
     def saved(self, output: ResumableOutput, table: str) -> "Checked":
-        """Write the rows once, partitioned by `is_valid`, so that either side is read without checking again.
+        """Write the rows once, partitioned by `is_valid`, so that either side is read without checking again."""
+        return Checked(output.partitioned_table(table, self.rows, "is_valid"), is_saved=True)
 
-        Valid rows are saved without their delivered text.
-        """
-        path = table_path(output.folder, table)
-        rows = self.rows.withColumn("delivered", F.expr("if(is_valid, null, delivered)"))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("is_valid")
-        output.once(path, lambda: writer.parquet(path))
-        return Checked(output.spark.read.schema(rows.schema).parquet(path))
+    def _where(self, condition: str) -> DataFrame:
+        return self.rows.where(condition) if self.is_saved else where_computed(self.rows, condition)
 
 
 def check(rows: DataFrame, schema: TableSchema, keys_from: DataFrame | None = None) -> Checked:
     """Type the declared columns and collect every failure of every row.
 
-    A missing value, NaN included, can break only `required`, and an unreadable one only `type`. Without `Unique`
+    A missing value (null, empty or NaN) can break only `required`, and an unreadable one only `type`. Without `Unique`
     and `ForeignKey` rules nothing is shuffled, and the rows may be a stream. Those two read the keys a second time,
     from `keys_from` if given: a table with the same rows that is cheaper to compute.
     """
     rows, failures = _with_declared_columns(rows, schema)
-    columns = rows.columns
     typed, parsed = _typed(rows, schema)
+    kinds = dict(rows.dtypes)
     for field in schema.fields:
-        failures |= _field_failures(field, field.name in parsed)
+        failures |= _field_failures(field, kinds[field.name] if field.name in parsed else None)
     for number, rule in enumerate(schema.rules):
         typed, broken = _with_rule(typed, rows if keys_from is None else keys_from, schema, rule, f"_matched_{number}")
         label = f"{rule.column}:{rule.name}" if rule.column else rule.name
         failures[label] = f"({failures[label]}) or ({broken})" if label in failures else broken
 
-    judged = computed_once(typed.selectExpr("*", f"{labels_that_hold(failures)} as reasons"), "reasons")
-    delivered = ", ".join(f"{_text_of(column)} as {name(column)}" for column in parsed) or "true as _nothing"
+    # Spark computes the repeated expression once, where a further projection would copy the whole row again.
+    reasons = labels_that_hold(failures)
+    is_valid = f"{reasons} = ''"
+    delivered = ", ".join(f"{_given(column)} as {name(column)}" for column in parsed) or "true as _nothing"
     return Checked(
-        judged.selectExpr(
-            *map(name, columns), "reasons", "reasons is null as is_valid", f"struct({delivered}) as delivered"
+        typed.selectExpr(
+            *map(name, rows.columns),
+            f"{reasons} as reasons",
+            f"{unfused(is_valid) if len(parsed) > _MAX_FUSED_COLUMNS else is_valid} as is_valid",
+            f"if({is_valid}, null, struct({delivered})) as delivered",
         )
     )
 
@@ -110,14 +108,14 @@ def list_failures(rejected: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per failure of rejected rows: the `keep` columns, `column_name`, `rule_name` and `failure_value`."""
     columns = [column for column in rejected.columns if column != "reasons"]
     values = ", ".join(f"string({name(column)})" for column in columns)
-    failures = rejected.selectExpr("*", "explode(split(reasons, ',')) as _failure").selectExpr(
-        "*", "if(contains(_failure, ':'), substring_index(_failure, ':', 1), null) as _column"
-    )
+    failures = rejected.selectExpr(*map(name, keep), "reasons", f"array({values}) as _values")
+    failures = failures.selectExpr("*", "explode(split(reasons, ',')) as _failure")
+    column = "if(contains(_failure, ':'), substring_index(_failure, ':', 1), null)"
     return failures.selectExpr(
         *map(name, keep),
-        "_column as column_name",
+        f"{column} as column_name",
         "substring_index(_failure, ':', -1) as rule_name",
-        f"get(array({values}), int(array_position(array({literals(columns)}), _column)) - 1) as failure_value",
+        f"get(_values, int(array_position(array({literals(columns)}), {column})) - 1) as failure_value",
     )
 
 
@@ -136,38 +134,41 @@ def _with_declared_columns(rows: DataFrame, schema: TableSchema) -> tuple[DataFr
 
 
 def _typed(rows: DataFrame, schema: TableSchema) -> tuple[DataFrame, list[str]]:
-    """The rows with typed values, and the names of the converted columns, whose text is kept beside them."""
-    if schema.prepare:
-        rows = schema.prepare(rows)
+    """The rows with typed values, and the names of the converted columns, whose given values are kept beside them."""
     fields = {field.name: field for field in schema.fields}
-    values, texts = [], {}
+    values, parsed = [], []
     for column, kind in rows.dtypes:
-        given = f"nanvl({name(column)}, null)" if column in fields and kind in ("double", "float") else name(column)
-        value = _converted(given, kind, fields[column]) if column in fields else given
+        field, value = fields.get(column), name(column)
+        if field and kind in ("double", "float"):
+            value = f"nanvl({value}, null)"
+        if field and (field.domain or kind != field.type):
+            values.append(f"{value} as {_given(column)}")
+            value = _converted(value, kind, field)
+            value = unfused(value) if len(parsed) == _MAX_FUSED_COLUMNS else value
+            parsed.append(column)
+        elif field and kind == "string":
+            value = f"if({value} = '', null, {value})"
         values.append(f"{value} as {name(column)}")
-        if value != given:
-            texts[column] = f"{given} as {_text_of(column)}"
-    return rows.selectExpr(*values, *texts.values()), list(texts)
+    return (schema.prepare(rows) if schema.prepare else rows).selectExpr(*values), parsed
 
 
 def _converted(value: str, kind: str, field: Field) -> str:
     if field.domain:
         return f"if({value} in ({literals(field.domain)}), {value}, null)"
-    if kind == field.type:
-        return value
     if kind == "string":
         return read_as(value, field.type)
     converted = f"try_cast({value} as {field.type})"
     return f"if({converted} = {value}, {converted}, null)" if field.type.endswith("int") else converted
 
 
-def _field_failures(field: Field, is_parsed: bool) -> dict[str, str]:
+def _field_failures(field: Field, converted_from: str | None) -> dict[str, str]:
     value = name(field.name)
-    given = _text_of(field.name) if is_parsed and not field.lenient else value
+    is_given = f"{_given(field.name)} != ''" if converted_from == "string" else f"{_given(field.name)} is not null"
+    is_strict = converted_from and not field.lenient
     bounds = [f"{value} {sign} {bound}" for sign, bound in (("<", field.low), (">", field.high)) if bound is not None]
     failures = {
-        "required": field.required and f"{given} is null",
-        "type": given != value and f"{given} is not null and {value} is null",
+        "required": field.required and f"{value} is null" + (f" and ({is_given}) is not true" if is_strict else ""),
+        "type": is_strict and f"{value} is null and {is_given}",
         "range": " or ".join(bounds),
         "length": field.max_chars is not None and f"length({value}) > {field.max_chars}",
     }
@@ -181,7 +182,7 @@ def _with_rule(
     if isinstance(rule, Rule):
         return typed, f"not ({rule.holds})"
     keys = list(rule.keys)
-    key_rows = _typed(rows.select(keys), schema)[0].select(keys)
+    key_rows = typed_values(rows.select(keys), schema.only(keys))
     if isinstance(rule, Unique):
         all_keys = key_rows if rule.taken is None else key_rows.unionByName(rule.taken.select(keys))
         repeated = all_keys.groupBy(keys).agg((F.count("*") > 1).alias(flag)).where(flag)
@@ -191,5 +192,5 @@ def _with_rule(
     return lookup(typed, parent.withColumn(flag, F.lit(True)), keys, like=key_rows), broken
 
 
-def _text_of(column: str) -> str:
-    return name(f"_text_{column}")
+def _given(column: str) -> str:
+    return name(f"_given_{column}")

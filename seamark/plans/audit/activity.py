@@ -5,22 +5,23 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seamark.domain.audit_log import IS_ENTRY, LOG_ORDER, read_log
+from seamark.domain.audit_log import IS_ENTRY, IS_LIVE, LOG_ORDER, read_log
 from seamark.domain.columns import KEY
 from seamark.domain.requests import read_requests
 from seamark.domain.store import FIELD_TYPES
 from seamark.functions import utc
-from seamark.functions.images import compare_images, read_images
-from seamark.functions.sql_text import rows_where
+from seamark.functions.images import read_image, same_image
+from seamark.functions.sql_text import literal, rows_where
 from seamark.operators.joins import with_parent
 from seamark.operators.ordering import KeyOrder, top_rows
+from seamark.operators.shape import computed_once
 from seamark.operators.sizing import spread
 
 FIRST_HALF_OF_2024 = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 7, 1, tzinfo=UTC))
 
 
 def history_of(log: DataFrame, operations: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The log rows of the given operations from `start` until just before `end`, numbered per operation as `step_no`."""
+    """The given operations' log rows from `start` until just before `end`, numbered per operation as `step_no`."""
     period = log.where((F.col("changed_at") >= utc.moment(start)) & (F.col("changed_at") < utc.moment(end)))
     rows = with_parent(period, operations.select(KEY).distinct(), KEY)
     return KeyOrder(period, [KEY], LOG_ORDER).scan(rows, totals={"step_no": "1L"})
@@ -43,29 +44,28 @@ def audit_history_lookup(
 def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field that an update changed, with its old and new value as text or, for a numeric field, as numbers."""
 
-    def values(field: str, kind: str) -> str:
+    def change(field: str, kind: str) -> list[str]:
         old, new = f"old.{field}", f"new.{field}"
         if kind == "double":
-            return f"string(null) old_text, string(null) new_text, {old} old_number, {new} new_number"
-        text = utc.clock_text if kind == "timestamp" else "string({})".format
-        return f"{text(old)} old_text, {text(new)} new_text, double(null) old_number, double(null) new_number"
-
-    updates = spread(read_log(spark, data_dir), "audit_id").where(f"{IS_ENTRY} and audit_action = 'UPDATE' and old_row != new_row")
-    changes = {
-        f"old.{field} is distinct from new.{field}": f"'{field}' field_name, {values(field, kind)}"
-        for field, kind in FIELD_TYPES.items()
-    }
-    entry = [KEY, "changed_at", "changed_by"]
-    changes = read_images(updates, FIELD_TYPES, old="old_row", new="new_row").selectExpr("audit_id", *entry, rows_where(changes))
-    return changes.where("field_name is not null").select(
-        "audit_id", "field_name", *entry, "old_text", "new_text", "old_number", "new_number"
-    )
+            return [literal(field), "string(null)", "string(null)", old, new]
+        as_text = utc.clock_text if kind == "timestamp" else "string({})".format
+        return [literal(field), as_text(old), as_text(new), "double(null)", "double(null)"]
+
+    updates = spread(read_log(spark, data_dir), "audit_id").where(IS_ENTRY)
+    updates = updates.where("audit_action = 'UPDATE' and old_row != new_row")
+    for side in ("old", "new"):
+        updates = updates.selectExpr("*", f"{read_image(f'{side}_row', FIELD_TYPES)} as {side}")
+    entry, values = [KEY, "changed_at", "changed_by"], ["old_text", "new_text", "old_number", "new_number"]
+    changes = {f"not old.{field} <=> new.{field}": change(field, kind) for field, kind in FIELD_TYPES.items()}
+    changed = updates.selectExpr("audit_id", *entry, rows_where(changes, ["field_name", *values]))
+    return changed.select("audit_id", "field_name", *entry, *values)
 
 
 def audit_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and user: entries by action, updates that changed nothing, and the operations touched."""
     entries = spread(read_log(spark, data_dir), "audit_id").where(IS_ENTRY)
-    entries = compare_images(entries, FIELD_TYPES, "old_row", "new_row", "is_idle", only_if="audit_action = 'UPDATE'")
+    is_idle = f"audit_action = 'UPDATE' and {same_image('old_row', 'new_row', FIELD_TYPES)}"
+    entries = computed_once(entries.withColumn("is_idle", F.expr(is_idle)), "is_idle")
     month, user = F.trunc(utc.day("changed_at"), "month").alias("month_start"), F.lower("changed_by").alias("user_name")
     return entries.groupBy(month, user).agg(
         F.expr("count_if(audit_action = 'INSERT') as n_inserts"),
@@ -80,7 +80,7 @@ def audit_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_daily_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day with an entry: how many operations came and went, and how many there were at its end."""
-    entries = read_log(spark, data_dir).where(IS_ENTRY).selectExpr(KEY, *LOG_ORDER, "audit_action != 'DELETE' as is_live")
+    entries = read_log(spark, data_dir).where(IS_ENTRY).selectExpr(KEY, *LOG_ORDER, f"{IS_LIVE} as is_live")
     entries = KeyOrder(entries, [KEY], LOG_ORDER).scan(entries, before={"was_live": "is_live"})
     days = entries.groupBy(utc.day("changed_at").alias("log_day")).agg(
         F.expr("count_if(is_live and was_live is not true) as n_created"),

@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.domain.audit_log import ACTIONS, IS_ENTRY, LOG_ORDER, WHOLE_ROW, last_entries, read_log
+from seamark.domain.audit_log import ACTIONS, IS_ENTRY, IS_LIVE, LOG_ORDER, WHOLE_ROW, last_entries, read_log
 from seamark.domain.columns import KEY
 from seamark.domain.store import FIELD_TYPES, read_stored
 from seamark.functions import utc
-from seamark.functions.images import compare_images, is_json_object, read_images
-from seamark.functions.sql_text import labels_that_hold, literals, rows_where
+from seamark.functions.images import is_json_object, read_image, same_image
+from seamark.functions.sql_text import labels_that_hold, literal, literals, rows_where, unfused
 from seamark.operators.ordering import KeyOrder
-from seamark.operators.shape import computed_once, nan_to_null
+from seamark.operators.shape import nan_to_null, where_computed
 from seamark.operators.sizing import spread
 from seamark.plans.audit.replay import STORE_COPIED_AT
 
@@ -33,36 +33,34 @@ def audit_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "old_row": wrong_image("old_row", absent_on="INSERT"),
         "new_row": wrong_image("new_row", absent_on="DELETE"),
     }
-    faults = rows_where({condition: f"'{rule}' as rule_name" for rule, condition in broken.items()})
-    return spread(read_log(spark, data_dir), "audit_id").selectExpr("audit_id", faults).where("rule_name is not null")
+    faults = rows_where({condition: [literal(rule)] for rule, condition in broken.items()}, ["rule_name"])
+    return spread(read_log(spark, data_dir), "audit_id").selectExpr("audit_id", faults)
 
 
 def audit_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that do not follow from their operation's entry before, which reveals lost entries and reloads."""
     entries = read_log(spark, data_dir).where(IS_ENTRY)
-    previous = "struct(audit_id, audit_action != 'DELETE' as is_live, new_row)"
+    previous = f"struct(audit_id, {IS_LIVE} as is_live, new_row)"
     pairs = KeyOrder(entries, [KEY], LOG_ORDER).scan(entries, before={"previous": previous})
-    continues = "previous.is_live and audit_action != 'INSERT'"
-    pairs = compare_images(pairs, FIELD_TYPES, "previous.new_row", "old_row", "follows", only_if=continues)
-    problem = """case when audit_action = 'INSERT' then if(previous.is_live, 'reinserted', null)
-                      when previous.is_live is not true then 'not_live'
-                      when not follows then 'image_gap' end as problem"""
+    follows = same_image("previous.new_row", "old_row", FIELD_TYPES)
+    problem = f"""case when audit_action = 'INSERT' then if(previous.is_live, 'reinserted', null)
+                       when previous.is_live is not true then 'not_live'
+                       when not {follows} then 'image_gap' end as problem"""
     problems = pairs.selectExpr("audit_id", KEY, "previous.audit_id as previous_audit_id", problem)
-    return computed_once(problems, "problem").where("problem is not null")
+    return where_computed(problems, "problem is not null")
 
 
 def audit_store_drift(spark: SparkSession, data_dir: str, copied_at: datetime = STORE_COPIED_AT) -> DataFrame:
-    """The operations on which the store and a replay of the log up to the store's copy disagree, and in which fields."""
+    """The operations on which the store and the log up to the store's copy disagree, and in which fields."""
     logged = last_entries(read_log(spark, data_dir).where(F.col("changed_at") < utc.moment(copied_at)))
     stored = nan_to_null(read_stored(spark, data_dir)).selectExpr(KEY, f"{WHOLE_ROW} as stored")
-    both = read_images(logged.join(stored, KEY, "full"), FIELD_TYPES, logged="new_row")
+    both = logged.join(stored, KEY, "full").selectExpr("*", f"{read_image('new_row', FIELD_TYPES)} as logged")
     differing = labels_that_hold({field: f"stored.{field} is distinct from logged.{field}" for field in FIELD_TYPES})
-    is_logged = "audit_action != 'DELETE'"
     compared = both.selectExpr(
         KEY,
-        f"if({is_logged}, if(stored is null, 'not_in_store', null), if(stored is null, null, 'not_in_log')) as absence",
-        f"if({is_logged} and stored is not null, {differing}, null) as field_names",
+        f"if({IS_LIVE}, if(stored is null, 'not_in_store', null), if(stored is null, null, 'not_in_log')) as absence",
+        f"if({IS_LIVE} and stored is not null, {unfused(differing)}, null) as field_names",
         "audit_id",
     )
-    drifted = computed_once(compared, "field_names").where("absence is not null or field_names is not null")
+    drifted = where_computed(compared, "absence is not null or field_names != ''")
     return drifted.selectExpr(KEY, "coalesce(absence, 'differs') as problem", "field_names", "audit_id")

@@ -22,7 +22,8 @@ def _if_drifted(field: str) -> str:
     return f"if({stored} is distinct from state.{field}, '{field}', null)"
 
 
-OPERATIONS_AS_OF = f"""select * exclude (changed_at) from {replayed("changed_at <= timestamptz '2024-06-30 00:00:00+00'")}"""
+OPERATIONS_AS_OF = f"""
+select * exclude (changed_at) from {replayed("changed_at <= timestamptz '2024-06-30 00:00:00+00'")}"""
 
 ROLL_FORWARD_STORE = f"""
 select * exclude (changed_at) from {replayed(_SINCE_COPY)}
@@ -77,7 +78,8 @@ group by 1, 2"""
 AUDIT_DAILY_STOCK = f"""
 select changed_at::date as log_day, count(*) filter (step = 1) as n_created, count(*) filter (step = -1) as n_removed,
     (sum(sum(step)) over (order by log_day))::bigint as n_live
-from (select changed_at, (audit_action != 'DELETE')::int - (lag(audit_action, 1, 'DELETE') over log_order != 'DELETE')::int as step
+from (select changed_at,
+          (audit_action != 'DELETE')::int - (lag(audit_action, 1, 'DELETE') over log_order != 'DELETE')::int as step
       from {ENTRIES} window {_LOG_ORDER})
 group by 1"""
 
@@ -86,14 +88,17 @@ select audit_id, 'action' as rule_name from audit_operations where audit_action
 union all select audit_id, 'operation_id' from audit_operations where operation_id is null
 union all select audit_id, 'user_case' from audit_operations where changed_by != lower(changed_by)
 union all select audit_id, 'old_row' from audit_operations
-    where audit_action = 'INSERT' and old_row is not null or audit_action in ('UPDATE', 'DELETE') and not {is_object("old_row")}
+    where audit_action = 'INSERT' and old_row is not null
+        or audit_action in ('UPDATE', 'DELETE') and not {is_object("old_row")}
 union all select audit_id, 'new_row' from audit_operations
-    where audit_action = 'DELETE' and new_row is not null or audit_action in ('INSERT', 'UPDATE') and not {is_object("new_row")}"""
+    where audit_action = 'DELETE' and new_row is not null
+        or audit_action in ('INSERT', 'UPDATE') and not {is_object("new_row")}"""
 
 AUDIT_CHAIN_BREAKS = f"""
 with images as materialized (select *, {image("old_row")} as old_image, {image("new_row")} as new_image from {ENTRIES})
 select audit_id, operation_id, lag(audit_id) over log_order as previous_audit_id,
-    case when lag(audit_action, 1, 'DELETE') over log_order = 'DELETE' then if(audit_action = 'INSERT', null, 'not_live')
+    case when lag(audit_action, 1, 'DELETE') over log_order = 'DELETE'
+             then if(audit_action = 'INSERT', null, 'not_live')
          when audit_action = 'INSERT' then 'reinserted'
          when old_image is distinct from lag(new_image) over log_order then 'image_gap' end as problem
 from images window {_LOG_ORDER} qualify problem is not null"""
@@ -105,6 +110,7 @@ compared as (
         stored.operation_id is not null as is_stored, coalesce(audit_action != 'DELETE', false) as is_logged,
         concat_ws(',', {", ".join(map(_if_drifted, sorted(FIELD_TYPES)))}) as fields
     from operations stored full join logged on stored.operation_id = logged.operation_id)
-select operation_id, case when not is_logged then 'not_in_log' when not is_stored then 'not_in_store' else 'differs' end as problem,
+select operation_id,
+    case when not is_logged then 'not_in_log' when not is_stored then 'not_in_store' else 'differs' end as problem,
     if(problem = 'differs', fields, null) as field_names, audit_id
 from compared where is_stored != is_logged or is_stored and fields != ''"""

@@ -36,7 +36,7 @@ def update_operations(operations: DataFrame, requests: DataFrame, output_dir: st
 
 
 def delete_operations(store: dict[str, DataFrame], requests: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Write the four tables without the stored operations that a DELETE names, and without those operations' children."""
+    """Write the four tables without the stored operations that a DELETE names, and without their children."""
     named = requests.where("edit_type = 'DELETE'").select(KEY).distinct()
     deleted = stage(store[OPERATIONS].select(KEY).join(named, KEY, "left_semi"), "deleted_ids")
     return write_tables({table: without_parent(rows, deleted, KEY) for table, rows in store.items()}, output_dir)
@@ -44,16 +44,19 @@ def delete_operations(store: dict[str, DataFrame], requests: DataFrame, output_d
 
 def apply_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations with the requested new ones added, which carry their `edit_id`."""
-    return insert_operations(read_stored(spark, data_dir), read_requests(spark, data_dir), new_run_folder(spark, "store"))
+    operations, requests = read_stored(spark, data_dir), read_requests(spark, data_dir)
+    return insert_operations(operations, requests, new_run_folder(spark, "store"))
 
 
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations after the requested updates; an updated one carries the `edit_id` of the last."""
-    return update_operations(read_stored(spark, data_dir), read_requests(spark, data_dir), new_run_folder(spark, "store"))
+    operations, requests = read_stored(spark, data_dir), read_requests(spark, data_dir)
+    return update_operations(operations, requests, new_run_folder(spark, "store"))
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table, own id and operation of every row that the requested deletions leave."""
-    tables = delete_operations(read_store(spark, data_dir), read_requests(spark, data_dir), new_run_folder(spark, "store"))
+    store, requests = read_store(spark, data_dir), read_requests(spark, data_dir)
+    tables = delete_operations(store, requests, new_run_folder(spark, "store"))
     rows = {table: rows.selectExpr(f"{ROW_IDS[table]} as row_id", KEY) for table, rows in tables.items()}
     return union_labelled(rows, "table_name")

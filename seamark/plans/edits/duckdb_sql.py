@@ -9,7 +9,8 @@ _WALK = f"""
 with recursive requests as materialized (
     select *, row_number() over (partition by operation_id order by submitted_at, edit_id) as step from {_REQUESTS}),
 walk (operation_id, step, outcome, exists_after) as (
-    select distinct operation_id, 0::bigint, null::varchar, operation_id in (select operation_id from operations) from requests
+    select distinct operation_id, 0::bigint, null::varchar, operation_id in (select operation_id from operations)
+    from requests
     union all
     select walk.operation_id, requests.step,
         case when edit_type not in ('INSERT', 'UPDATE', 'DELETE') then 'bad_type'
@@ -37,7 +38,8 @@ children as (
     from (select operation_id from flotteurs union all select operation_id from resultats_humain
           union all select operation_id from operations_stats)
     anti join deleted using (operation_id))
-select * exclude (edit_id), (select count(*) from children where operation_id = edited.operation_id) as n_children from edited"""
+select * exclude (edit_id), (select count(*) from children where operation_id = edited.operation_id) as n_children
+from edited"""
 
 APPLY_INSERTS = f"""
 select * from operations
@@ -59,4 +61,5 @@ select * from (
     union all select 'flotteurs', flotteur_id, operation_id from flotteurs
     union all select 'resultats_humain', resultat_humain_id, operation_id from resultats_humain
     union all select 'operations_stats', operation_id, operation_id from operations_stats)
-anti join (from operation_edits semi join operations using (operation_id) where edit_type = 'DELETE') using (operation_id)"""
+anti join (from operation_edits semi join operations using (operation_id) where edit_type = 'DELETE')
+    using (operation_id)"""

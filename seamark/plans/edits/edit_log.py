@@ -5,11 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.domain.audit_log import LOG_COLUMNS, WHOLE_ROW, copy_log, open_log, read_log, with_images
+from seamark.domain.audit_log import LOG_COLUMNS, WHOLE_ROW, append_to_log, copy_log, read_log, with_images
 from seamark.domain.columns import ALERT, CHILDREN, KEY, OPERATION_FIELDS, OPERATIONS
 from seamark.domain.requests import EDIT_ORDER, FORM_FIELDS, read_requests
 from seamark.domain.store import read_store, read_stored
-from seamark.functions.sql_text import names
+from seamark.functions.sql_text import names, struct
 from seamark.operators.changes import apply_changes, judge_requests, net_changes
 from seamark.operators.joins import lookup, without_parent
 from seamark.operators.ordering import KeyOrder, highest, number_rows
@@ -46,12 +46,9 @@ def audit_trail(outcomes: DataFrame, operations: DataFrame, after: int) -> DataF
     chained = KeyOrder(applied, [KEY], EDIT_ORDER).scan(applied, before={"last_form": _FORM})
     numbered = number_rows(chained, EDIT_ORDER, "audit_id", after=after, like=applied)
     changes = lookup(numbered, operations.selectExpr(KEY, f"{WHOLE_ROW} as stored"), [KEY], like=applied)
-
-    def row(form_value: str) -> str:
-        values = (form_value if field in FORM_FIELDS else "if(on_stored_row, stored.{0}, null)" for field in OPERATION_FIELDS)
-        fields = (f"{value.format(field)} as {field}" for value, field in zip(values, OPERATION_FIELDS, strict=True))
-        return f"struct({KEY}, {', '.join(fields)})"
-
+    others = {field: f"if(on_stored_row, stored.{field}, null)" for field in OPERATION_FIELDS}
+    old = others | {field: f"if(last_form is null, stored.{field}, last_form.{field})" for field in FORM_FIELDS}
+    new = others | {field: field for field in FORM_FIELDS}
     return with_images(
         changes.selectExpr(
             "edit_id",
@@ -60,15 +57,13 @@ def audit_trail(outcomes: DataFrame, operations: DataFrame, after: int) -> DataF
             "edit_type as audit_action",
             "submitted_at as changed_at",
             "lower(submitted_by) as changed_by",
-            f"if(edit_type = 'INSERT', null, {row('if(last_form is null, stored.{0}, last_form.{0})')}) as old",
-            f"if(edit_type = 'DELETE', null, {row('{0}')}) as new",
+            f"if(edit_type = 'INSERT', null, {struct({KEY: KEY} | old)}) as old",
+            f"if(edit_type = 'DELETE', null, {struct({KEY: KEY} | new)}) as new",
         )
     )
 
 
-def apply_requests(
-    requests: DataFrame, store_dir: str, new_store_dir: str, run_id: str | None = None
-) -> EditedStore:
+def apply_requests(requests: DataFrame, store_dir: str, new_store_dir: str, run_id: str | None = None) -> EditedStore:
     """Write the store that results from applying the requests to another, which is left as it is.
 
     The new store has the old log and an entry per applied request, and lists the others in `refused_requests`.
@@ -76,24 +71,17 @@ def apply_requests(
     run has not finished.
     """
     spark = requests.sparkSession
-    output = ResumableOutput(spark, new_store_dir, run_id)
+    output = ResumableOutput(spark, new_store_dir, run_id).claim()
     store, log = read_store(spark, store_dir), read_log(spark, store_dir)
     handled = read_table(spark, store_dir, HANDLED) if has_table(spark, store_dir, HANDLED) else requests.limit(0)
     pending = requests.join(handled, "edit_id", "left_anti")
 
     def edit() -> EditedStore:
         outcomes = output.table("edit_outcomes", lambda: judge(pending, store[OPERATIONS]))
-        deleted = outcomes.where("outcome = 'applied' and edit_type = 'DELETE'").select(KEY).distinct()
-        builders = {
-            OPERATIONS: lambda: apply_changes(store[OPERATIONS], net_changes(outcomes, KEY, EDIT_ORDER), KEY, FORM_FIELDS),
-            **{child: lambda child=child: without_parent(store[child], deleted, KEY) for child in CHILDREN},
-        }
         tables, *_ = together(
             spark,
-            lambda: for_each(spark, builders, lambda table: output.table(table, builders[table])),
-            lambda: open_log(spark, new_store_dir).add(
-                "edits", lambda: audit_trail(outcomes, store[OPERATIONS], highest(log, "audit_id"))
-            ),
+            lambda: for_each(spark, store, lambda name: output.table(name, lambda: _edited(store, name, outcomes))),
+            lambda: append_to_log(output, lambda: audit_trail(outcomes, store[OPERATIONS], highest(log, "audit_id"))),
             lambda: output.table("refused_requests", lambda: outcomes.where("outcome != 'applied'")),
             lambda: output.table(HANDLED, lambda: handled.select("edit_id").union(outcomes.select("edit_id"))),
         )
@@ -105,8 +93,9 @@ def apply_requests(
 def apply_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations once all requests are applied, each with the number of child rows that it has left."""
     tables = apply_requests(read_requests(spark, data_dir), data_dir, new_run_folder(spark, "store")).tables
-    children = union_all(tables[child].select(KEY) for child in CHILDREN).groupBy(KEY).agg(F.count("*").alias("n_children"))
-    return tables[OPERATIONS].join(children, KEY, "left").fillna({"n_children": 0})
+    children = union_all(tables[child].select(KEY) for child in CHILDREN)
+    counts = children.groupBy(KEY).agg(F.count("*").alias("n_children"))
+    return tables[OPERATIONS].join(counts, KEY, "left").fillna({"n_children": 0})
 
 
 def edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,16 +106,24 @@ def edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the entries that the requests leave to a copy of the log, and return them with their form values."""
-    store_dir = new_run_folder(spark, "store")
+    output = ResumableOutput(spark, new_run_folder(spark, "store"))
     operations, log = read_stored(spark, data_dir), read_log(spark, data_dir)
     short_names = {"evenement": "evenement", "centre": "centre", ALERT: "alert"}
-    form_values = [f"{side}.{field} as {side}_{short}" for field, short in short_names.items() for side in ("old", "new")]
+    form_values = [f"{side}.{field} {side}_{name}" for field, name in short_names.items() for side in ("old", "new")]
 
     def append_trail() -> DataFrame:
         outcomes = stage(judge(read_requests(spark, data_dir), operations), "edit_outcomes")
         trail = audit_trail(outcomes, operations, highest(log, "audit_id"))
         trail = stage(trail.selectExpr("edit_id", *LOG_COLUMNS, *form_values), "trail")
-        open_log(spark, store_dir).add("edits", lambda: trail)
+        append_to_log(output, lambda: trail)
         return trail
 
-    return together(spark, append_trail, lambda: copy_log(log, store_dir))[0]
+    return together(spark, append_trail, lambda: copy_log(log, output.folder))[0]
+
+
+def _edited(store: dict[str, DataFrame], table: str, outcomes: DataFrame) -> DataFrame:
+    """The operations after the applied requests, or a child table without the rows of those that were deleted."""
+    if table == OPERATIONS:
+        return apply_changes(store[table], net_changes(outcomes, KEY, EDIT_ORDER), KEY, FORM_FIELDS)
+    deleted = outcomes.where("outcome = 'applied' and edit_type = 'DELETE'").select(KEY).distinct()
+    return without_parent(store[table], deleted, KEY)

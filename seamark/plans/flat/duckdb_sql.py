@@ -25,7 +25,8 @@ VALIDATE_RESULTATS_HUMAIN = f"select * from {valid('resultats_humain')}"
 VALIDATE_OPERATIONS_STATS = f"select * from {valid('operations_stats')}"
 
 VALIDATE_FLOTTEURS = f"""
-select *, line_no not in (select line_no from {flat_failures("flotteurs")}) as is_valid from {flat_typed("flotteurs")}"""
+select *, line_no not in (select line_no from {flat_failures("flotteurs")}) as is_valid
+from {flat_typed("flotteurs")}"""
 
 VALIDATE_DELIVERY = each_source(
     lambda source: f"""
@@ -77,7 +78,8 @@ LINKED_SAMPLE_LOAD = f"""
 with chosen as materialized (select operation_id from {valid("operations")} order by line_no limit 1000)
 """ + each_source(
     lambda source: f"""
-    select line_no, operation_id from {valid(source)} semi join chosen using (operation_id) order by line_no limit 2000"""
+    select line_no, operation_id from {valid(source)} semi join chosen using (operation_id)
+    order by line_no limit 2000"""
 )
 
 MERGE_DELIVERY = f"""
@@ -96,3 +98,11 @@ union all by name
 select *, (select coalesce(max(resultat_humain_id), 0) from resultats_humain) + row_number() over (order by line_no)
     as resultat_humain_id
 from {loaded("resultats_humain")}"""
+
+MERGE_WHOLE_DELIVERY = "select source_name as table_name, n_rows from ({})".format(
+    each_source(
+        lambda source: f"""
+        select (select count(*) from {loaded(source)}) + count(*) as n_rows
+        from {source} anti join {valid("operations")} using (operation_id)"""
+    )
+)

@@ -7,15 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.domain.audit_log import WHOLE_ROW, copy_log, load_entries, open_log, read_log
+from seamark.domain.audit_log import WHOLE_ROW, append_to_log, copy_log, load_entries, read_log
 from seamark.domain.columns import CHILDREN, KEY, LINE, OPERATIONS, PEOPLE, STATS, VESSELS
 from seamark.domain.delivery import read_delivery, read_source
 from seamark.domain.schemas import FLAT
 from seamark.domain.store import ROW_IDS, STORED_TYPES
-from seamark.functions.images import read_images
+from seamark.functions.images import read_image
 from seamark.operators.joins import with_parent, without_parent
 from seamark.operators.ordering import highest, number_rows
-from seamark.operators.shape import union_all, union_labelled
+from seamark.operators.shape import count_each, union_all, union_labelled
 from seamark.operators.validation import Checked, check, check_verdicts
 from seamark.plans.flat.normalize import normalize
 from seamark.plans.flat.validate import check_source, quarantine, valid_operation_ids
@@ -38,8 +38,8 @@ def load_store(
     spark: SparkSession,
     delivery_dir: str,
     store_dir: str,
-    *,
     load_id: str | None = None,
+    *,
     children: Sequence[str] = CHILDREN,
     user: str | None = None,
 ) -> Load:
@@ -60,7 +60,7 @@ def load_store(
     tables, *_ = together(
         spark,
         store_tables,
-        lambda: log_load(checked[OPERATIONS].valid, output, user),
+        lambda: log_load(checked[OPERATIONS].valid, read_log(spark, store_dir), output, user),
         *(lambda source=source: quarantine(checked[source], source, output) for source in checked),
     )
     return Load(checked, tables)
@@ -80,29 +80,24 @@ def store_table(valid: DataFrame, source: str, output: ResumableOutput, parents:
     return table
 
 
-def log_load(operations: DataFrame, output: ResumableOutput, user: str | None, log: DataFrame | None = None) -> DataFrame:
-    """Add an INSERT for each valid operation line to the store's log, with ids above those of `log` or of its own."""
-    target = open_log(output.spark, output.folder)
-
-    def build() -> DataFrame:
-        after = highest(target.read() if log is None else log, "audit_id")
-        return load_entries(operations.selectExpr(LINE, KEY, f"{WHOLE_ROW} as new"), operations, after, user)
-
-    return target.add(output.load_id, build)
+def log_load(operations: DataFrame, log: DataFrame, output: ResumableOutput, user: str | None = None) -> DataFrame:
+    """Add an INSERT for each valid operation line to the store's log, with ids above those of `log`."""
+    inserts = operations.selectExpr(LINE, KEY, f"{WHOLE_ROW} as new")
+    return append_to_log(output, lambda: load_entries(inserts, operations, highest(log, "audit_id"), user))
 
 
 def account_for_lines(load: Load, log: DataFrame) -> DataFrame:
     """Per source: its lines, how many of them were rejected, orphaned or loaded, and the audit entries they left."""
-    counts = ("n_lines", "n_rejected", "n_orphans", "n_loaded", "n_audit")
+    parents = load.tables[OPERATIONS]
 
     def account(source: str, checked: Checked) -> DataFrame:
-        parts = {"n_lines": checked.rows, "n_rejected": checked.rejected, "n_loaded": load.tables[source]}
-        if source == OPERATIONS:
-            parts["n_audit"] = log
-        else:
-            parts["n_orphans"] = without_parent(checked.valid.select(KEY), load.tables[OPERATIONS], KEY)
-        rows = union_labelled({count: part.select() for count, part in parts.items()}, "part")
-        return rows.selectExpr(*(f"count_if(part = '{count}') as {count}" for count in counts))
+        return count_each(
+            n_lines=checked.rows,
+            n_rejected=checked.rejected,
+            n_orphans=without_parent(checked.valid.select(KEY), parents, KEY),
+            n_loaded=load.tables[source],
+            n_audit=log if source == OPERATIONS else log.limit(0),
+        )
 
     return union_labelled({source: account(source, checked) for source, checked in load.checked.items()}, "source_name")
 
@@ -187,7 +182,7 @@ def flat_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def reload() -> DataFrame:
         valid = check_source(read_source(spark, data_dir, OPERATIONS), OPERATIONS, output).valid
-        steps = (lambda: store_table(valid, OPERATIONS, output), lambda: log_load(valid, output, None, old_log))
+        steps = (lambda: store_table(valid, OPERATIONS, output), lambda: log_load(valid, old_log, output))
         return together(spark, *steps)[1]
 
     _, added = together(spark, lambda: copy_log(old_log, output.folder), reload)
@@ -197,7 +192,7 @@ def flat_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(audit_action = 'UPDATE') as n_updates"),
         F.expr("count_if(audit_action = 'DELETE') as n_deletes"),
     )
-    added = read_images(added, {"centre": "string", "evenement": "string"}, image="new_row").select(KEY, "image")
+    added = added.selectExpr(KEY, f"{read_image('new_row', {'centre': 'string', 'evenement': 'string'})} as image")
     return counts.join(added, KEY, "left").selectExpr("* except (image)", "image is not null as reloaded", "image.*")
 
 

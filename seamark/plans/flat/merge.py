@@ -1,21 +1,21 @@
 """Merging a delivery into a store instead of reloading everything.
 
-A merge reads one store and writes its table to another folder in a single commit. So a stop leaves the old table
+A merge reads one store and writes each table to another folder in a single commit. So a stop leaves the old table
 whole and no new one, never a mixture.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seamark.domain.audit_log import WHOLE_ROW, load_entries, open_log, read_log
-from seamark.domain.columns import KEY, LINE, OPERATIONS, PEOPLE
-from seamark.domain.delivery import read_source
-from seamark.domain.store import ROW_IDS, STORED_TYPES, read_stored
+from seamark.domain.audit_log import WHOLE_ROW, append_to_log, copy_log, load_entries, read_log
+from seamark.domain.columns import CHILDREN, KEY, LINE, OPERATIONS, PEOPLE
+from seamark.domain.delivery import read_delivery, read_source
+from seamark.domain.store import ROW_IDS, STORED_TYPES, read_store, read_stored
 from seamark.operators.changes import upsert_rows
 from seamark.operators.joins import with_parent, without_parent
 from seamark.operators.ordering import highest, number_rows
-from seamark.operators.shape import union_all
+from seamark.operators.shape import row_counts, union_all
 from seamark.plans.flat.validate import check_source, quarantine, valid_operation_ids
-from seamark.session import together
+from seamark.session import for_each, together
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
 
@@ -37,34 +37,50 @@ def merge_operations(
     merged, *_ = together(
         output.spark,
         lambda: output.table(OPERATIONS, lambda: upsert_rows(stored, checked.valid, KEY)),
-        lambda: open_log(output.spark, output.folder).add(output.load_id, entries),
+        lambda: append_to_log(output, entries),
         lambda: quarantine(checked, OPERATIONS, output),
     )
     return merged
 
 
 def merge_children(
-    operation_lines: DataFrame, lines: DataFrame, stored: DataFrame, source: str, output: ResumableOutput
+    lines: DataFrame, stored: DataFrame, delivered: DataFrame, source: str, output: ResumableOutput
 ) -> DataFrame:
-    """Write the stored vessels or people with the rows of every delivered operation replaced by its valid lines.
+    """Write a stored child table with the rows of every `delivered` operation replaced by its valid lines.
 
-    Added rows keep their `line_no` and are numbered in that order after the highest stored id.
+    Added rows keep their `line_no`, and get surrogate ids in that order after the highest stored one.
     """
-    row_id = ROW_IDS[source]
-    delivered, checked, last_id = together(
-        output.spark,
-        lambda: valid_operation_ids(operation_lines),
-        lambda: check_source(lines, source, output),
-        lambda: highest(stored, row_id),
-    )
+    checked, row_id = check_source(lines, source, output), ROW_IDS[source]
 
     def merged() -> DataFrame:
-        added = number_rows(with_parent(checked.valid, delivered, KEY), [LINE], row_id, after=last_id, like=checked.valid)
+        added = with_parent(checked.valid, delivered, KEY)
+        if row_id != KEY:
+            added = number_rows(added, [LINE], row_id, after=highest(stored, row_id), like=checked.valid)
         return union_all([without_parent(stored, delivered, KEY), added.selectExpr(*STORED_TYPES[source], LINE)])
 
     return together(output.spark, lambda: output.table(source, merged), lambda: quarantine(checked, source, output))[0]
 
 
+def merge_store(
+    spark: SparkSession, delivery_dir: str, store_dir: str, new_store_dir: str, load_id: str | None = None
+) -> dict[str, DataFrame]:
+    """Write a whole new store, log included, in which each delivered operation has the delivery's row and children.
+
+    A child source that the delivery lacks is an error here, since taking it as empty would remove stored rows.
+    """
+    output = ResumableOutput(spark, new_store_dir, load_id).claim()
+    store, log = read_store(spark, store_dir), read_log(spark, store_dir)
+    lines = for_each(spark, store, lambda source: read_source(spark, delivery_dir, source))
+    operations, _ = together(
+        spark,
+        lambda: merge_operations(lines[OPERATIONS], store[OPERATIONS], log, output),
+        lambda: copy_log(log, new_store_dir),
+    )
+    delivered = operations.where("merge_action != 'kept'")
+    children = for_each(spark, CHILDREN, lambda name: merge_children(lines[name], store[name], delivered, name, output))
+    return {OPERATIONS: operations} | children
+
+
 def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations after the delivery has been merged in, each as inserted, updated, unchanged or kept."""
     output = ResumableOutput(spark, new_run_folder(spark, "merged"))
@@ -75,5 +91,11 @@ def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_delivery_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people rows after those of every delivered operation have been replaced by the delivery's own."""
     output = ResumableOutput(spark, new_run_folder(spark, "merged"))
-    operation_lines, lines = (read_source(spark, data_dir, source) for source in (OPERATIONS, PEOPLE))
-    return merge_children(operation_lines, lines, read_stored(spark, data_dir, PEOPLE), PEOPLE, output)
+    lines = read_delivery(spark, data_dir, [OPERATIONS, PEOPLE])
+    delivered = valid_operation_ids(lines[OPERATIONS])
+    return merge_children(lines[PEOPLE], read_stored(spark, data_dir, PEOPLE), delivered, PEOPLE, output)
+
+
+def merge_whole_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all four sources into a new store and count the rows of its tables."""
+    return row_counts(spark, merge_store(spark, data_dir, data_dir, new_run_folder(spark, "merged")))

@@ -7,12 +7,11 @@ holds the other lines as cleaned text (`<source>_rejected`) and their failures o
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seamark.domain.columns import KEY, LINE, OPERATIONS, PEOPLE, SOURCES, STATS, VESSELS
 from seamark.domain.delivery import read_source, try_each_source
 from seamark.domain.schemas import FLAT
-from seamark.operators.shape import union_labelled
+from seamark.operators.shape import count_each, union_labelled
 from seamark.operators.validation import Checked, check, check_verdicts, list_failures
 from seamark.session import for_each, together
 from seamark.sources.folders import new_run_folder
@@ -54,17 +53,15 @@ def validate(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFra
     A source that is missing or fails is logged and has null counts, and the others go on.
     """
     output = ResumableOutput(spark, output_dir)
-    counts = ("n_lines", "n_valid", "n_rejected", "n_failures")
 
     def validate_source(lines: DataFrame, source: str) -> DataFrame:
         checked = check_source(lines, source, output)
-        rejects = quarantine(checked, source, output)
-        parts = dict(zip(counts[1:], (checked.valid, *rejects), strict=True))
-        rows = union_labelled({count: part.select() for count, part in parts.items()}, "part")
-        return rows.selectExpr("count_if(part != 'n_failures') as n_lines", *(f"count_if(part = '{n}') as {n}" for n in parts))
+        rejected, failures = quarantine(checked, source, output)
+        return count_each(n_lines=checked.rows, n_valid=checked.valid, n_rejected=rejected, n_failures=failures)
 
     reports, _ = try_each_source(spark, delivery_dir, validate_source)
-    unknown = spark.range(1).select(*(F.lit(None).cast("bigint").alias(count) for count in counts))
+    counts = ("n_lines", "n_valid", "n_rejected", "n_failures")
+    unknown = spark.range(1).selectExpr(*(f"bigint(null) as {count}" for count in counts))
     return union_labelled({source: reports.get(source, unknown) for source in SOURCES}, "source_name")
 
 

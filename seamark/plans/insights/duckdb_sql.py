@@ -2,9 +2,11 @@
 
 DUPLICATE_ALERT_PAIRS = """
 with points as (
-    select operation_id, epoch_us(date_heure_reception_alerte) as micros, radians(latitude) as north, radians(longitude) as east
+    select operation_id, epoch_us(date_heure_reception_alerte) as micros,
+        radians(latitude) as north, radians(longitude) as east
     from operations where latitude between -90 and 90 and longitude between -180 and 180)
-select one.operation_id as first_id, other.operation_id as second_id, abs(one.micros - other.micros) // 1000000 as gap_seconds,
+select one.operation_id as first_id, other.operation_id as second_id,
+    abs(one.micros - other.micros) // 1000000 as gap_seconds,
     2 * 6371 * asin(sqrt(least(1, sin((one.north - other.north) / 2) ** 2
         + cos(one.north) * cos(other.north) * sin((one.east - other.east) / 2) ** 2))) as distance_km
 from points one join points other on other.micros between one.micros - 1800000000 and one.micros + 1800000000

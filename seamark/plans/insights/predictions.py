@@ -23,8 +23,9 @@ def predict_operation_type(spark: SparkSession, data_dir: str, learn_before: dat
     operations = read_stored(spark, data_dir).select(KEY, "type_operation", *TYPE_TRAITS.columns, is_early)
     classifier = fit_classifier(operations.where("is_early"), TYPE_TRAITS, "type_operation", caution=1.0)
     scored = classifier.with_chances(operations).where("is_early is not true or type_operation is null")
-    likeliest = F.get(F.lit(classifier.classes), F.expr("int(array_position(chances, array_max(chances))) - 1"))
-    return scored.select(KEY, F.col("type_operation").alias("actual_type"), likeliest.cast("string").alias("predicted_type"))
+    likeliest = F.expr("int(array_position(chances, array_max(chances))) - 1")
+    predicted = F.get(F.lit(classifier.classes), likeliest).cast("string")
+    return scored.select(KEY, F.col("type_operation").alias("actual_type"), predicted.alias("predicted_type"))
 
 
 def casualty_risk_score(spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Similar text alone proves nothing, since "en direct" and "en différé" are close too. What gives a rewording away is
 who writes it. A label is standard if the warehouse knows it, the main source system writes it, or several systems do.
-Any other label that has a word which no standard label has is some system's own wording. It is compared with the
+Any other label with a word or sign that no standard label has is some system's own wording. It is compared with the
 standard labels that hold its rarest standard word, and takes the one that it resembles clearly best.
 """
 
@@ -16,7 +16,7 @@ from seamark.domain.delivery import read_source
 from seamark.domain.dimensions import DIMENSIONS, read_labels
 from seamark.functions.text import clean_text_columns
 from seamark.operators.dedupe import first_per_key
-from seamark.operators.dimensions import labels_of
+from seamark.operators.dimensions import LABEL_KEY, labels_of
 from seamark.operators.joins import lookup
 from seamark.operators.shape import union_all
 from seamark.sources.tables import stage
@@ -28,7 +28,7 @@ MIN_OVERLAP = 0.5
 
 _LABEL = ["dim_name", "label"]
 _WORD = ["dim_name", "word"]
-_WORDS = "array_distinct(regexp_extract_all({}, '[a-z0-9]{{3,}}', 0))"
+_WORDS = "array_distinct(regexp_extract_all({}, '[a-z0-9]+|[^a-z0-9 ]', 0))"
 _TRIPLES = "array_distinct(regexp_extract_all({}, '(?=([a-z0-9]{{3}}))', 1))"
 
 
@@ -59,7 +59,7 @@ def harmonize_label_wording(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _describe_labels(lines: DataFrame, known: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    spellings = labels_of(lines, dimensions, [SYSTEM]).groupBy(SYSTEM, "dim_name", "libelle").agg(F.count("*").alias("n"))
+    spellings = labels_of(lines, dimensions, [SYSTEM]).groupBy(SYSTEM, *LABEL_KEY).agg(F.count("*").alias("n"))
     usage = clean_text_columns(union_all([spellings, known.drop("is_active")])).withColumnRenamed("libelle", "label")
     usage = stage(usage.where("label is not null"), "label_usage")
     systems = usage.where(f"{SYSTEM} is not null").groupBy(SYSTEM).agg(F.sum("n").alias("n"))
@@ -80,7 +80,7 @@ def _candidates(labels: DataFrame) -> DataFrame:
     standard = words.where("is_standard").selectExpr(*_WORD, "label as target", "dim_id as target_id")
     others = lookup(words.where("not is_standard"), standard.groupBy(_WORD).agg(F.count("*").alias("n_labels")), _WORD)
     anchors = others.groupBy(_LABEL).agg(
-        F.expr("min_by(word, if(n_labels is null, null, (n_labels, word))) as word"),
+        F.expr("min_by(word, if(n_labels > 0 and length(word) >= 3, (n_labels, word), null)) as word"),
         F.expr("any(n_labels is null) as has_own_word"),
     )
     return anchors.where("has_own_word").join(standard, _WORD)
@@ -91,7 +91,7 @@ def _best_matches(candidates: DataFrame) -> DataFrame:
     own, theirs = _TRIPLES.format("label"), _TRIPLES.format("target")
     shared = f"array_size(array_intersect({own}, {theirs}))"
     scored = candidates.selectExpr(
-        *_LABEL, "target", "target_id", f"{shared} / array_size({own}) as of_label", f"{shared} / array_size({theirs}) as of_target"
+        "*", f"{shared} / array_size({own}) as of_label", f"{shared} / array_size({theirs}) as of_target"
     )
     ranks = scored.groupBy(*_LABEL, F.expr("struct(-of_label, -of_target) as rank")).agg(
         F.count("*").alias("n_targets"),

@@ -8,5 +8,6 @@ winners as (
     select landing_day, source_name, file_id, title, strlen(csv_text) as n_bytes
     from slots left join landed_files on landed_at::date = landing_day and csv_text is not null
         and title in (source_name || '.csv', source_name || '_validated.csv')
-    qualify row_number() over (partition by landing_day, source_name order by length(title), landed_at desc, file_id desc) = 1)
+    qualify row_number() over (partition by landing_day, source_name
+                               order by length(title), landed_at desc, file_id desc) = 1)
 select *, (count(file_id) over (partition by landing_day))::int as n_found from winners"""

@@ -1,5 +1,7 @@
 """Choosing each day's download of each source, and spotting files whose header has drifted."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ def ingest(files: DataFrame, raw_dir: str) -> DataFrame:
     """Put each day's file of each source in the raw area, and write and return the manifest of all days and sources.
 
     An original beats a validated copy, and a later download an earlier one. Failed downloads and other titles are
-    passed over. Files are chosen without their text, so only the winners' is ever shuffled.
+    passed over. A file is written as it came, with a line break added, and each day's folder below `files` can be
+    loaded as a delivery.
     """
     files = files.withColumn("landing_day", utc.day("landed_at"))
     candidates = files_of(files.where("csv_text is not null"), SOURCES, (PLAIN, VALIDATED))
@@ -28,21 +31,24 @@ def ingest(files: DataFrame, raw_dir: str) -> DataFrame:
     described = candidates.selectExpr("* except (csv_text)", is_original, "bigint(octet_length(csv_text)) as n_bytes")
     winners = last_per_key(described, _SLOT, ["is_original", "landed_at", "file_id"])
 
-    slots = files.select("landing_day").distinct().selectExpr("*", f"explode(array({literals(SOURCES)})) as source_name")
+    days = files.select("landing_day").distinct()
+    slots = days.withColumn("source_name", F.explode(F.lit(list(SOURCES))))
     n_found = F.count("file_id").over(Window.partitionBy("landing_day")).cast("int").alias("n_found")
     manifest = slots.join(winners, _SLOT, "left").select(*_SLOT, "file_id", "title", "n_bytes", n_found)
     manifest = write_table(manifest, raw_dir, "manifest")
 
-    chosen = candidates.join(manifest, "file_id", "left_semi").repartition(shuffle_partitions(files.sparkSession), *_SLOT)
-    chosen.write.mode("overwrite").partitionBy(*_SLOT).parquet(folders.join(raw_dir, "files"))
+    chosen = candidates.join(manifest, "file_id", "left_semi").select(*_SLOT, "csv_text")
+    chosen = chosen.repartition(shuffle_partitions(files.sparkSession), "landing_day")
+    chosen.write.mode("overwrite").partitionBy(*_SLOT).text(folders.join(raw_dir, "files"))
     return manifest
 
 
 def find_header_drift(files: DataFrame) -> DataFrame:
     """The columns that each readable file of a source lacks or has in excess, once the known renames are applied."""
 
-    def per_source(expression) -> str:
-        return f"case source_name {' '.join(f'when {literal(source)} then {expression(source)}' for source in SOURCES)} end"
+    def per_source(expression: Callable[[str], str]) -> str:
+        cases = (f"when {literal(source)} then {expression(source)}" for source in SOURCES)
+        return f"case source_name {' '.join(cases)} end"
 
     def expected(source: str) -> str:
         return f"array({literals(FILE_RENAMES[source].get(column, column) for column in SOURCE_COLUMNS[source])})"

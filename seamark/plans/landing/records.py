@@ -12,9 +12,10 @@ from seamark.functions.text import MISSING_MARKERS, unless_marker
 from seamark.operators.shape import empty_to_null, markers_to_null, union_all
 from seamark.operators.validation import check
 from seamark.plans.landing.files import PLAIN, VALIDATED, files_of, read_landed, unreadable
+from seamark.session import together
 from seamark.sources.csv_text import named_records, open_files, renamed_header
 from seamark.sources.folders import new_run_folder
-from seamark.sources.tables import write_tables
+from seamark.sources.tables import write_table, write_tables
 
 
 def stage_source(files: DataFrame, source: str, staging_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def convert_to_parquet(files: DataFrame, output_dir: str) -> DataFrame:
     opened = open_files(files_of(files, SOURCES, (PLAIN, VALIDATED)))
     tables = {source: _all_columns(opened.where(f"source_name = '{source}'"), source) for source in SOURCES}
     n_columns = "if(is_readable, array_size(header), null) as n_columns"
-    written = write_tables({**tables, "files": opened.selectExpr("file_id", "source_name", "is_readable", n_columns)}, output_dir)
+    tables["files"] = opened.selectExpr("file_id", "source_name", "is_readable", n_columns)
+    written = write_tables(tables, output_dir)
 
     records = union_all(written[source].select("file_id", "n_values") for source in SOURCES)
     counts = records.groupBy("file_id").agg(F.count("*").alias("n_records"), F.sum("n_values").alias("n_values"))
@@ -45,7 +47,10 @@ def convert_to_parquet(files: DataFrame, output_dir: str) -> DataFrame:
 
 
 def process_people(files: DataFrame, output_dir: str) -> DataFrame:
-    """Judge the records of people files as they are, without folding; a file that lacks a column is rejected whole."""
+    """Judge the records of people files as they are, without folding; a file that lacks a column is rejected whole.
+
+    Valid records are written to the table's `folder=processed`, and all others to `folder=rejects`.
+    """
     columns = SOURCE_COLUMNS[PEOPLE]
     opened = open_files(files_of(files, [PEOPLE]))
     is_complete = F.expr(f"array_size(array_except(array({literals(columns)}), header)) = 0")
@@ -53,13 +58,13 @@ def process_people(files: DataFrame, output_dir: str) -> DataFrame:
     checked = check(records.drop("fields"), replace(FLAT[PEOPLE], prepare=markers_to_null))
     verdict = "case when not is_complete then 'file_rejected' when is_valid then 'valid' else 'rejected' end as verdict"
     judged = checked.rows.selectExpr("file_id", "record_no", *columns, verdict, "reasons", "delivered")
-    tables = {
-        f"processed/{PEOPLE}": judged.where("verdict = 'valid'").drop("reasons", "delivered"),
-        f"rejects/{PEOPLE}": judged.where("verdict != 'valid'"),
-        f"rejects/{PEOPLE}_unreadable": unreadable(opened),
-    }
-    valid, rejected, _ = write_tables(tables, output_dir).values()
-    return valid.unionByName(rejected.select(valid.columns))
+    judged = judged.withColumn("folder", F.expr("if(verdict = 'valid', 'processed', 'rejects')"))
+    written, _ = together(
+        files.sparkSession,
+        lambda: write_table(judged, output_dir, PEOPLE, partition_by=["folder"]),
+        lambda: write_table(unreadable(opened), output_dir, f"{PEOPLE}_unreadable"),
+    )
+    return written.drop("reasons", "delivered", "folder")
 
 
 def stage_landed_operations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +89,8 @@ def _file_columns(source: str) -> list[str]:
 def _all_columns(opened: DataFrame, source: str) -> DataFrame:
     """The records with their known columns, `other_columns`, and `n_values`, the number of fields that hold a value."""
     known = list(dict.fromkeys([*_file_columns(source), *FILE_RENAMES[source]]))
-    others = f"transform(array_except(header, array({literals(known)})), name -> (name, array_position(header, name) as at))"
+    unknown = f"array_except(header, array({literals(known)}))"
+    others = f"transform({unknown}, name -> (name, array_position(header, name) as at))"
     records = named_records(opened.withColumn("others", F.expr(others)), ["file_id", "others"], known)
     value = unless_marker("get(fields, int(other.at) - 1)")
     return markers_to_null(records).selectExpr(

@@ -1,14 +1,43 @@
-"""Where the store's statistics sheet contradicts itself, the calendar or the detail tables."""
+"""Where the store contradicts itself: its constraints, and its statistics against the calendar and the details."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.domain.columns import ALERT, CALENDAR_ATTRIBUTES, CALENDAR_DOMAINS, KEY, PEOPLE, STATS, VESSEL_COUNTS, VESSELS
-from seamark.domain.store import read_stored
+from seamark.domain.columns import (
+    ALERT,
+    CALENDAR_ATTRIBUTES,
+    CALENDAR_DOMAINS,
+    CHILDREN,
+    KEY,
+    OPERATIONS,
+    PEOPLE,
+    STATS,
+    TEXT_WIDTHS,
+    VESSEL_COUNTS,
+    VESSELS,
+)
+from seamark.domain.store import ROW_IDS, STORED_TYPES, read_store, read_stored
 from seamark.functions import utc
-from seamark.functions.sql_text import labels_that_hold, literals, rows_where
+from seamark.functions.sql_text import labels_that_hold, literal, literals, rows_where
 from seamark.functions.text import fold, fold_constant
-from seamark.operators.shape import union_all
+from seamark.operators.rules import Field, ForeignKey, TableSchema
+from seamark.operators.shape import union_all, union_labelled
+from seamark.operators.validation import check, list_failures
+from seamark.session import for_each
+
+
+def store_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values that a database would refuse, since files enforce nothing: orphans and overlong text."""
+    store = read_store(spark, data_dir)
+    has_parent = ForeignKey("parent", store[OPERATIONS].select(KEY), {KEY: KEY}, KEY)
+
+    def violations(table: str) -> DataFrame:
+        texts = [Field(column, max_chars=TEXT_WIDTHS[column]) for column in STORED_TYPES[table].keys() & TEXT_WIDTHS]
+        schema = TableSchema((Field(KEY, "bigint", required=True), *texts), (has_parent,) if table in CHILDREN else ())
+        rows = store[table].selectExpr(f"{ROW_IDS[table]} as row_id", *sorted(schema.types))
+        return list_failures(check(rows, schema).rejected, ["row_id"])
+
+    return union_labelled(for_each(spark, store, violations), "table_name")
 
 
 def stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +77,15 @@ def calendar_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         "date_operation": "alert_day",
     }
     stats = read_stored(spark, data_dir, STATS).where("date_operation is not null").selectExpr(KEY, *expected)
-    stats = stats.withColumns(
-        {"date_operation": utc.day("date_operation"), "mois_texte": fold("mois_texte"), "jour_semaine": fold("jour_semaine")}
-    )
+    stats = stats.withColumns({column: fold(column) for column in ("mois_texte", "jour_semaine")})
+    stats = stats.withColumn("date_operation", utc.day("date_operation"))
     alerts = read_stored(spark, data_dir).select(KEY, utc.day(ALERT).alias("alert_day"))
     faults = {
-        f"{column} != ({value})": f"'{column}' column_name, string({column}) found_value, string({value}) expected_value"
+        f"{column} != ({value})": [literal(column), f"string({column})", f"string({value})"]
         for column, value in expected.items()
     }
-    return stats.join(alerts, KEY, "left").selectExpr(KEY, rows_where(faults)).where("column_name is not null")
+    listed = rows_where(faults, ["column_name", "found_value", "expected_value"])
+    return stats.join(alerts, KEY, "left").selectExpr(KEY, listed)
 
 
 def calendar_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +93,10 @@ def calendar_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["calendar_day", "phase_journee"]
     stats = read_stored(spark, data_dir, STATS).where("date_operation is not null")
     variants = stats.withColumn("calendar_day", utc.day("date_operation")).groupBy(*key, *CALENDAR_ATTRIBUTES).count()
-    differs = {column: f"min({column}) != max({column}) or count({column}) not in (0, count(*))" for column in CALENDAR_ATTRIBUTES}
+    differs = {
+        column: f"min({column}) != max({column}) or count({column}) not in (0, count(*))"
+        for column in CALENDAR_ATTRIBUTES
+    }
     groups = variants.groupBy(key).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_variants"),

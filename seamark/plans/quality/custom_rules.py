@@ -16,11 +16,11 @@ def validate_table(rows: DataFrame, schema: TableSchema, output_dir: str, table:
     The valid rows are written to `<table>.parquet/is_valid=true`, and the others with their `reasons` next to them.
     """
     checked = check(rows, schema).saved(ResumableOutput(rows.sparkSession, output_dir), table)
-    return checked.rows.groupBy(F.expr("coalesce(reasons, '') as reasons")).agg(F.count("*").alias("n_rows"))
+    return checked.rows.groupBy("reasons").agg(F.count("*").alias("n_rows"))
 
 
 def order_line_schema(orders: DataFrame) -> TableSchema:
-    """Rules of every kind for order lines: presence, a range, a set, a composite key, a parent and one across tables."""
+    """A rule of each kind: presence, a range, a set, a composite key, a parent, and one across both tables."""
     return TableSchema(
         fields=(Field("l_quantity", "double"), Field("l_discount", "double")),
         rules=(
@@ -37,4 +37,5 @@ def order_line_schema(orders: DataFrame) -> TableSchema:
 def custom_rules_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the order lines and count them per set of broken rules."""
     schema = order_line_schema(read_table(spark, data_dir, "orders"))
-    return validate_table(read_table(spark, data_dir, "lineitem"), schema, new_run_folder(spark, "validated"), "lineitem")
+    lines = read_table(spark, data_dir, "lineitem")
+    return validate_table(lines, schema, new_run_folder(spark, "validated"), "lineitem")

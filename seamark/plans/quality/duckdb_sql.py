@@ -14,13 +14,16 @@ from seamark.domain.duckdb_sql import (
     warehouse_failures,
 )
 
+_WIDTHS = f"(values {', '.join(map(str, TEXT_WIDTHS.items()))}) widths (column_name, max_chars)"
+
 COLUMN_PROFILE = each_source(
     lambda source: f"""
     with counted as (select column_name, value, count(*) as n from {cells(f"raw_{source}")} group by all),
     texts as (select column_name from (describe raw_{source}) where column_type = 'VARCHAR'),
     sums as (
         select column_name, sum(n) filter (value is null) as n_null, sum(n) filter (value = '') as n_empty,
-            sum(n) filter (value != '' and cleaned is null) as n_marker, sum(n) filter (cleaned is not null) as n_present,
+            sum(n) filter (value != '' and cleaned is null) as n_marker,
+            sum(n) filter (cleaned is not null) as n_present,
             sum(n) filter ({read_as("cleaned", "double")} is not null) as n_number,
             sum(n) filter ({read_as("cleaned", "int")} is not null) as n_int,
             sum(n) filter ({read_as("cleaned", "boolean")} is not null) as n_boolean,
@@ -41,7 +44,7 @@ OVERLONG_VALUES = each_source(
     lambda source: f"""
     select line_no, column_name, length(value)::int as n_chars, max_chars
     from {cells(cleaned(source))}
-    join (values {", ".join(map(str, TEXT_WIDTHS.items()))}) widths (column_name, max_chars) using (column_name)
+    join {_WIDTHS} using (column_name)
     where length(value) > max_chars"""
 )
 
@@ -66,7 +69,8 @@ INTEGRITY_REPORT = each_source(
     from (select count(*) as n_rows,
                  if('{source}' = 'operations', null, count(*) filter (parent.operation_id is null)) as n_orphans
           from raw_{source} line
-          left join (select distinct operation_id from raw_operations) parent on line.operation_id = parent.operation_id)"""
+          left join (select distinct operation_id from raw_operations) parent
+              on line.operation_id = parent.operation_id)"""
 )
 
 ORPHAN_LINES = f"""
@@ -108,6 +112,18 @@ select reasons, count(*) as n_rows from (
     from lineitem left join orders on l_orderkey = o_orderkey)
 group by 1"""
 
+STORE_VIOLATIONS = "select * rename (source_name as table_name) from ({})".format(
+    each_source(
+        lambda table: f"""
+        select line_no as row_id, column_name, 'length' as rule_name, value as failure_value
+        from {cells(f"(select #1 as line_no, * from {table})")} join {_WIDTHS} using (column_name)
+        where length(value) > max_chars
+        union all
+        select #1, 'operation_id', if(operation_id is null, 'required', 'parent'), operation_id::varchar
+        from {table} anti join (from operations) using (operation_id)"""
+    )
+)
+
 STATS_RECONCILIATION = """
 select * from (
     select operation_id, 'people' as measure_name, nombre_personnes_impliquees::bigint as published,

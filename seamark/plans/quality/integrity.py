@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from seamark.domain.columns import CHILDREN, KEY, LINE, OPERATIONS, SOURCES, STATS
 from seamark.domain.delivery import read_delivery, try_each_source
 from seamark.domain.schemas import FLAT, WAREHOUSE
-from seamark.functions.sql_text import literal
+from seamark.functions.sql_text import literal, names
 from seamark.functions.text import clean_text_columns
 from seamark.operators.dedupe import first_per_key
 from seamark.operators.joins import lookup, with_parent
 from seamark.operators.shape import union_labelled
-from seamark.operators.validation import check, check_verdicts
+from seamark.operators.validation import check_verdicts
 from seamark.plans.quality.profile import per_source
 from seamark.session import for_each
 from seamark.sources.tables import stage
@@ -44,11 +44,12 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = "coalesce(sum(n_lines), 0) as n_rows", f"{n_columns} as n_columns", f"{n_orphans} as n_orphans"
         return ids.selectExpr(*counts, "string(null) as problem")
 
+    volume = f"case when n_rows = 0 then 'empty' when n_rows < {SMALL_VOLUME} then 'small' else 'ok' end"
     return union_labelled({source: report(source) for source in SOURCES}, "source_name").selectExpr(
         "source_name",
         "n_rows",
         "n_columns",
-        f"coalesce(problem, case when n_rows = 0 then 'empty' when n_rows < {SMALL_VOLUME} then 'small' else 'ok' end) volume",
+        f"coalesce(problem, {volume}) as volume",
         "n_orphans",
         "cast((2000 * n_orphans + n_rows) div nullif(2 * n_rows, 0) * 0.1 as decimal(4, 1)) as orphan_pct",
     )
@@ -60,8 +61,8 @@ def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = check_verdicts(lines[OPERATIONS], FLAT[OPERATIONS].row_by_row(), [KEY]).rows
     parents = verdicts.groupBy(KEY).agg(F.expr("count(*) = 1 and every(is_valid) as is_loadable"))
     children = union_labelled({child: lines[child].select(LINE, KEY) for child in CHILDREN}, "source_name")
-    cause = f"case when {KEY} is null then 'no_id' when is_loadable is null then 'unknown_parent' else 'rejected_parent' end"
-    return lookup(children, parents, [KEY]).where("is_loadable is not true").selectExpr(*children.columns, f"{cause} as cause")
+    cause = f"if({KEY} is null, 'no_id', if(is_loadable is null, 'unknown_parent', 'rejected_parent')) as cause"
+    return lookup(children, parents, [KEY]).where("is_loadable is not true").selectExpr(*children.columns, cause)
 
 
 def dedupe_first_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,9 @@ def schema_verdicts_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, how many lines the flat and the warehouse rules both accept, both refuse or disagree on."""
 
     def compare(lines: DataFrame, source: str) -> DataFrame:
-        judged = check(lines, WAREHOUSE[source]).as_text().selectExpr("* except (reasons)", "reasons is null as is_conforming")
+        both = lines.selectExpr("*", f"struct({names(FLAT[source].decisive().present_in(lines))}) as for_flat")
+        judged = check_verdicts(both, WAREHOUSE[source], [LINE, "for_flat"]).rows
+        judged = judged.selectExpr(LINE, "is_valid as is_conforming", "for_flat.*")
         verdicts = check_verdicts(judged, FLAT[source], [LINE, "is_conforming"], keys_from=lines).rows
         return verdicts.groupBy("is_valid", "is_conforming").agg(
             F.count("*").alias("n_lines"), F.min(LINE).alias("first_line_no")

@@ -9,8 +9,14 @@ from seamark.domain.columns import LINE, SOURCES, TEXT_WIDTHS
 from seamark.domain.delivery import read_delivery, read_source
 from seamark.functions.text import clean
 from seamark.operators.dimensions import LABEL_KEY
-from seamark.operators.profiling import date_columns, estimate_cardinalities, find_overlong, parse_dates, profile_columns
-from seamark.operators.shape import computed_once, union_labelled
+from seamark.operators.profiling import (
+    date_columns,
+    estimate_cardinalities,
+    find_overlong,
+    parse_dates,
+    profile_columns,
+)
+from seamark.operators.shape import union_labelled, where_computed
 from seamark.plans.warehouse.dimensions import delivered_labels
 from seamark.session import for_each
 
@@ -46,8 +52,8 @@ def parse_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that arrive in several spellings, which the flat store merges and the warehouse keeps apart."""
     spellings = delivered_labels(read_delivery(spark, data_dir)).groupBy(LABEL_KEY).agg(F.count("*").alias("n"))
-    spellings = computed_once(spellings.withColumn("cleaned_label", clean("libelle")), "cleaned_label")
-    labels = spellings.where("cleaned_label is not null").groupBy("dim_name", "cleaned_label").agg(
+    spellings = where_computed(spellings.withColumn("cleaned_label", clean("libelle")), "cleaned_label is not null")
+    labels = spellings.groupBy("dim_name", "cleaned_label").agg(
         F.count("*").alias("n_spellings"),
         F.sum("n").alias("n_lines"),
         F.expr("min_by(libelle, (-n, libelle)) as usual_spelling"),

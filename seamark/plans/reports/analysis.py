@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from seamark.domain.columns import ALERT, CALENDAR_DOMAINS, END, KEY, OPERATIONS, PEOPLE, STATS, VESSELS
 from seamark.domain.store import read_store, read_stored
 from seamark.functions import utc
-from seamark.functions.sql_text import literals
 from seamark.functions.text import clean, clean_text_columns, fold, fold_constant
 from seamark.operators.joins import lookup
 from seamark.operators.ordering import KeyOrder
@@ -28,10 +27,11 @@ def operation_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = store[PEOPLE].groupBy(KEY, "resultat_humain").agg(
         F.expr("coalesce(sum(nombre), 0) as n_people"), F.sum("dont_nombre_blesse").alias("n_injured")
     )
+    rank = "if(resultat_humain is null, null, (-n_people, resultat_humain))"
     people = outcomes.groupBy(KEY).agg(
         F.sum("n_people").alias("n_people"),
         F.sum("n_injured").alias("n_injured"),
-        F.expr("min_by(resultat_humain, if(resultat_humain is null, null, (-n_people, resultat_humain))) as main_outcome"),
+        F.min_by("resultat_humain", F.expr(rank)).alias("main_outcome"),
     )
     linked = store[OPERATIONS].join(vessels, KEY, "left").join(people, KEY, "left").join(store[STATS], KEY, "left")
     return linked.selectExpr(
@@ -63,11 +63,11 @@ def casualties_by_centre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     years = spellings.withColumn("centre", clean("centre")).groupBy("centre", "alert_year")
     years = years.agg(*(F.sum(measure).alias(measure) for measure in measures))
-    by_year = "over (partition by centre order by alert_year)"
-    return years.selectExpr(
-        "*",
+    previous = F.lag(F.struct("alert_year", "n_operations")).over(Window.partitionBy("centre").orderBy("alert_year"))
+    return years.withColumn("previous", previous).selectExpr(
+        *years.columns,
         "try_divide(n_lost, n_people) as lost_share",
-        f"if(lag(alert_year) {by_year} = alert_year - 1, n_operations - lag(n_operations) {by_year}, null) operations_change",
+        "if(previous.alert_year = alert_year - 1, n_operations - previous.n_operations, null) as operations_change",
     )
 
 
@@ -76,16 +76,16 @@ def calendar_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     people = "coalesce(nombre_personnes_impliquees, 0) as n_people"
     stats = read_stored(spark, data_dir, STATS).selectExpr(*CALENDAR_DOMAINS, "1 as n_operations", people)
     totals = F.sum("n_operations").alias("n_operations"), F.sum("n_people").alias("n_people")
-    spellings = stats.groupBy(*CALENDAR_DOMAINS).agg(*totals).withColumns({c: fold(c) for c in CALENDAR_DOMAINS})
-    ranks = {
-        f"{column}_no": F.expr(f"nullif(int(array_position(array({literals(map(fold_constant, labels))}), {column})), 0)")
-        for column, labels in CALENDAR_DOMAINS.items()
-    }
+    spellings = stats.groupBy(*CALENDAR_DOMAINS).agg(*totals)
+    ranks, names = {}, {}
+    for column, labels in CALENDAR_DOMAINS.items():
+        rank = F.array_position(F.lit([*map(fold_constant, labels)]), fold(column))
+        ranks[column] = F.when(rank > 0, rank.cast("int") - 1)
+        names[column] = F.get(F.lit(list(labels)), F.col(column))
+    groups = spellings.withColumns(ranks).groupBy(*ranks).agg(*totals)
     # The domains bound this window to 13 × 8 × 5 rows.
-    position = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, ranks)))
-    groups = spellings.withColumns(ranks).groupBy(*ranks).agg(*totals).withColumn("list_position", position)
-    names = (f"get(array({literals(labels)}), {column}_no - 1) as {column}" for column, labels in CALENDAR_DOMAINS.items())
-    return groups.selectExpr(*names, "list_position", "n_operations", "n_people")
+    position = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, ranks))).alias("list_position")
+    return groups.select(*ranks, position, "n_operations", "n_people").withColumns(names)
 
 
 def repeat_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +112,8 @@ def peak_concurrent_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     operations = read_stored(spark, data_dir).where(f"{END} > {ALERT}").select("centre", ALERT, END)
     steps = clean_text_columns(operations).selectExpr("centre", f"stack(2, {ALERT}, 1, {END}, -1) as (instant, step)")
-    instants = steps.groupBy("centre", "instant").agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) as n_alerts"))
-    instants = stage(instants, "instants")
+    sums = F.sum("step").alias("step"), F.expr("count_if(step > 0) as n_alerts")
+    instants = stage(steps.groupBy("centre", "instant").agg(*sums), "instants")
     loads = KeyOrder(instants, ["centre"], ["instant"]).scan(instants, totals={"n_open": "step"}).where("n_alerts > 0")
     return loads.groupBy("centre", utc.year("instant").alias("alert_year")).agg(
         F.sum("n_alerts").alias("n_operations"),
@@ -123,9 +123,10 @@ def peak_concurrent_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cleaned centre and event group, estimates of the median, 90th and 99th percentile of an operation's length."""
+    """Per cleaned centre and event group, the estimated median, 90th and 99th percentile of an operation's length."""
     seconds = f"(unix_micros({END}) - unix_micros({ALERT})) div 1000000 as seconds"
-    durations = read_stored(spark, data_dir).where(f"{END} >= {ALERT}").selectExpr("centre", "categorie_evenement", seconds)
+    finished = read_stored(spark, data_dir).where(f"{END} >= {ALERT}")
+    durations = finished.selectExpr("centre", "categorie_evenement", seconds)
     groups = clean_text_columns(durations).groupBy("centre", "categorie_evenement").agg(
         F.count("*").alias("n_operations"),
         F.percentile_approx("seconds", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("quantiles"),

@@ -37,7 +37,8 @@ def fetch_by_label(labels: DataFrame, operations: DataFrame) -> DataFrame:
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: the number of operations, and the latest alert as an instant and as day/month/year."""
     totals = read_stored(spark, data_dir).agg(F.count("*").alias("n_operations"), F.max(ALERT).alias("last_alert"))
-    return totals.withColumn("last_alert_text", F.coalesce(F.date_format(utc.day("last_alert"), "dd/MM/yyyy"), F.lit("N/A")))
+    day = F.date_format(utc.day("last_alert"), "dd/MM/yyyy")
+    return totals.withColumn("last_alert_text", F.coalesce(day, F.lit("N/A")))
 
 
 def centre_share(spark: SparkSession, data_dir: str) -> DataFrame:

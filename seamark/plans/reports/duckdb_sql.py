@@ -11,7 +11,8 @@ _AS_EXPORTED = {"string": "nullif({}, '')", "double": "if(isnan({0}), null, {0})
 
 def _domain(column: str) -> str:
     labels = quoted(*CALENDAR_DOMAINS[column])
-    return f"""left join (select unnest([{labels}]) as label, generate_subscripts([{labels}], 1) as place) {column}_domain
+    return f"""
+    left join (select unnest([{labels}]) as label, generate_subscripts([{labels}], 1) as place) {column}_domain
         on {fold(f"{column}_domain.label")} = {fold(f"stats.{column}")}"""
 
 
@@ -20,12 +21,14 @@ select count(*) as n_operations, max(date_heure_reception_alerte) as last_alert,
     coalesce(strftime(last_alert, '%d/%m/%Y'), 'N/A') as last_alert_text
 from operations"""
 
-CENTRE_SHARE = "select centre, count(*) as n_operations, count(*) / sum(count(*)) over () as share from operations group by 1"
+CENTRE_SHARE = """
+select centre, count(*) as n_operations, count(*) / sum(count(*)) over () as share from operations group by 1"""
 
 DASHBOARD_FILTER_TOTALS = f"""
 select grouping(alert_year) = 1 as all_years, grouping(centre) = 1 as all_centres, alert_year, centre,
     count(*) as n_operations, max(alert) as last_alert
-from (select date_heure_reception_alerte as alert, year(alert)::int as alert_year, {clean("centre")} as centre from operations)
+from (select date_heure_reception_alerte as alert, year(alert)::int as alert_year, {clean("centre")} as centre
+      from operations)
 group by cube (alert_year, centre)"""
 
 FILTER_YEAR_CENTRE = f"""
@@ -56,9 +59,9 @@ people as (
     select operation_id, sum(n) as n, sum(injured) as injured,
         first(resultat_humain order by n desc, resultat_humain) filter (resultat_humain is not null) as main_outcome
     from outcomes group by 1)
-select operation_id, centre, evenement, date_heure_reception_alerte, coalesce(vessels.n, 0) as n_flotteurs, vessel_types,
-    coalesce(people.n, 0)::bigint as n_people, coalesce(injured, 0)::bigint as n_injured, main_outcome, phase_journee,
-    distance_cote_metres
+select operation_id, centre, evenement, date_heure_reception_alerte, coalesce(vessels.n, 0) as n_flotteurs,
+    vessel_types, coalesce(people.n, 0)::bigint as n_people, coalesce(injured, 0)::bigint as n_injured, main_outcome,
+    phase_journee, distance_cote_metres
 from operations
 left join vessels using (operation_id)
 left join people using (operation_id)
@@ -71,8 +74,10 @@ with years as (
         sum(coalesce(nombre_personnes_secourues, 0))::bigint as n_rescued,
         sum(coalesce(nombre_personnes_deces_disp, 0))::bigint as n_lost
     from operations left join operations_stats using (operation_id) group by 1, 2)
-select this.*, this.n_lost / nullif(this.n_people, 0) as lost_share, this.n_operations - prior.n_operations as operations_change
-from years this left join years prior on prior.centre is not distinct from this.centre and prior.alert_year = this.alert_year - 1"""
+select this.*, this.n_lost / nullif(this.n_people, 0) as lost_share,
+    this.n_operations - prior.n_operations as operations_change
+from years this left join years prior
+    on prior.centre is not distinct from this.centre and prior.alert_year = this.alert_year - 1"""
 
 CALENDAR_ORDER_REPORT = f"""
 select mois_texte_domain.label as mois_texte, jour_semaine_domain.label as jour_semaine,
@@ -85,7 +90,8 @@ group by 1, 2, 3"""
 
 REPEAT_VESSELS = f"""
 with calls as (
-    select distinct {clean("numero_immatriculation")} as registration, operation_id, date_heure_reception_alerte as alert
+    select distinct {clean("numero_immatriculation")} as registration, operation_id,
+        date_heure_reception_alerte as alert
     from flotteurs join operations using (operation_id))
 select registration, count(distinct one.operation_id) as n_operations, min(one.alert) as first_alert,
     max(one.alert) as last_alert, min(abs(epoch_us(one.alert) - epoch_us(other.alert))) // 1000000 as min_gap_seconds
@@ -94,12 +100,14 @@ where registration != 'sans numero' and one.operation_id != other.operation_id g
 
 PEAK_CONCURRENT_OPERATIONS = f"""
 with spans as (
-    select operation_id, {clean("centre")} as centre, date_heure_reception_alerte as alert, date_heure_fin_operation as finish
+    select operation_id, {clean("centre")} as centre,
+        date_heure_reception_alerte as alert, date_heure_fin_operation as finish
     from operations where finish > alert),
 loads as (
     select one.operation_id, one.centre, one.alert, count(*) as n_open
     from spans one
-    join spans other on one.centre is not distinct from other.centre and other.alert <= one.alert and one.alert < other.finish
+    join spans other on one.centre is not distinct from other.centre
+        and other.alert <= one.alert and one.alert < other.finish
     group by all)
 select centre, year(alert)::int as alert_year, count(*) as n_operations, max(n_open) as peak_load,
     first(alert order by n_open desc, alert) as peak_at

@@ -16,7 +16,7 @@ from seamark.operators.dedupe import first_per_key
 from seamark.operators.dimensions import LABEL_KEY, LABEL_SCHEMA, labels_of, new_labels
 from seamark.operators.shape import union_all
 from seamark.operators.validation import check
-from seamark.sources.batches import INITIAL, AppendedTable
+from seamark.sources.batches import AppendedTable
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
 from seamark.sources.tables import table_path
@@ -40,16 +40,18 @@ def delivered_labels(lines: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_labels(lines: Mapping[str, DataFrame], initial: DataFrame, output: ResumableOutput) -> DataFrame:
-    """Add the lines' new labels to the warehouse's label table, which starts as `initial`.
-
-    Returns all its rows, with `is_new` on those that this load added.
-    """
+    """Add the lines' new labels to the warehouse's label table, which starts as `initial`, and return all its rows."""
     table = AppendedTable(output.spark, table_path(output.folder, LABELS), LABEL_SCHEMA)
-    table.add(INITIAL, lambda: initial)
-    known = table.read(without=output.load_id)
-    flags = output.spark.sql(f"select 'pavillon' as dim_name, explode(array({literals(STANDARD_FLAGS)})) as libelle")
-    added = table.add(output.load_id, lambda: new_labels(union_all([delivered_labels(lines), flags]), known))
-    return known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+
+    def build() -> DataFrame:
+        flags = f"select 'pavillon' as dim_name, explode(array({literals(STANDARD_FLAGS)})) as libelle"
+        labels = union_all([delivered_labels(lines), output.spark.sql(flags)])
+        if table.batch_ids():
+            return new_labels(labels, table.read())
+        return initial.unionByName(new_labels(labels, initial))
+
+    table.add(output.load_id, build)
+    return table.read()
 
 
 def load_time(stats_lines: DataFrame, output: ResumableOutput) -> DataFrame:
@@ -57,8 +59,8 @@ def load_time(stats_lines: DataFrame, output: ResumableOutput) -> DataFrame:
     table = AppendedTable(output.spark, table_path(output.folder, TIME), _TIME_SCHEMA)
 
     def build() -> DataFrame:
-        calendars = check(stats_lines, _CALENDAR).valid.selectExpr(LINE, *_CALENDAR_COLUMNS)
-        times = first_per_key(calendars, CALENDAR_KEY, [LINE]).selectExpr("*", TIME_ID)
+        spellings = stats_lines.groupBy(_CALENDAR.present_in(stats_lines)).agg(F.min(LINE).alias(LINE))
+        times = first_per_key(check(spellings, _CALENDAR).valid, CALENDAR_KEY, [LINE]).selectExpr("*", TIME_ID)
         return times.join(table.read(), "temps_id", "left_anti")
 
     table.add(output.load_id, build)
@@ -68,8 +70,10 @@ def load_time(stats_lines: DataFrame, output: ResumableOutput) -> DataFrame:
 def star_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 label dimensions once they have gained the delivery's new labels."""
     output = ResumableOutput(spark, new_run_folder(spark, "warehouse"))
-    labels = load_labels(read_delivery(spark, data_dir), read_labels(spark, data_dir), output)
-    return labels.select(*LABEL_KEY, "dim_id", "is_active", "is_new")
+    initial = read_labels(spark, data_dir)
+    labels = load_labels(read_delivery(spark, data_dir), initial, output)
+    marked = labels.join(initial.selectExpr("dim_name", "dim_id", "true as is_old"), ["dim_name", "dim_id"], "left")
+    return marked.selectExpr(*LABEL_KEY, "dim_id", "is_active", "is_old is null as is_new")
 
 
 def star_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ with added as (
     (select dim_name, libelle from {DELIVERED_LABELS} union values ('pavillon', 'Étranger'), ('pavillon', 'Français'))
     except select dim_name, libelle from dim_labels),
 highest as (select dim_name, max(dim_id) as dim_id from dim_labels where dim_id > 0 group by 1)
-select dim_name, libelle, dim_id, is_active, false as is_new from dim_labels where dim_name in ({quoted(*ALL_DIMENSIONS)})
+select dim_name, libelle, dim_id, is_active, false as is_new
+from dim_labels where dim_name in ({quoted(*ALL_DIMENSIONS)})
 union all
 select dim_name, libelle, coalesce(dim_id, 0) + row_number() over (partition by dim_name order by libelle), true, true
 from added left join highest using (dim_name)"""
@@ -64,7 +65,8 @@ STAR_FACT_FLOTTEURS = _numbered_fact("flotteurs", "flotteur_id")
 
 STAR_FACT_RESULTATS_HUMAIN = _numbered_fact("resultats_humain", "row_id")
 
-STAR_FACT_OPERATIONS_STATS = f"select * exclude (line_no, {', '.join(CALENDAR_ATTRIBUTES)}) from {_fact('operations_stats')}"
+STAR_FACT_OPERATIONS_STATS = f"""
+select * exclude (line_no, {", ".join(CALENDAR_ATTRIBUTES)}) from {_fact("operations_stats")}"""
 
 STAR_REFUSED_LINES = each_source(
     lambda source: f"""
@@ -83,7 +85,8 @@ STAR_LOAD = f"""
 select 'dim_' || dim_name as table_name, count(libelle) as n_rows
 from (select unnest([{quoted(*ALL_DIMENSIONS)}]) as dim_name) left join ({STAR_DIMENSIONS}) using (dim_name) group by 1
 union all select 'dim_temps', count(*) from ({STAR_TIME_DIMENSION})
-union all select 'fact_' || source_name, n from ({each_source(lambda source: f"select count(*) as n from {_fact(source)}")})"""
+union all select 'fact_' || source_name, n
+    from ({each_source(lambda source: f"select count(*) as n from {_fact(source)}")})"""
 
 STAR_LOAD_RESTART = f"""
 select centre, count(distinct operation_id) as n_operations, count(nombre) as n_people_rows,

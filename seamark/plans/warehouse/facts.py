@@ -1,13 +1,12 @@
 """From a source's lines to its fact rows.
 
-The lines to refuse are worked out on three narrow columns and quarantined as delivered. The fact table takes all
+The lines to refuse are worked out on a few narrow columns and quarantined as delivered. The fact table takes all
 other lines, so the two together are always exactly the input.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seamark.domain.columns import CALENDAR_ATTRIBUTES, CALENDAR_KEY, KEY, LINE, OPERATIONS, PEOPLE, STATS, VESSELS
 from seamark.domain.dimensions import DIMENSIONS
@@ -16,6 +15,7 @@ from seamark.operators.dedupe import mark_later_repeats
 from seamark.operators.dimensions import encode_labels
 from seamark.operators.joins import lookup
 from seamark.operators.ordering import ids_from_position
+from seamark.operators.shape import union_all
 from seamark.operators.validation import check_verdicts, typed_values
 from seamark.plans.warehouse.dimensions import TIME_ID
 from seamark.session import for_each
@@ -47,28 +47,30 @@ def quarantine_refused(
 
 def fact_rows(lines: DataFrame, source: str, refused: DataFrame, labels: DataFrame) -> DataFrame:
     """The lines that were not refused, typed, with ids in place of labels and of the calendar."""
-    schema = WAREHOUSE[source]
-    rows = typed_values(lines.join(refused, LINE, "left_anti"), schema).selectExpr(LINE, *schema.types)
+    schema = WAREHOUSE[source].only(WAREHOUSE[source].types.keys() - CALENDAR_ATTRIBUTES)
+    accepted = lines.selectExpr(LINE, *schema.present_in(lines)).join(refused, LINE, "left_anti")
+    rows = typed_values(accepted, schema)
     if source == STATS:
-        rows = rows.selectExpr(TIME_ID, "*").drop(*CALENDAR_KEY, *CALENDAR_ATTRIBUTES)
+        rows = rows.selectExpr(TIME_ID, "*").drop(*CALENDAR_KEY)
     if source in FACT_ROW_IDS:
         rows = ids_from_position(rows, LINE, FACT_ROW_IDS[source], like=lines)
     return encode_labels(rows, labels, DIMENSIONS[source], like=lines)
 
 
 def _verdicts(lines: DataFrame, source: str) -> DataFrame:
-    return stage(check_verdicts(lines, WAREHOUSE[source], [LINE]).rows.selectExpr(LINE, KEY, _BAD_COLUMNS), "verdicts")
+    checked = check_verdicts(lines, WAREHOUSE[source], [LINE])
+    return stage(checked.rows.select(LINE, KEY, "is_valid", "reasons"), "verdicts")
 
 
 def _causes(verdicts: DataFrame, source: str, operation_verdicts: DataFrame) -> DataFrame:
-    conforming = verdicts.where("bad_columns is null")
+    conforming = verdicts.where("is_valid").select(LINE, KEY)
     judged, cases = conforming, []
     if source != OPERATIONS:
-        parents = operation_verdicts.where("bad_columns is null").select(KEY, F.lit(True).alias("has_parent")).distinct()
+        parents = operation_verdicts.where("is_valid").selectExpr(KEY, "true as has_parent").distinct()
         judged = lookup(judged, parents, [KEY])
         cases.append("when has_parent is null then 'orphan'")
     if source not in FACT_ROW_IDS:
         judged = mark_later_repeats(judged, KEY, LINE, "is_repeat", among=conforming)
         cases.append("when is_repeat then 'duplicate'")
-    judged = judged.selectExpr(LINE, f"case {' '.join(cases)} end as cause", "bad_columns").where("cause is not null")
-    return judged.unionByName(verdicts.where("bad_columns is not null").selectExpr(LINE, "'schema' as cause", "bad_columns"))
+    misplaced = judged.selectExpr(LINE, f"case {' '.join(cases)} end as cause").where("cause is not null")
+    return union_all([misplaced, verdicts.where("not is_valid").selectExpr(LINE, "'schema' as cause", _BAD_COLUMNS)])

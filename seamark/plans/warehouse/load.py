@@ -1,12 +1,11 @@
 """The warehouse load: dimensions first, then the operations fact, then its children."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.domain.columns import CALENDAR_KEY, CHILDREN, KEY, LINE, OPERATIONS, PEOPLE, STATS, VESSELS
+from seamark.domain.columns import CALENDAR_KEY, CHILDREN, KEY, LINE, OPERATIONS, PEOPLE, SOURCES, STATS, VESSELS
 from seamark.domain.delivery import read_delivery
 from seamark.domain.dimensions import ALL_DIMENSIONS, DIMENSIONS, read_labels
 from seamark.domain.schemas import WAREHOUSE
@@ -20,57 +19,53 @@ from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
 
 
-class Star(NamedTuple):
-    """What a load has written: the table of all labels, the time dimension if it was needed, and facts by source."""
+class WarehouseLoad:
+    """One load of some sources of a delivery. Creating it grows their dimensions and quarantines their refused lines.
 
-    labels: DataFrame
-    time: DataFrame | None
-    facts: dict[str, DataFrame]
-
-    def labelled(self, source: str) -> DataFrame:
-        """A fact table with the labels that its ids point to."""
-        return decode_labels(self.facts[source], self.labels, DIMENSIONS[source])
-
-
-def load_facts(
-    delivery_dir: str, output: ResumableOutput, sources: Sequence[str], stop_after_operations: bool = False
-) -> Star:
-    """Grow the dimensions of the given sources, replace their fact tables and quarantine their refused lines.
-
-    A new warehouse takes its first labels from the delivery folder's `dim_labels`, if there is one.
+    A new warehouse takes its first labels from the delivery folder's `dim_labels`, if there is one. Starting again
+    with the same `load_id` does only what that load has not finished. Loading the same delivery under another id gives
+    the same tables with the same ids.
     """
-    spark = output.spark
-    lines = read_delivery(spark, delivery_dir, dict.fromkeys([OPERATIONS, *sources]))
-    labels, time, refused = together(
-        spark,
-        lambda: load_labels({source: lines[source] for source in sources}, read_labels(spark, delivery_dir), output),
-        lambda: load_time(lines[STATS], output) if STATS in sources else None,
-        lambda: quarantine_refused(lines, sources, output),
-    )
-
-    def load_fact(source: str) -> DataFrame:
-        return output.table(f"fact_{source}", lambda: fact_rows(lines[source], source, refused[source], labels))
 
-    facts = {OPERATIONS: load_fact(OPERATIONS)} if OPERATIONS in sources else {}
-    children = [] if stop_after_operations else [source for source in sources if source in CHILDREN]
-    return Star(labels, time, facts | for_each(spark, children, load_fact))
+    def __init__(
+        self,
+        spark: SparkSession,
+        delivery_dir: str,
+        warehouse_dir: str,
+        sources: Sequence[str] = SOURCES,
+        load_id: str | None = None,
+    ):
+        self._output = output = ResumableOutput(spark, warehouse_dir, load_id)
+        self._lines = lines = read_delivery(spark, delivery_dir, dict.fromkeys([OPERATIONS, *sources]))
+        initial = read_labels(spark, delivery_dir)
+        self.labels, self.time, self._refused = together(
+            spark,
+            lambda: load_labels({source: lines[source] for source in sources}, initial, output),
+            lambda: load_time(lines[STATS], output) if STATS in sources else None,
+            lambda: quarantine_refused(lines, sources, output),
+        )
+
+    def dimension(self, name: str) -> DataFrame:
+        """Replace a label dimension's own table and return it as written."""
+        rows = self.labels.where(F.col("dim_name") == name).selectExpr(f"dim_id as {name}_id", "libelle", "is_active")
+        return self._output.table(f"dim_{name}", lambda: rows)
+
+    def fact(self, source: str) -> DataFrame:
+        """Replace a source's fact table and return it as written."""
+        lines, refused = self._lines[source], self._refused[source]
+        return self._output.table(f"fact_{source}", lambda: fact_rows(lines, source, refused, self.labels))
+
+    def labelled_fact(self, source: str) -> DataFrame:
+        """`fact`, with the labels that its ids point to."""
+        return decode_labels(self.fact(source), self.labels, DIMENSIONS[source])
 
 
 def load_warehouse(spark: SparkSession, delivery_dir: str, warehouse_dir: str, load_id: str | None = None) -> DataFrame:
-    """Load all 22 tables and count their rows.
-
-    Starting again with the same `load_id` does only what that load has not finished. Loading the same delivery under
-    another id gives the same tables with the same ids.
-    """
-    output = ResumableOutput(spark, warehouse_dir, load_id)
-    star = load_facts(delivery_dir, output, (OPERATIONS, *CHILDREN))
-
-    def publish(dimension: str) -> DataFrame:
-        rows = star.labels.where(f"dim_name = '{dimension}'")
-        return output.table(f"dim_{dimension}", lambda: rows.selectExpr(f"dim_id as {dimension}_id", "libelle", "is_active"))
-
-    dimensions = {f"dim_{name}": rows for name, rows in for_each(spark, ALL_DIMENSIONS, publish).items()}
-    return row_counts({**dimensions, TIME: star.time, **{f"fact_{name}": rows for name, rows in star.facts.items()}})
+    """Load all 22 tables and count their rows."""
+    load = WarehouseLoad(spark, delivery_dir, warehouse_dir, load_id=load_id)
+    dimensions = {f"dim_{name}": rows for name, rows in for_each(spark, ALL_DIMENSIONS, load.dimension).items()}
+    facts = {OPERATIONS: load.fact(OPERATIONS)} | for_each(spark, CHILDREN, load.fact)
+    return row_counts(spark, dimensions | {TIME: load.time} | {f"fact_{name}": rows for name, rows in facts.items()})
 
 
 def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,52 +75,52 @@ def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load after the operations, finish it, run it once more, and count operations and people per centre."""
-    warehouse_dir = new_run_folder(spark, "warehouse")
-    first, again = ResumableOutput(spark, warehouse_dir), ResumableOutput(spark, warehouse_dir)
-    load_facts(data_dir, first, (OPERATIONS, PEOPLE), stop_after_operations=True)
-    load_facts(data_dir, first, (OPERATIONS, PEOPLE))
-    star = load_facts(data_dir, again, (OPERATIONS, PEOPLE))
-
-    people = star.facts[PEOPLE].groupBy(KEY).agg(F.count("*").alias("n_rows"), F.sum("nombre").alias("n_people"))
-    centres = star.facts[OPERATIONS].join(people, KEY, "left").groupBy("centre_id").agg(
+    warehouse_dir, sources = new_run_folder(spark, "warehouse"), [OPERATIONS, PEOPLE]
+    for load_id, written in (("first", [OPERATIONS]), ("first", sources), ("again", sources)):
+        load = WarehouseLoad(spark, data_dir, warehouse_dir, sources, load_id)
+        facts = {source: load.fact(source) for source in written}
+
+    people = facts[PEOPLE].groupBy(KEY).agg(F.count("*").alias("n_rows"), F.sum("nombre").alias("n_people"))
+    centres = facts[OPERATIONS].join(people, KEY, "left").groupBy("centre_id").agg(
         F.count("*").alias("n_operations"),
         F.expr("coalesce(sum(n_rows), 0) as n_people_rows"),
         F.expr("coalesce(sum(n_people), 0) as n_people"),
     )
-    return decode_labels(centres, star.labels, ["centre"]).select("centre", "n_operations", "n_people_rows", "n_people")
+    return decode_labels(centres, load.labels, ["centre"]).select("centre", "n_operations", "n_people_rows", "n_people")
 
 
 def star_fact_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the operations fact and return it with its eight labels looked up again, and the stored `centre_id`."""
-    return _load_one(spark, data_dir, OPERATIONS).labelled(OPERATIONS).selectExpr(*WAREHOUSE[OPERATIONS].types, "centre_id")
+    operations = _load_of(spark, data_dir, OPERATIONS).labelled_fact(OPERATIONS)
+    return operations.selectExpr(*WAREHOUSE[OPERATIONS].types, "centre_id")
 
 
 def star_fact_flotteurs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the vessel fact and return it with its four labels looked up again."""
-    vessels = _load_one(spark, data_dir, VESSELS).labelled(VESSELS)
+    vessels = _load_of(spark, data_dir, VESSELS).labelled_fact(VESSELS)
     return vessels.selectExpr(LINE, FACT_ROW_IDS[VESSELS], *WAREHOUSE[VESSELS].types)
 
 
 def star_fact_resultats_humain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the people fact and return it with its two labels looked up again."""
-    people = _load_one(spark, data_dir, PEOPLE).labelled(PEOPLE)
+    people = _load_of(spark, data_dir, PEOPLE).labelled_fact(PEOPLE)
     return people.selectExpr(LINE, FACT_ROW_IDS[PEOPLE], *WAREHOUSE[PEOPLE].types)
 
 
 def star_fact_operations_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the statistics fact and return it with its three labels, its date and its phase looked up again."""
-    star = _load_one(spark, data_dir, STATS)
-    stats = lookup(star.labelled(STATS), star.time.select("temps_id", *CALENDAR_KEY), ["temps_id"], like=star.facts[STATS])
-    return stats.selectExpr(*(column for column in WAREHOUSE[STATS].types if column in stats.columns))
+    load = _load_of(spark, data_dir, STATS)
+    stats = lookup(load.labelled_fact(STATS), load.time.select("temps_id", *CALENDAR_KEY), ["temps_id"])
+    return stats.selectExpr(*WAREHOUSE[STATS].present_in(stats))
 
 
 def star_refused_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that the warehouse leaves out, and say why."""
-    lines = read_delivery(spark, data_dir)
-    refused = quarantine_refused(lines, list(lines), ResumableOutput(spark, new_run_folder(spark, "warehouse")))
+    output = ResumableOutput(spark, new_run_folder(spark, "warehouse"))
+    refused = quarantine_refused(read_delivery(spark, data_dir), SOURCES, output)
     reasons = {source: rows.select(LINE, KEY, "cause", "bad_columns") for source, rows in refused.items()}
     return union_labelled(reasons, "source_name")
 
 
-def _load_one(spark: SparkSession, data_dir: str, source: str) -> Star:
-    return load_facts(data_dir, ResumableOutput(spark, new_run_folder(spark, "warehouse")), [source])
+def _load_of(spark: SparkSession, data_dir: str, source: str) -> WarehouseLoad:
+    return WarehouseLoad(spark, data_dir, new_run_folder(spark, "warehouse"), [source])

@@ -9,7 +9,8 @@ from seamark.functions.sql_text import name
 from seamark.sources import folders
 from seamark.sources.tables import empty_table, is_committed
 
-INITIAL = "initial"
+# The batch that a table starts with. No load can have this id.
+INITIAL = "+initial"
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 

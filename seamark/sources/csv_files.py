@@ -1,21 +1,30 @@
 """CSV files with a header, quoted the common way: a quote inside a field is doubled and a backslash is plain."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from seamark.functions.sql_text import literal
 from seamark.operators.joins import lookup
+from seamark.operators.ordering import KeyOrder
 from seamark.operators.shape import empty_to_null, nan_to_null
+from seamark.sources.csv_text import FIELD, QUOTED_BODY
 from seamark.sources.tables import stage
 
-_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
-_WRITTEN = {**_DIALECT, "lineSep": "\n"}
-# Left to its default, the parser takes NUL for the character that escapes an escape, and drops it from quoted text.
-_READ_ONLY = {"multiLine": "true", "charToEscapeQuoteEscaping": '"'}
-_WRITE_ONLY = {
+WHOLE_FILE_SETTING = "spark.seamark.csv.maxWholeFileBytes"
+_DEFAULT_WHOLE_FILE_BYTES = 512 * 1024**2
+
+_DIALECT = {"escape": '"', "timeZone": "UTC"}
+_WRITING = {
+    **_DIALECT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Left to its default, the parser takes NUL for the character that escapes an escape, and drops it from quoted text.
+_READING = {**_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
+
+_LEAVES_QUOTE_OPEN = literal(rf'\A(?:{FIELD},)*+"{QUOTED_BODY}\z')
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -23,8 +32,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Every value survives, except that empty text and NaN are written as missing.
     """
-    empty_to_null(nan_to_null(rows)).write.mode("overwrite").options(**_WRITTEN, **_WRITE_ONLY).csv(path)
-    return rows.sparkSession.read.schema(rows.schema).options(**_WRITTEN, **_READ_ONLY, mode="FAILFAST").csv(path)
+    layout = {"header": True, "lineSep": "\n"}
+    empty_to_null(nan_to_null(rows)).write.mode("overwrite").options(**_WRITING, **layout).csv(path)
+    return rows.sparkSession.read.schema(rows.schema).options(**_READING, **layout, mode="FAILFAST").csv(path)
 
 
 def read_csv_as_text(spark: SparkSession, path: str, position: str) -> DataFrame:
@@ -33,14 +43,62 @@ def read_csv_as_text(spark: SparkSession, path: str, position: str) -> DataFrame
     Unless the files have a `position` column of their own, it numbers the records from 1 by file name and place in
     the file. They are parsed once, into Parquet, so later steps read only the columns they need.
     """
-    records = spark.read.options(**_DIALECT, **_READ_ONLY, enforceSchema=False).csv(path)
+    records = spark.read.options(**_READING, header=True, enforceSchema=False).csv(path)
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+    if largest > int(spark.conf.get(WHOLE_FILE_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES))):
+        records = _read_in_parts(spark, path, records.schema)
+    else:
+        # One task reads a file from start to end, so these ids are consecutive within it.
+        records = records.selectExpr("*", "_metadata.file_path as _file", "monotonically_increasing_id() as _id")
     if position in records.columns:
-        return stage(records.withColumn(position, F.col(position).cast("bigint")), "records")
+        return stage(records.drop("_file", "_id").withColumn(position, F.col(position).cast("bigint")), "records")
 
-    # One task reads a file from start to end, so these ids are consecutive within it.
-    records = records.selectExpr("*", "_metadata.file_path as _file", "monotonically_increasing_id() as _id")
     records = stage(records, "records")
     files = records.groupBy("_file").agg(F.count("*").alias("n_records"), F.max("_id").alias("last_id"))
-    shifts = files.select("_file", (F.sum("n_records").over(Window.orderBy("_file")) - F.col("last_id")).alias("_shift"))
-    numbered = lookup(records, stage(shifts, "shifts"), ["_file"])
+    shifts = stage(files.selectExpr("_file", "sum(n_records) over (order by _file) - last_id as _shift"), "shifts")
+    numbered = lookup(records, shifts, ["_file"])
     return numbered.selectExpr(f"_id + _shift as {position}", "* except (_file, _id, _shift)")
+
+
+def _read_in_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The records of files too large for one task each, with their `_file` and their number in it as `_id`.
+
+    Spark cannot split a file whose quoted fields may hold line breaks. It can split one into lines, though, and the
+    lines of such a record can be put together again.
+    """
+    lines = _lines_by_record(spark, path)
+    joined = "array_join(sort_array(collect_list((block, line_id, text))).text, '\\n') as text"
+    pieced = lines.where("not is_whole").groupBy("_file", "_id").agg(F.expr(joined))
+    records = lines.where("is_whole").select(pieced.columns).union(pieced)
+    # An empty first field keeps the parser from taking a value's leading U+FEFF for a byte order mark.
+    text = F.concat(F.lit(","), F.regexp_replace("text", r"\r\z", ""))
+    records = records.withColumn("fields", F.from_csv(text, f"_nothing string, {schema.toDDL()}", _READING))
+    if records.where("_id = 1").select("fields").distinct().count() > 1:
+        raise ValueError(f"the files in {path} have different headers")
+    return records.where("_id > 1").select("fields.*", "_file", "_id").drop("_nothing")
+
+
+def _lines_by_record(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with the number of the record that it belongs to, and whether it `is_whole` record.
+
+    A line ends inside quotes or outside, depending on where it began. Most lines with a quote end the same either
+    way, which settles the matter for what follows them. The others keep the state or, rarely, flip it.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value as text",
+        "_metadata.file_path as _file",
+        "_metadata.file_block_start as block",
+        "monotonically_increasing_id() as line_id",
+        r"value in ('', '\r') as is_blank",
+        f"value rlike {_LEAVES_QUOTE_OPEN} as opens",
+        f"""concat('"', value) rlike {_LEAVES_QUOTE_OPEN} as stays_open""",
+    )
+    lines = stage(lines, "lines")
+    order = KeyOrder(lines, ["_file"], ["block", "line_id"])
+    flips = "int(opens and not stays_open)"
+    lines = order.scan(order.sliced(lines), totals={"n_flips": flips})
+    lines = order.scan(lines, before={"settled": "if(opens = stays_open, int(opens) + n_flips, null)"})
+    lines = lines.withColumn("continues", F.expr(f"(coalesce(settled, 0) + n_flips - {flips}) % 2 = 1"))
+    lines = order.scan(lines.where("continues or not is_blank"), totals={"_id": "int(not continues)"})
+    kept = ("_file", "_id", "block", "line_id", "text", "not (continues or opens) as is_whole")
+    return stage(lines.selectExpr(*kept), "lines")

@@ -19,6 +19,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return join(_shared_folder(spark), "seamark", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def new_scratch_folder(spark: SparkSession) -> str:
+    """A new run folder for intermediate tables, which is removed again when the application ends."""
+    folder = new_run_folder(spark, "scratch")
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _resolve(spark, path)

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,30 +25,32 @@ class ResumableOutput:
         self.folder = str(folder)
         self.load_id = load_id or f"load-{uuid.uuid4().hex}"
 
+    def claim(self) -> Self:
+        """Take the folder for this load alone. It must be empty, or have been claimed under the same id before."""
+        claim, present = f"_CLAIMED_{self.load_id}", folders.child_names(self.spark, self.folder)
+        if present and claim not in present:
+            raise FileExistsError(f"{self.folder} is not empty; name a new folder, or the id of the run to resume")
+        folders.touch(self.spark, folders.join(self.folder, claim))
+        return self
+
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The written table; `build` is called only if this load has not finished it yet."""
-        path = table_path(self.folder, name)
-        if self.has_table(name):
-            return read_table(self.spark, self.folder, name)
-        written = write_table(build(), self.folder, name)
-        self._note_finished(path)
-        return written
+        return read_table(self.spark, self.folder, name) if self.has_table(name) else self._write(build(), name)
 
-    def once(self, path: str, write: Callable[[], object]) -> None:
-        """Call `write`, which fills the folder `path`, unless this load has finished that folder."""
-        if not self._is_finished(path):
-            write()
-            self._note_finished(path)
+    def partitioned_table(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """The rows as written with a folder per value of a column, which is done only if this load has not yet."""
+        if self.has_table(name):
+            return read_table(self.spark, self.folder, name, rows.schema)
+        return self._write(rows, name, column)
 
     def has_table(self, name: str) -> bool:
         """Whether this load has written the table completely."""
-        return self._is_finished(table_path(self.folder, name))
-
-    def _is_finished(self, path: str) -> bool:
-        return folders.exists(self.spark, self._marker(path))
+        return folders.exists(self.spark, self._marker(name))
 
-    def _note_finished(self, path: str) -> None:
-        folders.touch(self.spark, self._marker(path))
+    def _write(self, rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        written = write_table(rows, self.folder, name, partition_by)
+        folders.touch(self.spark, self._marker(name))
+        return written
 
-    def _marker(self, path: str) -> str:
-        return folders.join(path, f"_FINISHED_{self.load_id}")
+    def _marker(self, name: str) -> str:
+        return folders.join(table_path(self.folder, name), f"_FINISHED_{self.load_id}")

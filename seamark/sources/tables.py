@@ -1,12 +1,12 @@
 """Parquet tables, kept as `<folder>/<name>.parquet`, so that one job's output folder is the next job's input."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seamark.session import for_each
+from seamark.session import for_each, tune
 from seamark.sources import folders
 
 
@@ -27,13 +27,14 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table. Giving the schema saves the job that would infer it."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    reader = tune(spark).read
+    return (reader if schema is None else reader.schema(schema)).parquet(table_path(folder, name))
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table and return it as written, so that later steps read the files instead of recomputing them."""
-    rows.write.mode("overwrite").parquet(table_path(folder, name))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(table_path(folder, name), partitionBy=list(partition_by) or None)
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
@@ -45,7 +46,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into the shared folder. This cuts their lineage and makes their true size known."""
-    return write_table(rows, folders.new_run_folder(rows.sparkSession, "staged"), purpose)
+    return write_table(rows, folders.new_scratch_folder(rows.sparkSession), purpose)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

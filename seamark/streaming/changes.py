@@ -1,15 +1,17 @@
 """Streams of changes: form requests applied to the operations, and tables that follow the audit log."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seamark.domain.audit_log import IS_ENTRY, LOG_ORDER, LOG_SCHEMA, last_entries
+from seamark.domain.audit_log import IS_ENTRY, IS_LIVE, LOG_ORDER, LOG_SCHEMA, last_entries
 from seamark.domain.columns import ALERT, KEY, OPERATIONS
 from seamark.domain.requests import EDIT_ORDER, EDIT_SCHEMA, EDITS, FORM_FIELDS, as_requests
 from seamark.domain.store import FIELD_TYPES, LOG, STORED_TYPES, as_schema, read_stored
 from seamark.functions import utc
-from seamark.functions.images import read_images
+from seamark.functions.images import read_image
 from seamark.functions.text import clean
 from seamark.operators.changes import apply_changes, judge_requests, net_changes
 from seamark.operators.dedupe import last_per_key
@@ -32,7 +34,7 @@ class EditedOperations(StreamJob):
         request_schema = self._keyed(empty_table(spark, EDIT_SCHEMA)).schema
         self.requests = self.merged("requests", request_schema, self._REQUEST_KEY, self._that_matter)
         row_schema = f"{as_schema(STORED_TYPES[OPERATIONS])}, edit_id bigint, is_live boolean, batch_id bigint"
-        self.operations = self.merged(OPERATIONS, row_schema, [KEY], lambda rows: last_per_key(rows, [KEY], ["batch_id"]))
+        self.operations = self.merged(OPERATIONS, row_schema, [KEY], _latest([KEY], ["batch_id"]))
 
     def start(self, **trigger) -> StreamingQuery:
         self._stored()
@@ -78,14 +80,15 @@ class AuditReplica(StreamJob):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
         schema = f"{KEY} bigint, {as_schema(self.fields)}, audit_id bigint, changed_at timestamp, is_live boolean"
-        self.states = self.merged(OPERATIONS, schema, [KEY], lambda rows: last_per_key(rows, [KEY], LOG_ORDER))
+        self.states = self.merged(OPERATIONS, schema, [KEY], _latest([KEY], LOG_ORDER))
 
     def stream(self) -> DataFrame:
         return self.arrivals(LOG, LOG_SCHEMA).where(IS_ENTRY).drop("changed_by", "old_row")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        states = read_images(last_entries(batch), self.fields, image="new_row")
-        self.states.merge(batch_id, lambda: states.selectExpr(KEY, "image.*", *LOG_ORDER, "audit_action != 'DELETE' is_live"))
+        image = f"{read_image('new_row', self.fields)} as image"
+        states = last_entries(batch).selectExpr(KEY, *LOG_ORDER, f"{IS_LIVE} as is_live", image)
+        self.states.merge(batch_id, lambda: states.select("*", "image.*"))
 
     def result(self) -> DataFrame:
         return self.states.read().where("is_live").drop("is_live")
@@ -109,7 +112,8 @@ class LiveDashboard(AuditReplica):
         figures = F.sum("n_operations").alias("n_operations"), F.max("last_alert").alias("last_alert")
         operations = super().result().selectExpr("centre", "1 as n_operations", f"{ALERT} as last_alert")
         spellings = operations.groupBy("centre").agg(*figures)
-        self.figures.add(batch_id, lambda: spellings.withColumn("centre", clean("centre")).groupBy("centre").agg(*figures))
+        centres = spellings.withColumn("centre", clean("centre")).groupBy("centre").agg(*figures)
+        self.figures.add(batch_id, lambda: centres)
 
     def result(self) -> DataFrame:
         return self.figures.read_batches(sorted(self.figures.batch_ids(), key=int)[-1:])
@@ -128,9 +132,10 @@ class HourlyChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
-        hour, by_user = "hour_start timestamp, audit_action string", [*self._HOUR, "user_name"]
-        self.users = self.merged("users", f"{hour}, user_name string, n_rows bigint", by_user, _highest_counts(by_user))
-        self.hours = self.merged("hours", f"{hour}, n_rows bigint, n_users bigint", self._HOUR, _highest_counts(self._HOUR))
+        counts, by_user = "hour_start timestamp, audit_action string, n_rows bigint", [*self._HOUR, "user_name"]
+        # Counts only ever grow, so of a key's rows from several batches the one that counts most is the latest.
+        self.users = self.merged("users", f"{counts}, user_name string", by_user, _latest(by_user, ["n_rows"]))
+        self.hours = self.merged("hours", f"{counts}, n_users bigint", self._HOUR, _latest(self._HOUR, ["n_rows"]))
 
     def stream(self) -> DataFrame:
         hour, user = utc.hour_start("changed_at").alias("hour_start"), F.lower("changed_by").alias("user_name")
@@ -169,6 +174,5 @@ def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return HourlyChanges.run_afresh(spark, data_dir)
 
 
-def _highest_counts(keys: list[str]):
-    """Counts only ever grow, so of a key's rows from several batches the one with the most rows is the latest."""
-    return lambda rows: last_per_key(rows, keys, ["n_rows"])
+def _latest(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: last_per_key(rows, keys, order)

@@ -48,7 +48,7 @@ class LandedVessels(ValidatingJob):
     """Appends the records of vessel files as they land. Files that are no sound CSV are listed in `unreadable`."""
 
     source = VESSELS
-    row_schema = as_schema({"file_id": "bigint", "record_no": "bigint", **dict.fromkeys(SOURCE_COLUMNS[VESSELS], "string")})
+    row_schema = "file_id bigint, record_no bigint, " + as_schema(dict.fromkeys(SOURCE_COLUMNS[VESSELS], "string"))
 
     def stream(self) -> DataFrame:
         return files_of(self.arrivals(LANDED, LANDED_SCHEMA), [VESSELS])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from seamark.session import tune
 from seamark.sources import folders
 from seamark.sources.batches import AppendedTable, MergedTable
 
@@ -21,7 +22,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.input_dir = str(input_dir)
         self.output_dir = str(output_dir)
 

@@ -11,7 +11,7 @@ from seamark.functions.text import clean_text_columns
 from seamark.operators.dedupe import first_per_key
 from seamark.operators.dimensions import LABEL_KEY, LABEL_SCHEMA, labels_of, new_labels
 from seamark.operators.joins import lookup, with_parent, without_parent
-from seamark.operators.shape import union_all, union_labelled
+from seamark.operators.shape import union_all
 from seamark.session import together
 from seamark.sources.batches import INITIAL
 from seamark.streaming.job import StreamJob, kept
@@ -26,19 +26,20 @@ class LinkedPeople(StreamJob):
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
-        self.parents = self.merged("parents", f"{KEY} bigint, parent_line_no bigint, centre string", [KEY], _first_parent)
+        parent_schema = f"{KEY} bigint, parent_line_no bigint, centre string"
+        self.parents = self.merged("parents", parent_schema, [KEY], _first_parent)
         self.linked = self.appended("linked", line_schema(PEOPLE))
         self.held = self.appended("held", line_schema(PEOPLE))
 
     def stream(self) -> DataFrame:
-        lines = {source: self.arrivals(raw_table(source), line_schema(source)) for source in (PEOPLE, OPERATIONS)}
-        lines[OPERATIONS] = clean_text_columns(lines[OPERATIONS].where(f"{KEY} is not null").select(LINE, KEY, "centre"))
-        return union_labelled(lines, "source_name")
+        people, operations = (self.arrivals(raw_table(source), line_schema(source)) for source in (PEOPLE, OPERATIONS))
+        parents = operations.where(f"{KEY} is not null").selectExpr(KEY, f"{LINE} as parent_line_no", "centre")
+        return union_all([people, clean_text_columns(parents)])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with kept(batch) as lines:
-            people = lines.where(F.col("source_name") == PEOPLE).drop("source_name", "centre")
-            operations = lines.where(F.col("source_name") == OPERATIONS).selectExpr(KEY, f"{LINE} parent_line_no", "centre")
+            people = lines.where("parent_line_no is null").drop("parent_line_no", "centre")
+            operations = lines.where("parent_line_no is not null").select(KEY, "parent_line_no", "centre")
             arrived = self.parents.merge(batch_id, lambda: _first_parent(operations))
             earlier = self.parents.read(before=batch_id)
             newcomers = arrived.join(earlier, KEY, "left_anti")
@@ -67,7 +68,8 @@ class VesselDimensions(StreamJob):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
         self.labels = self.appended(LABELS, LABEL_SCHEMA)
-        self.usage = self.merged("label_usage", "dim_name string, libelle string, n_lines bigint", LABEL_KEY, _sum_lines)
+        usage_schema = "dim_name string, libelle string, n_lines bigint"
+        self.usage = self.merged("label_usage", usage_schema, LABEL_KEY, _sum_lines)
 
     def start(self, **trigger) -> StreamingQuery:
         self.labels.add(INITIAL, lambda: read_labels(self.spark, self.input_dir, DIMENSIONS[VESSELS]))

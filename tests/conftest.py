@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -65,3 +66,14 @@ def empty(spark, data_root, tmp_path_factory):
 def tables(request):
     """Ordinary tables; damaged and skewed ones, taken the way huge ones would be; and tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def assert_matches_everywhere(ordinary, rough, empty):
+    """Compare a query with SQL on all three kinds of tables, at once since planning takes most of the time."""
+
+    def compare(query, sql):
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda tables: tables.assert_matches(query, sql), [ordinary, rough, empty]))
+
+    return compare

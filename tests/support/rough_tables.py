@@ -28,9 +28,10 @@ NEVER_NULL = {
 }
 
 ODD_TEXTS = [
-    "", " ", "NA", " NULL ", "None", "none", "N/A", "#n/a", "ＮａＮ", "海", "​", "Œuf ½ ﬁn…", "été",
+    "", " ", "NA", " NULL ", "None", "none", "N/A", "#n/a", "ＮａＮ", "海", "\u200b", "Œuf ½ ﬁn…", "e\u0301te\u0301",
     "a | b", 'say "hi", twice', "back\\slash\\", "two\nlines", "carriage\rreturn", "both\r\nkinds", "\tpadded\x1f",
-    "# hash", "long " * 60, "…" * 20, "3.0", " 7 ", "+5", "-0", "-1", "1.5", "1e3", ".5", "5.", "０", "12", "360", "32768",
+    "# hash", "long " * 60, "…" * 20,
+    "3.0", " 7 ", "+5", "-0", "-1", "1.5", "1e3", ".5", "5.", "０", "12", "360", "32768",
     "2147483648", "1234567890123456789", "90.00005", "-180.00004", "999.99995", "Infinity", "on", "OFF", " Y ", "vrai",
     "2024", "2024-02-29", "2023-02-29", "31/12/2023", "1999-12-31 23:30:00-01", "2000-01-01t00:30:00.25+01:00",
     "2021-06-01T24:00:00", "2021-06-01 10:00:00+14:30", "1899-12-31", "2100-12-31 23:59:59.999999z", "Février", "LUNDI",
@@ -81,13 +82,13 @@ def _crowd(name: str, row: dict, ids: list[int], chance: random.Random) -> None:
     luck = chance.random()
     if name == "operations" and luck < 1 / 3:
         row["latitude"], row["longitude"] = 47 + chance.random() / 12, -3 + chance.random() / 12
-        row["date_heure_reception_alerte"] = datetime(2023, 5, 1, tzinfo=UTC) + timedelta(minutes=10 * chance.randrange(9))
+        row["date_heure_reception_alerte"] = datetime(2023, 5, 1, *divmod(10 * chance.randrange(9), 60), tzinfo=UTC)
     elif name == "lineitem" and luck < 1 / 3:
         row["l_orderkey"] = 1
     elif "operation_id" in row and name not in ("operations", "operations_stats") and luck < 1 / 2:
-        is_unique = name in ("raw_operations", "raw_operations_stats")
+        hot = max(ids) if name in ("raw_operations", "raw_operations_stats") else min(ids)
         if row["operation_id"] != min(ids):
-            row["operation_id"] = (max(ids) if is_unique else min(ids)) if luck < 1 / 3 else chance.choice(sorted(ids)[1:20])
+            row["operation_id"] = hot if luck < 1 / 3 else chance.choice(sorted(ids)[1:20])
     if "numero_immatriculation" in row and chance.random() < 1 / 3:
         row["numero_immatriculation"] = chance.choice(["AB 1", " ab 1"])
     for action in {"audit_action", "edit_type"} & row.keys():
@@ -100,13 +101,14 @@ def _odd_value(field: pa.Field, value, chance: random.Random):
         return _odd_image(value or "{}", chance)
     if field.name == "csv_text":
         return (value or "")[: chance.randrange(400)]
-    choices = {"string": ODD_TEXTS, "double": ODD_NUMBERS, "int32": ODD_COUNTS, "int64": ODD_IDS, "timestamp": ODD_INSTANTS}
-    return chance.choice(choices.get(str(field.type).partition("[")[0], [value]))
+    choices = {"string": ODD_TEXTS, "double": ODD_NUMBERS, "int32": ODD_COUNTS, "int64": ODD_IDS}
+    return chance.choice(ODD_INSTANTS if pa.types.is_timestamp(field.type) else choices.get(str(field.type), [value]))
 
 
 def _odd_image(image: str, chance: random.Random) -> str:
     fields = json.loads(image)
     retyped = {key: chance.choice(ODD_JSON_VALUES) if chance.random() < 0.3 else value for key, value in fields.items()}
     respelled = json.dumps({key: value for key, value in reversed(fields.items()) if value is not None}, indent=1)
-    broken = ["", "null", "7", '"text"', "{}", f"[{image}]", image[:-1], f"{image} x", f"{image},{image}", image.replace('"', "'")]
+    broken = ["", "null", "7", '"text"', "{}", f"[{image}]", image[:-1], f"{image} x", f"{image},{image}"]
+    broken.append(image.replace('"', "'"))
     return chance.choice([json.dumps(retyped), respelled, chance.choice(broken)])

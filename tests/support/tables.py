@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from pathlib import Path
 
@@ -32,7 +33,13 @@ class Tables:
         return self._duckdb.sql(text).to_arrow_table()
 
     def assert_matches(self, query, sql: str) -> None:
-        assert_same_table(self.run(query), self.sql(sql))
+        with ThreadPoolExecutor(1) as pool:
+            expected = pool.submit(self.sql, sql)
+            try:
+                assert_same_table(self.run(query).toArrow(), expected.result())
+            except Exception as error:
+                error.add_note(f"on the tables in {self.folder}")
+                raise
 
     @cached_property
     def _duckdb(self):
@@ -80,9 +87,8 @@ def assert_same_rows(actual, expected) -> None:
         raise AssertionError(f"{len(extra)} unexpected and {len(lacking)} missing of {wanted.total()} rows: {detail}")
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same rows under the same column names and types, in the same order of columns."""
-    actual = actual.toArrow()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
 

@@ -26,8 +26,8 @@ from tests.support.tables import Tables, assert_same_rows, put_table, tuples_of
     checks.audit_chain_breaks,
     checks.audit_store_drift,
 )
-def test_result(tables, query, sql):
-    tables.assert_matches(query, sql)
+def test_result(assert_matches_everywhere, query, sql):
+    assert_matches_everywhere(query, sql)
 
 
 def day(number):
@@ -36,7 +36,7 @@ def day(number):
 
 @pytest.fixture
 def story(spark, tmp_path):
-    """One operation: created, saved unchanged, moved by an entry that arrived late, deleted, back, and deleted again."""
+    """One operation: created, saved unchanged, moved by a late entry, deleted, back, and deleted again."""
     north, respelled, south = '{"centre": "n", "vent_force": 3}', '{"vent_force":3.0,"centre":"n"}', '{"centre": "s"}'
     entries = [
         (1, "INSERT", 1, None, north),
@@ -47,7 +47,8 @@ def story(spark, tmp_path):
         (6, "DELETE", 5, None, north),
     ]
     columns = ("audit_id", "audit_action", "changed_at", "old_row", "new_row")
-    rows = [dict(zip(columns, entry)) | {"operation_id": 1, "changed_at": day(entry[2]), "changed_by": "a"} for entry in entries]
+    same = {"operation_id": 1, "changed_by": "a"}
+    rows = [dict(zip(columns, entry)) | same | {"changed_at": day(entry[2])} for entry in entries]
     put_table(tmp_path, LOG, LOG_SCHEMA, rows)
     return Tables(spark, tmp_path)
 
@@ -75,7 +76,7 @@ def test_compaction_loses_no_row_and_no_later_state(small, tmp_path):
     assert_same_rows(kept.union(read_table(spark, tmp_path, "audit_archive")), log)
     assert_same_rows(replay.compact(kept, replay.ARCHIVE_BEFORE, tmp_path / "again"), kept)
     for moment in (replay.ARCHIVE_BEFORE, replay.STORE_COPIED_AT):
-        assert_same_rows(replay.operations_as_of(spark, tmp_path, moment), small.run(replay.operations_as_of, moment=moment))
+        assert_same_rows(*(replay.operations_as_of(spark, folder, moment) for folder in (tmp_path, small.folder)))
 
 
 def test_rolling_forward_twice_changes_nothing(small):

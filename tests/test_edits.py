@@ -20,8 +20,8 @@ from tests.support.tables import assert_same_rows, rows_of
     by_action.apply_updates,
     by_action.cascade_delete,
 )
-def test_result(tables, query, sql):
-    tables.assert_matches(query, sql)
+def test_result(assert_matches_everywhere, query, sql):
+    assert_matches_everywhere(query, sql)
 
 
 def trail_one_by_one(tables):
@@ -37,8 +37,10 @@ def trail_one_by_one(tables):
         old = store.get(key)
         if action not in (("UPDATE", "DELETE") if old else ("INSERT",)):
             continue
-        form = {"evenement": request["evenement"], "centre": request["centre"], ALERT: day and datetime.combine(day, time(), UTC)}
-        store[key] = None if action == "DELETE" else (old or dict.fromkeys(OPERATION_FIELDS)) | form | {"operation_id": key}
+        alert = day and datetime.combine(day, time(), UTC)
+        form = {"evenement": request["evenement"], "centre": request["centre"], ALERT: alert}
+        blank = {"operation_id": key} | dict.fromkeys(OPERATION_FIELDS)
+        store[key] = None if action == "DELETE" else (old or blank) | form
         audit_id += 1
         entry = {"edit_id": request["edit_id"], "audit_id": audit_id, "operation_id": key, "audit_action": action}
         entry |= {"changed_at": request["submitted_at"], "changed_by": request["submitted_by"].lower()}

@@ -37,9 +37,10 @@ from tests.support.tables import assert_same_rows, rows_of, tuples_of
     load.linked_sample_load,
     merge.merge_delivery,
     merge.merge_delivery_people,
+    merge.merge_whole_delivery,
 )
-def test_result(tables, query, sql):
-    tables.assert_matches(query, sql)
+def test_result(assert_matches_everywhere, query, sql):
+    assert_matches_everywhere(query, sql)
 
 
 @pytest.fixture
@@ -49,7 +50,8 @@ def partial_delivery(small, tmp_path):
     folder.mkdir()
     shutil.copy(Path(small.folder) / "raw_operations.parquet", folder)
     (folder / "raw_flotteurs.parquet").write_text("this is no table")
-    (folder / "resultats_humain.csv").write_text("operation_id,nombre,dont_nombre_blesse,resultat_humain,note\n1,2,0,,É\n")
+    people = "operation_id,nombre,dont_nombre_blesse,resultat_humain,note\n1,2,0,,É\n"
+    (folder / "resultats_humain.csv").write_text(people, encoding="utf-8")
     return folder
 
 
@@ -68,7 +70,8 @@ def test_a_load_that_crashed_resumes_to_the_tables_of_a_whole_run_and_a_reload_k
         assert_same_rows(stored, small.sql(f"select {row_id} * from {loaded(source)}").select(stored.columns))
     first_log, operations = rows_of(read_log(spark, store)), read_stored(spark, store)
     assert len(first_log) == operations.count()
-    assert {(row["audit_action"], row["changed_by"], row["old_row"]) for row in first_log} == {("INSERT", "night shift", None)}
+    kinds = {(row["audit_action"], row["changed_by"], row["old_row"]) for row in first_log}
+    assert kinds == {("INSERT", "night shift", None)}
     assert all(list(json.loads(row["new_row"])) == operations.columns for row in first_log)
     assert_same_rows(replay(read_log(spark, store)).drop("audit_id"), operations)
 
@@ -89,7 +92,7 @@ def test_validation_goes_on_past_missing_sources_and_columns(spark, partial_deli
     assert report[OPERATIONS][0] > 0 and report[PEOPLE] == (1, 1, 0, 0)
     assert report[VESSELS] == report[STATS] == (None,) * 4
     assert read_table(spark, tmp_path / "out", f"checked/{PEOPLE}").first()["note"] == "e"
-    for problem in ("holds no operations_stats", "flotteurs could not be processed", "declared columns categorie_personne"):
+    for problem in ("holds no operations_stats", "flotteurs could not be processed", "columns categorie_personne"):
         assert problem in caplog.text
 
 

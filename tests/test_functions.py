@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seamark.functions import utc
-from seamark.functions.images import is_json_object, read_images, write_image
+from seamark.functions.images import is_json_object, read_image, write_image
 from seamark.functions.parsing import read_as
 from seamark.functions.sql_text import literal, name
 from seamark.functions.text import clean_text_columns, fold
@@ -21,7 +21,8 @@ NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
 def apply_to(spark, texts, column):
     """The column's value for each text."""
-    return {row["text"]: row["value"] for row in rows_of(frame(spark, "text string", zip(texts)).withColumn("value", column))}
+    rows = frame(spark, "text string", zip(texts)).withColumn("value", column)
+    return {row["text"]: row["value"] for row in rows_of(rows)}
 
 
 def test_fold_lowers_strips_and_drops_accents(spark):
@@ -41,7 +42,8 @@ def test_fold_lowers_strips_and_drops_accents(spark):
 def test_fold_agrees_with_unicode_on_every_character_and_is_idempotent(spark):
     characters = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
     texts = ["".join(characters[start : start + 7]) for start in range(0, len(characters), 7)] + characters[:256]
-    expected = {text: unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode().lower().strip() for text in texts}
+    plain = {text: filter(str.isascii, unicodedata.normalize("NFKD", text)) for text in texts}
+    expected = {text: "".join(letters).lower().strip() for text, letters in plain.items()}
     assert apply_to(spark, texts, fold("text")) == expected
     assert apply_to(spark, texts, fold(fold("text"))) == expected
 
@@ -74,7 +76,8 @@ def test_cleaning_drops_markers_before_and_after_folding_and_leaves_other_types(
                 " 2024-03-02T02:00:00+14 ": NOON,
                 "2024-03-01 08:30:00-03:30": NOON,
             },
-            ["2024", "2023-02-29", "01/03/2024", "2024-03-01 12:00", "2024-03-01 24:00:00", "1899-12-31", "2024-03-01Z"],
+            ["2024", "2023-02-29", "01/03/2024", "1899-12-31"]
+            + ["2024-03-01 12:00", "2024-03-01 24:00:00", "2024-03-01Z"],
         ),
         ("date", {"2024-03-01 23:30:00-01": date(2024, 3, 2), "1969-12-31 12:00:00": date(1969, 12, 31)}, ["2024-3-1"]),
     ],
@@ -87,7 +90,8 @@ def test_text_is_read_strictly(strained, kind, readable, unreadable):
 def test_calendar_parts_are_those_of_utc_in_any_session(strained):
     rows = frame(strained, "at timestamp", [(datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=UTC),)])
     parts = rows.select(utc.day("at"), utc.year("at"), utc.hour_start("at"), F.expr(utc.clock_text("at")))
-    assert tuples_of(parts) == [(date(1969, 12, 31), 1969, datetime(1969, 12, 31, 23, tzinfo=UTC), "1969-12-31 23:59:59")]
+    last_hour = datetime(1969, 12, 31, 23, tzinfo=UTC)
+    assert tuples_of(parts) == [(last_hour.date(), 1969, last_hour, "1969-12-31 23:59:59")]
     with pytest.raises(ValueError, match="no time zone"):
         utc.moment(datetime(2024, 1, 1))
 
@@ -103,9 +107,9 @@ def test_an_image_field_of_the_wrong_type_is_null_and_spares_the_others(strained
     chance = random.Random(1)
     objects = [{key: chance.choice(values) for key in chance.sample([*IMAGE_TYPES, "other"], 4)} for _ in range(400)]
     texts = [json.dumps(fields, separators=chance.choice([(",", ":"), (" , ", " : ")])) for fields in objects]
-    for row in rows_of(read_images(frame(strained, "text string", zip(texts)), IMAGE_TYPES, image="text")):
-        given = json.loads(row["text"])
-        assert row["image"] == {
+    for text, image in apply_to(strained, texts, F.expr(read_image("text", IMAGE_TYPES))).items():
+        given = json.loads(text)
+        assert image == {
             "label": given["label"] if type(given.get("label")) is str else None,
             "size": given["size"] if type(given.get("size")) in (int, float) else None,
             "is_open": given["is_open"] if type(given.get("is_open")) is bool else None,
@@ -117,8 +121,8 @@ def test_text_that_is_not_one_json_object_has_no_fields(spark):
     sound = '{"label": "x"}'
     broken = [None, "", "null", "7", f"[{sound}]", sound[:-1], f"{sound} x", f"{sound},{sound}", "{'label': 'x'}"]
     broken += [f'{sound},{{"closed":true}}]', '{"label": "x",}', '{"size": NaN}']
-    rows = read_images(frame(spark, "text string", zip(broken)), IMAGE_TYPES, image="text")
-    assert all(row["image"] == dict.fromkeys(IMAGE_TYPES) for row in rows_of(rows))
+    images = apply_to(spark, broken, F.expr(read_image("text", IMAGE_TYPES)))
+    assert images == dict.fromkeys(broken, dict.fromkeys(IMAGE_TYPES))
     expected = dict.fromkeys(broken, False) | dict.fromkeys([sound, " {}\n", '{"closed": 1}'], True)
     assert apply_to(spark, expected, F.expr(is_json_object("text"))) == expected
 
@@ -126,7 +130,8 @@ def test_text_that_is_not_one_json_object_has_no_fields(spark):
 def test_images_read_back_as_written_with_nulls_kept_and_nan_as_null(strained):
     schema = "label string, size double, is_open boolean, at timestamp"
     rows = [(text, 1e-7, False, NOON.replace(microsecond=1)) for text in ODD_TEXTS]
-    written = frame(strained, schema, rows).select(write_image(IMAGE_TYPES).alias("text"))
-    assert tuples_of(read_images(written, IMAGE_TYPES, image="text").select("image.*")) == sorted(rows)
-    blank = frame(strained, schema, [{"size": float("nan")}]).select(write_image(IMAGE_TYPES))
+    image = f"{write_image('row', IMAGE_TYPES)} as text"
+    written = frame(strained, schema, rows).selectExpr("struct(*) as row").selectExpr(image)
+    assert tuples_of(written.selectExpr(f"{read_image('text', IMAGE_TYPES)} as row").select("row.*")) == sorted(rows)
+    blank = frame(strained, schema, [{"size": float("nan")}]).selectExpr("struct(*) as row").selectExpr(image)
     assert json.loads(blank.first()[0]) == dict.fromkeys(IMAGE_TYPES)

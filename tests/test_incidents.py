@@ -26,8 +26,8 @@ def store_of(spark, folder, places):
 
 
 @both_queries
-def test_result(tables, query, sql):
-    tables.assert_matches(query, sql)
+def test_result(assert_matches_everywhere, query, sql):
+    assert_matches_everywhere(query, sql)
 
 
 @both_queries
@@ -35,9 +35,11 @@ def test_result(tables, query, sql):
 def test_links_at_the_pole_across_the_date_line_along_chains_and_in_crowds(request, tmp_path, session, query, sql):
     chance = random.Random(5)
     places = [(90 - chance.random() / 25, chance.uniform(-180, 180), chance.uniform(0, 400)) for _ in range(90)]
-    places += [(chance.random() / 20, chance.choice([1, -1]) * (180 - chance.random() / 30), chance.randrange(400)) for _ in range(150)]
+    for side in (1, -1) * 75:
+        places.append((chance.random() / 20, side * (180 - chance.random() / 30), chance.randrange(400)))
     places += [(10 + step * 0.0179, 20, step * 30) for step in range(150)]
-    places += [(30 + 0.0185 * (n % 3) + chance.random() / 1000, 40 + chance.random() / 300, chance.random()) for n in range(150)]
+    for crowd in (0, 1, 2) * 50:
+        places.append((30 + 0.0185 * crowd + chance.random() / 1000, 40 + chance.random() / 300, chance.random()))
     places += [(-5, 5, 0)] * 20 + [(-5, 5, 30 + 1 / 60e6), (95, 0, 0), (95, 0, 0), (None, 0, 0), (float("nan"), 0, 0)]
     chance.shuffle(places)
     store_of(request.getfixturevalue(session), tmp_path, places).assert_matches(query, sql)

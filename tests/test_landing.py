@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 import pytest
 
 from seamark.domain.columns import FILE_RENAMES, OPERATIONS, PEOPLE, SOURCE_COLUMNS, SOURCES, VESSELS
+from seamark.domain.delivery import read_source
 from seamark.functions.text import MISSING_MARKERS, fold_constant
 from seamark.plans.landing import duckdb_sql, ingest, records
 from seamark.plans.landing.files import LANDED, LANDED_SCHEMA, read_landed
@@ -22,18 +23,18 @@ def garbled(spark, tmp_path_factory):
     """Made-up files with drifting headers, and bodies put together at random from values, quotes and line ends."""
     chance = random.Random(3)
     fields = ["", "1", "2.0", " 3", "-1", "NA", '""', '"NA"', '"a,""b""\r\n"', 'x"y', "é\\", " ", '"\n\n"']
-    files = []
-    for file_id in range(600):
-        source = chance.choice(SOURCES)
-        names = [*SOURCE_COLUMNS[source][:7], "date_operation", "date", "nombre_m999", '"nombre"', "Centre", "", '"a,b"']
+    other_names = ["date_operation", "date", "nombre_m999", '"nombre"', "Centre", "", '"a,b"']
+    long_file = "operation_id,pavillon\n" + '7,"a""b"\n' * 20_000
+    texts = [(VESSELS, text) for text in (None, "", "\ufeff\n", long_file)]
+    for source in chance.choices(SOURCES, k=600):
+        names = [*SOURCE_COLUMNS[source][:7], *other_names]
         header = chance.sample(names, chance.randint(len(names) - 3, len(names)))
-        lines = [header] + [chance.choices(fields, k=chance.randint(0, len(header))) for _ in range(chance.randrange(5))]
-        text = "".join(",".join(line) + chance.choice(["\n", "\r\n", "\r", "\n\n"]) for line in lines)
+        body = [chance.choices(fields, k=chance.randint(0, len(header))) for _ in range(chance.randrange(5))]
+        text = "".join(",".join(line) + chance.choice(["\n", "\r\n", "\r", "\n\n"]) for line in [header, *body])
         place = chance.randrange(len(text))
-        text = chance.choice([text, "﻿" + text, "\n" + text, text[:place], text[:place] + chance.choice('",') + text[place:]])
-        files.append({"file_id": file_id, "title": f"{source}.csv", "csv_text": text})
-    files += [{"file_id": -n, "title": "flotteurs.csv", "csv_text": text} for n, text in enumerate([None, "", "﻿\n"], 1)]
-    files.append({"file_id": -9, "title": "flotteurs.csv", "csv_text": "operation_id,pavillon\n" + '7,"a""b"\n' * 20_000})
+        damaged = [text[:place], text[:place] + chance.choice('",') + text[place:]]
+        texts.append((source, chance.choice([text, "\ufeff" + text, "\n" + text, *damaged])))
+    files = [{"file_id": n, "title": f"{source}.csv", "csv_text": text} for n, (source, text) in enumerate(texts)]
     folder = tmp_path_factory.mktemp("garbled")
     put_table(folder, LANDED, LANDED_SCHEMA, (file | {"landed_at": datetime(2024, 1, 1, tzinfo=UTC)} for file in files))
     return Tables(spark, folder)
@@ -46,8 +47,9 @@ def landed(request):
 
 def parse(text):
     """The header and the padded records, or None if the text is unreadable."""
+    file = io.StringIO((text or "").removeprefix("\ufeff"), newline="")
     try:
-        header, *rows = filter(None, csv.reader(io.StringIO((text or "").removeprefix("﻿"), newline=""), strict=True))
+        header, *rows = filter(None, csv.reader(file, strict=True))
     except (csv.Error, ValueError):
         return None
     if all(len(row) <= len(header) for row in rows):
@@ -76,11 +78,16 @@ def test_the_manifest_names_each_days_winners(tables):
     tables.assert_matches(ingest.ingest_manifest, duckdb_sql.INGEST_MANIFEST)
 
 
-def test_the_raw_area_holds_the_winners_unchanged(small, tmp_path):
+def test_the_raw_area_holds_the_winners_as_a_delivery_per_day(small, tmp_path):
     manifest = ingest.ingest(read_landed(small.spark, small.folder), tmp_path)
     expected = manifest.join(read_landed(small.spark, small.folder), "file_id")
-    columns = ["landing_day", "source_name", "file_id", "csv_text"]
-    assert_same_rows(small.spark.read.parquet(str(tmp_path / "files")).select(columns), expected.select(columns))
+    for winner in rows_of(expected):
+        day_folder = tmp_path / "files" / f"landing_day={winner['landing_day']}"
+        [file] = day_folder.glob(f"source_name={winner['source_name']}/part-*")
+        assert file.read_bytes() == winner["csv_text"].encode() + b"\n"
+        if parsed := parse(winner["csv_text"]):
+            readable = day_folder, winner["source_name"], len(parsed[1])
+    assert read_source(small.spark, *readable[:2]).count() == readable[2]
 
 
 def test_staging_matches_columns_by_name(landed):
@@ -147,14 +154,16 @@ def test_header_drift_is_found_after_the_known_renames(landed):
             declared = {"date" if column == "date_operation" else column for column in SOURCE_COLUMNS[source]}
             for column in found ^ declared:
                 problem = "unexpected" if column in found else "missing"
-                expected.append({"file_id": file["file_id"], "column_name": column, "source_name": source, "problem": problem})
+                place = {"file_id": file["file_id"], "column_name": column}
+                expected.append(place | {"source_name": source, "problem": problem})
     assert_same_rows(landed.run(ingest.header_drift_report), expected)
 
 
 def test_the_stream_of_vessel_files_keeps_cleaned_valid_records(landed):
     expected = []
     for place, fields in records_of(landed, VESSELS):
-        row = {column: unless_marker(fold_constant(unless_marker(fields.get(column)) or "")) for column in SOURCE_COLUMNS[VESSELS]}
+        given = {column: unless_marker(fields.get(column)) or "" for column in SOURCE_COLUMNS[VESSELS]}
+        row = {column: unless_marker(fold_constant(text)) for column, text in given.items()}
         operation_id, rank = whole_number(row["operation_id"], 64), row["numero_ordre"]
         if operation_id is not None and re.fullmatch(r"[+-]?[0-9]{1,18}(\.[0-9]{1,18})?", rank or "0"):
             expected.append(place | row | {"operation_id": operation_id, "numero_ordre": rank and float(rank)})

@@ -40,7 +40,8 @@ def test_predicted_types_beat_the_commonest_type_of_the_event_group(sizeable):
 
 
 def test_risks_rank_as_well_as_the_event_groups_rate_and_are_of_the_right_size(sizeable):
-    training, held_out = known(sizeable, "is_early and fatal is not null"), known(sizeable, "not is_early and fatal is not null")
+    training = known(sizeable, "is_early and fatal is not null")
+    held_out = known(sizeable, "not is_early and fatal is not null")
     baseline = held_out.category.map(training.groupby("category").fatal.mean()).fillna(training.fatal.mean())
     risk = sizeable.run(predictions.casualty_risk_score).toPandas().set_index("operation_id").risk[held_out.index]
     assert roc_area(risk, held_out.fatal) >= roc_area(baseline, held_out.fatal) - 0.02
@@ -49,7 +50,8 @@ def test_risks_rank_as_well_as_the_event_groups_rate_and_are_of_the_right_size(s
 
 def test_every_row_gets_a_prediction_whatever_its_values(rough):
     types = rows_of(rough.run(predictions.predict_operation_type))
-    assert sorted(row["operation_id"] for row in types) == sorted(known(rough, "is_early is not true or kind is null").index)
+    not_learned = known(rough, "is_early is not true or kind is null")
+    assert sorted(row["operation_id"] for row in types) == sorted(not_learned.index)
     assert {row["predicted_type"] for row in types} <= set(known(rough, "is_early and kind is not null").kind)
     risks = rows_of(rough.run(predictions.casualty_risk_score))
     assert sorted(row["operation_id"] for row in risks) == sorted(known(rough, "not is_early").index)
@@ -69,10 +71,12 @@ def test_learning_from_one_row_or_none(spark, tmp_path, first_year, predicted, r
 
 
 def test_only_a_systems_own_wordings_are_mapped(strained):
-    standard = ["Engine failure", "Engine failure, aggravated", "Radio call direct", "Radio call delayed", "Fall from deck"]
+    standard = ["Engine failure", "Engine failure, aggravated", "Radio call direct", "Radio call delayed"]
+    standard.append("Fall from deck")
     reworded = {"ENGINE FAILURE (aggr.)": standard[1], "Radio call delay.": standard[3], "Fall off deck": standard[4]}
     left_alone = ["Radio call direct, aggravated", "Whale sighting", "Radio beacon triggered by mistake"]
-    lines = [("desk", label) for label in standard * 3] + [("phone", label) for label in [*reworded, *left_alone, "NA", None]]
+    lines = [("desk", label) for label in standard * 3]
+    lines += [("phone", label) for label in [*reworded, *left_alone, "NA", None]]
     known_labels = frame(strained, LABEL_SCHEMA, [(5, "event", "Fall from déck ", True)])
     mapping = wording.harmonize(frame(strained, "systeme_source string, event string", lines), known_labels, ["event"])
     expected = {label: label for label in standard + left_alone} | reworded
@@ -82,10 +86,16 @@ def test_only_a_systems_own_wordings_are_mapped(strained):
 
 
 def test_the_mobile_systems_wordings_are_found_and_nothing_else_is_merged(sizeable):
-    endings = {" (grave)": ", cas aggrave", " - direct": " en direct", " diff.": " en differe", " relaye": " par relais"}
+    usual_for = {
+        " (grave)": ", cas aggrave",
+        " - direct": " en direct",
+        " diff.": " en differe",
+        " relaye": " par relais",
+        " depuis le ": " du ",
+    }
 
     def meaning(label):
-        for own, usual in (endings | {" depuis le ": " du "}).items():
+        for own, usual in usual_for.items():
             label = label.replace(own, usual)
         return label
 

@@ -17,13 +17,14 @@ from tests.support.tables import put_table, rows_of, tuples_of
     integrity.dedupe_first_line,
     integrity.duplicate_keys,
     integrity.schema_verdicts_compared,
+    consistency.store_violations,
     consistency.stats_reconciliation,
     consistency.calendar_consistency,
     consistency.calendar_key_conflicts,
     custom_rules.custom_rules_lineitem,
 )
-def test_result(tables, query, sql):
-    tables.assert_matches(query, sql)
+def test_result(assert_matches_everywhere, query, sql):
+    assert_matches_everywhere(query, sql)
 
 
 def test_cardinalities_are_within_five_percent(tables):
@@ -35,7 +36,8 @@ def test_cardinalities_are_within_five_percent(tables):
 
 
 def test_the_integrity_report_goes_on_past_missing_and_unreadable_tables(spark, tmp_path):
-    put_table(tmp_path, "raw_operations", line_schema("operations"), [{"line_no": n, "operation_id": 1} for n in (1, 2)])
+    operations = [{"line_no": n, "operation_id": 1} for n in (1, 2)]
+    put_table(tmp_path, "raw_operations", line_schema("operations"), operations)
     vessels = [{"line_no": n, "operation_id": 1 if n else None} for n in range(2000)]
     put_table(tmp_path, "raw_flotteurs", line_schema("flotteurs"), vessels)
     (tmp_path / "raw_resultats_humain.parquet").write_text("made up: this is no table")

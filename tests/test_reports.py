@@ -27,12 +27,13 @@ from tests.support.tables import put_table, rows_of
     export.export_store_csv,
     export.publish_to_database,
 )
-def test_result(tables, query, sql):
-    tables.assert_matches(query, sql)
+def test_result(assert_matches_everywhere, query, sql):
+    assert_matches_everywhere(query, sql)
 
 
 def test_duration_quantiles_are_real_durations_near_their_rank(tables):
-    durations = {(row["centre"], row["categorie_evenement"]): row["seconds"] for row in rows_of(tables.sql(duckdb_sql.SORTED_DURATIONS))}
+    groups = rows_of(tables.sql(duckdb_sql.SORTED_DURATIONS))
+    durations = {(row["centre"], row["categorie_evenement"]): row["seconds"] for row in groups}
     estimates = rows_of(tables.run(analysis.approx_duration_quantiles))
     assert len(estimates) == len(durations)
     for row in estimates:

@@ -51,10 +51,14 @@ def test_a_lookup_spreads_hot_keys_over_tasks(wide, skewed):
 def test_a_scan_equals_the_plain_window(skewed):
     window = "over (partition by key order by at, id)"
     plain = skewed.selectExpr(
-        "*", f"sum(id) {window} total", f"lag(rare) ignore nulls {window} earlier", f"lead(rare) ignore nulls {window} later"
+        "*",
+        f"sum(id) {window} as total",
+        f"lag(rare) ignore nulls {window} as earlier",
+        f"lead(rare) ignore nulls {window} as later",
     )
     order = KeyOrder(skewed, ["key"], ["at", "id"])
-    assert_same_rows(order.scan(skewed, totals={"total": "id"}, before={"earlier": "rare"}, after={"later": "rare"}), plain)
+    scanned = order.scan(skewed, totals={"total": "id"}, before={"earlier": "rare"}, after={"later": "rare"})
+    assert_same_rows(scanned, plain)
 
 
 def test_no_window_gets_a_whole_hot_key(skewed):

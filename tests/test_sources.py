@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from seamark.domain.columns import ALERT, OPERATIONS, STATS
 from seamark.domain.delivery import MissingSource, read_source
+from seamark.operators.sizing import MIN_SLICE_SETTING
 from seamark.sources import folders
 from seamark.sources.batches import AppendedTable, MergedTable
-from seamark.sources.csv_files import read_csv_as_text, write_csv
+from seamark.sources.csv_files import WHOLE_FILE_SETTING, read_csv_as_text, write_csv
 from seamark.sources.database import Database, DatabaseError, trial_database_url
 from seamark.sources.resumable import ResumableOutput
 from tests.support.rough_tables import ODD_TEXTS
@@ -18,7 +19,7 @@ from tests.support.tables import assert_same_rows, frame, rows_of, tuples_of
 
 def jumble(chance: random.Random) -> str:
     """Made-up text of the characters that CSV treats specially."""
-    return "".join(chance.choices(',"\\\n\r \t#\'aé﻿\x00', k=chance.randint(1, 6)))
+    return "".join(chance.choices(',"\\\n\r \t#\'aé\ufeff\x00', k=chance.randint(1, 6)))
 
 
 def test_csv_keeps_every_value(strained, tmp_path):
@@ -41,6 +42,23 @@ def test_csv_records_are_numbered_by_file_name_and_place(spark, tmp_path, line_e
     assert tuples_of(records) == list(enumerate(texts, start=1))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_file_is_read_by_many_tasks_despite_quoted_line_breaks(spark, tmp_path, line_end):
+    session = spark.newSession()
+    session.conf.set(WHOLE_FILE_SETTING, "1000")
+    session.conf.set(MIN_SLICE_SETTING, "50")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    chance = random.Random(8)
+    records = [(jumble(chance), jumble(chance)) for _ in range(1500)]
+    for file_name, part in {"a.csv": records[:100], "b.csv": records[100:]}.items():
+        with open(tmp_path / file_name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("one", "other"), *part, ()])
+            file.write('a 5" gun,last')
+    expected = [*records[:100], ('a 5" gun', "last"), *records[100:], ('a 5" gun', "last")]
+    found = tuples_of(read_csv_as_text(session, str(tmp_path), "line_no"))
+    assert found == [(number, *record) for number, record in enumerate(expected, start=1)]
+
+
 def test_a_source_is_found_under_its_other_names_and_gets_todays_columns(spark, tmp_path):
     (tmp_path / "operations_validated.csv").write_text("cross_m999,date_operation,operation_id\nEst,2024-01-01,7.0\n")
     (tmp_path / "operations_stats.csv").write_text("date,nombre_personnes_decedees_naturellement_sans_clandestins\n")
@@ -72,6 +90,13 @@ def test_a_table_is_finished_only_for_the_load_that_last_wrote_it(spark, tmp_pat
         ResumableOutput(spark, tmp_path, "../elsewhere")
 
 
+def test_a_claimed_folder_can_be_resumed_but_not_taken_over(spark, tmp_path):
+    ResumableOutput(spark, tmp_path / "new", "first").claim()
+    ResumableOutput(spark, tmp_path / "new", "first").claim()
+    with pytest.raises(FileExistsError):
+        ResumableOutput(spark, tmp_path / "new", "second").claim()
+
+
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     table = AppendedTable(spark, str(tmp_path), "id bigint")
     table.add(0, lambda: spark.range(2))

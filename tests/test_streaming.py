@@ -7,11 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from seamark.sources.tables import read_table
 from seamark.streaming import changes, deliveries, duckdb_sql, links
 from seamark.streaming.job import BATCH_BYTES_SETTING
 from tests.support.cases import stated_in
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import Tables, assert_same_rows, rows_of
 
 
 @stated_in(
@@ -25,8 +24,8 @@ from tests.support.tables import assert_same_rows, rows_of
     changes.stream_live_dashboard,
     changes.stream_hourly_changes,
 )
-def test_result(tables, query, sql):
-    tables.assert_matches(query, sql)
+def test_result(assert_matches_everywhere, query, sql):
+    assert_matches_everywhere(query, sql)
 
 
 @pytest.fixture
@@ -81,14 +80,16 @@ def test_batches_and_restarts_do_not_matter(in_pieces, rough, job, streamed, sql
 def test_an_operation_is_withdrawn_when_its_id_arrives_again(in_pieces, rough, tmp_path):
     _, valid = in_pieces(deliveries.UniqueOperations, "raw_operations")
     assert_same_rows(valid, rough.sql(duckdb_sql.STREAM_UNIQUE_OPERATIONS))
-    rejected, withdrawn = (rows_of(read_table(rough.spark, tmp_path / "output", name)) for name in ("rejected", "withdrawn"))
+    output = Tables(rough.spark, tmp_path / "output")
+    rejected, withdrawn = output.rows("rejected"), output.rows("withdrawn")
     assert withdrawn
     lines = sorted(row["line_no"] for row in valid + rejected + withdrawn)
     assert lines == sorted(row["line_no"] for row in rough.rows("raw_operations"))
 
 
 def test_each_vessel_file_is_appended_once(in_pieces, rough):
-    assert_same_rows(in_pieces(deliveries.LandedVessels, "landed_files")[1], rough.run(deliveries.stream_landed_vessels))
+    _, records = in_pieces(deliveries.LandedVessels, "landed_files")
+    assert_same_rows(records, rough.run(deliveries.stream_landed_vessels))
 
 
 def test_a_label_keeps_its_id_and_new_ids_are_unique(in_pieces, rough):

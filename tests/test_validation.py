@@ -17,7 +17,7 @@ BOATS = TableSchema(
 
 
 def reasons(checked, key="id"):
-    return dict(tuples_of(checked.rows.select(key, "reasons")))
+    return dict(tuples_of(checked.rows.selectExpr(key, "if(is_valid, null, reasons)")))
 
 
 def test_operations_need_a_position_a_recent_alert_and_an_id_of_their_own(spark):
@@ -90,9 +90,12 @@ def test_a_closed_schema_refuses_undeclared_columns(spark):
 def test_rules_across_rows_and_tables(request, session):
     spark = request.getfixturevalue(session)
     ports = frame(spark, "code string, berths int", [("a", 2), ("b", 99)])
-    schema = TableSchema(
-        (), (Unique("taken", ("port", "berth")), ForeignKey("port", ports, {"port": "code"}), Rule("exists", "berth <= berths"))
+    rules = (
+        Unique("taken", ("port", "berth")),
+        ForeignKey("port", ports, {"port": "code"}),
+        Rule("exists", "berth <= berths"),
     )
+    schema = TableSchema((), rules)
     crowd = [(number, "b", 1) for number in range(10, 60)]
     rows = [(1, "a", 1), (2, "a", 3), (3, "a", None), (4, "a", None), (5, "z", 7), (6, None, 1), *crowd]
     expected = {1: None, 2: "exists", 3: None, 4: None, 5: "port", 6: None} | {row[0]: "taken" for row in crowd}

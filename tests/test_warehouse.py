@@ -24,8 +24,8 @@ from tests.support.tables import Tables, assert_same_rows, frame, put_table, row
     load.star_fact_operations_stats,
     load.star_refused_lines,
 )
-def test_result(tables, query, sql):
-    tables.assert_matches(query, sql)
+def test_result(assert_matches_everywhere, query, sql):
+    assert_matches_everywhere(query, sql)
 
 
 def test_a_load_from_csv_survives_a_crash_and_a_rerun_with_every_id_in_place(small, tmp_path):
@@ -46,7 +46,8 @@ def test_a_load_from_csv_survives_a_crash_and_a_rerun_with_every_id_in_place(sma
     assert ids(f"fact_{STATS}", "temps_id") <= ids("dim_temps", "temps_id")
     for source in SOURCES:
         assert ids(f"fact_{source}", "operation_id") <= ids(f"fact_{OPERATIONS}", "operation_id")
-        assert len(written[f"fact_{source}"] + warehouse.rows(f"quarantine/{source}")) == len(small.rows(f"raw_{source}"))
+        lines = written[f"fact_{source}"] + warehouse.rows(f"quarantine/{source}")
+        assert len(lines) == len(small.rows(f"raw_{source}"))
         for name in DIMENSIONS[source]:
             assert ids(f"fact_{source}", f"{name}_id") <= ids(f"dim_{name}", f"{name}_id") | {None}
 
@@ -64,16 +65,17 @@ def test_later_deliveries_add_labels_above_the_ids_given_so_far(spark, tmp_path)
 
     deliver("Yole", "Kayak", "", None)
     assert tuples_of(deliver("kayak", "NA", "Yole")) == [
-        (-4, "pavillon", "Français", True, False),
-        (1, "pavillon", "Étranger", True, False),
-        (7, "type_flotteur", "Kayak", False, False),
-        (8, "type_flotteur", "Yole", True, False),
-        (9, "type_flotteur", "NA", True, True),
-        (10, "type_flotteur", "kayak", True, True),
+        (-4, "pavillon", "Français", True),
+        (1, "pavillon", "Étranger", True),
+        (7, "type_flotteur", "Kayak", False),
+        (8, "type_flotteur", "Yole", True),
+        (9, "type_flotteur", "NA", True),
+        (10, "type_flotteur", "kayak", True),
     ]
 
 
 def test_a_label_that_a_dimension_holds_twice_multiplies_no_fact(spark):
-    labels = frame(spark, LABEL_SCHEMA, [(2, "flag", "blue", True), (1, "flag", "blue", True), (3, "hull", "blue", True)])
+    labels = [(2, "flag", "blue", True), (1, "flag", "blue", True), (3, "hull", "blue", True)]
+    labels = frame(spark, LABEL_SCHEMA, labels)
     rows = frame(spark, "flag string", [("blue",), (None,)])
     assert tuples_of(encode_labels(rows, labels, ["flag"], like=rows)) == [(None,), (1,)]
