@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seamark.domain.columns import FILE_RENAMES, HEADER_TAG, KEY, LINE, SHORT_NAMES, SOURCE_COLUMNS, SOURCES
 from seamark.functions.parsing import read_as
-from seamark.operators.shape import rename_if_absent, strip_from_names
+from seamark.operators.shape import rename_if_absent, strip_from_names, union_labelled
 from seamark.session import for_each
 from seamark.sources import folders
 from seamark.sources.csv_files import read_csv_as_text
@@ -69,6 +69,12 @@ def read_delivery(spark: SparkSession, folder: str, sources: Iterable[str] = SOU
     return for_each(spark, sources, read)
 
 
+def per_source(spark: SparkSession, folder: str, report: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of `report(lines, source)` for the four sources, each with its `source_name`."""
+    lines = read_delivery(spark, folder)
+    return union_labelled(for_each(spark, lines, lambda source: report(lines[source], source)), "source_name")
+
+
 def try_each_source[T](
     spark: SparkSession, folder: str, step: Callable[[DataFrame, str], T]
 ) -> tuple[dict[str, T], dict[str, str]]:

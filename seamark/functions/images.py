@@ -52,9 +52,8 @@ def _parsed(text: str, types: Mapping[str, str]) -> str:
     it strict. A space is put after each unescaped quote: after a closing quote it means nothing, and after an opening
     one it marks the keys and the real strings. And the marker is reached only if the text held exactly one value.
     """
-    spaced = f"""replace({text}, '"', '" ')"""
-    if types:
-        spaced = rf"""replace({spaced}, '\\" ', '\\"')"""
+    escaped = rf"""if(contains({text}, '\\"'), '\\" ', '')"""
+    spaced = rf"""replace(replace({text}, '"', '" '), {escaped}, '\\"')"""
     kinds = {name(f" {field}"): "string" if kind in _WRITTEN_AS_TEXT else kind for field, kind in types.items()}
     schema = f"array<struct<{''.join(f'{field}: {kind}, ' for field, kind in kinds.items())}closed: boolean>>"
     return f"""from_json(concat('[', {spaced}, ',{{"closed":true}}]'), {literal(schema)}, {_READ_OPTIONS})"""

@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, as in "In-database connected component analysis" (ICDE 2020).
 
 In each step every node joins the neighbour with the lowest hash, which shrinks any graph by a constant factor in
 expectation, long chains included. Each step is written to the shared folder, so a lost executor costs one step.

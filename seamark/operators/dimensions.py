@@ -4,7 +4,7 @@ All dimensions share one long table, in which a dimension is named after the col
 source serves all its dimensions. Dirty data can make a dimension grow without bound, so none is assumed to be small.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,30 +37,35 @@ def new_labels(labels: DataFrame, known: DataFrame) -> DataFrame:
 
 def encode_labels(rows: DataFrame, dimensions: DataFrame, columns: Sequence[str], like: DataFrame) -> DataFrame:
     """Put `<column>_id` in the place of each label column. `like` is a cheap table with the same labels."""
-    ids = dimensions.groupBy(LABEL_KEY).agg(F.min("dim_id").alias("dim_id"))
-    encoded = _translate(rows, like, ids, "libelle", "dim_id", {column: (column, f"{column}_id") for column in columns})
-    return encoded.selectExpr(*(name(f"{column}_id" if column in columns else column) for column in rows.columns))
+    joined, ids = _look_up(rows, like, dimensions, "libelle", "dim_id", {column: column for column in columns})
+    return joined.selectExpr(
+        *(f"{ids[column]} as {name(f'{column}_id')}" if column in ids else name(column) for column in rows.columns)
+    )
 
 
 def decode_labels(rows: DataFrame, dimensions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the label that each `<column>_id` points to."""
-    pairs = {column: (f"{column}_id", column) for column in columns}
-    return _translate(rows, rows, dimensions, "dim_id", "libelle", pairs)
-
-
-def _translate(
-    rows: DataFrame, like: DataFrame, dimensions: DataFrame, given: str, wanted: str, pairs: dict[str, tuple[str, str]]
-) -> DataFrame:
-    """Look up one column per dimension. If all dimensions fit in a broadcast together, the lookups share it."""
-    table = dimensions.selectExpr(f"struct(dim_name, {given}) as _given", f"{wanted} as _wanted")
-    is_small = fits_broadcast(table)
-    for dimension, (old, new) in pairs.items():
-        key = f"struct({literal(dimension)} as dim_name, {name(old)} as {given}) as _given"
-        rows = rows.selectExpr("*", key)
-        if is_small:
-            rows = rows.join(F.broadcast(table), "_given", "left")
-        else:
-            own = table.where(f"_given.dim_name = {literal(dimension)}")
-            rows = lookup(rows, own, ["_given"], like=like.selectExpr(key), expect_few=True)
-        rows = rows.selectExpr("* except (_given, _wanted)", f"_wanted as {name(new)}")
-    return rows
+    keys = {column: f"{column}_id" for column in columns}
+    joined, labels = _look_up(rows, rows, dimensions, "dim_id", "libelle", keys)
+    return joined.selectExpr(*map(name, rows.columns), *(f"{labels[column]} as {name(column)}" for column in columns))
+
+
+def _look_up(
+    rows: DataFrame, like: DataFrame, dimensions: DataFrame, given: str, wanted: str, keys: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """The rows joined to each dimension on its column in `keys`, and per dimension the SQL for what was found.
+
+    If all dimensions fit in a broadcast together, the joins share one. Otherwise each is sized on its own.
+    """
+    found = {dimension: f"min({wanted}) filter (where dim_name = {literal(dimension)})" for dimension in keys}
+    if fits_broadcast(dimensions):
+        table = dimensions.groupBy(given).agg(F.expr(f"array({', '.join(found.values())})"))
+        for number, key in enumerate(keys.values()):
+            renamed = table.toDF(f"_key_{number}", f"_found_{number}")
+            rows = rows.join(F.broadcast(renamed), F.expr(f"{name(key)} = _key_{number}"), "left")
+        return rows, {dimension: f"_found_{number}[{number}]" for number, dimension in enumerate(keys)}
+
+    for number, (dimension, key) in enumerate(keys.items()):
+        table = dimensions.where(F.col("dim_name") == dimension).groupBy(given).agg(F.expr(found[dimension]))
+        rows = lookup(rows, table.toDF(key, f"_found_{number}"), [key], like=like, expect_few=True)
+    return rows, {dimension: f"_found_{number}" for number, dimension in enumerate(keys)}

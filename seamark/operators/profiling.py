@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamark.functions.parsing import read_as
-from seamark.functions.sql_text import literal, literals, name
+from seamark.functions.sql_text import literal, name
 from seamark.functions.text import clean, count_cleaned_values
 from seamark.operators.shape import as_cells, text_columns, union_all, where_computed
+from seamark.sources.tables import text_table
 
 DATE_WORDS = ("date", "heure")
 
@@ -79,4 +80,4 @@ def find_overlong(rows: DataFrame, widths: Mapping[str, int], keep: Sequence[str
 
 def _column_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A row without a value for each column, so that a table without rows is described too."""
-    return rows.sparkSession.sql(f"select explode(array({literals(columns)})) as column_name")
+    return text_table(rows.sparkSession, ["column_name"], list(zip(columns)))

@@ -119,7 +119,7 @@ def _join_splitting_crowds(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
     shares = F.expr(f"ceil(count(*) / {_share_size(hosts)}) as shares")
     crowds = hosts.groupBy(_BLOCK).agg(shares).where("shares > 1")
     if crowds.isEmpty():
-        return visitors.join(hosts.hint("shuffle_hash"), _BLOCK)
+        return visitors.join(hosts.hint("merge"), _BLOCK)
     crowds = stage(crowds, "crowds")
     keys, tasks = [*_BLOCK, "share"], shuffle_partitions(hosts.sparkSession)
 
@@ -128,7 +128,7 @@ def _join_splitting_crowds(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
         return side.repartition(tasks, *keys)
 
     hosts = dealt(hosts, "pmod(xxhash64(other.id), coalesce(shares, 1))")
-    return dealt(visitors, "explode(sequence(0L, coalesce(shares, 1) - 1))").join(hosts.hint("shuffle_hash"), keys)
+    return dealt(visitors, "explode(sequence(0L, coalesce(shares, 1) - 1))").join(hosts.hint("merge"), keys)
 
 
 def _summarize_cells(points: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def _linked_cells(points: DataFrame, cells: DataFrame, reach: Reach) -> DataFram
     hosts = cells.selectExpr("struct(*) as b", *_home_block(reach, "low."))
     visitors = _in_blocks_within_reach(cells.selectExpr("struct(*) as a"), reach, "a.low.", "a.high.")
     is_first = "(a.low.t < b.low.t or a.low.t = b.low.t and a.node < b.node)"
-    neighbours = visitors.join(hosts.hint("shuffle_hash"), _BLOCK).where(f"{is_first} and {reach.may_link('a', 'b')}")
+    neighbours = visitors.join(hosts.hint("merge"), _BLOCK).where(f"{is_first} and {reach.may_link('a', 'b')}")
     is_linked = f"{reach.links('a.latest', 'b.earliest')} as is_linked"
     neighbours = stage(neighbours.selectExpr("a.node as one", "b.node as other", is_linked, "a", "b"), "neighbours")
 
@@ -195,5 +195,5 @@ def _compare_points(points: DataFrame, neighbours: DataFrame, reach: Reach) -> D
             f"explode(sequence(0L, ceil(far_size / {share_size}) - 1)) as share_{far}",
         )
 
-    pairs = facing("a", "b").join(facing("b", "a").hint("shuffle_hash"), keys)
+    pairs = facing("a", "b").join(facing("b", "a").hint("merge"), keys)
     return pairs.where(reach.links("point_a", "point_b")).select("one", "other").distinct()

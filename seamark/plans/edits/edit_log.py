@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seamark.domain.audit_log import LOG_COLUMNS, WHOLE_ROW, append_to_log, copy_log, read_log, with_images
 from seamark.domain.columns import ALERT, CHILDREN, KEY, OPERATION_FIELDS, OPERATIONS
 from seamark.domain.requests import EDIT_ORDER, FORM_FIELDS, read_requests
-from seamark.domain.store import read_store, read_stored
+from seamark.domain.store import HANDLED, read_store, read_stored
 from seamark.functions.sql_text import names, struct
 from seamark.operators.changes import apply_changes, judge_requests, net_changes
 from seamark.operators.joins import lookup, without_parent
@@ -19,9 +19,6 @@ from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
 from seamark.sources.tables import has_table, read_table, stage
 
-# The ids of all requests that a store has dealt with, so that one which is delivered again is not applied again.
-HANDLED = "handled_requests"
-
 _FORM = f"struct({names(FORM_FIELDS)})"
 
 

@@ -19,7 +19,7 @@ from seamark.operators.shape import count_each, union_all, union_labelled
 from seamark.operators.validation import Checked, check, check_verdicts
 from seamark.plans.flat.normalize import normalize
 from seamark.plans.flat.validate import check_source, quarantine, valid_operation_ids
-from seamark.session import for_each, together
+from seamark.session import for_each, shared, together
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
 from seamark.sources.tables import stage
@@ -50,20 +50,20 @@ def load_store(
     """
     output = ResumableOutput(spark, store_dir, load_id)
     lines = read_delivery(spark, delivery_dir, (OPERATIONS, *children))
-    checked = for_each(spark, lines, lambda source: check_source(lines[source], source, output))
+    checked = shared(lambda source: check_source(lines[source], source, output))
 
     def store_tables() -> dict[str, DataFrame]:
-        operations = store_table(checked[OPERATIONS].valid, OPERATIONS, output)
-        stored = for_each(spark, children, lambda child: store_table(checked[child].valid, child, output, operations))
+        operations = store_table(checked(OPERATIONS).valid, OPERATIONS, output)
+        stored = for_each(spark, children, lambda child: store_table(checked(child).valid, child, output, operations))
         return {OPERATIONS: operations, **stored}
 
     tables, *_ = together(
         spark,
         store_tables,
-        lambda: log_load(checked[OPERATIONS].valid, read_log(spark, store_dir), output, user),
-        *(lambda source=source: quarantine(checked[source], source, output) for source in checked),
+        lambda: log_load(checked(OPERATIONS).valid, read_log(spark, store_dir), output, user),
+        lambda: for_each(spark, lines, lambda source: quarantine(checked(source), source, output)),
     )
-    return Load(checked, tables)
+    return Load({source: checked(source) for source in lines}, tables)
 
 
 def store_table(valid: DataFrame, source: str, output: ResumableOutput, parents: DataFrame | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seamark.domain.audit_log import WHOLE_ROW, append_to_log, copy_log, load_entries, read_log
 from seamark.domain.columns import CHILDREN, KEY, LINE, OPERATIONS, PEOPLE
-from seamark.domain.delivery import read_delivery, read_source
-from seamark.domain.store import ROW_IDS, STORED_TYPES, read_store, read_stored
+from seamark.domain.delivery import read_source
+from seamark.domain.store import HANDLED, ROW_IDS, STORED_TYPES, read_store, read_stored
 from seamark.operators.changes import upsert_rows
 from seamark.operators.joins import with_parent, without_parent
 from seamark.operators.ordering import highest, number_rows
@@ -18,6 +18,7 @@ from seamark.plans.flat.validate import check_source, quarantine, valid_operatio
 from seamark.session import for_each, together
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
+from seamark.sources.tables import has_table, read_table
 
 
 def merge_operations(
@@ -76,6 +77,8 @@ def merge_store(
         lambda: merge_operations(lines[OPERATIONS], store[OPERATIONS], log, output),
         lambda: copy_log(log, new_store_dir),
     )
+    if has_table(spark, store_dir, HANDLED):
+        output.table(HANDLED, lambda: read_table(spark, store_dir, HANDLED))
     delivered = operations.where("merge_action != 'kept'")
     children = for_each(spark, CHILDREN, lambda name: merge_children(lines[name], store[name], delivered, name, output))
     return {OPERATIONS: operations} | children
@@ -91,9 +94,9 @@ def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_delivery_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people rows after those of every delivered operation have been replaced by the delivery's own."""
     output = ResumableOutput(spark, new_run_folder(spark, "merged"))
-    lines = read_delivery(spark, data_dir, [OPERATIONS, PEOPLE])
-    delivered = valid_operation_ids(lines[OPERATIONS])
-    return merge_children(lines[PEOPLE], read_stored(spark, data_dir, PEOPLE), delivered, PEOPLE, output)
+    delivered = valid_operation_ids(read_source(spark, data_dir, OPERATIONS))
+    lines, stored = read_source(spark, data_dir, PEOPLE), read_stored(spark, data_dir, PEOPLE)
+    return merge_children(lines, stored, delivered, PEOPLE, output)
 
 
 def merge_whole_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from seamark.operators.validation import Checked, check, check_verdicts, list_fa
 from seamark.session import for_each, together
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
-from seamark.sources.tables import stage, write_table
+from seamark.sources.tables import stage, text_table, write_table
 
 
 class Rejects(NamedTuple):
@@ -50,16 +50,21 @@ def valid_operation_ids(lines: DataFrame) -> DataFrame:
 def validate(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
     """Validate the four sources and count, per source, the lines and failures that were written.
 
-    A source that is missing or fails is logged and has null counts, and the others go on.
+    A source that is missing or fails has null counts, and the others go on. The table `input_problems` lists such
+    sources, and the declared columns that the others lack.
     """
-    output = ResumableOutput(spark, output_dir)
+    output, lacking = ResumableOutput(spark, output_dir), []
 
     def validate_source(lines: DataFrame, source: str) -> DataFrame:
+        lacking.extend((source, "missing_column", column) for column in FLAT[source].missing_from(lines))
         checked = check_source(lines, source, output)
         rejected, failures = quarantine(checked, source, output)
         return count_each(n_lines=checked.rows, n_valid=checked.valid, n_rejected=rejected, n_failures=failures)
 
-    reports, _ = try_each_source(spark, delivery_dir, validate_source)
+    reports, failed = try_each_source(spark, delivery_dir, validate_source)
+    problems = lacking + [(source, problem, None) for source, problem in failed.items()]
+    output.table("input_problems", lambda: text_table(spark, ["source_name", "problem", "column_name"], problems))
+
     counts = ("n_lines", "n_valid", "n_rejected", "n_failures")
     unknown = spark.range(1).selectExpr(*(f"bigint(null) as {count}" for count in counts))
     return union_labelled({source: reports.get(source, unknown) for source in SOURCES}, "source_name")

@@ -2,8 +2,9 @@
 
 Similar text alone proves nothing, since "en direct" and "en différé" are close too. What gives a rewording away is
 who writes it. A label is standard if the warehouse knows it, the main source system writes it, or several systems do.
-Any other label with a word or sign that no standard label has is some system's own wording. It is compared with the
-standard labels that hold its rarest standard word, and takes the one that it resembles clearly best.
+Any other label with a word or sign that no standard label has is some system's own wording. Its remaining words must
+be those of a standard label, but for one or two of that label's, and it takes the one that it resembles clearly best.
+Labels meet only through keys that point to a single standard label, so they are never compared all with all.
 """
 
 from collections.abc import Sequence
@@ -28,7 +29,7 @@ MIN_OVERLAP = 0.5
 
 _LABEL = ["dim_name", "label"]
 _WORD = ["dim_name", "word"]
-_WORDS = "array_distinct(regexp_extract_all({}, '[a-z0-9]+|[^a-z0-9 ]', 0))"
+_CLUE = ["dim_name", "stem", "clue"]
 _TRIPLES = "array_distinct(regexp_extract_all({}, '(?=([a-z0-9]{{3}}))', 1))"
 
 
@@ -71,19 +72,44 @@ def _describe_labels(lines: DataFrame, known: DataFrame, dimensions: Sequence[st
         F.expr(f"if(min({SYSTEM}) = max({SYSTEM}), min({SYSTEM}), null) as source_system"),
     )
     is_standard = F.col("dim_id").isNotNull() | F.col("is_shared") | (F.col("source_system") == main_system)
-    return labels.withColumn("is_standard", F.coalesce(is_standard, F.lit(False)))
+    return labels.withColumns({"is_standard": F.coalesce(is_standard, F.lit(False)), "key": F.xxhash64(*_LABEL)})
 
 
 def _candidates(labels: DataFrame) -> DataFrame:
-    """Each label in a system's own wording, with every standard label that holds its rarest standard word."""
-    words = labels.selectExpr("*", f"explode({_WORDS.format('label')}) as word")
-    standard = words.where("is_standard").selectExpr(*_WORD, "label as target", "dim_id as target_id")
-    others = lookup(words.where("not is_standard"), standard.groupBy(_WORD).agg(F.count("*").alias("n_labels")), _WORD)
-    anchors = others.groupBy(_LABEL).agg(
-        F.expr("min_by(word, if(n_labels > 0 and length(word) >= 3, (n_labels, word), null)) as word"),
-        F.expr("any(n_labels is null) as has_own_word"),
+    """Each label in a system's own wording, with the few standard labels that its stem and its own words point to.
+
+    A stem stands for a set of words of three or more letters. It combines their hashes so that one is easily taken out.
+    """
+    each_word = "explode(array_distinct(regexp_extract_all(label, '[a-z0-9]+|[^ ]', 0))) as word"
+    words = labels.selectExpr("dim_name", "key", "is_standard", each_word)
+    vocabulary = words.where("is_standard").selectExpr(*_WORD, "true as is_known").distinct()
+    wordings = lookup(words.where("not is_standard"), vocabulary, _WORD).groupBy("dim_name", "key").agg(
+        F.expr("bit_xor(xxhash64(word)) filter (where is_known and length(word) >= 3) as stem"),
+        F.expr("array_join(collect_list(word) filter (where is_known is null), ' ') as own_words"),
+    )
+    clues = f"explode(concat(array('any', 'none'), {_TRIPLES.format('own_words')})) as clue"
+    wordings = wordings.where("own_words != ''").selectExpr("dim_name", "key", "stem", clues)
+    found = wordings.join(_signposts(labels.where("is_standard")), _CLUE).select("key", "target_key").distinct()
+    targets = labels.selectExpr("key as target_key", "label as target", "dim_id as target_id")
+    return found.join(labels.select("key", *_LABEL), "key").join(targets, "target_key")
+
+
+def _signposts(standard: DataFrame) -> DataFrame:
+    """The stems and clues that only one standard label has.
+
+    A label has a stem for all its words, with the clue 'none', and one for each word or two neighbours left out, with
+    their letter triples as clues. Every stem also has the clue 'any'.
+    """
+    words = "array_distinct(regexp_extract_all(label, '[a-z0-9]{3,}', 0)) as words"
+    stem = "reduce({}, {}, (stem, word) -> stem ^ xxhash64(word))"
+    gaps = "flatten(transform(words, (word, n) -> transform(array(0, 1, 2), size -> slice(words, n + 1, size))))"
+    clues = f"if(array_size(gap) = 0, array('none'), {_TRIPLES.format('string(gap)')})"
+    labels = standard.selectExpr("dim_name", "key", words).withColumn("whole", F.expr(stem.format("words", "0L")))
+    labels = labels.selectExpr("dim_name", "key", "whole", f"explode(array_distinct({gaps})) as gap").selectExpr(
+        "*", f"{stem.format('gap', 'whole')} as stem", f"explode(array_append({clues}, 'any')) as clue"
     )
-    return anchors.where("has_own_word").join(standard, _WORD)
+    targets = labels.groupBy(_CLUE).agg(F.min("key").alias("target_key"), F.max("key").alias("rival_key"))
+    return targets.where("target_key = rival_key")
 
 
 def _best_matches(candidates: DataFrame) -> DataFrame:

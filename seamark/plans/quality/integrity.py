@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamark.domain.columns import CHILDREN, KEY, LINE, OPERATIONS, SOURCES, STATS
-from seamark.domain.delivery import read_delivery, try_each_source
+from seamark.domain.delivery import per_source, read_delivery, read_source, try_each_source
 from seamark.domain.schemas import FLAT, WAREHOUSE
 from seamark.functions.sql_text import literal, names
 from seamark.functions.text import clean_text_columns
@@ -12,7 +12,6 @@ from seamark.operators.dedupe import first_per_key
 from seamark.operators.joins import lookup, with_parent
 from seamark.operators.shape import union_labelled
 from seamark.operators.validation import check_verdicts
-from seamark.plans.quality.profile import per_source
 from seamark.session import for_each
 from seamark.sources.tables import stage
 
@@ -67,8 +66,7 @@ def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_first_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivered line of each operation, unchanged, with the number of lines that it stands for."""
-    lines = read_delivery(spark, data_dir, [OPERATIONS])[OPERATIONS]
-    return first_per_key(lines, [KEY], [LINE], F.count("*").alias("n_lines"))
+    return first_per_key(read_source(spark, data_dir, OPERATIONS), [KEY], [LINE], F.count("*").alias("n_lines"))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

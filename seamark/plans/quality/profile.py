@@ -1,12 +1,10 @@
 """A look at a delivery's values before anything is loaded."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.domain.columns import LINE, SOURCES, TEXT_WIDTHS
-from seamark.domain.delivery import read_delivery, read_source
+from seamark.domain.columns import LINE, TEXT_WIDTHS
+from seamark.domain.delivery import per_source, read_delivery
 from seamark.functions.text import clean
 from seamark.operators.dimensions import LABEL_KEY
 from seamark.operators.profiling import (
@@ -18,13 +16,6 @@ from seamark.operators.profiling import (
 )
 from seamark.operators.shape import union_labelled, where_computed
 from seamark.plans.warehouse.dimensions import delivered_labels
-from seamark.session import for_each
-
-
-def per_source(spark: SparkSession, data_dir: str, report: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """The rows of `report(lines, source)` for the four sources, each with its `source_name`."""
-    reports = for_each(spark, SOURCES, lambda source: report(read_source(spark, data_dir, source), source))
-    return union_labelled(reports, "source_name")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamark.domain.columns import ALERT, KEY, OPERATION_FIELDS
-from seamark.domain.requests import read_requests
 from seamark.domain.store import read_stored
 from seamark.functions import utc
 from seamark.functions.text import clean, fold, fold_constant
@@ -77,12 +76,6 @@ def operation_picker(spark: SparkSession, data_dir: str, count: int = 2000) -> D
     return newest.select(KEY, "list_position", "evenement", "centre", ALERT, picker_label())
 
 
-def picker_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored operation behind the label that each pending update or deletion was picked by."""
-    picks = read_requests(spark, data_dir).where("edit_type in ('UPDATE', 'DELETE')")
-    return fetch_by_label(picks.select("edit_id", picker_label()).distinct(), read_stored(spark, data_dir))
-
-
 def next_operation_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id to propose for a new operation: one above the highest, or null if there is no such number."""
     return read_stored(spark, data_dir).selectExpr(f"try_add(coalesce(max({KEY}), 0), 1) as next_id")

@@ -4,8 +4,6 @@ from seamark.domain.columns import CALENDAR_DOMAINS
 from seamark.domain.duckdb_sql import clean, each_source, fold, quoted
 from seamark.domain.store import FIELD_TYPES
 
-_PICKER_LABEL = """operation_id || ' | ' || coalesce(strftime({}, '%Y-%m-%d'), 'NaT') || ' | '
-    || coalesce(centre, 'None') || ' | ' || coalesce(evenement, 'None') as picker_label"""
 _AS_EXPORTED = {"string": "nullif({}, '')", "double": "if(isnan({0}), null, {0})"}
 
 
@@ -35,17 +33,13 @@ FILTER_YEAR_CENTRE = f"""
 select * from operations
 where year(date_heure_reception_alerte) = 2023 and {fold("centre")} in ('cap brevane', 'ile sorlene')"""
 
-OPERATION_PICKER = f"""
+OPERATION_PICKER = """
 select operation_id, (row_number() over (order by operation_id desc))::int as list_position, evenement, centre,
-    date_heure_reception_alerte, {_PICKER_LABEL.format("date_heure_reception_alerte")}
+    date_heure_reception_alerte,
+    operation_id || ' | ' || coalesce(strftime(date_heure_reception_alerte, '%Y-%m-%d'), 'NaT') || ' | '
+        || coalesce(centre, 'None') || ' | ' || coalesce(evenement, 'None') as picker_label
 from operations qualify list_position <= 2000"""
 
-PICKER_LOOKUP = f"""
-select picks.*, operations.operation_id is not null as is_found, operations.* exclude (operation_id)
-from (select distinct edit_id, {_PICKER_LABEL.format("alert_date")}, operation_id
-      from operation_edits where edit_type in ('UPDATE', 'DELETE')) picks
-left join operations on picks.operation_id = operations.operation_id"""
-
 NEXT_OPERATION_ID = "select try_cast(coalesce(max(operation_id), 0)::hugeint + 1 as bigint) as next_id from operations"
 
 OPERATION_OVERVIEW = """

@@ -19,7 +19,7 @@ from seamark.operators.validation import check
 from seamark.sources.batches import AppendedTable
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
-from seamark.sources.tables import table_path
+from seamark.sources.tables import table_path, text_table
 
 TIME = "dim_temps"
 
@@ -44,8 +44,8 @@ def load_labels(lines: Mapping[str, DataFrame], initial: DataFrame, output: Resu
     table = AppendedTable(output.spark, table_path(output.folder, LABELS), LABEL_SCHEMA)
 
     def build() -> DataFrame:
-        flags = f"select 'pavillon' as dim_name, explode(array({literals(STANDARD_FLAGS)})) as libelle"
-        labels = union_all([delivered_labels(lines), output.spark.sql(flags)])
+        flags = text_table(output.spark, LABEL_KEY, [("pavillon", flag) for flag in STANDARD_FLAGS])
+        labels = union_all([delivered_labels(lines), flags])
         if table.batch_ids():
             return new_labels(labels, table.read())
         return initial.unionByName(new_labels(labels, initial))

@@ -4,8 +4,6 @@ The lines to refuse are worked out on a few narrow columns and quarantined as de
 other lines, so the two together are always exactly the input.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 
 from seamark.domain.columns import CALENDAR_ATTRIBUTES, CALENDAR_KEY, KEY, LINE, OPERATIONS, PEOPLE, STATS, VESSELS
@@ -18,8 +16,6 @@ from seamark.operators.ordering import ids_from_position
 from seamark.operators.shape import union_all
 from seamark.operators.validation import check_verdicts, typed_values
 from seamark.plans.warehouse.dimensions import TIME_ID
-from seamark.session import for_each
-from seamark.sources.resumable import ResumableOutput
 from seamark.sources.tables import stage
 
 # The facts with many rows per operation, and their surrogate ids.
@@ -28,41 +24,14 @@ FACT_ROW_IDS = {VESSELS: "flotteur_id", PEOPLE: "row_id"}
 _BAD_COLUMNS = "array_join(sort_array(array_distinct(regexp_extract_all(reasons, '([^,:]+):'))), ',') as bad_columns"
 
 
-def quarantine_refused(
-    lines: Mapping[str, DataFrame], sources: Sequence[str], output: ResumableOutput
-) -> dict[str, DataFrame]:
-    """Write each source's refused lines with their `cause` (schema, orphan or duplicate) and `bad_columns`."""
-    spark = output.spark
-    tables = {source: f"quarantine/{source}" for source in sources}
-    unfinished = [source for source in sources if not output.has_table(tables[source])]
-    needed = dict.fromkeys([OPERATIONS, *unfinished] if unfinished else [])
-    verdicts = for_each(spark, needed, lambda source: _verdicts(lines[source], source))
-
-    def refused(source: str) -> DataFrame:
-        causes = _causes(verdicts[source], source, verdicts[OPERATIONS])
-        return lookup(lines[source], causes, [LINE], "inner", expect_few=True)
-
-    return for_each(spark, sources, lambda source: output.table(tables[source], lambda: refused(source)))
-
-
-def fact_rows(lines: DataFrame, source: str, refused: DataFrame, labels: DataFrame) -> DataFrame:
-    """The lines that were not refused, typed, with ids in place of labels and of the calendar."""
-    schema = WAREHOUSE[source].only(WAREHOUSE[source].types.keys() - CALENDAR_ATTRIBUTES)
-    accepted = lines.selectExpr(LINE, *schema.present_in(lines)).join(refused, LINE, "left_anti")
-    rows = typed_values(accepted, schema)
-    if source == STATS:
-        rows = rows.selectExpr(TIME_ID, "*").drop(*CALENDAR_KEY)
-    if source in FACT_ROW_IDS:
-        rows = ids_from_position(rows, LINE, FACT_ROW_IDS[source], like=lines)
-    return encode_labels(rows, labels, DIMENSIONS[source], like=lines)
-
-
-def _verdicts(lines: DataFrame, source: str) -> DataFrame:
+def judge_lines(lines: DataFrame, source: str) -> DataFrame:
+    """Each line's number, operation, verdict under the warehouse schema and reasons, computed once."""
     checked = check_verdicts(lines, WAREHOUSE[source], [LINE])
     return stage(checked.rows.select(LINE, KEY, "is_valid", "reasons"), "verdicts")
 
 
-def _causes(verdicts: DataFrame, source: str, operation_verdicts: DataFrame) -> DataFrame:
+def refused_lines(lines: DataFrame, source: str, verdicts: DataFrame, operation_verdicts: DataFrame) -> DataFrame:
+    """The lines that give no fact row, with their `cause` (schema, orphan or duplicate) and `bad_columns`."""
     conforming = verdicts.where("is_valid").select(LINE, KEY)
     judged, cases = conforming, []
     if source != OPERATIONS:
@@ -73,4 +42,17 @@ def _causes(verdicts: DataFrame, source: str, operation_verdicts: DataFrame) ->
         judged = mark_later_repeats(judged, KEY, LINE, "is_repeat", among=conforming)
         cases.append("when is_repeat then 'duplicate'")
     misplaced = judged.selectExpr(LINE, f"case {' '.join(cases)} end as cause").where("cause is not null")
-    return union_all([misplaced, verdicts.where("not is_valid").selectExpr(LINE, "'schema' as cause", _BAD_COLUMNS)])
+    faulty = verdicts.where("not is_valid").selectExpr(LINE, "'schema' as cause", _BAD_COLUMNS)
+    return lookup(lines, union_all([misplaced, faulty]), [LINE], "inner", expect_few=True)
+
+
+def fact_rows(lines: DataFrame, source: str, refused: DataFrame, labels: DataFrame) -> DataFrame:
+    """The lines that were not refused, typed, with ids in place of labels and of the calendar."""
+    schema = WAREHOUSE[source].only(WAREHOUSE[source].types.keys() - CALENDAR_ATTRIBUTES)
+    accepted = lines.selectExpr(LINE, *schema.present_in(lines)).join(refused, LINE, "left_anti")
+    rows = typed_values(accepted, schema)
+    if source == STATS:
+        rows = rows.selectExpr(TIME_ID, "*").drop(*CALENDAR_KEY)
+    if source in FACT_ROW_IDS:
+        rows = ids_from_position(rows, LINE, FACT_ROW_IDS[source], like=lines)
+    return encode_labels(rows, labels, DIMENSIONS[source], like=lines)

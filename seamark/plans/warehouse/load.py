@@ -13,14 +13,14 @@ from seamark.operators.dimensions import decode_labels
 from seamark.operators.joins import lookup
 from seamark.operators.shape import row_counts, union_labelled
 from seamark.plans.warehouse.dimensions import TIME, load_labels, load_time
-from seamark.plans.warehouse.facts import FACT_ROW_IDS, fact_rows, quarantine_refused
-from seamark.session import for_each, together
+from seamark.plans.warehouse.facts import FACT_ROW_IDS, fact_rows, judge_lines, refused_lines
+from seamark.session import for_each, shared, together
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
 
 
 class WarehouseLoad:
-    """One load of some sources of a delivery. Creating it grows their dimensions and quarantines their refused lines.
+    """One load of some sources of a delivery. Asking for a table writes it, after the tables that it refers to.
 
     A new warehouse takes its first labels from the delivery folder's `dim_labels`, if there is one. Starting again
     with the same `load_id` does only what that load has not finished. Loading the same delivery under another id gives
@@ -35,37 +35,54 @@ class WarehouseLoad:
         sources: Sequence[str] = SOURCES,
         load_id: str | None = None,
     ):
+        self._spark = spark
         self._output = output = ResumableOutput(spark, warehouse_dir, load_id)
         self._lines = lines = read_delivery(spark, delivery_dir, dict.fromkeys([OPERATIONS, *sources]))
-        initial = read_labels(spark, delivery_dir)
-        self.labels, self.time, self._refused = together(
-            spark,
-            lambda: load_labels({source: lines[source] for source in sources}, initial, output),
-            lambda: load_time(lines[STATS], output) if STATS in sources else None,
-            lambda: quarantine_refused(lines, sources, output),
-        )
+        labelled = {source: lines[source] for source in sources}
+        self.labels = shared(lambda: load_labels(labelled, read_labels(spark, delivery_dir), output))
+        self.time = shared(lambda: load_time(lines[STATS], output))
+        self.quarantine = shared(self._write_quarantine)
+        self._verdicts = shared(lambda source: judge_lines(lines[source], source))
 
     def dimension(self, name: str) -> DataFrame:
-        """Replace a label dimension's own table and return it as written."""
-        rows = self.labels.where(F.col("dim_name") == name).selectExpr(f"dim_id as {name}_id", "libelle", "is_active")
+        """A label dimension as a table of its own."""
+        rows = self.labels().where(F.col("dim_name") == name).selectExpr(f"dim_id as {name}_id", "libelle", "is_active")
         return self._output.table(f"dim_{name}", lambda: rows)
 
     def fact(self, source: str) -> DataFrame:
-        """Replace a source's fact table and return it as written."""
-        lines, refused = self._lines[source], self._refused[source]
-        return self._output.table(f"fact_{source}", lambda: fact_rows(lines, source, refused, self.labels))
+        """A source's fact table."""
+        dimensions = [self.labels, self.time] if source == STATS else [self.labels]
+
+        def build() -> DataFrame:
+            refused, labels, *_ = together(self._spark, lambda: self.quarantine(source), *dimensions)
+            return fact_rows(self._lines[source], source, refused, labels)
+
+        return self._output.table(f"fact_{source}", build)
 
     def labelled_fact(self, source: str) -> DataFrame:
-        """`fact`, with the labels that its ids point to."""
-        return decode_labels(self.fact(source), self.labels, DIMENSIONS[source])
+        """A source's fact table, with the labels that its ids point to."""
+        return decode_labels(self.fact(source), self.labels(), DIMENSIONS[source])
+
+    def _write_quarantine(self, source: str) -> DataFrame:
+        def build() -> DataFrame:
+            verdicts = for_each(self._spark, {source, OPERATIONS}, self._verdicts)
+            return refused_lines(self._lines[source], source, verdicts[source], verdicts[OPERATIONS])
+
+        return self._output.table(f"quarantine/{source}", build)
 
 
 def load_warehouse(spark: SparkSession, delivery_dir: str, warehouse_dir: str, load_id: str | None = None) -> DataFrame:
     """Load all 22 tables and count their rows."""
     load = WarehouseLoad(spark, delivery_dir, warehouse_dir, load_id=load_id)
-    dimensions = {f"dim_{name}": rows for name, rows in for_each(spark, ALL_DIMENSIONS, load.dimension).items()}
-    facts = {OPERATIONS: load.fact(OPERATIONS)} | for_each(spark, CHILDREN, load.fact)
-    return row_counts(spark, dimensions | {TIME: load.time} | {f"fact_{name}": rows for name, rows in facts.items()})
+
+    def parents() -> dict[str, DataFrame]:
+        dimensions, time = together(spark, lambda: for_each(spark, ALL_DIMENSIONS, load.dimension), load.time)
+        tables = {f"dim_{name}": rows for name, rows in dimensions.items()}
+        return tables | {TIME: time, f"fact_{OPERATIONS}": load.fact(OPERATIONS)}
+
+    tables, _ = together(spark, parents, lambda: for_each(spark, SOURCES, load.quarantine))
+    children = for_each(spark, CHILDREN, load.fact)
+    return row_counts(spark, tables | {f"fact_{source}": rows for source, rows in children.items()})
 
 
 def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +103,7 @@ def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("coalesce(sum(n_rows), 0) as n_people_rows"),
         F.expr("coalesce(sum(n_people), 0) as n_people"),
     )
-    return decode_labels(centres, load.labels, ["centre"]).select("centre", "n_operations", "n_people_rows", "n_people")
+    return decode_labels(centres, load.labels(), ["centre"]).select("centre", *centres.columns[1:])
 
 
 def star_fact_operations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,17 +127,16 @@ def star_fact_resultats_humain(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_fact_operations_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the statistics fact and return it with its three labels, its date and its phase looked up again."""
     load = _load_of(spark, data_dir, STATS)
-    stats = lookup(load.labelled_fact(STATS), load.time.select("temps_id", *CALENDAR_KEY), ["temps_id"])
+    stats = lookup(load.labelled_fact(STATS), load.time().select("temps_id", *CALENDAR_KEY), ["temps_id"])
     return stats.selectExpr(*WAREHOUSE[STATS].present_in(stats))
 
 
 def star_refused_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that the warehouse leaves out, and say why."""
-    output = ResumableOutput(spark, new_run_folder(spark, "warehouse"))
-    refused = quarantine_refused(read_delivery(spark, data_dir), SOURCES, output)
+    refused = for_each(spark, SOURCES, _load_of(spark, data_dir, *SOURCES).quarantine)
     reasons = {source: rows.select(LINE, KEY, "cause", "bad_columns") for source, rows in refused.items()}
     return union_labelled(reasons, "source_name")
 
 
-def _load_of(spark: SparkSession, data_dir: str, source: str) -> WarehouseLoad:
-    return WarehouseLoad(spark, data_dir, new_run_folder(spark, "warehouse"), [source])
+def _load_of(spark: SparkSession, data_dir: str, *sources: str) -> WarehouseLoad:
+    return WarehouseLoad(spark, data_dir, new_run_folder(spark, "warehouse"), sources)

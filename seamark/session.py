@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,6 +13,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that suit wide, well-compressed tables. They change how fast a job runs, never its result.
@@ -19,6 +22,8 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "1m",
     # Valid and rejected rows are written side by side, without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Parquet keeps no minimum and maximum for the default type, so a filter on time could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -47,3 +52,14 @@ def for_each[T](spark: SparkSession, names: Iterable[str], step: Callable[[str],
     """Run one step for several tables at once and return its results by table name."""
     names = list(names)
     return dict(zip(names, together(spark, *(lambda name=name: step(name) for name in names)), strict=True))
+
+
+def shared[T](step: Callable[..., T]) -> Callable[..., T]:
+    """A step that runs once for given arguments. Concurrent steps that need its result wait for the first to ask."""
+    remembered, locks = cache(step), {}
+
+    def run_or_wait(*arguments) -> T:
+        with locks.setdefault(arguments, Lock()):
+            return remembered(*arguments)
+
+    return run_or_wait

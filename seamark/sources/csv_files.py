@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from seamark.functions.sql_text import literal
 from seamark.operators.joins import lookup
 from seamark.operators.ordering import KeyOrder
-from seamark.operators.shape import empty_to_null, nan_to_null
+from seamark.operators.shape import nan_to_null
 from seamark.sources.csv_text import FIELD, QUOTED_BODY
 from seamark.sources.tables import stage
 
@@ -17,6 +17,7 @@ _DEFAULT_WHOLE_FILE_BYTES = 512 * 1024**2
 _DIALECT = {"escape": '"', "timeZone": "UTC"}
 _WRITING = {
     **_DIALECT,
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -33,7 +34,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     Every value survives, except that empty text and NaN are written as missing.
     """
     layout = {"header": True, "lineSep": "\n"}
-    empty_to_null(nan_to_null(rows)).write.mode("overwrite").options(**_WRITING, **layout).csv(path)
+    nan_to_null(rows).write.mode("overwrite").options(**_WRITING, **layout).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**_READING, **layout, mode="FAILFAST").csv(path)
 
 

@@ -1,6 +1,9 @@
 """Tables in a relational database, over JDBC."""
 
+import uuid
 from dataclasses import dataclass, field
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -66,11 +69,16 @@ class Database:
         return rows.withColumns({column: F.when(F.abs(column) < float("inf"), F.col(column)) for column in numbers})
 
 
-def trial_database_url(spark: SparkSession) -> str | None:
+def trial_database_url(spark: SparkSession, purpose: str) -> str | None:
     """The URL of an embedded database for trying things out; None on a cluster, where executors could not reach it."""
     if not folders.is_local(spark):
         return None
     system = spark._jvm.java.lang.System
     if system.getProperty("derby.stream.error.file") is None:
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return "jdbc:derby:memory:seamark;create=true"
+    return f"jdbc:derby:{_trial_folder().name}/{uuid.uuid5(uuid.NAMESPACE_URL, purpose)};create=true"
+
+
+@cache
+def _trial_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="seamark-trial-", ignore_cleanup_errors=True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,3 +54,9 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+
+
+def text_table(spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[str | None]]) -> DataFrame:
+    """A few rows of text that the job itself knows, as a constant of the plan."""
+    values = {column: pa.array([row[n] for row in rows], pa.string()) for n, column in enumerate(columns)}
+    return spark.createDataFrame(pa.table(values))

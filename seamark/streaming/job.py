@@ -56,7 +56,7 @@ class StreamJob(ABC):
     def arrivals(self, table: str, schema: str) -> DataFrame:
         """An input table as a stream of its files. The braces let the table be a folder or one single file."""
         batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
         return reader.parquet(folders.join(self.input_dir, f"{{{table}.parquet}}"))
 
     def appended(self, name: str, schema: StructType | str) -> AppendedTable:

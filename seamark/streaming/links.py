@@ -41,7 +41,7 @@ class LinkedPeople(StreamJob):
             people = lines.where("parent_line_no is null").drop("parent_line_no", "centre")
             operations = lines.where("parent_line_no is not null").select(KEY, "parent_line_no", "centre")
             arrived = self.parents.merge(batch_id, lambda: _first_parent(operations))
-            earlier = self.parents.read(before=batch_id)
+            earlier = self.parents.read(before=batch_id, only=lines.select(KEY).distinct())
             newcomers = arrived.join(earlier, KEY, "left_anti")
             known = earlier.select(KEY).union(arrived.select(KEY))
 

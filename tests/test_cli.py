@@ -2,7 +2,8 @@ import pytest
 
 from seamark import cli
 from seamark.sources.database import DatabaseError
-from tests.support.tables import Tables
+from seamark.streaming.changes import AuditReplica
+from tests.support.tables import Tables, assert_same_rows
 
 
 def test_a_store_that_was_loaded_edited_and_merged_has_sound_links_and_a_sound_log(small, tmp_path, capsys):
@@ -20,6 +21,19 @@ def test_a_store_that_was_loaded_edited_and_merged_has_sound_links_and_a_sound_l
     audit_ids = [row["audit_id"] for row in Tables(small.spark, merged).rows("audit_operations")]
     assert len(set(audit_ids)) == len(audit_ids)
 
+    cli.main(["stream", "replica", loaded, str(tmp_path / "replica")])
+    replica = AuditReplica(small.spark, loaded, tmp_path / "replica").result()
+    assert_same_rows(replica.drop("audit_id", "changed_at"), Tables(small.spark, loaded).rows("operations"))
+
+
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [("ingest", "n_found"), ("convert", "n_missing"), ("normalize", "n_rows"), ("export", "audit_operations")],
+)
+def test_a_command_writes_its_output_and_reports_on_it(small, tmp_path, capsys, command, shown):
+    cli.main([command, small.folder, str(tmp_path)])
+    assert shown in capsys.readouterr().out and any(tmp_path.iterdir())
+
 
 def test_publishing_needs_a_named_database(small):
     with pytest.raises(DatabaseError, match="spark.seamark.jdbc.url"):

@@ -92,6 +92,11 @@ def test_validation_goes_on_past_missing_sources_and_columns(spark, partial_deli
     assert report[OPERATIONS][0] > 0 and report[PEOPLE] == (1, 1, 0, 0)
     assert report[VESSELS] == report[STATS] == (None,) * 4
     assert read_table(spark, tmp_path / "out", f"checked/{PEOPLE}").first()["note"] == "e"
+    assert tuples_of(read_table(spark, tmp_path / "out", "input_problems")) == [
+        (VESSELS, "unreadable", None),
+        (STATS, "missing", None),
+        (PEOPLE, "missing_column", "categorie_personne"),
+    ]
     for problem in ("holds no operations_stats", "flotteurs could not be processed", "columns categorie_personne"):
         assert problem in caplog.text
 

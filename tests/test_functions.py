@@ -1,5 +1,6 @@
 import json
 import random
+import threading
 import unicodedata
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -11,7 +12,7 @@ from seamark.functions import utc
 from seamark.functions.images import is_json_object, read_image, write_image
 from seamark.functions.parsing import read_as
 from seamark.functions.sql_text import literal, name
-from seamark.functions.text import clean_text_columns, fold
+from seamark.functions.text import clean_text_columns, fold, reading_on_if_stalled
 from tests.support.rough_tables import ODD_TEXTS
 from tests.support.tables import frame, rows_of, tuples_of
 
@@ -58,6 +59,22 @@ def test_cleaning_drops_markers_before_and_after_folding_and_leaves_other_types(
     assert tuples_of(clean_text_columns(rows)) == list(enumerate([None, "na", None, None, "none", None, "e"]))
 
 
+def test_input_is_read_ahead_only_while_the_output_is_stalled():
+    third_was_read = threading.Event()
+
+    def source():
+        yield from (1, 2)
+        third_was_read.set()
+        yield from (3, 4)
+
+    patient = reading_on_if_stalled(source())
+    assert [next(patient), next(patient)] == [1, 2] and not third_was_read.is_set()
+    patient.close()
+    impatient = reading_on_if_stalled(source(), patience=0.01)
+    assert next(impatient) == 1 and third_was_read.wait(10)
+    assert list(impatient) == [2, 3, 4]
+
+
 @pytest.mark.parametrize(
     ("kind", "readable", "unreadable"),
     [

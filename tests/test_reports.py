@@ -4,10 +4,10 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from seamark.domain.columns import OPERATIONS, SOURCES
-from seamark.domain.store import LOG
+from seamark.domain.store import LOG, read_stored
 from seamark.plans.reports import analysis, dashboard, duckdb_sql, export
 from tests.support.cases import stated_in
-from tests.support.tables import put_table, rows_of
+from tests.support.tables import assert_same_rows, frame, put_table, rows_of, tuples_of
 
 
 @stated_in(
@@ -17,7 +17,6 @@ from tests.support.tables import put_table, rows_of
     dashboard.dashboard_filter_totals,
     dashboard.filter_year_centre,
     dashboard.operation_picker,
-    dashboard.picker_lookup,
     dashboard.next_operation_id,
     analysis.operation_overview,
     analysis.casualties_by_centre_year,
@@ -51,6 +50,15 @@ def test_the_next_id_is_exact_or_null(spark, tmp_path, highest, expected):
     assert dashboard.next_operation_id(spark, tmp_path).first().next_id == expected
 
 
+def test_a_picker_label_leads_back_to_its_operation(rough):
+    operations = rough.run(read_stored)
+    strangers = frame(rough.spark, "picker_label string", [("-1 | NaT | a | b | c",), ("no id | here",), (None,)])
+    labels = rough.run(dashboard.operation_picker).select("picker_label").union(strangers)
+    fetched = dashboard.fetch_by_label(labels, operations)
+    assert_same_rows(fetched.where("is_found").select(operations.columns), operations)
+    assert tuples_of(fetched.where("not is_found").select("operation_id")) == [(None,), (None,), (-1,)]
+
+
 def test_the_year_filter_reaches_the_scan(small, capsys):
     small.run(dashboard.filter_year_centre).explain("formatted")
     assert "GreaterThanOrEqual(date_heure_reception_alerte" in capsys.readouterr().out

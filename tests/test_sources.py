@@ -121,6 +121,17 @@ def test_a_merged_table_reads_the_same_across_snapshots(spark, tmp_path):
 
 @pytest.mark.parametrize("url", [None, "jdbc:nothing:here", "jdbc:derby:memory:never_created"])
 def test_a_missing_or_wrong_database_fails_before_any_work(spark, url):
-    trial_database_url(spark)
+    trial_database_url(spark, "quiet log")
     with pytest.raises(DatabaseError):
         Database(spark, url)
+
+
+def test_a_table_is_replaced_with_text_uncut_and_sent_again_if_a_task_doubled_its_rows(spark, monkeypatch):
+    database = Database(spark, trial_database_url(spark, "replacing"))
+    rows = frame(spark, "text string, number double", [("é" * 70_000, float("nan")), (None, 1.5)])
+    database.replace_table("notes", rows.limit(1))
+
+    storable, attempts = Database._storable, iter([rows.union(rows), rows])
+    monkeypatch.setattr(Database, "_storable", lambda self, _: storable(self, next(attempts)))
+    database.replace_table("notes", rows)
+    assert tuples_of(database.query("select * from notes")) == [(None, 1.5), ("é" * 70_000, None)]
