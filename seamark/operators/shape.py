@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.functions.sql_text import literal, literals, name
+from seamark.functions.sql_text import literal, name
 from seamark.functions.text import unless_marker
+from seamark.sources.tables import text_table
 
 
 def rename_if_absent(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
@@ -82,7 +83,7 @@ def count_each(**tables: DataFrame) -> DataFrame:
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `n_rows` for each table, empty ones too."""
     ones = [rows.selectExpr(f"{literal(table)} as table_name", "1 as n") for table, rows in tables.items()]
-    zeros = spark.sql(f"select explode(array({literals(tables)})) as table_name, 0 as n")
+    zeros = text_table(spark, ["table_name"], list(zip(tables))).withColumn("n", F.lit(0))
     return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("n").alias("n_rows"))
 
 

@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seamark.functions.sql_text import name
+
 MIN_SLICE_SETTING = "spark.seamark.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 _SLICES_WORTH_SPLITTING = 4
@@ -25,14 +27,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _size_in_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(table: DataFrame, row_id: str) -> DataFrame:
+def spread(table: DataFrame) -> DataFrame:
     """Ahead of costly work per row, deal out a table whose files are too small to give most cores a part.
 
     A table of any real size is returned as it is, so the shuffle never moves more than a few megabytes per core.
     """
+    if table.isStreaming:
+        return table
     cores = table.sparkSession.sparkContext.defaultParallelism
     is_small = _BYTES_WORTH_SPREADING <= _size_in_bytes(table) < cores * _BYTES_PER_BUSY_CORE
-    return table.repartition(cores, row_id) if is_small else table
+    return table.repartition(cores, name(table.columns[0])) if is_small else table
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from seamark.functions.sql_text import labels_that_hold, literals, name, unfused
 from seamark.operators.joins import lookup
 from seamark.operators.rules import Field, ForeignKey, Rule, TableSchema, Unique
 from seamark.operators.shape import where_computed
+from seamark.operators.sizing import spread
 from seamark.sources.resumable import ResumableOutput
 
 logger = logging.getLogger(__name__)
@@ -21,6 +22,9 @@ _VERDICT = ("reasons", "is_valid", "delivered")
 # The code for more converted columns than this is too long for one Java method.
 _MAX_FUSED_COLUMNS = 4
 
+# From this many columns on, checking a row costs clearly more than shuffling it.
+_WIDE_COLUMNS = 10
+
 
 class SchemaMismatch(ValueError):
     """A table's columns are not those that its schema demands."""
@@ -50,10 +54,6 @@ class Checked:
         texts = [f"delivered.{name(column)}" if column in parsed else name(column) for column in columns]
         return self._where("not is_valid").selectExpr(*texts, "reasons")
 
-    def saved(self, output: ResumableOutput, table: str) -> "Checked":
-        """Write the rows once, partitioned by `is_valid`, so that either side is read without checking again."""
-        return Checked(output.partitioned_table(table, self.rows, "is_valid"), is_saved=True)
-
     def _where(self, condition: str) -> DataFrame:
         return self.rows.where(condition) if self.is_saved else where_computed(self.rows, condition)
 
@@ -62,17 +62,25 @@ def check(rows: DataFrame, schema: TableSchema, keys_from: DataFrame | None = No
     """Type the declared columns and collect every failure of every row.
 
     A missing value (null, empty or NaN) can break only `required`, and an unreadable one only `type`. Without `Unique`
-    and `ForeignKey` rules nothing is shuffled, and the rows may be a stream. Those two read the keys a second time,
-    from `keys_from` if given: a table with the same rows that is cheaper to compute.
+    and `ForeignKey` rules each row is judged alone, and the rows may be a stream. Those two read the keys a second
+    time, from `keys_from` if given: a table with the same rows that is cheaper to compute.
     """
     rows, failures = _with_declared_columns(rows, schema)
-    typed, parsed = _typed(rows, schema)
-    kinds = dict(rows.dtypes)
+    keys_from, kinds = rows if keys_from is None else keys_from, dict(rows.dtypes)
+    flags = {f"_matched_{number}": rule for number, rule in enumerate(schema.rules)}
+
+    def with_matches(table: DataFrame, before_typing: bool) -> DataFrame:
+        for flag, rule in flags.items():
+            if not isinstance(rule, Rule) and _can_join_untyped(rule, schema, kinds) == before_typing:
+                table = _with_match(table, keys_from, schema, rule, flag)
+        return table
+
+    typed, parsed = _typed(with_matches(_spread_if_wide(rows), before_typing=True), schema)
+    typed = with_matches(typed, before_typing=False)
     for field in schema.fields:
         failures |= _field_failures(field, kinds[field.name] if field.name in parsed else None)
-    for number, rule in enumerate(schema.rules):
-        typed, broken = _with_rule(typed, rows if keys_from is None else keys_from, schema, rule, f"_matched_{number}")
-        label = f"{rule.column}:{rule.name}" if rule.column else rule.name
+    for flag, rule in flags.items():
+        label, broken = f"{rule.column}:{rule.name}" if rule.column else rule.name, _is_broken(rule, flag)
         failures[label] = f"({failures[label]}) or ({broken})" if label in failures else broken
 
     # Spark computes the repeated expression once, where a further projection would copy the whole row again.
@@ -89,6 +97,14 @@ def check(rows: DataFrame, schema: TableSchema, keys_from: DataFrame | None = No
     )
 
 
+def check_and_save(rows: DataFrame, schema: TableSchema, output: ResumableOutput, table: str) -> Checked:
+    """`check`, written once and partitioned by `is_valid`, so that either side is read without checking again."""
+    if output.has_table(table):
+        # Only the columns are needed now, and rules add none.
+        schema = replace(schema, rules=())
+    return Checked(output.partitioned_table(table, check(rows, schema).rows, "is_valid"), is_saved=True)
+
+
 def check_verdicts(
     rows: DataFrame, schema: TableSchema, keep: Sequence[str], keys_from: DataFrame | None = None
 ) -> Checked:
@@ -133,6 +149,10 @@ def _with_declared_columns(rows: DataFrame, schema: TableSchema) -> tuple[DataFr
     return rows.selectExpr("*", *(f"string(null) as {name(column)}" for column in missing)), failures
 
 
+def _spread_if_wide(rows: DataFrame) -> DataFrame:
+    return spread(rows) if len(rows.columns) >= _WIDE_COLUMNS else rows
+
+
 def _typed(rows: DataFrame, schema: TableSchema) -> tuple[DataFrame, list[str]]:
     """The rows with typed values, and the names of the converted columns, whose given values are kept beside them."""
     fields = {field.name: field for field in schema.fields}
@@ -175,21 +195,30 @@ def _field_failures(field: Field, converted_from: str | None) -> dict[str, str]:
     return {f"{field.name}:{rule}": broken for rule, broken in failures.items() if broken}
 
 
-def _with_rule(
-    typed: DataFrame, rows: DataFrame, schema: TableSchema, rule: Rule | Unique | ForeignKey, flag: str
-) -> tuple[DataFrame, str]:
-    """The typed rows joined to whatever the rule needs, and the SQL condition under which a row breaks it."""
-    if isinstance(rule, Rule):
-        return typed, f"not ({rule.holds})"
+def _can_join_untyped(rule: Unique | ForeignKey, schema: TableSchema, kinds: dict[str, str]) -> bool:
+    """Whether typing leaves a unique key as it is. Its join then comes first, while the rows are narrower."""
+    types = kinds | schema.types
+    return isinstance(rule, Unique) and all(kinds[key] == types[key] in ("int", "bigint") for key in rule.keys)
+
+
+def _with_match(
+    rows: DataFrame, keys_from: DataFrame, schema: TableSchema, rule: Unique | ForeignKey, flag: str
+) -> DataFrame:
+    """Set `flag` on the rows whose key is repeated, or on those that have a parent, whose columns are added too."""
     keys = list(rule.keys)
-    key_rows = typed_values(rows.select(keys), schema.only(keys))
-    if isinstance(rule, Unique):
-        all_keys = key_rows if rule.taken is None else key_rows.unionByName(rule.taken.select(keys))
-        repeated = all_keys.groupBy(keys).agg((F.count("*") > 1).alias(flag)).where(flag)
-        return lookup(typed, repeated, keys, like=key_rows, expect_few=True), flag
-    parent = rule.parent.withColumnsRenamed({theirs: ours for ours, theirs in rule.keys.items()})
-    broken = " and ".join([f"{flag} is null", *(f"{name(key)} is not null" for key in keys)])
-    return lookup(typed, parent.withColumn(flag, F.lit(True)), keys, like=key_rows), broken
+    key_rows = typed_values(keys_from.select(keys), schema.only(keys))
+    if isinstance(rule, ForeignKey):
+        parent = rule.parent.withColumnsRenamed({theirs: ours for ours, theirs in rule.keys.items()})
+        return lookup(rows, parent.withColumn(flag, F.lit(True)), keys, like=key_rows)
+    all_keys = key_rows if rule.taken is None else key_rows.unionByName(rule.taken.select(keys))
+    repeated = all_keys.groupBy(keys).agg((F.count("*") > 1).alias(flag)).where(flag)
+    return lookup(rows, repeated, keys, like=key_rows, expect_few=True)
+
+
+def _is_broken(rule: Rule | Unique | ForeignKey, flag: str) -> str:
+    if isinstance(rule, ForeignKey):
+        return " and ".join([f"{flag} is null", *(f"{name(key)} is not null" for key in rule.keys)])
+    return flag if isinstance(rule, Unique) else f"not ({rule.holds})"
 
 
 def _given(column: str) -> str:

@@ -51,7 +51,7 @@ def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         as_text = utc.clock_text if kind == "timestamp" else "string({})".format
         return [literal(field), as_text(old), as_text(new), "double(null)", "double(null)"]
 
-    updates = spread(read_log(spark, data_dir), "audit_id").where(IS_ENTRY)
+    updates = spread(read_log(spark, data_dir)).where(IS_ENTRY)
     updates = updates.where("audit_action = 'UPDATE' and old_row != new_row")
     for side in ("old", "new"):
         updates = updates.selectExpr("*", f"{read_image(f'{side}_row', FIELD_TYPES)} as {side}")
@@ -63,7 +63,7 @@ def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and user: entries by action, updates that changed nothing, and the operations touched."""
-    entries = spread(read_log(spark, data_dir), "audit_id").where(IS_ENTRY)
+    entries = spread(read_log(spark, data_dir)).where(IS_ENTRY)
     is_idle = f"audit_action = 'UPDATE' and {same_image('old_row', 'new_row', FIELD_TYPES)}"
     entries = computed_once(entries.withColumn("is_idle", F.expr(is_idle)), "is_idle")
     month, user = F.trunc(utc.day("changed_at"), "month").alias("month_start"), F.lower("changed_by").alias("user_name")

@@ -34,7 +34,7 @@ def audit_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "new_row": wrong_image("new_row", absent_on="DELETE"),
     }
     faults = rows_where({condition: [literal(rule)] for rule, condition in broken.items()}, ["rule_name"])
-    return spread(read_log(spark, data_dir), "audit_id").selectExpr("audit_id", faults)
+    return spread(read_log(spark, data_dir)).selectExpr("audit_id", faults)
 
 
 def audit_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,6 @@ def normalize_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fold applied to long free text: each document's folded text, and whether folding changed it."""
-    documents = spread(read_table(spark, data_dir, "documents", "doc_id bigint, text string"), "doc_id")
+    documents = spread(read_table(spark, data_dir, "documents", "doc_id bigint, text string"))
     folded = documents.withColumn("folded_text", fold("text"))
     return folded.selectExpr("doc_id", "folded_text", "folded_text is distinct from text as is_changed")

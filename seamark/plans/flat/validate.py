@@ -12,7 +12,7 @@ from seamark.domain.columns import KEY, LINE, OPERATIONS, PEOPLE, SOURCES, STATS
 from seamark.domain.delivery import read_source, try_each_source
 from seamark.domain.schemas import FLAT
 from seamark.operators.shape import count_each, union_labelled
-from seamark.operators.validation import Checked, check, check_verdicts, list_failures
+from seamark.operators.validation import Checked, check, check_and_save, check_verdicts, list_failures
 from seamark.session import for_each, together
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
@@ -28,7 +28,7 @@ class Rejects(NamedTuple):
 
 def check_source(lines: DataFrame, source: str, output: ResumableOutput) -> Checked:
     """Clean, type and judge a source's lines in one pass, and return them as written."""
-    return check(lines, FLAT[source]).saved(output, f"checked/{source}")
+    return check_and_save(lines, FLAT[source], output, f"checked/{source}")
 
 
 def quarantine(checked: Checked, source: str, output: ResumableOutput) -> Rejects:

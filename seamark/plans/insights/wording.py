@@ -89,7 +89,9 @@ def _candidates(labels: DataFrame) -> DataFrame:
     )
     clues = f"explode(concat(array('any', 'none'), {_TRIPLES.format('own_words')})) as clue"
     wordings = wordings.where("own_words != ''").selectExpr("dim_name", "key", "stem", clues)
-    found = wordings.join(_signposts(labels.where("is_standard")), _CLUE).select("key", "target_key").distinct()
+    # Spark's size estimates do not see how much both sides have been exploded, so neither may be broadcast.
+    signposts = _signposts(labels.where("is_standard")).hint("merge")
+    found = wordings.join(signposts, _CLUE).select("key", "target_key").distinct()
     targets = labels.selectExpr("key as target_key", "label as target", "dim_id as target_id")
     return found.join(labels.select("key", *_LABEL), "key").join(targets, "target_key")
 

@@ -18,7 +18,7 @@ VALIDATED = "_validated.csv"
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The landed files of a folder."""
-    return spread(read_table(spark, folder, LANDED, LANDED_SCHEMA), "file_id")
+    return spread(read_table(spark, folder, LANDED, LANDED_SCHEMA))
 
 
 def files_of(files: DataFrame, sources: Iterable[str], endings: Iterable[str] = (PLAIN,)) -> DataFrame:

@@ -1,7 +1,5 @@
 """Delivered files and lines, checked as they arrive."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from seamark.operators.shape import union_all
 from seamark.operators.validation import check
 from seamark.plans.landing.files import LANDED, LANDED_SCHEMA, files_of, unreadable
 from seamark.session import together
-from seamark.sources.batches import AppendedTable
 from seamark.sources.csv_text import named_records, open_files
 from seamark.sources.tables import empty_table, stage
 from seamark.streaming.job import StreamJob, kept
@@ -26,16 +23,11 @@ class ValidatingJob(StreamJob):
     source: str
     row_schema: str
 
-    @cached_property
-    def valid(self) -> AppendedTable:
-        """The rows that were valid when they arrived."""
-        return self.appended("valid", self.rejected.schema[:-2])
-
-    @cached_property
-    def rejected(self) -> AppendedTable:
-        """The other rows."""
-        checked = check(empty_table(self.spark, self.row_schema), FLAT[self.source].row_by_row())
-        return self.appended("rejected", checked.rows.drop("is_valid").schema)
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
+        super().__init__(spark, input_dir, output_dir)
+        no_rows = check(empty_table(spark, self.row_schema), FLAT[self.source].row_by_row())
+        self.valid = self.appended("valid", no_rows.valid.schema)
+        self.rejected = self.appended("rejected", no_rows.rows.drop("is_valid").schema)
 
     def route(self, checked: DataFrame, batch_id: int) -> None:
         """Append each checked row to its table."""
@@ -93,10 +85,9 @@ class UniqueOperations(ValidatingJob):
     source = OPERATIONS
     row_schema = line_schema(OPERATIONS)
 
-    @cached_property
-    def withdrawn(self) -> AppendedTable:
-        """The lines that were valid until their id arrived again."""
-        return self.appended("withdrawn", self.rejected.schema[:-1])
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
+        super().__init__(spark, input_dir, output_dir)
+        self.withdrawn = self.appended("withdrawn", f"{self.valid.schema.toDDL()}, reasons string")
 
     def stream(self) -> DataFrame:
         return self.arrivals(raw_table(OPERATIONS), self.row_schema)
