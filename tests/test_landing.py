@@ -5,6 +5,7 @@ import io
 import random
 import re
 from datetime import UTC, datetime
+from functools import cache
 
 import pytest
 
@@ -160,10 +161,10 @@ def test_header_drift_is_found_after_the_known_renames(landed):
 
 
 def test_the_stream_of_vessel_files_keeps_cleaned_valid_records(landed):
-    expected = []
+    expected, folded = [], cache(fold_constant)
     for place, fields in records_of(landed, VESSELS):
         given = {column: unless_marker(fields.get(column)) or "" for column in SOURCE_COLUMNS[VESSELS]}
-        row = {column: unless_marker(fold_constant(text)) for column, text in given.items()}
+        row = {column: unless_marker(folded(text)) for column, text in given.items()}
         operation_id, rank = whole_number(row["operation_id"], 64), row["numero_ordre"]
         if operation_id is not None and re.fullmatch(r"[+-]?[0-9]{1,18}(\.[0-9]{1,18})?", rank or "0"):
             expected.append(place | row | {"operation_id": operation_id, "numero_ordre": rank and float(rank)})
