@@ -1,7 +1,8 @@
 """Connected components by randomised contraction, as in "In-database connected component analysis" (ICDE 2020).
 
-In each step every node joins the neighbour with the lowest hash, which shrinks any graph by a constant factor in
-expectation, long chains included. Each step is written to the shared folder, so a lost executor costs one step.
+In each step every node joins the node with the lowest hash that it reaches within a batch of edges. That is at least
+as good as its lowest neighbour, which shrinks any graph by a constant factor in expectation, long chains included.
+Steps follow until no edge is left. Each is written to the shared folder, so a lost executor costs one step.
 """
 
 import sys
@@ -14,58 +15,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamark.operators.joins import lookup
-from seamark.operators.sizing import min_slice_rows
 from seamark.sources.tables import stage
 
 # Tasks carry these helpers with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SLICES_IN_LAST_STEP = 20
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for each end of the edges `one`-`other`. A component is named after any of its nodes."""
-    few_enough = _SLICES_IN_LAST_STEP * min_slice_rows(edges.sparkSession)
     edges = stage(edges.select("one", "other"), "edges")
     steps = []
-    while edges.count() > few_enough:
+    while not steps or not edges.isEmpty():
         steps.append(stage(_leaders(edges, seed=len(steps)), "leaders"))
-        edges = stage(between_components(edges, steps[-1]).select("one_part", "other_part").distinct(), "edges")
-        edges = edges.toDF("one", "other")
+        ends = ["least(one_part, other_part) as one", "greatest(one_part, other_part) as other"]
+        edges = stage(between_components(edges, steps[-1]).selectExpr(*ends).distinct(), "edges")
 
-    components = stage(edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"), "components")
+    components = steps.pop()
     for step in reversed(steps):
         merged = lookup(step, components.toDF("component", "merged_into"), ["component"])
         components = stage(merged.selectExpr("node", "coalesce(merged_into, component) as component"), "components")
     return components
 
 
+def with_component(rows: DataFrame, node: str, components: DataFrame, column: str, **hints) -> DataFrame:
+    """Add the component of each row's node as `column`. A node without edges is its own. `hints` go to `lookup`."""
+    return lookup(rows, components.toDF(node, column), [node], **hints).withColumn(column, F.coalesce(column, node))
+
+
 def between_components(edges: DataFrame, components: DataFrame) -> DataFrame:
     """The edges whose ends lie in different components, which are added as `one_part` and `other_part`."""
     marked = edges
     for end in ("one", "other"):
-        marked = lookup(marked, components.toDF(end, f"{end}_part"), [end], like=edges)
-        marked = marked.withColumn(f"{end}_part", F.coalesce(f"{end}_part", end))
+        marked = with_component(marked, end, components, f"{end}_part", like=edges)
     return marked.where("one_part != other_part")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower = f"if(xxhash64({seed}, one) < xxhash64({seed}, other), one, other) as leader"
-    offers = edges.selectExpr("explode(array(one, other)) as node", lower)
-    return offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) as component"))
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a graph whose edges have been counted and are few, by hooking roots together and jumping pointers."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.hstack(ends).ravel(), return_inverse=True)
+def local_roots(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For edges in memory: their distinct nodes in rising order, and for each the place of the lowest it reaches."""
+    nodes, places = np.unique(np.concatenate([one, other]), return_inverse=True)
     one, other = places.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[one] != root[other]).any():
         np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, root
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    ranked = edges.selectExpr("one", "other", f"xxhash64({seed}, one) as a", f"xxhash64({seed}, other) as b")
+    offers = ranked.mapInArrow(_offers, "node bigint, leader bigint")
+    return offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) as component"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash is a bijection on 64-bit ids, so the ranks can stand in for the nodes."""
+    for batch in batches:
+        one, other, one_rank, other_rank = (column.to_numpy() for column in batch.columns)
+        _, firsts = np.unique(np.concatenate([one_rank, other_rank]), return_index=True)
+        nodes = np.concatenate([one, other])[firsts]
+        yield pa.record_batch({"node": nodes, "leader": nodes[local_roots(one_rank, other_rank)[1]]})

@@ -1,8 +1,8 @@
 """Many-to-one joins that hold when one key, null included, owns a large part of the rows."""
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +11,7 @@ from seamark.operators.sizing import SliceSample, fits_broadcast, sample_slices
 from seamark.sources.tables import stage
 
 _SALTS_PER_SLICE = 8
+_SIEVE_WORDS = 2**18
 
 
 def lookup(
@@ -47,6 +48,18 @@ def without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFra
     return lookup(children, parents.select(key), [key], "left_anti")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in `wanted`, and some others, without a shuffle. Use it ahead of a selective join.
+
+    The keys are hashed into a bitmap of 2 MiB, and that is what is broadcast. The more keys there are, the more other
+    rows pass, until at some tens of millions of keys all do.
+    """
+    hashed = f"xxhash64({name(key)})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {_SIEVE_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} as _sieve_word")).agg(F.expr(f"bit_or({bit}) as _sieve_bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _sieve_word and _sieve_bits & {bit} != 0"), "left_semi")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, like: DataFrame, expect_few: bool) -> DataFrame:
     if expect_few and not fits_broadcast(table):
         table = stage(table, "lookup")
@@ -56,13 +69,15 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, like: Da
     hot_keys = sample and _hot_keys(sample, keys)
     if not hot_keys:
         return rows.join(table, keys, how)
-    return _salted_join(rows, table, keys, how, rows.sparkSession.createDataFrame(hot_keys))
+    listed = F.from_json(F.lit(json.dumps(hot_keys)), "array<struct<_key_hash: bigint, _salts: int>>")
+    return _salted_join(rows, table, keys, how, rows.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)))
 
 
-def _hot_keys(sample: SliceSample, keys: list[str]) -> pa.Table:
+def _hot_keys(sample: SliceSample, keys: list[str]) -> list[dict]:
     """The hash and number of salts of each key that fills a slice: about four keys per shuffle partition at most."""
     counts = sample.rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(f"count >= {sample.step}")
-    return counts.selectExpr("_key_hash", f"int(count * {_SALTS_PER_SLICE} / {sample.step}) as _salts").toArrow()
+    salts = counts.selectExpr("_key_hash", f"int(count * {_SALTS_PER_SLICE} / {sample.step}) as _salts")
+    return [row.asDict() for row in salts.collect()]
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
