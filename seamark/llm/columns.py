@@ -32,8 +32,10 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
 def unwrap(wrapped: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The rows that `wrap` put aside, with the added columns in the place of their namesakes, or else at the end."""
     columns = {column.lower(): F.col("row")[column].alias(column) for column in wrapped.schema["row"].dataType.names}
-    columns |= {column.lower(): value.alias(column) for column, value in added.items()}
-    return wrapped.select(*columns.values())
+    columns |= {column.lower(): F.col(f"added_{place}").alias(column) for place, column in enumerate(added)}
+    # In one projection with the row's own columns, a name inside an added expression could be taken for one of them.
+    computed = wrapped.select("row", *(value.alias(f"added_{place}") for place, value in enumerate(added.values())))
+    return computed.select(*columns.values())
 
 
 def of_texts(compute: Callable[[pa.Array], Mapping], schema: str, text: Column | str = "text") -> Column:

@@ -25,7 +25,6 @@ MAX_COPIES = 2
 
 _TOLERANCE = 1e-4
 _MAX_ITERATIONS = 100
-_ROUNDING_PASSES = 3
 
 
 def mix_sources(
@@ -131,10 +130,7 @@ def _priority() -> Column:
 
 
 def _is_rounded_up() -> Column:
-    def reaches(cutoff: Column) -> Column:
-        return (F.col("size") <= cutoff["largest"]) & (_priority() <= cutoff["priority"])
-
-    return F.coalesce(F.exists("cutoffs", reaches), F.lit(False))
+    return (_priority() <= F.col("cutoff")).eqNullSafe(True) != F.array_contains("flipped", F.col("draw"))
 
 
 def _copies() -> Column:
@@ -142,30 +138,32 @@ def _copies() -> Column:
 
 
 def _with_cutoffs(lots: DataFrame, sources: DataFrame, cap: int) -> DataFrame:
-    """Add the `cutoffs` that say which documents of a source are rounded up.
+    """Add what says which documents of a source are rounded up: a `cutoff` of priority, and the `flipped` draws.
 
     Documents are rounded up in the order of their priority for as long as they fit into what the source still lacks.
-    Later passes fill the rest with documents that are small enough, and the last may overshoot if that comes closer.
+    The one whose size comes closest to the rest is added. Last, one is rounded the other way if that comes closer yet.
     """
-    sources = sources.withColumn("cutoffs", F.expr("cast(array() as array<struct<largest: double, priority: double>>)"))
     rated = lookup(lots, sources, ["group"], "inner").withColumn("rate", _rate(cap))
-    rated = stage(rated.select(*lots.columns, "rate", _priority().alias("priority")), "rated")
-    taken = rated.groupBy("group").agg(F.expr("sum(n_docs * size * floor(rate)) as taken"))
+    rated = rated.select("group", "draw", "rate", F.expr("size * n_docs as words"), _priority().alias("priority"))
+    rated = stage(rated, "rated")
+    taken = rated.groupBy("group").agg(F.expr("sum(words * floor(rate)) as taken"))
     sources = stage(sources.join(taken, "group").withColumn("gap", F.expr("target - taken")).drop("taken"), "gaps")
     rated = rated.where("priority is not null")
-    order = KeyOrder(rated, ["group"], ["priority", "draw"])
 
-    for passes_left in reversed(range(_ROUNDING_PASSES)):
-        slack = 0.0 if passes_left else 0.5
-        largest = f"gap / {1 - slack}d"
-        open_lots = lookup(rated, sources.select("group", "gap", "cutoffs"), ["group"], "inner")
-        open_lots = open_lots.where(F.expr(f"size <= {largest}") & ~_is_rounded_up()).drop("cutoffs")
-        chosen = order.scan(open_lots, totals={"so_far": "size * n_docs"})
-        chosen = chosen.where(f"so_far - {slack}d * size * n_docs <= gap").groupBy("group")
-        chosen = chosen.agg(F.max("priority").alias("priority"), F.max("so_far").alias("filled"))
-        changes = {
-            "cutoffs": F.expr(f"array_append(cutoffs, struct({largest} as largest, priority))"),
-            "gap": F.expr("gap - coalesce(filled, 0)"),
-        }
-        sources = stage(sources.join(chosen, "group", "left").withColumns(changes).select(sources.columns), "gaps")
+    def filled(sources: DataFrame, chosen: DataFrame, flipped: str) -> DataFrame:
+        changes = {"gap": F.expr("gap - coalesce(words, 0)"), "flipped": F.expr(flipped)}
+        return stage(sources.join(chosen, "group", "left").withColumns(changes).drop("words", "draw"), "gaps")
+
+    order = KeyOrder(rated, ["group"], ["priority", "draw"])
+    fitting = order.scan(lookup(rated, sources.select("group", "gap"), ["group"]), totals={"so_far": "words"})
+    fitting = fitting.where("so_far <= gap").groupBy("group")
+    chosen = fitting.agg(F.max("priority").alias("cutoff"), F.max("so_far").alias("words"))
+    sources = filled(sources, chosen, "cast(array() as array<bigint>)")
+    flip = """case when draw is null then flipped when array_contains(flipped, draw) then array_remove(flipped, draw)
+        else array_append(flipped, draw) end"""
+    for is_option in ("gap > 0 and words > 0", "abs(gap - words) < abs(gap)"):
+        signed = F.when(_is_rounded_up(), -F.col("words")).otherwise(F.col("words"))
+        options = lookup(rated, sources, ["group"]).withColumn("words", signed).where(is_option)
+        best = options.groupBy("group").agg(F.expr("min(struct(abs(gap - words), priority, draw, words)) as best"))
+        sources = filled(sources, best.select("group", "best.draw", "best.words"), flip)
     return sources.drop("gap")

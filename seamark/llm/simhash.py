@@ -80,7 +80,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS_BITS, tile_s
     steps = F.expr(f"array({', '.join(f'array{(*step, 0)}' for step in _forward_steps(len(masks), radius))})")
     near = tiles.select("counts", "tile", F.explode(steps).alias("step"))
     near = near.selectExpr("counts", "tile", "transform(counts, (count, place) -> count + step[place]) as other_counts")
-    others = tiles.where("tiles > 0").select(F.col("counts").alias("other_counts"), "tiles").distinct()
+    others = tiles.select(F.col("counts").alias("other_counts"), "tiles").distinct()
     pairs = near.join(others, "other_counts").withColumn("other_tile", F.explode(F.expr("sequence(0L, tiles - 1)")))
     pairs = pairs.where("counts != other_counts or tile <= other_tile")
 
@@ -98,7 +98,7 @@ def _members(docs: DataFrame, shingle: int, radius: int, tile_size: int) -> Data
     distinct = stage(prints.withColumnRenamed("identity", "first").groupBy("bits").agg(earliest), "distinct")
     components = connected_components(fingerprint_links(distinct.select("bits"), radius, tile_size))
     placed = stage(with_component(distinct, "bits", components, "component"), "placed")
-    firsts = lookup(placed.drop("first"), placed.groupBy("component").agg(earliest), ["component"], "inner")
+    firsts = lookup(placed.drop("first"), placed.groupBy("component").agg(earliest), ["component"], expect_few=True)
     return stage(lookup(prints, firsts.select("bits", "first"), ["bits"], "inner"), "members")
 
 
