@@ -1,91 +1,106 @@
-"""Logistic regression on rows that are described by a set of traits, such as `centre=port` or `wind>=6`.
+"""A log-linear classifier on rows that are described by traits, such as `centre=port` or a band of wind force.
+
+A class's score is the product of one factor for each trait of the row. The factors are fitted by iterative
+proportional fitting: each in turn is set so that the class is expected on its trait's rows as often as it was seen.
+They stay in tables and rows are scored by joins, so there may be any number of classes and traits.
 
 Many rows share their traits. One pass counts them, and the model is fitted on the distinct rows with those counts as
-weights, so its iterations cost the same however large the table is.
+weights, so its sweeps cost the same however large the table is.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamark.functions.sql_text import literal, name
+from seamark.functions.sql_text import name
 from seamark.functions.text import clean_text_columns
+from seamark.operators.joins import lookup
 from seamark.sources.tables import stage
 
-# Bounds on the size of the model, which every task holds.
-_MAX_TRAITS = 4096
-_MAX_CLASSES = 100
-
-_MAX_ITERATIONS = 30
-_HIGHEST_LEVEL = 12
+# So many of the commonest classes are thought possible for any row, beside those seen with its first label.
+_ALWAYS_POSSIBLE = 8
+_BAND_WIDTH = 2
 
 
 @dataclass(frozen=True)
 class Traits:
-    """The columns that describe a row: `labels` taken whole, `phrases` word by word, and `levels` from 0 to 12."""
+    """The columns that describe a row: `labels`, from the broadest on, and `levels`, which count in bands of two."""
 
     labels: Sequence[str]
-    phrases: Sequence[str] = ()
     levels: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
         """All columns that are read."""
-        return list(dict.fromkeys([*self.labels, *self.phrases, *self.levels]))
+        return [*self.labels, *self.levels]
 
     def of_row(self) -> Column:
-        """The row's traits. A level has one for each step it reaches, so that neighbouring levels learn together."""
-        parts = [f"array(concat_ws('=', {literal(column)}, {name(column)}))" for column in self.labels]
-        for column in self.phrases:
-            words = f"regexp_extract_all(coalesce({name(column)}, ''), '[a-z0-9]+', 0)"
-            parts.append(f"transform({words}, word -> concat({literal(column)}, '~', word))")
-        for column in self.levels:
-            reached = f"filter(sequence(0, {_HIGHEST_LEVEL}), step -> nanvl({name(column)}, null) >= step)"
-            parts.append(f"transform({reached}, step -> concat({literal(column)}, '>=', step))")
-        return F.expr(f"concat({', '.join(parts)})")
+        """The row's trait in each column. A missing value is a trait too."""
+        bands = (f"string(floor(nanvl({name(column)}, null) / {_BAND_WIDTH}))" for column in self.levels)
+        return F.array(*(F.expr(f"coalesce({value}, '')") for value in (*map(name, self.labels), *bands)))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model. `classes` go from the commonest to the rarest; with fewer than two there is nothing to fit."""
+    """The `share` of each `class`, the classes seen with each first `trait`, and per column a table of `factor`s."""
 
     traits: Traits
-    classes: list
-    model: PipelineModel | None
+    shares: DataFrame
+    seen: DataFrame
+    factors: Sequence[DataFrame]
+
+    def predict(self, rows: DataFrame, **figures: Column) -> DataFrame:
+        """The rows with their text cleaned, and aggregates over each possible `class` and its `chance`.
 
-    def with_chances(self, rows: DataFrame) -> DataFrame:
-        """The rows with their text cleaned and `chances`, an array with the probability of each class."""
-        rows = clean_text_columns(rows)
-        if self.model is None:
-            return rows.withColumn("chances", F.array_repeat(F.lit(1.0), len(self.classes)))
-        scored = self.model.transform(rows.withColumn("_traits", self.traits.of_row()))
-        return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
+        The figures are null if there was nothing to learn from.
+        """
+        rows = stage(clean_text_columns(rows).withColumn("traits", self.traits.of_row()), "described")
+        chances = _chances(_possible(rows, self.shares, self.seen), self.factors).groupBy("traits")
+        summaries = chances.agg(*(figure.alias(column) for column, figure in figures.items()))
+        return lookup(rows, summaries, ["traits"], expect_few=True).drop("traits")
 
 
-def fit_classifier(rows: DataFrame, traits: Traits, target: str, caution: float) -> Classifier:
+def fit_classifier(rows: DataFrame, traits: Traits, target: str, caution: float, sweeps: int = 2) -> Classifier:
     """Learn `target` from the rows in which it is present; text is cleaned first.
 
-    `caution` is the weight, in rows, of the belief that a trait has no effect. It fades as the data grows.
+    `caution` is the weight, in rows, of the belief that a trait has no effect. It fades as the data grows. Each of the
+    `sweeps` fits every column once. The fit is meant to stop there, short of the optimum, as that also restrains it.
     """
-    columns = [*traits.columns, target]
-    counted = clean_text_columns(rows.groupBy(columns).agg(F.count("*").alias("_weight")))
-    examples = stage(counted.where(F.col(target).isNotNull()), "examples")
-    sizes = examples.groupBy(target).agg(F.sum("_weight").alias("n_rows"))
-    sizes = dict(sizes.orderBy(F.desc("n_rows"), target).take(_MAX_CLASSES))
-    classes = list(sizes)
-    if len(classes) < 2:
-        return Classifier(traits, classes, None)
-
-    label = F.array_position(F.lit(classes), F.col(target)) - 1
-    examples = examples.select(traits.of_row().alias("_traits"), label.alias("label"), "_weight").where("label >= 0")
-    vectorizer = CountVectorizer(inputCol="_traits", outputCol="features", vocabSize=_MAX_TRAITS, binary=True)
-    regression = LogisticRegression(
-        weightCol="_weight", regParam=caution / sum(sizes.values()), standardization=False, maxIter=_MAX_ITERATIONS
-    )
-    return Classifier(traits, classes, Pipeline(stages=[vectorizer, regression]).fit(examples))
+    counted = clean_text_columns(rows.groupBy(*traits.columns, target).count()).where(F.col(target).isNotNull())
+    examples = counted.groupBy(traits.of_row().alias("traits"), F.col(target).alias("class"))
+    examples = stage(examples.agg(F.sum("count").alias("n_seen")), "examples")
+    total = examples.agg(F.sum("n_seen")).first()[0] or 1
+    shares = stage(examples.groupBy("class").agg((F.sum("n_seen") / total).alias("share")), "shares")
+    seen = examples.selectExpr("traits[0] as trait", "class").distinct()
+
+    cells = _possible(examples, shares, seen).join(examples, ["traits", "class"], "left").fillna({"n_seen": 0})
+    cells = stage(cells.withColumn("n_rows", F.sum("n_seen").over(Window.partitionBy("traits"))), "cells")
+    factors = []
+    for step in range(sweeps * len(traits.columns)):
+        place = step % len(traits.columns)
+        own = F.col(f"factor_{place}") if place < len(factors) else F.lit(1.0)
+        fitted = (F.sum("n_seen") + caution) / (F.sum(F.col("n_rows") * F.col("chance") / own) + caution)
+        by_trait = _chances(cells, factors).groupBy(F.col("traits")[place].alias("trait"), "class")
+        factors[place : place + 1] = [stage(by_trait.agg(fitted.alias("factor")), "factors")]
+    return Classifier(traits, shares, seen, factors)
+
+
+def _possible(rows: DataFrame, shares: DataFrame, seen: DataFrame) -> DataFrame:
+    """For the distinct `traits` of the rows, each `class` that is thought possible, and its `share`."""
+    commonest = [row["class"] for row in shares.orderBy(F.desc("share"), "class").take(_ALWAYS_POSSIBLE)]
+    commonest = F.array(*map(F.lit, commonest)).cast(f"array<{dict(shares.dtypes)['class']}>")
+    described = rows.select("traits").distinct()
+    usual = described.join(seen, F.col("traits")[0] == F.col("trait")).select("traits", "class")
+    return lookup(usual.union(described.select("traits", F.explode(commonest))).distinct(), shares, ["class"], "inner")
+
+
+def _chances(cells: DataFrame, factors: Sequence[DataFrame]) -> DataFrame:
+    scored, score = cells, F.col("share")
+    for place, table in enumerate(factors):
+        trait, factor = {"trait": F.col("traits")[place]}, f"factor_{place}"
+        table = table.withColumnRenamed("factor", factor)
+        scored = lookup(scored.withColumns(trait), table, ["trait", "class"], like=cells.withColumns(trait))
+        score *= F.coalesce(factor, F.lit(1.0))
+    return scored.drop("trait").withColumn("chance", score / F.sum(score).over(Window.partitionBy("traits")))

@@ -6,6 +6,7 @@ cells, however many points there are, and the restarts run on the cells. Passes
 which is all that the restarts cannot see, is a small part of the total.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from seamark.functions.sphere import AXES
 
+logger = logging.getLogger(__name__)
+
 _CELLS_EACH_WAY = 8
 _CELLS_PER_SPREAD = 2
 _SMALLEST_CELL = 1e-18
@@ -47,6 +50,8 @@ def fit_centres(points: DataFrame, k: int, seed: int = 0) -> np.ndarray:
         sizes = np.maximum(np.bincount(nearest, cells.weights, len(centres)), 1)
         spreads = np.sqrt(np.bincount(nearest, costs, len(centres)) / sizes)
         cell_sizes = np.maximum(spreads / _CELLS_PER_SPREAD, _SMALLEST_CELL)
+    else:
+        logger.warning("k-means stopped after %d passes with a grid that was still coarse", _MAX_PASSES)
     return centres
 
 
@@ -113,6 +118,8 @@ def _settle(cells: _Cells, centres: np.ndarray) -> np.ndarray:
         centres, previous = _on_sphere(sums, centres), centres
         if np.array_equal(centres, previous):
             break
+    else:
+        logger.info("a start of k-means had not settled after %d iterations", _MAX_ITERATIONS)
     return centres
 
 

@@ -13,7 +13,7 @@ from seamark.operators.classifier import Traits, fit_classifier
 LEARN_BEFORE = datetime(2020, 1, 1, tzinfo=UTC)
 
 # What happened and in which weather decides the type. Who is lost also depends on the sea and on how far out it was.
-TYPE_TRAITS = Traits(labels=("categorie_evenement",), phrases=("evenement",), levels=("vent_force",))
+TYPE_TRAITS = Traits(labels=("categorie_evenement", "evenement"), levels=("vent_force",))
 RISK_TRAITS = Traits(labels=("categorie_evenement", "type_operation", "zone_responsabilite"), levels=("mer_force",))
 
 
@@ -22,10 +22,9 @@ def predict_operation_type(spark: SparkSession, data_dir: str, learn_before: dat
     is_early = (F.col(ALERT) < utc.moment(learn_before)).alias("is_early")
     operations = read_stored(spark, data_dir).select(KEY, "type_operation", *TYPE_TRAITS.columns, is_early)
     classifier = fit_classifier(operations.where("is_early"), TYPE_TRAITS, "type_operation", caution=1.0)
-    scored = classifier.with_chances(operations).where("is_early is not true or type_operation is null")
-    likeliest = F.expr("int(array_position(chances, array_max(chances))) - 1")
-    predicted = F.get(F.lit(classifier.classes), likeliest).cast("string")
-    return scored.select(KEY, F.col("type_operation").alias("actual_type"), predicted.alias("predicted_type"))
+    scored = classifier.predict(operations, predicted_type=F.expr("min_by(class, struct(-round(chance, 9), class))"))
+    scored = scored.where("is_early is not true or type_operation is null")
+    return scored.selectExpr(KEY, "type_operation as actual_type", "predicted_type")
 
 
 def casualty_risk_score(spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
@@ -33,7 +32,7 @@ def casualty_risk_score(spark: SparkSession, data_dir: str, learn_before: dateti
     outcomes = read_stored(spark, data_dir, STATS).selectExpr(KEY, "nombre_personnes_deces_disp > 0 as is_fatal")
     operations = read_stored(spark, data_dir).join(outcomes, KEY, "left")
     is_early = F.col(ALERT) < utc.moment(learn_before)
-    classifier = fit_classifier(operations.where(is_early), RISK_TRAITS, "is_fatal", caution=2.0)
-    scored = classifier.with_chances(operations.where(~is_early).select(KEY, "is_fatal", *RISK_TRAITS.columns))
-    risk = F.col("chances")[classifier.classes.index(True)] if True in classifier.classes else F.lit(0.0)
-    return scored.select(KEY, "is_fatal", risk.alias("risk"))
+    classifier = fit_classifier(operations.where(is_early), RISK_TRAITS, "is_fatal", caution=2.0, sweeps=1)
+    later = operations.where(~is_early).select(KEY, "is_fatal", *RISK_TRAITS.columns)
+    scored = classifier.predict(later, risk=F.expr("sum(chance) filter (where class)"))
+    return scored.selectExpr(KEY, "is_fatal", "coalesce(risk, 0d) as risk")

@@ -7,9 +7,9 @@ be those of a standard label, but for one or two of that label's, and it takes t
 Labels meet only through keys that point to a single standard label, so they are never compared all with all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamark.domain.columns import OPERATIONS
@@ -27,22 +27,34 @@ SYSTEM = "systeme_source"
 # The least share of either label's letter triples that the other must have.
 MIN_OVERLAP = 0.5
 
+# Seafarers' words, and the everyday French ones that the warehouse uses for the same things.
+SEAFARING_SYNONYMS = {"machine": "moteur"}
+
 _LABEL = ["dim_name", "label"]
 _WORD = ["dim_name", "word"]
 _CLUE = ["dim_name", "stem", "clue"]
 _TRIPLES = "array_distinct(regexp_extract_all({}, '(?=([a-z0-9]{{3}}))', 1))"
 
 
-def harmonize(lines: DataFrame, known: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def harmonize(
+    lines: DataFrame, known: DataFrame, dimensions: Sequence[str], synonyms: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row per dimension and cleaned label of the lines, with the label to use in its place.
 
     `status` is 'standard', 'reworded' or 'unmatched'; only a reworded label has another `harmonized_label`, and a
     `similarity` to it. `dim_id` is the harmonized label's id in `known`, and `source_system` the only system that
     writes the label, if there is but one.
+
+    No likeness of letters shows that two unrelated words mean the same. `synonyms` maps such cleaned words to the
+    usual ones, and is applied to the labels that are not standard before they are matched.
     """
-    labels = stage(_describe_labels(lines, known, dimensions), "labels")
-    matches = _best_matches(_candidates(labels))
-    return labels.where("n_lines > 0").join(matches, _LABEL, "left").selectExpr(
+    labels = _describe_labels(lines, known, dimensions).withColumn("meant", _with_usual_words(synonyms or {}))
+    labels = stage(labels, "labels")
+    read = labels.withColumn("label", F.col("meant"))
+    standard = labels.where("is_standard").selectExpr(*_LABEL, "label as target", "dim_id as target_id", "1d as similarity")
+    similar = _best_matches(_candidates(read).drop("key").distinct()).select(standard.columns)
+    matches = standard.union(similar).withColumnRenamed("label", "meant").withColumn("is_standard", F.lit(False))
+    return labels.where("n_lines > 0").join(matches, ["dim_name", "meant", "is_standard"], "left").selectExpr(
         *_LABEL,
         "coalesce(target, label) as harmonized_label",
         "if(target is null, dim_id, target_id) as dim_id",
@@ -56,7 +68,15 @@ def harmonize(lines: DataFrame, known: DataFrame, dimensions: Sequence[str]) ->
 def harmonize_label_wording(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label to use for each label of the delivered operations."""
     dimensions = [dimension for dimension in DIMENSIONS[OPERATIONS] if dimension != SYSTEM]
-    return harmonize(read_source(spark, data_dir, OPERATIONS), read_labels(spark, data_dir, dimensions), dimensions)
+    known = read_labels(spark, data_dir, dimensions)
+    return harmonize(read_source(spark, data_dir, OPERATIONS), known, dimensions, SEAFARING_SYNONYMS)
+
+
+def _with_usual_words(synonyms: Mapping[str, str]) -> Column:
+    meant = F.col("label")
+    for word, usual in synonyms.items():
+        meant = F.regexp_replace(meant, rf"\b\Q{word}\E\b", usual)
+    return F.when(F.col("is_standard"), F.col("label")).otherwise(meant)
 
 
 def _describe_labels(lines: DataFrame, known: DataFrame, dimensions: Sequence[str]) -> DataFrame:

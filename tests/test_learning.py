@@ -46,6 +46,21 @@ def test_risks_rank_as_well_as_the_event_groups_rate_and_are_of_the_right_size(s
     risk = sizeable.run(predictions.casualty_risk_score).toPandas().set_index("operation_id").risk[held_out.index]
     assert roc_area(risk, held_out.fatal) >= roc_area(baseline, held_out.fatal) - 0.02
     assert risk.mean() == pytest.approx(training.fatal.mean(), rel=0.2)
+    if held_out.fatal.sum() >= 200:
+        assert risk.mean() == pytest.approx(held_out.fatal.mean(), rel=0.3)
+
+
+def test_hundreds_of_types_and_thousands_of_events_are_all_learned(spark, tmp_path):
+    def operation(number, year):
+        event = number % 6000
+        labels = {"type_operation": event // 40, "evenement": event, "categorie_evenement": (event + 4) // 40}
+        return {"operation_id": number, ALERT: datetime(year, 1, 1, tzinfo=UTC)} | {k: f"x{v}" for k, v in labels.items()}
+
+    rows = [operation(number, 2010 if number < 60_000 else 2022) for number in range(66_000)]
+    put_table(tmp_path, OPERATIONS, as_schema(STORED_TYPES[OPERATIONS]), rows)
+    predicted = predictions.predict_operation_type(spark, tmp_path).toPandas()
+    assert predicted.predicted_type.nunique() == 150
+    assert (predicted.predicted_type == predicted.actual_type).mean() >= 0.9 + 0.03
 
 
 def test_every_row_gets_a_prediction_whatever_its_values(rough):
@@ -87,6 +102,7 @@ def test_only_a_systems_own_wordings_are_mapped(strained):
 
 def test_the_mobile_systems_wordings_are_found_and_nothing_else_is_merged(sizeable):
     usual_for = {
+        "machine": "moteur",
         " (grave)": ", cas aggrave",
         " - direct": " en direct",
         " diff.": " en differe",
@@ -103,6 +119,7 @@ def test_the_mobile_systems_wordings_are_found_and_nothing_else_is_merged(sizeab
     mapped = [row for row in labels if row["status"] == "reworded"]
     n_right = sum(row["harmonized_label"] == meaning(row["label"]) for row in mapped)
     assert n_right >= 0.95 * len(mapped)
+    assert all(row["status"] == "reworded" for row in labels if row["label"].startswith("machine cale"))
     assert n_right >= 0.9 * sum(meaning(row["label"]) != row["label"] for row in labels)
 
 
