@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamark.functions.sphere import AXES, chord, distance_km, with_unit_vector
-from seamark.operators.components import between_components, connected_components
+from seamark.operators.components import connected_components
 from seamark.operators.joins import lookup
+from seamark.operators.shape import union_all
 from seamark.operators.sizing import min_slice_rows, shuffle_partitions
 from seamark.sources.tables import stage
 
 _COORDINATES = (*AXES, "t")
 _BLOCK = [f"block_{axis}" for axis in _COORDINATES]
 _CELL = [f"cell_{axis}" for axis in _COORDINATES]
+_PAIR = ["one", "other"]
 _POINT = "struct(latitude, longitude, t)"
 
 # Keeps rounding errors on the safe side: cells come out a little too small and the reach a little too long.
@@ -86,7 +88,7 @@ def chained_groups(points: DataFrame, reach: Reach) -> DataFrame:
     listing its pairs would cost the square.
     """
     points = points.selectExpr("*", *(f"{reach.cell(axis, axis)} as cell_{axis}" for axis in _COORDINATES))
-    cells = stage(_summarize_cells(points), "cells")
+    cells = stage(_summarize(points, _CELL), "cells")
     components = connected_components(_linked_cells(points, cells, reach))
 
     cells = cells.select(*_CELL, "node", "size").join(components, "node", "left")
@@ -131,8 +133,8 @@ def _join_splitting_crowds(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
     return dealt(visitors, "explode(sequence(0L, coalesce(shares, 1) - 1))").join(hosts.hint("merge"), keys)
 
 
-def _summarize_cells(points: DataFrame) -> DataFrame:
-    """Each cell's lowest id as its `node`, its size, the box around its points, and its earliest and latest point."""
+def _summarize(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's lowest id as its `node`, its size, the box around its points, and its first and last point."""
 
     def corner(extreme: str) -> str:
         return f"struct({', '.join(f'{extreme}({axis}) as {axis}' for axis in _COORDINATES)})"
@@ -149,15 +151,14 @@ def _summarize_cells(points: DataFrame) -> DataFrame:
         "earliest": point("min"),
         "latest": point("max"),
     }
-    return points.groupBy(_CELL).agg(*(F.expr(f"{summary} as {column}") for column, summary in summaries.items()))
+    return points.groupBy(keys).agg(*(F.expr(f"{summary} as {column}") for column, summary in summaries.items()))
 
 
 def _linked_cells(points: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
     """Enough edges between cells to connect all those that a pair of points links.
 
     A block holds a fixed number of cells at most, so their join cannot be skewed. Most neighbours are told apart by
-    their boxes or linked by one point of each. Only the rest are compared point by point, and crowded ones only if
-    they are not connected by way of other cells.
+    their boxes or linked by one point of each. Only the rest are looked into.
     """
     hosts = cells.selectExpr("struct(*) as b", *_home_block(reach, "low."))
     visitors = _in_blocks_within_reach(cells.selectExpr("struct(*) as a"), reach, "a.low.", "a.high.")
@@ -168,32 +169,64 @@ def _linked_cells(points: DataFrame, cells: DataFrame, reach: Reach) -> DataFram
 
     linked = neighbours.where("is_linked").select("one", "other")
     doubtful = neighbours.where("not is_linked and a.size + b.size > 2")
-    largest = doubtful.agg(F.expr("max(least(a.size, b.size))")).first()[0]
-    if largest is None:
-        return linked
-    if largest**2 > _share_size(points):
-        doubtful = stage(between_components(doubtful, connected_components(linked)), "doubtful")
-    return linked.unionByName(_compare_points(points, doubtful, reach))
-
-
-def _compare_points(points: DataFrame, neighbours: DataFrame, reach: Reach) -> DataFrame:
-    """The neighbouring cells that some pair of points links. Both are cut into shares, and each task gets two."""
-    keys, share_size = ["one", "other", "share_a", "share_b"], _share_size(points)
-
-    def facing(own: str, far: str) -> DataFrame:
-        partners = F.expr(f"collect_list(struct(one, other, {own}.size as size, {far} as far)) as partners")
-        by_cell = neighbours.groupBy(*(F.col(f"{own}.{column}") for column in _CELL)).agg(partners)
-        box = "struct(struct(x, y, z, t) as low, struct(x, y, z, t) as high) as box"
-        near = lookup(points, by_cell, _CELL, "inner").selectExpr(f"{_POINT} as point_{own}", box, "inline(partners)")
-        near = near.where(reach.may_link("box", "far"))
-        near = near.selectExpr("one", "other", f"point_{own}", "size", "far.size as far_size").distinct()
-        return near.selectExpr(
-            "one",
-            "other",
-            f"point_{own}",
-            f"pmod(xxhash64(point_{own}), ceil(size / {share_size})) as share_{own}",
-            f"explode(sequence(0L, ceil(far_size / {share_size}) - 1)) as share_{far}",
-        )
-
-    pairs = facing("a", "b").join(facing("b", "a").hint("merge"), keys)
-    return pairs.where(reach.links("point_a", "point_b")).select("one", "other").distinct()
+    return linked if doubtful.isEmpty() else linked.unionByName(_settle_doubts(points, doubtful, reach))
+
+
+def _settle_doubts(points: DataFrame, doubtful: DataFrame, reach: Reach) -> DataFrame:
+    """The doubtful pairs of cells that some pair of points links.
+
+    Two boxes with few points are compared point by point. Larger ones are halved, and of their halves only the pairs
+    that may still link go on, until one links the two cells or none is left. Two crowds are thus told apart by their
+    outlines, and a stray point meets the other crowd alone.
+    """
+
+    def box_of(cell: str) -> str:
+        return f"concat_ws(' ', {', '.join(cell + column for column in _CELL)}, '') as box"
+
+    sides = (f"struct({box_of(f'{side}.')}, {side}.size, {side}.low, {side}.high) as {side}" for side in "ab")
+    pairs = doubtful.selectExpr("one", "other", *sides)
+    points = points.selectExpr(box_of(""), "id", "latitude", "longitude", *_COORDINATES)
+    spots = " * ".join(f"if({side}.low = {side}.high, 1d, {side}.size)" for side in "ab")
+    is_small, found = f"{spots} <= {_share_size(points)}", []
+    while True:
+        found.append(stage(_compare_points(points, pairs.where(is_small), reach), "links"))
+        pairs = pairs.where(f"not ({is_small})").join(found[-1], _PAIR, "left_anti")
+        if pairs.isEmpty():
+            return union_all(found)
+        points = stage(_halved(points, pairs.selectExpr("inline(array(a, b))").distinct(), reach), "points")
+        halves = stage(_pairs_of_halves(pairs, _summarize(points, ["box"]), reach), "halves")
+        found.append(halves.where("is_linked").select(_PAIR).distinct())
+        pairs = halves.drop("is_linked").join(found[-1], _PAIR, "left_anti")
+
+
+def _halved(points: DataFrame, boxes: DataFrame, reach: Reach) -> DataFrame:
+    """The points of the boxes, with a digit added to their `box` for the half they lie in along its longest sides."""
+    extents = {axis: f"((high.{axis} - low.{axis}) / {reach.along(axis)})" for axis in _COORDINATES}
+    upper = (
+        f"""if({extent} > 0 and 2 * {extent} >= greatest({", ".join(extents.values())})
+            and {axis} - low.{axis} > high.{axis} - {axis}, {1 << place}, 0)"""
+        for place, (axis, extent) in enumerate(extents.items())
+    )
+    inside = lookup(points, boxes, ["box"], "inner", expect_few=True)
+    return inside.withColumn("box", F.expr(f"concat(box, hex({' + '.join(upper)}))")).select(points.columns)
+
+
+def _pairs_of_halves(pairs: DataFrame, halves: DataFrame, reach: Reach) -> DataFrame:
+    """The pairs of halves that may link, and whether one point of each shows that the pair `is_linked`."""
+    halves = halves.selectExpr("left(box, length(box) - 1)", "struct(*)")
+    pairs = pairs.selectExpr(*_PAIR, "a.box as whole_a", "b.box as whole_b")
+    for side in "ab":
+        pairs = pairs.join(halves.toDF(f"whole_{side}", side), f"whole_{side}")
+    sides = (f"struct({side}.box, {side}.size, {side}.low, {side}.high) as {side}" for side in "ab")
+    near = pairs.where(reach.may_link("a", "b"))
+    return near.selectExpr(*_PAIR, *sides, f"{reach.links('a.latest', 'b.earliest')} as is_linked")
+
+
+def _compare_points(points: DataFrame, pairs: DataFrame, reach: Reach) -> DataFrame:
+    """The cells that some pair of points from a pair of boxes links. Points at one place and time count once."""
+    boxes = pairs.selectExpr("explode(array(a.box, b.box)) as box").distinct()
+    spots = lookup(points, boxes, ["box"], "left_semi", expect_few=True).selectExpr("box", _POINT).distinct()
+    pairs = pairs.selectExpr(*_PAIR, "a.box as box_a", "b.box as box_b")
+    for side in "ab":
+        pairs = pairs.join(spots.toDF(f"box_{side}", side), f"box_{side}")
+    return pairs.where(reach.links("a", "b")).select(_PAIR).distinct()

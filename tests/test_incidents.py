@@ -52,6 +52,16 @@ def test_a_crowd_is_one_incident_without_its_pairs_being_listed(spark, tmp_path)
     assert tuples_of(clusters.drop("operation_id").distinct()) == [(0, len(crowd))]
 
 
+@pytest.mark.parametrize(("km_apart", "n_incidents"), [(1.95, 1), (2.05, 2)])
+def test_two_crowds_with_a_stray_point_are_settled_without_comparing_them(spark, tmp_path, km_apart, n_incidents):
+    chance, degrees = random.Random(9), km_apart / 111.195
+    crowds = [(47 + side * degrees + chance.random() / 1e5, -3, chance.random()) for side in (0, 1) * 100_000]
+    strays = [(47 - 0.0015, -3, 2), (47 + degrees + 0.0015, -3, 2)]
+    clusters = store_of(spark, tmp_path, crowds + strays).run(incidents.duplicate_alert_clusters)
+    sizes = [size for _, size in tuples_of(clusters.drop("operation_id").distinct())]
+    assert sizes == [200_002 // n_incidents] * n_incidents
+
+
 def test_components_of_chains_stars_and_pairs(strained):
     parts = [range(0, 300), range(1000, 1200), *(range(start, start + 2) for start in range(2000, 2100, 2))]
     edges = [(node - 1, node) for node in parts[0][1:]] + [(node, part[0]) for part in parts[1:] for node in part[1:]]
