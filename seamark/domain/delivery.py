@@ -4,7 +4,7 @@ Either way a source is read as its lines: `line_no` and `operation_id` as number
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,14 +16,24 @@ from seamark.functions.parsing import read_as
 from seamark.operators.shape import rename_if_absent, strip_from_names, union_labelled
 from seamark.session import for_each
 from seamark.sources import folders
-from seamark.sources.csv_files import read_csv_as_text
-from seamark.sources.tables import empty_table, has_table, read_table
+from seamark.sources.csv_files import UnreadableCsv, read_csv_as_text
+from seamark.sources.tables import empty_table, has_table, read_table, text_table, write_table
 
 logger = logging.getLogger(__name__)
 
 # The names that a source's CSV file or folder may have, in the order in which they are tried.
 CSV_NAMES = ("{}.csv", "{}_validated.csv", "{}_normalized.csv", "source_name={}")
 
+# The table in which a stage lists what was wrong with its input.
+PROBLEMS = "input_problems"
+
+# Spark's names for the errors that a damaged input file causes.
+_INPUT_ERRORS = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
+
+
+class UnreadableSource(ValueError):
+    """The stage that wrote a delivery could not read one of its sources."""
+
 
 class MissingSource(FileNotFoundError):
     """A delivery has no table or file for a source."""
@@ -40,19 +50,34 @@ def line_schema(source: str) -> str:
     return ", ".join(f"{column} {'bigint' if column in (LINE, KEY) else 'string'}" for column in columns)
 
 
-def read_source(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """The lines of one source. The columns of a CSV file are matched by name, older and longer names included."""
+def read_source(spark: SparkSession, folder: str, source: str, csv_names: Sequence[str] = CSV_NAMES) -> DataFrame:
+    """The lines of one source. The columns of a CSV file are matched by name, older and longer names included.
+
+    If a file has ids that are no numbers, their text is kept in a further column, `unreadable_id`.
+    """
+    if has_table(spark, folder, PROBLEMS):
+        if not read_table(spark, folder, PROBLEMS).where(f"source_name = '{source}' and problem = 'unreadable'").isEmpty():
+            raise UnreadableSource(f"{folder} was made from a delivery whose {source} could not be read")
     if has_table(spark, folder, raw_table(source)):
         return read_table(spark, folder, raw_table(source))
-    for path in (folders.join(folder, name.format(source)) for name in CSV_NAMES):
+    for path in (folders.join(folder, name.format(source)) for name in csv_names):
         if folders.exists(spark, path):
             lines = strip_from_names(read_csv_as_text(spark, path, LINE), HEADER_TAG)
-            lines = rename_if_absent(rename_if_absent(lines, FILE_RENAMES[source]), SHORT_NAMES)
-            key = f"coalesce(try_cast({KEY} as bigint), {read_as(KEY, 'bigint')})"
-            return lines.withColumn(KEY, F.expr(key if KEY in lines.columns else "bigint(null)"))
+            return with_numeric_id(rename_if_absent(rename_if_absent(lines, FILE_RENAMES[source]), SHORT_NAMES))
     raise MissingSource(f"{folder} holds no {source}")
 
 
+def with_numeric_id(lines: DataFrame) -> DataFrame:
+    """Turn the text of `operation_id` into a number. Unlike other whole numbers, an id may use all 19 digits."""
+    if KEY not in lines.columns:
+        return lines.withColumn(KEY, F.expr("bigint(null)"))
+    number = F.expr(f"if({KEY} rlike '^-?[0-9]{{19}}$', try_cast({KEY} as bigint), {read_as(KEY, 'bigint')})")
+    unreadable = F.when(number.isNull() & (F.col(KEY) != ""), F.col(KEY))
+    if not lines.where(unreadable.isNotNull()).isEmpty():
+        lines = lines.withColumn("unreadable_id", unreadable)
+    return lines.withColumn(KEY, number)
+
+
 def read_delivery(spark: SparkSession, folder: str, sources: Iterable[str] = SOURCES) -> dict[str, DataFrame]:
     """The lines of each source. The first source must be there; another that is missing is reported and empty."""
     sources = list(sources)
@@ -78,9 +103,10 @@ def per_source(spark: SparkSession, folder: str, report: Callable[[DataFrame, st
 def try_each_source[T](
     spark: SparkSession, folder: str, step: Callable[[DataFrame, str], T]
 ) -> tuple[dict[str, T], dict[str, str]]:
-    """Run `step(lines, source)` on all sources at once, where one that fails does not stop the others.
+    """Run `step(lines, source)` on all sources at once, where one that cannot be read does not stop the others.
 
-    Returns the results by source, and for the other sources their problem: 'missing' or 'unreadable'.
+    Returns the results by source, and for the other sources their problem: 'missing' or 'unreadable'. Any other
+    failure, such as that of a write, is raised.
     """
 
     def attempt(source: str) -> tuple[T | None, str | None]:
@@ -89,10 +115,22 @@ def try_each_source[T](
         except MissingSource as error:
             logger.warning("%s", error)
             return None, "missing"
-        except (PySparkException, Py4JJavaError):
+        except (UnreadableCsv, UnreadableSource, PySparkException, Py4JJavaError) as error:
+            is_about_input = any(condition in str(error) for condition in _INPUT_ERRORS)
+            if not (is_about_input or isinstance(error, UnreadableCsv | UnreadableSource)):
+                raise
             logger.exception("%s could not be processed", source)
             return None, "unreadable"
 
     attempts = for_each(spark, SOURCES, attempt)
     results = {source: result for source, (result, problem) in attempts.items() if not problem}
     return results, {source: problem for source, (_, problem) in attempts.items() if problem}
+
+
+def write_problems(
+    spark: SparkSession, folder: str, problems: Mapping[str, str], missing_columns: Iterable[tuple[str, str]] = ()
+) -> DataFrame:
+    """List the sources that a stage could not read, and the declared columns that the others lack."""
+    rows = [(source, problem, None) for source, problem in problems.items()]
+    rows += [(source, "missing_column", column) for source, column in missing_columns]
+    return write_table(text_table(spark, ["source_name", "problem", "column_name"], rows), folder, PROBLEMS)

@@ -1,12 +1,14 @@
 """The flat store: operations, their three child tables and the audit log."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seamark.domain.columns import KEY, OPERATIONS, PEOPLE, SOURCES, STATS, VESSELS
 from seamark.domain.schemas import FLAT
-from seamark.sources.tables import read_table
+from seamark.sources import folders
+from seamark.sources.tables import is_committed, read_table, table_path
 
 LOG = "audit_operations"
 
@@ -33,6 +35,31 @@ STORED_TYPES = {
 }
 FIELD_TYPES = {name: kind for name, kind in STORED_TYPES[OPERATIONS].items() if name != KEY}
 
+# Holds two empty files per load of a store, named `<number>=<load id>=<begun or ended>`.
+_LOADS = "_loads"
+
+
+class UnfinishedStore(RuntimeError):
+    """A load has begun to replace a store's tables and has not ended."""
+
+
+@contextmanager
+def replacing_tables(spark: SparkSession, store_dir: str, load_id: str) -> Iterator[None]:
+    """Keep readers off a store until the block, or that of a later load, has run to its end."""
+    number = len(folders.child_names(spark, folders.join(store_dir, _LOADS)))
+    folders.touch(spark, folders.join(store_dir, _LOADS, f"{number:09d}={load_id}=begun"))
+    yield
+    folders.touch(spark, folders.join(store_dir, _LOADS, f"{number:09d}={load_id}=ended"))
+
+
+def last_load(spark: SparkSession, store_dir: str) -> str | None:
+    """The id of the load that a store's tables come from, if any. `UnfinishedStore` is raised if it has not ended."""
+    notes = folders.child_names(spark, folders.join(store_dir, _LOADS))
+    _, load_id, state = notes[-1].split("=") if notes else (None, None, "ended")
+    if state != "ended":
+        raise UnfinishedStore(f"the load {load_id} of {store_dir} has not ended; wait for it, or run it again")
+    return load_id
+
 
 def as_schema(types: Mapping[str, str]) -> str:
     """Column types as the schema text that Spark's readers take."""
@@ -40,7 +67,11 @@ def as_schema(types: Mapping[str, str]) -> str:
 
 
 def read_stored(spark: SparkSession, store_dir: str, table: str = OPERATIONS) -> DataFrame:
-    """One table of a store, with its declared columns."""
+    """One table of a store, with its declared columns. A half-written store or table raises `UnfinishedStore`."""
+    last_load(spark, store_dir)
+    path = table_path(store_dir, table)
+    if folders.exists(spark, folders.join(path, "_temporary")) and not is_committed(spark, path):
+        raise UnfinishedStore(f"{path} is half written")
     types = STORED_TYPES[table]
     return read_table(spark, store_dir, table, as_schema(types)).selectExpr(*types)
 

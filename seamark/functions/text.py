@@ -5,13 +5,8 @@ dictionary-encoded first, and only its distinct non-ASCII values are touched by
 """
 
 import sys
-import threading
 import unicodedata
-from collections import deque
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
-from typing import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,8 +29,6 @@ MISSING_MARKERS = (
 # The ASCII characters that count as white space around a value.
 OUTER_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
 
-_PATIENCE_SECONDS = 10
-
 
 def fold(text: Column | str) -> Column:
     """Decompose (NFKD), drop what is not ASCII, lower the case and remove outer white space."""
@@ -59,7 +52,7 @@ def clean_text_columns(rows: DataFrame) -> DataFrame:
         return rows
 
     def clean_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in reading_on_if_stalled(batches):
+        for batch in batches:
             columns = [_clean_batch(values) if text else values for values, text in zip(batch.columns, is_text)]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
@@ -73,7 +66,7 @@ def count_cleaned_values(texts: DataFrame) -> DataFrame:
     """
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in reading_on_if_stalled(batches):
+        for batch in batches:
             yield pa.concat_batches(map(_count_values, batch.schema.names, batch.columns))
 
     return texts.mapInArrow(count_batches, "column_name string, cleaned string, is_empty boolean, n_rows bigint")
@@ -84,32 +77,9 @@ def unless_marker(text: str) -> str:
     return f"if({text} in ({sql_text.literals(MISSING_MARKERS)}), null, {text})"
 
 
-def reading_on_if_stalled(batches: Iterator, patience: float = _PATIENCE_SECONDS) -> Iterator:
-    """The same batches, where the next is read early whenever handing on the result of one takes far too long.
-
-    A worker reads no input while it writes a result. If the socket is then full both ways and drops a segment, some
-    Linux kernels never reopen either direction, and the task hangs. Reading makes room and so ends that.
-    """
-    ahead = deque()
-
-    def read_ahead(handed_on: threading.Event) -> None:
-        while not handed_on.wait(patience):
-            ahead.extend(islice(batches, 1))
-
-    while (batch := ahead.popleft() if ahead else next(batches, None)) is not None:
-        handed_on, watcher = threading.Event(), ThreadPoolExecutor(1)
-        watching = watcher.submit(read_ahead, handed_on)
-        try:
-            yield batch
-        finally:
-            handed_on.set()
-            watcher.shutdown(wait=False)
-        watching.result()
-
-
 def _per_batch(convert: Callable[[pa.Array], pa.Array], text: Column | str) -> Column:
     def fold_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(convert, reading_on_if_stalled(batches))
+        return map(convert, batches)
 
     return F.arrow_udf(fold_text, StringType())(text)
 

@@ -16,9 +16,14 @@ def year(instant: str) -> Column:
     return F.year(day(instant))
 
 
-def hour_start(instant: str) -> Column:
-    """The instant at which its clock hour began."""
-    return F.expr(f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)")
+def hour_number(instant: str) -> Column:
+    """The number of whole hours from 1970 to an instant."""
+    return F.expr(f"floor(unix_seconds({instant}) / 3600)")
+
+
+def hour_start(number: Column) -> Column:
+    """The instant at which the hour of that number began."""
+    return F.timestamp_seconds(number * 3600)
 
 
 def midnight(date: str) -> Column:

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamark.functions.sql_text import name
@@ -12,6 +12,7 @@ from seamark.sources.tables import stage
 
 _SALTS_PER_SLICE = 8
 _SIEVE_WORDS = 2**18
+_LISTED_KEYS = 1000
 
 
 def lookup(
@@ -60,6 +61,18 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _sieve_word and _sieve_bits & {bit} != 0"), "left_semi")
 
 
+def key_filter(wanted: DataFrame, key: str) -> Column:
+    """A condition on a whole-number key that holds for all wanted keys, and lets a scan skip files and pages.
+
+    It lists a few keys one by one, and gives the range of more.
+    """
+    keys = wanted.select(key).dropna()
+    listed = [value for (value,) in keys.distinct().take(_LISTED_KEYS + 1)]
+    if len(listed) <= _LISTED_KEYS:
+        return F.expr(f"{name(key)} in ({', '.join(f'{value}L' for value in listed)})" if listed else "false")
+    return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, like: DataFrame, expect_few: bool) -> DataFrame:
     if expect_few and not fits_broadcast(table):
         table = stage(table, "lookup")

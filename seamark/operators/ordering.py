@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from seamark.functions.sql_text import name, names
 from seamark.operators.sizing import sample_slices
+from seamark.sources.tables import stage
 
 _CUT_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -36,6 +37,10 @@ class KeyOrder:
         """Add each row's `_slice`. Successive scans of rows that keep this column share one shuffle and one sort."""
         return rows if "_slice" in rows.columns else rows.withColumn("_slice", self._slice())
 
+    def prepared(self, costly_rows: DataFrame) -> DataFrame:
+        """`sliced`, and written down if a key is split, because a scan then reads its input twice."""
+        return stage(self.sliced(costly_rows), "sliced") if self._cuts else self.sliced(costly_rows)
+
     def scan(
         self,
         rows: DataFrame,

@@ -5,15 +5,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.domain.audit_log import LOG_COLUMNS, WHOLE_ROW, append_to_log, copy_log, read_log, with_images
+from seamark.domain.audit_log import LOG_COLUMNS, WHOLE_ROW, append_to_log, inherit_log, read_log, with_images
 from seamark.domain.columns import ALERT, CHILDREN, KEY, OPERATION_FIELDS, OPERATIONS
 from seamark.domain.requests import EDIT_ORDER, FORM_FIELDS, read_requests
 from seamark.domain.store import HANDLED, read_store, read_stored
 from seamark.functions.sql_text import names, struct
 from seamark.operators.changes import apply_changes, judge_requests, net_changes
-from seamark.operators.joins import lookup, without_parent
+from seamark.operators.joins import lookup, sieve, without_parent
 from seamark.operators.ordering import KeyOrder, highest, number_rows
 from seamark.operators.shape import union_all
+from seamark.operators.sizing import fits_broadcast
 from seamark.session import for_each, together
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
@@ -42,7 +43,8 @@ def audit_trail(outcomes: DataFrame, operations: DataFrame, after: int) -> DataF
     applied = outcomes.where("outcome = 'applied'")
     chained = KeyOrder(applied, [KEY], EDIT_ORDER).scan(applied, before={"last_form": _FORM})
     numbered = number_rows(chained, EDIT_ORDER, "audit_id", after=after, like=applied)
-    changes = lookup(numbered, operations.selectExpr(KEY, f"{WHOLE_ROW} as stored"), [KEY], like=applied)
+    edited = operations if fits_broadcast(operations) else sieve(operations, applied, KEY)
+    changes = lookup(numbered, edited.selectExpr(KEY, f"{WHOLE_ROW} as stored"), [KEY], like=applied)
     others = {field: f"if(on_stored_row, stored.{field}, null)" for field in OPERATION_FIELDS}
     old = others | {field: f"if(last_form is null, stored.{field}, last_form.{field})" for field in FORM_FIELDS}
     new = others | {field: field for field in FORM_FIELDS}
@@ -63,9 +65,9 @@ def audit_trail(outcomes: DataFrame, operations: DataFrame, after: int) -> DataF
 def apply_requests(requests: DataFrame, store_dir: str, new_store_dir: str, run_id: str | None = None) -> EditedStore:
     """Write the store that results from applying the requests to another, which is left as it is.
 
-    The new store has the old log and an entry per applied request, and lists the others in `refused_requests`.
-    Requests that the old store has dealt with are skipped. Starting again with the same `run_id` does only what that
-    run has not finished.
+    The new store continues the old log with an entry per applied request, and lists the others in
+    `refused_requests`. Requests that the old store has dealt with are skipped. Starting again with the same `run_id`
+    does only what that run has not finished.
     """
     spark = requests.sparkSession
     output = ResumableOutput(spark, new_store_dir, run_id).claim()
@@ -84,7 +86,7 @@ def apply_requests(requests: DataFrame, store_dir: str, new_store_dir: str, run_
         )
         return EditedStore(tables, outcomes)
 
-    return together(spark, edit, lambda: copy_log(log, new_store_dir))[0]
+    return together(spark, edit, lambda: inherit_log(spark, store_dir, new_store_dir))[0]
 
 
 def apply_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the entries that the requests leave to a copy of the log, and return them with their form values."""
+    """Append the entries that the requests leave to the log of a new store, and return them with their form values."""
     output = ResumableOutput(spark, new_run_folder(spark, "store"))
     operations, log = read_stored(spark, data_dir), read_log(spark, data_dir)
     short_names = {"evenement": "evenement", "centre": "centre", ALERT: "alert"}
@@ -115,7 +117,7 @@ def edit_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
         append_to_log(output, lambda: trail)
         return trail
 
-    return together(spark, append_trail, lambda: copy_log(log, output.folder))[0]
+    return together(spark, append_trail, lambda: inherit_log(spark, data_dir, output.folder))[0]
 
 
 def _edited(store: dict[str, DataFrame], table: str, outcomes: DataFrame) -> DataFrame:

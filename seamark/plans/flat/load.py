@@ -7,18 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.domain.audit_log import WHOLE_ROW, append_to_log, copy_log, load_entries, read_log
+from seamark.domain.audit_log import WHOLE_ROW, append_to_log, inherit_log, load_entries, read_log
 from seamark.domain.columns import CHILDREN, KEY, LINE, OPERATIONS, PEOPLE, STATS, VESSELS
 from seamark.domain.delivery import read_delivery, read_source
 from seamark.domain.schemas import FLAT
-from seamark.domain.store import ROW_IDS, STORED_TYPES
+from seamark.domain.store import ROW_IDS, STORED_TYPES, replacing_tables
 from seamark.functions.images import read_image
 from seamark.operators.joins import with_parent, without_parent
 from seamark.operators.ordering import highest, number_rows
 from seamark.operators.shape import count_each, union_all, union_labelled
 from seamark.operators.validation import Checked, check, check_verdicts
 from seamark.plans.flat.normalize import normalize
-from seamark.plans.flat.validate import check_source, quarantine, valid_operation_ids
+from seamark.plans.flat.validate import Rejects, check_source, quarantine, valid_operation_ids
 from seamark.session import for_each, shared, together
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
@@ -46,23 +46,31 @@ def load_store(
     """Replace the stored operations and `children` with a delivery's valid lines; a child needs its operation.
 
     Rejected lines go to the store's rejects folder. The store's audit log keeps its rows and gains an INSERT for each
-    operation. Starting again with the same `load_id` does only what that load has not finished.
+    operation. Starting again with the same `load_id` does only what that load has not finished. Until it has ended,
+    reading the store raises an error, so that no reader mixes old and new tables.
     """
     output = ResumableOutput(spark, store_dir, load_id)
     lines = read_delivery(spark, delivery_dir, (OPERATIONS, *children))
     checked = shared(lambda source: check_source(lines[source], source, output))
 
     def store_tables() -> dict[str, DataFrame]:
-        operations = store_table(checked(OPERATIONS).valid, OPERATIONS, output)
-        stored = for_each(spark, children, lambda child: store_table(checked(child).valid, child, output, operations))
-        return {OPERATIONS: operations, **stored}
+        # No table is touched before every source has been read to its end.
+        valid = for_each(spark, lines, lambda source: checked(source).valid)
 
-    tables, *_ = together(
-        spark,
-        store_tables,
-        lambda: log_load(checked(OPERATIONS).valid, read_log(spark, store_dir), output, user),
-        lambda: for_each(spark, lines, lambda source: quarantine(checked(source), source, output)),
-    )
+        def store(source: str) -> DataFrame:
+            return store_table(valid[source], source, output, None if source == OPERATIONS else valid[OPERATIONS])
+
+        with replacing_tables(spark, store_dir, output.load_id):
+            return together(
+                spark,
+                lambda: {OPERATIONS: store(OPERATIONS)} | for_each(spark, children, store),
+                lambda: log_load(valid[OPERATIONS], read_log(spark, store_dir), output, user),
+            )[0]
+
+    def keep_rejects(source: str) -> Rejects:
+        return quarantine(checked(source), source, output)
+
+    tables, _ = together(spark, store_tables, lambda: for_each(spark, lines, keep_rejects))
     return Load({source: checked(source) for source in lines}, tables)
 
 
@@ -102,13 +110,15 @@ def account_for_lines(load: Load, log: DataFrame) -> DataFrame:
     return union_labelled({source: account(source, checked) for source, checked in load.checked.items()}, "source_name")
 
 
-def summarize_store(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each stored operation with the number of its vessels, people rows and people, and what its statistics say."""
+def summarize_store(
+    tables: dict[str, DataFrame], statistics: Sequence[str] = ("nombre_personnes_impliquees",)
+) -> DataFrame:
+    """Each operation with the number of its vessels, people rows and people, and some columns of its statistics."""
     children = union_all(
         [
             tables[VESSELS].selectExpr(KEY, "1 as vessel"),
             tables[PEOPLE].selectExpr(KEY, "1 as people_row", "nombre"),
-            tables[STATS].selectExpr(KEY, "1 as stats_row", "nombre_personnes_impliquees"),
+            tables[STATS].selectExpr(KEY, "1 as stats_row", *statistics),
         ]
     )
     figures = children.groupBy(KEY).agg(
@@ -116,7 +126,7 @@ def summarize_store(tables: dict[str, DataFrame]) -> DataFrame:
         F.count("people_row").alias("n_people_rows"),
         F.sum("nombre").alias("n_people"),
         (F.count("stats_row") > 0).alias("has_stats"),
-        F.max("nombre_personnes_impliquees").alias("nombre_personnes_impliquees"),
+        *(F.max(column).alias(column) for column in statistics),
     )
     without_children = {"n_flotteurs": 0, "n_people_rows": 0, "n_people": 0, "has_stats": False}
     return tables[OPERATIONS].join(figures, KEY, "left").fillna(without_children)
@@ -185,7 +195,7 @@ def flat_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         steps = (lambda: store_table(valid, OPERATIONS, output), lambda: log_load(valid, old_log, output))
         return together(spark, *steps)[1]
 
-    _, added = together(spark, lambda: copy_log(old_log, output.folder), reload)
+    _, added = together(spark, lambda: inherit_log(spark, data_dir, output.folder), reload)
     counts = read_log(spark, output.folder).groupBy(KEY).agg(
         F.count("*").alias("n_rows"),
         F.expr("count_if(audit_action = 'INSERT') as n_inserts"),

@@ -6,7 +6,7 @@ whole and no new one, never a mixture.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seamark.domain.audit_log import WHOLE_ROW, append_to_log, copy_log, load_entries, read_log
+from seamark.domain.audit_log import WHOLE_ROW, append_to_log, inherit_log, load_entries, read_log
 from seamark.domain.columns import CHILDREN, KEY, LINE, OPERATIONS, PEOPLE
 from seamark.domain.delivery import read_source
 from seamark.domain.store import HANDLED, ROW_IDS, STORED_TYPES, read_store, read_stored
@@ -65,7 +65,7 @@ def merge_children(
 def merge_store(
     spark: SparkSession, delivery_dir: str, store_dir: str, new_store_dir: str, load_id: str | None = None
 ) -> dict[str, DataFrame]:
-    """Write a whole new store, log included, in which each delivered operation has the delivery's row and children.
+    """Write a new store, continuing the old log, in which each delivered operation has the delivery's row and children.
 
     A child source that the delivery lacks is an error here, since taking it as empty would remove stored rows.
     """
@@ -75,7 +75,7 @@ def merge_store(
     operations, _ = together(
         spark,
         lambda: merge_operations(lines[OPERATIONS], store[OPERATIONS], log, output),
-        lambda: copy_log(log, new_store_dir),
+        lambda: inherit_log(spark, store_dir, new_store_dir),
     )
     if has_table(spark, store_dir, HANDLED):
         output.table(HANDLED, lambda: read_table(spark, store_dir, HANDLED))

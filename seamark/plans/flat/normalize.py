@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seamark.domain.columns import FILE_RENAMES, OPERATIONS
-from seamark.domain.delivery import line_schema, try_each_source
+from seamark.domain.delivery import line_schema, try_each_source, write_problems
 from seamark.functions.text import clean_text_columns, fold
 from seamark.operators.shape import rename_if_absent
 from seamark.operators.sizing import spread
@@ -15,14 +15,17 @@ from seamark.sources.tables import empty_table, read_table
 def normalize(spark: SparkSession, delivery_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Write `<source>_normalized.csv` for each source and return them as read back.
 
-    A source that is missing or fails is logged and left out, and the others go on.
+    A source that is missing or unreadable is listed in the table `input_problems`, and the others go on. A load
+    refuses a folder that lists an unreadable source.
     """
 
     def normalize_source(lines: DataFrame, source: str) -> DataFrame:
         cleaned = clean_text_columns(rename_if_absent(lines, FILE_RENAMES[source]))
         return write_csv(cleaned, folders.join(output_dir, f"{source}_normalized.csv"))
 
-    return try_each_source(spark, delivery_dir, normalize_source)[0]
+    written, problems = try_each_source(spark, delivery_dir, normalize_source)
+    write_problems(spark, output_dir, problems)
+    return written
 
 
 def normalize_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,22 @@ Below the output folder, `checked/<source>.parquet/is_valid=true` holds the vali
 holds the other lines as cleaned text (`<source>_rejected`) and their failures one by one (`<source>_reasons`).
 """
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seamark.domain.columns import KEY, LINE, OPERATIONS, PEOPLE, SOURCES, STATS, VESSELS
-from seamark.domain.delivery import read_source, try_each_source
+from seamark.domain.delivery import read_source, try_each_source, write_problems
 from seamark.domain.schemas import FLAT
+from seamark.functions.text import clean_text_columns
 from seamark.operators.shape import count_each, union_labelled
 from seamark.operators.validation import Checked, check, check_and_save, check_verdicts, list_failures
 from seamark.session import for_each, together
-from seamark.sources.folders import new_run_folder
+from seamark.sources.csv_files import write_csv
+from seamark.sources.folders import join, new_run_folder
 from seamark.sources.resumable import ResumableOutput
-from seamark.sources.tables import stage, text_table, write_table
+from seamark.sources.tables import stage, write_table
 
 
 class Rejects(NamedTuple):
@@ -50,26 +53,51 @@ def valid_operation_ids(lines: DataFrame) -> DataFrame:
 def validate(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
     """Validate the four sources and count, per source, the lines and failures that were written.
 
-    A source that is missing or fails has null counts, and the others go on. The table `input_problems` lists such
+    A source that is missing or unreadable has null counts, and the others go on. The table `input_problems` lists such
     sources, and the declared columns that the others lack.
     """
     output, lacking = ResumableOutput(spark, output_dir), []
 
     def validate_source(lines: DataFrame, source: str) -> DataFrame:
-        lacking.extend((source, "missing_column", column) for column in FLAT[source].missing_from(lines))
+        lacking.extend((source, column) for column in FLAT[source].missing_from(lines))
         checked = check_source(lines, source, output)
         rejected, failures = quarantine(checked, source, output)
         return count_each(n_lines=checked.rows, n_valid=checked.valid, n_rejected=rejected, n_failures=failures)
 
     reports, failed = try_each_source(spark, delivery_dir, validate_source)
-    problems = lacking + [(source, problem, None) for source, problem in failed.items()]
-    output.table("input_problems", lambda: text_table(spark, ["source_name", "problem", "column_name"], problems))
+    write_problems(spark, output_dir, failed, lacking)
 
     counts = ("n_lines", "n_valid", "n_rejected", "n_failures")
     unknown = spark.range(1).selectExpr(*(f"bigint(null) as {count}" for count in counts))
     return union_labelled({source: reports.get(source, unknown) for source in SOURCES}, "source_name")
 
 
+def validate_to_csv(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
+    """Validate for people and other tools: write three CSV outputs per source, and count their rows.
+
+    `<source>_validated.csv` can be loaded as a delivery. `<source>_rejected.csv` is there to be repaired and sent
+    back, and `<source>_reasons.csv` tells what to repair. Values stay cleaned text, so none is changed by being typed
+    and written again. Sources that cannot be read are listed in `input_problems`.
+    """
+
+    def hand_over(lines: DataFrame, source: str) -> DataFrame:
+        cleaned = clean_text_columns(lines).selectExpr("*", "struct(*) as _line")
+        checked = check_verdicts(cleaned, replace(FLAT[source], prepare=None), ["_line"], keys_from=lines)
+        judged = stage(checked.rows.select("_line.*", "reasons"), "judged")
+        rejected = judged.where("reasons != ''")
+        outputs = {
+            "validated": judged.where("reasons = ''").drop("reasons"),
+            "rejected": rejected,
+            "reasons": list_failures(rejected, [LINE]),
+        }
+        for_each(spark, outputs, lambda part: write_csv(outputs[part], join(output_dir, f"{source}_{part}.csv")))
+        return count_each(**{f"n_{part}": rows for part, rows in outputs.items()})
+
+    reports, failed = try_each_source(spark, delivery_dir, hand_over)
+    problems = write_problems(spark, output_dir, failed)
+    return union_labelled(reports, "source_name") if reports else problems
+
+
 def validate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: how many lines came, how many are valid or rejected, and how many failures these have."""
     return validate(spark, data_dir, new_run_folder(spark, "validated"))

@@ -1,11 +1,14 @@
 """The table of landed files, which holds each download whole, and the steps that all jobs on it share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seamark.domain.columns import FILE_RENAMES, HEADER_TAG, SOURCE_COLUMNS
 from seamark.functions.sql_text import literal, literals
 from seamark.operators.sizing import spread
+from seamark.sources.csv_text import named_records, renamed_header
 from seamark.sources.tables import read_table
 
 LANDED = "landed_files"
@@ -28,6 +31,15 @@ def files_of(files: DataFrame, sources: Iterable[str], endings: Iterable[str] =
     return files.where(f"title in ({literals(titles)})").selectExpr("*", f"case title {cases} end as source_name")
 
 
+def source_records(opened: DataFrame, source: str, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns, `record_no` and a source's columns as text, under whatever known names its files use."""
+    untagged = F.expr(f"transform(header, name -> replace(name, {literal(HEADER_TAG)}, ''))")
+    files = opened.where(F.col("source_name") == source).withColumn("header", untagged)
+    files = files.withColumn("header", F.expr(renamed_header("header", FILE_RENAMES[source])))
+    in_files = [FILE_RENAMES[source].get(column, column) for column in SOURCE_COLUMNS[source]]
+    return named_records(files, keep, in_files).drop("fields").toDF(*keep, "record_no", *SOURCE_COLUMNS[source])
+
+
 def unreadable(opened: DataFrame) -> DataFrame:
     """The id and title of the opened files that are no sound CSV, and when they landed."""
     return opened.where("not is_readable").select("file_id", "title", "landed_at")

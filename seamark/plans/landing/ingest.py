@@ -13,9 +13,9 @@ from seamark.operators.sizing import shuffle_partitions
 from seamark.plans.landing.files import PLAIN, VALIDATED, files_of, read_landed
 from seamark.sources import folders
 from seamark.sources.csv_text import open_files, renamed_header
-from seamark.sources.tables import write_table
+from seamark.sources.tables import empty_table, write_table
 
-_SLOT = ["landing_day", "source_name"]
+SLOT = ["landing_day", "source_name"]
 
 
 def ingest(files: DataFrame, raw_dir: str) -> DataFrame:
@@ -29,20 +29,31 @@ def ingest(files: DataFrame, raw_dir: str) -> DataFrame:
     candidates = files_of(files.where("csv_text is not null"), SOURCES, (PLAIN, VALIDATED))
     is_original = f"title = concat(source_name, {literal(PLAIN)}) as is_original"
     described = candidates.selectExpr("* except (csv_text)", is_original, "bigint(octet_length(csv_text)) as n_bytes")
-    winners = last_per_key(described, _SLOT, ["is_original", "landed_at", "file_id"])
+    winners = last_per_key(described, SLOT, ["is_original", "landed_at", "file_id"])
 
     days = files.select("landing_day").distinct()
     slots = days.withColumn("source_name", F.explode(F.lit(list(SOURCES))))
     n_found = F.count("file_id").over(Window.partitionBy("landing_day")).cast("int").alias("n_found")
-    manifest = slots.join(winners, _SLOT, "left").select(*_SLOT, "file_id", "title", "n_bytes", n_found)
+    manifest = slots.join(winners, SLOT, "left").select(*SLOT, "file_id", "title", "n_bytes", n_found)
     manifest = write_table(manifest, raw_dir, "manifest")
 
-    chosen = candidates.join(manifest, "file_id", "left_semi").select(*_SLOT, "csv_text")
+    chosen = candidates.join(manifest, "file_id", "left_semi").select(*SLOT, "csv_text")
     chosen = chosen.repartition(shuffle_partitions(files.sparkSession), "landing_day")
-    chosen.write.mode("overwrite").partitionBy(*_SLOT).text(folders.join(raw_dir, "files"))
+    chosen.write.mode("overwrite").partitionBy(*SLOT).text(folders.join(raw_dir, "files"))
     return manifest
 
 
+def read_raw_files(raw_dir: str, wanted: DataFrame) -> DataFrame:
+    """Add `csv_text` to rows of the manifest. Only the folders of their days are read."""
+    spark, schema = wanted.sparkSession, "csv_text string, landing_day date, source_name string"
+    days = [day for (day,) in wanted.selectExpr("string(landing_day)").distinct().collect()]
+    texts = empty_table(spark, schema)
+    if days:
+        texts = spark.read.schema(schema).text(folders.join(raw_dir, "files"), wholetext=True)
+        texts = texts.where(f"string(landing_day) in ({literals(days)})")
+    return texts.join(wanted, SLOT, "right")
+
+
 def find_header_drift(files: DataFrame) -> DataFrame:
     """The columns that each readable file of a source lacks or has in excess, once the known renames are applied."""
 

@@ -26,25 +26,28 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     operations, orphans are not counted.
     """
 
-    def count_ids(lines: DataFrame, _: str) -> tuple[DataFrame, int]:
-        return stage(lines.groupBy(KEY).agg(F.count("*").alias("n_lines")), "ids"), len(lines.columns) - 1
-
-    found, problems = try_each_source(spark, data_dir, count_ids)
-
-    def report(source: str) -> DataFrame:
-        if source in problems:
-            unknown = "bigint(null) as n_rows, int(null) as n_columns, bigint(null) as n_orphans"
-            return spark.sql(f"select {unknown}, {literal(problems[source])} as problem")
-        ids, n_columns = found[source]
-        n_orphans = "bigint(null)"
-        if source != OPERATIONS and OPERATIONS in found:
-            ids = ids.join(found[OPERATIONS][0].toDF(KEY, "n_parents"), KEY, "left")
-            n_orphans = "coalesce(sum(n_lines) filter (where n_parents is null), 0)"
-        counts = "coalesce(sum(n_lines), 0) as n_rows", f"{n_columns} as n_columns", f"{n_orphans} as n_orphans"
-        return ids.selectExpr(*counts, "string(null) as problem")
-
+    def describe(lines: DataFrame, source: str) -> tuple[DataFrame, str]:
+        # Reading the ids here shows a damaged file before it can stop the report of the others.
+        n_rows, _ = lines.agg(F.count("*"), F.max(KEY)).first()
+        return lines.select(KEY), f"{n_rows}L as n_rows, {len(lines.columns) - 1} as n_columns, string(null) as problem"
+
+    found, problems = try_each_source(spark, data_dir, describe)
+    figures = {source: sql for source, (_, sql) in found.items()}
+    for source, problem in problems.items():
+        figures[source] = f"bigint(null) as n_rows, int(null) as n_columns, {literal(problem)} as problem"
+
+    orphans, children = spark.range(1), [child for child in CHILDREN if {OPERATIONS, child} <= found.keys()]
+    if children:
+        tagged = union_labelled({source: ids for source, (ids, _) in found.items()}, "source_name")
+        per_id = tagged.groupBy(KEY).agg(*(F.expr(f"count_if(source_name = '{name}') as {name}") for name in found))
+        parentless = per_id.where(f"{KEY} is null or {OPERATIONS} = 0")
+        orphans = parentless.selectExpr(*(f"coalesce(sum({child}), 0) as {child}" for child in children))
+    rows = (
+        f"struct('{source}' as source_name, {figures[source]}, {source if source in children else 'bigint(null)'} as n_orphans)"
+        for source in SOURCES
+    )
     volume = f"case when n_rows = 0 then 'empty' when n_rows < {SMALL_VOLUME} then 'small' else 'ok' end"
-    return union_labelled({source: report(source) for source in SOURCES}, "source_name").selectExpr(
+    return orphans.selectExpr(f"inline(array({', '.join(rows)}))").selectExpr(
         "source_name",
         "n_rows",
         "n_columns",

@@ -10,7 +10,7 @@ from seamark.domain.columns import ALERT, KEY, OPERATION_FIELDS
 from seamark.domain.store import read_stored
 from seamark.functions import utc
 from seamark.functions.text import clean, fold, fold_constant
-from seamark.operators.joins import lookup
+from seamark.operators.joins import key_filter, lookup
 from seamark.operators.ordering import top_rows
 from seamark.operators.shape import union_all
 from seamark.sources.folders import new_run_folder
@@ -27,10 +27,13 @@ def picker_label() -> Column:
 
 
 def fetch_by_label(labels: DataFrame, operations: DataFrame) -> DataFrame:
-    """Add to each row the id in its `picker_label`, whether that operation `is_found`, and its fields."""
+    """Add to each row the id in its `picker_label`, whether that operation `is_found`, and its fields.
+
+    The ids reach the scan as a filter, so a few labels read only the parts of the table that can hold them.
+    """
     ids = labels.withColumn(KEY, F.substring_index("picker_label", LABEL_SEPARATOR, 1).try_cast("bigint"))
-    found = lookup(ids, operations.selectExpr(KEY, "true as is_found", *OPERATION_FIELDS), [KEY])
-    return found.fillna({"is_found": False})
+    picked = operations.where(key_filter(ids, KEY)).selectExpr(KEY, "true as is_found", *OPERATION_FIELDS)
+    return lookup(ids, picked, [KEY]).fillna({"is_found": False})
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:

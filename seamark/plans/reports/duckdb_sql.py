@@ -125,3 +125,9 @@ PUBLISH_TO_DATABASE = "select * rename (source_name as table_name) from ({})".fo
         from {table} where operation_id in (select operation_id from operations)"""
     )
 )
+
+PUBLISH_AUDIT_LOG = """
+select changed_at::date as change_day, audit_action, count(*) as n_rows, count(distinct operation_id) as n_operations,
+    max(audit_id) as max_audit_id, max(changed_at) as last_changed_at,
+    sum(coalesce(strlen(old_row), 0) + coalesce(strlen(new_row), 0))::bigint as n_image_bytes
+from audit_operations where audit_action in ('INSERT', 'UPDATE', 'DELETE') group by all"""

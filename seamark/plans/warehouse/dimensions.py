@@ -14,12 +14,13 @@ from seamark.functions.sql_text import literals
 from seamark.functions.text import fold
 from seamark.operators.dedupe import first_per_key
 from seamark.operators.dimensions import LABEL_KEY, LABEL_SCHEMA, labels_of, new_labels
+from seamark.operators.joins import lookup
 from seamark.operators.shape import union_all
 from seamark.operators.validation import check
 from seamark.sources.batches import AppendedTable
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
-from seamark.sources.tables import table_path, text_table
+from seamark.sources.tables import stage, table_path, text_table
 
 TIME = "dim_temps"
 
@@ -92,4 +93,4 @@ def star_unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     similar = known.withColumn("folded", fold("libelle")).groupBy("dim_name", "folded")
     similar = similar.agg(F.min("dim_id").alias("similar_dim_id"))
-    return unmapped.join(similar, ["dim_name", "folded"], "left").drop("folded")
+    return lookup(stage(unmapped, "unmapped"), similar, ["dim_name", "folded"], expect_few=True).drop("folded")

@@ -4,6 +4,7 @@ from seamark.domain.columns import CALENDAR_ATTRIBUTES, CALENDAR_KEY
 from seamark.domain.dimensions import ALL_DIMENSIONS
 from seamark.domain.duckdb_sql import (
     DELIVERED_LABELS,
+    clean,
     conforming,
     each_source,
     fold,
@@ -92,3 +93,18 @@ STAR_LOAD_RESTART = f"""
 select centre, count(distinct operation_id) as n_operations, count(nombre) as n_people_rows,
     coalesce(sum(nombre), 0)::bigint as n_people
 from {_fact("operations")} left join {conforming("resultats_humain")} using (operation_id) group by centre"""
+
+STAR_DIMENSION_ATTRIBUTES = f"""
+with facts as (
+    select centre, evenement, moyen_alerte, qui_alerte, type_flotteur, {clean("systeme_source")} as system_name,
+        year(date_heure_reception_alerte) as alert_year
+    from {_fact("operations")} left join {conforming("flotteurs")} using (operation_id)),
+uses as (
+    unpivot facts on centre, evenement, moyen_alerte, qui_alerte, type_flotteur into name dim_name value libelle)
+select dim_name, libelle, (min(alert_year) filter (dim_name = 'centre'))::smallint as annee_debut,
+    (max(alert_year) filter (dim_name = 'centre'))::varchar as annee_fin,
+    if(dim_name = 'centre', null, coalesce(bool_or(system_name = 'registre_web'), false)) as present_web,
+    if(dim_name = 'centre', null, coalesce(bool_or(system_name = 'flux_mobile'), false)) as present_mobile
+from ({STAR_DIMENSIONS}) left join uses using (dim_name, libelle)
+where dim_name in ('centre', 'evenement', 'moyen_alerte', 'qui_alerte', 'type_flotteur')
+group by dim_name, libelle"""

@@ -1,58 +1,93 @@
 """From a source's lines to its fact rows.
 
-The lines to refuse are worked out on a few narrow columns and quarantined as delivered. The fact table takes all
-other lines, so the two together are always exactly the input.
+One join on the operation tells each line whether its id lacks a parent, is taken or is repeated. One pass then types
+and judges the line, and writes it to the folder of its cause. Only the few conforming lines of repeated ids are looked
+at again, to find the first of each. Fact rows and refused lines together are always exactly the input.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seamark.domain.columns import CALENDAR_ATTRIBUTES, CALENDAR_KEY, KEY, LINE, OPERATIONS, PEOPLE, STATS, VESSELS
+from seamark.domain.columns import CALENDAR_ATTRIBUTES, CALENDAR_KEY, KEY, LINE, PEOPLE, STATS, VESSELS
 from seamark.domain.dimensions import DIMENSIONS
 from seamark.domain.schemas import WAREHOUSE
 from seamark.operators.dedupe import mark_later_repeats
 from seamark.operators.dimensions import encode_labels
 from seamark.operators.joins import lookup
 from seamark.operators.ordering import ids_from_position
-from seamark.operators.shape import union_all
-from seamark.operators.validation import check_verdicts, typed_values
+from seamark.operators.shape import union_labelled
+from seamark.operators.validation import check
 from seamark.plans.warehouse.dimensions import TIME_ID
-from seamark.sources.tables import stage
+from seamark.sources.folders import new_scratch_folder
+from seamark.sources.tables import write_table
 
 # The facts with many rows per operation, and their surrogate ids.
 FACT_ROW_IDS = {VESSELS: "flotteur_id", PEOPLE: "row_id"}
 
-_BAD_COLUMNS = "array_join(sort_array(array_distinct(regexp_extract_all(reasons, '([^,:]+):'))), ',') as bad_columns"
+_BAD_COLUMNS = "nullif(array_join(sort_array(array_distinct(regexp_extract_all(reasons, '([^,:]+):'))), ','), '')"
+
+
+class SortedLines(NamedTuple):
+    """The lines that load, typed; and the others as delivered, with their `cause` and `bad_columns`."""
 
+    accepted: DataFrame
+    refused: DataFrame
 
-def judge_lines(lines: DataFrame, source: str) -> DataFrame:
-    """Each line's number, operation, verdict under the warehouse schema and reasons, computed once."""
-    checked = check_verdicts(lines, WAREHOUSE[source], [LINE])
-    return stage(checked.rows.select(LINE, KEY, "is_valid", "reasons"), "verdicts")
 
+def fact_types(source: str) -> dict[str, str]:
+    """The columns of a source's fact table."""
+    types = {"temps_id": "bigint", LINE: "bigint"} if source == STATS else {LINE: "bigint"}
+    for column, kind in WAREHOUSE[source].types.items():
+        if column in DIMENSIONS[source]:
+            types[f"{column}_id"] = "bigint"
+        elif column not in (*CALENDAR_KEY, *CALENDAR_ATTRIBUTES):
+            types[column] = kind
+    return types | ({FACT_ROW_IDS[source]: "bigint"} if source in FACT_ROW_IDS else {})
 
-def refused_lines(lines: DataFrame, source: str, verdicts: DataFrame, operation_verdicts: DataFrame) -> DataFrame:
-    """The lines that give no fact row, with their `cause` (schema, orphan or duplicate) and `bad_columns`."""
-    conforming = verdicts.where("is_valid").select(LINE, KEY)
-    judged, cases = conforming, []
-    if source != OPERATIONS:
-        parents = operation_verdicts.where("is_valid").selectExpr(KEY, "true as has_parent").distinct()
-        judged = lookup(judged, parents, [KEY])
-        cases.append("when has_parent is null then 'orphan'")
+
+def judge_lines(lines: DataFrame, source: str, parents: DataFrame | None, earlier: DataFrame) -> DataFrame:
+    """Each line's `cause`, with its typed values unless it is refused, and the `line` as delivered unless it loads.
+
+    `parents` are the loaded operations, for a child source, and `earlier` is what the fact table holds already.
+    """
+    ids, cases = {"lines": lines}, {}
+    if parents is not None:
+        ids["parents"], cases["orphan"] = parents, "count_if(part = 'parents') = 0"
     if source not in FACT_ROW_IDS:
-        judged = mark_later_repeats(judged, KEY, LINE, "is_repeat", among=conforming)
-        cases.append("when is_repeat then 'duplicate'")
-    misplaced = judged.selectExpr(LINE, f"case {' '.join(cases)} end as cause").where("cause is not null")
-    faulty = verdicts.where("not is_valid").selectExpr(LINE, "'schema' as cause", _BAD_COLUMNS)
-    return lookup(lines, union_all([misplaced, faulty]), [LINE], "inner", expect_few=True)
-
-
-def fact_rows(lines: DataFrame, source: str, refused: DataFrame, labels: DataFrame) -> DataFrame:
-    """The lines that were not refused, typed, with ids in place of labels and of the calendar."""
-    schema = WAREHOUSE[source].only(WAREHOUSE[source].types.keys() - CALENDAR_ATTRIBUTES)
-    accepted = lines.selectExpr(LINE, *schema.present_in(lines)).join(refused, LINE, "left_anti")
-    rows = typed_values(accepted, schema)
+        ids["earlier"], cases["duplicate"] = earlier, "count_if(part = 'earlier') > 0"
+        cases["contested"] = "count_if(part = 'lines') > 1"
+    standing = f"case {' '.join(f'when {test} then {cause!r}' for cause, test in cases.items())} end"
+    ids = union_labelled({part: rows.select(KEY) for part, rows in ids.items()}, "part").groupBy(KEY)
+    exceptions = ids.agg(F.expr(f"if(any(part = 'lines'), {standing}, null) as _standing")).dropna()
+
+    marked = lookup(lines.selectExpr("*", "struct(*) as _line"), exceptions, [KEY], like=lines, expect_few=True)
+    cause = "if(is_valid, coalesce(_standing, 'none'), 'schema')"
+    typed = [LINE, *(column for column in WAREHOUSE[source].types if column not in CALENDAR_ATTRIBUTES)]
+    checked = check(marked, WAREHOUSE[source]).rows
+    return checked.selectExpr(*typed, "reasons", f"if({cause} = 'none', null, _line) as line", f"{cause} as cause")
+
+
+def sort_lines(lines: DataFrame, source: str, parents: DataFrame | None, earlier: DataFrame) -> SortedLines:
+    """Judge the lines once. A refused line's cause is `schema`, `orphan` or `duplicate`."""
+    judged = judge_lines(lines, source, parents, earlier)
+    judged = write_table(judged, new_scratch_folder(lines.sparkSession), source, partition_by=["cause"])
+    if source not in FACT_ROW_IDS:
+        contested = judged.where("cause = 'contested'")
+        decided = mark_later_repeats(contested, KEY, LINE, "is_repeat", among=contested)
+        decided = decided.withColumn("cause", F.expr("if(is_repeat, 'duplicate', 'none')")).drop("is_repeat")
+        judged = judged.where("cause != 'contested'").unionByName(decided)
+    return SortedLines(
+        judged.where("cause = 'none'").drop("reasons", "line", "cause"),
+        judged.where("cause != 'none'").selectExpr("line.*", "cause", f"{_BAD_COLUMNS} as bad_columns"),
+    )
+
+
+def fact_rows(accepted: DataFrame, source: str, labels: DataFrame, lines: DataFrame, after: int) -> DataFrame:
+    """The accepted `lines` with ids in place of labels and of the calendar, and surrogate ids above `after`."""
     if source == STATS:
-        rows = rows.selectExpr(TIME_ID, "*").drop(*CALENDAR_KEY)
+        accepted = accepted.selectExpr(TIME_ID, "*")
     if source in FACT_ROW_IDS:
-        rows = ids_from_position(rows, LINE, FACT_ROW_IDS[source], like=lines)
-    return encode_labels(rows, labels, DIMENSIONS[source], like=lines)
+        accepted = ids_from_position(accepted, LINE, FACT_ROW_IDS[source], like=lines, after=after)
+    return encode_labels(accepted, labels, DIMENSIONS[source], like=lines)

@@ -1,6 +1,6 @@
 """The warehouse load: dimensions first, then the operations fact, then its children."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,80 +9,105 @@ from seamark.domain.columns import CALENDAR_KEY, CHILDREN, KEY, LINE, OPERATIONS
 from seamark.domain.delivery import read_delivery
 from seamark.domain.dimensions import ALL_DIMENSIONS, DIMENSIONS, read_labels
 from seamark.domain.schemas import WAREHOUSE
-from seamark.operators.dimensions import decode_labels
+from seamark.domain.store import as_schema
+from seamark.operators.dimensions import LABEL_SCHEMA, decode_labels
 from seamark.operators.joins import lookup
+from seamark.operators.ordering import highest
 from seamark.operators.shape import row_counts, union_labelled
 from seamark.plans.warehouse.dimensions import TIME, load_labels, load_time
-from seamark.plans.warehouse.facts import FACT_ROW_IDS, fact_rows, judge_lines, refused_lines
+from seamark.plans.warehouse.facts import FACT_ROW_IDS, SortedLines, fact_rows, fact_types, sort_lines
 from seamark.session import for_each, shared, together
+from seamark.sources.batches import AppendedTable
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
+from seamark.sources.tables import content_digest, empty_table, table_path
 
 
 class WarehouseLoad:
-    """One load of some sources of a delivery. Asking for a table writes it, after the tables that it refers to.
+    """One delivery, appended to a warehouse. Asking for a table writes it, after the tables that it refers to.
 
-    A new warehouse takes its first labels from the delivery folder's `dim_labels`, if there is one. Starting again
-    with the same `load_id` does only what that load has not finished. Loading the same delivery under another id gives
-    the same tables with the same ids.
+    The delivery is named by a digest of its lines, and adds one batch of that name to each table. So earlier rows and
+    ids stay, a load that stopped is finished by starting it again, and a delivery that is sent again adds nothing.
+    Deliveries are loaded one at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        delivery_dir: str,
-        warehouse_dir: str,
-        sources: Sequence[str] = SOURCES,
-        load_id: str | None = None,
-    ):
-        self._spark = spark
-        self._output = output = ResumableOutput(spark, warehouse_dir, load_id)
-        self._lines = lines = read_delivery(spark, delivery_dir, dict.fromkeys([OPERATIONS, *sources]))
-        labelled = {source: lines[source] for source in sources}
-        self.labels = shared(lambda: load_labels(labelled, read_labels(spark, delivery_dir), output))
+    def __init__(self, lines: Mapping[str, DataFrame], warehouse_dir: str, first_labels: DataFrame | None = None):
+        """`lines` holds the operations and any of their children. A new warehouse starts with `first_labels`."""
+        self._spark = spark = lines[OPERATIONS].sparkSession
+        self._lines = lines
+        self.delivery = content_digest(lines)
+        self._output = output = ResumableOutput(spark, warehouse_dir, self.delivery)
+        first_labels = empty_table(spark, LABEL_SCHEMA) if first_labels is None else first_labels
+        self.labels = shared(lambda: load_labels(lines, first_labels, output))
         self.time = shared(lambda: load_time(lines[STATS], output))
         self.quarantine = shared(self._write_quarantine)
-        self._verdicts = shared(lambda source: judge_lines(lines[source], source))
+        self._sorted = shared(self._sort)
+
+    @classmethod
+    def of_delivery(
+        cls, spark: SparkSession, delivery_dir: str, warehouse_dir: str, sources: Sequence[str] = SOURCES
+    ) -> "WarehouseLoad":
+        """The load of some sources of a delivery folder, whose `dim_labels`, if any, a new warehouse starts with."""
+        lines = read_delivery(spark, delivery_dir, dict.fromkeys([OPERATIONS, *sources]))
+        return cls(lines, warehouse_dir, read_labels(spark, delivery_dir))
+
+    def run(self) -> dict[str, DataFrame]:
+        """Bring all 22 tables up to date and return them by name."""
+        spark = self._spark
+
+        def parents() -> dict[str, DataFrame]:
+            dimensions, time = together(spark, lambda: for_each(spark, ALL_DIMENSIONS, self.dimension), self.time)
+            tables = {f"dim_{name}": rows for name, rows in dimensions.items()}
+            return tables | {TIME: time, f"fact_{OPERATIONS}": self.fact(OPERATIONS)}
+
+        tables, _ = together(spark, parents, lambda: for_each(spark, SOURCES, self.quarantine))
+        return tables | {f"fact_{source}": rows for source, rows in for_each(spark, CHILDREN, self.fact).items()}
 
     def dimension(self, name: str) -> DataFrame:
         """A label dimension as a table of its own."""
         rows = self.labels().where(F.col("dim_name") == name).selectExpr(f"dim_id as {name}_id", "libelle", "is_active")
         return self._output.table(f"dim_{name}", lambda: rows)
 
-    def fact(self, source: str) -> DataFrame:
-        """A source's fact table."""
-        dimensions = [self.labels, self.time] if source == STATS else [self.labels]
+    def added(self, source: str) -> DataFrame:
+        """The rows that this delivery adds to a source's fact table."""
+        table, dimensions = self._fact_table(source), [self.labels, self.time] if source == STATS else [self.labels]
 
         def build() -> DataFrame:
-            refused, labels, *_ = together(self._spark, lambda: self.quarantine(source), *dimensions)
-            return fact_rows(self._lines[source], source, refused, labels)
+            _, labels, *_ = together(self._spark, lambda: self.quarantine(source), *dimensions)
+            after = highest(table.read(), FACT_ROW_IDS[source]) if source in FACT_ROW_IDS and table.batch_ids() else 0
+            return fact_rows(self._sorted(source).accepted, source, labels, self._lines[source], after)
 
-        return self._output.table(f"fact_{source}", build)
+        return table.add(self.delivery, build)
+
+    def fact(self, source: str) -> DataFrame:
+        """A source's whole fact table, this delivery included."""
+        self.added(source)
+        return self._fact_table(source).read()
 
     def labelled_fact(self, source: str) -> DataFrame:
         """A source's fact table, with the labels that its ids point to."""
         return decode_labels(self.fact(source), self.labels(), DIMENSIONS[source])
 
-    def _write_quarantine(self, source: str) -> DataFrame:
-        def build() -> DataFrame:
-            verdicts = for_each(self._spark, {source, OPERATIONS}, self._verdicts)
-            return refused_lines(self._lines[source], source, verdicts[source], verdicts[OPERATIONS])
+    def _fact_table(self, source: str) -> AppendedTable:
+        path = table_path(self._output.folder, f"fact_{source}")
+        return AppendedTable(self._spark, path, as_schema(fact_types(source)))
 
-        return self._output.table(f"quarantine/{source}", build)
+    def _sort(self, source: str) -> SortedLines:
+        parents = None
+        if source != OPERATIONS:
+            operations = self._fact_table(OPERATIONS).read(without=self.delivery)
+            parents = operations.select(KEY).union(self._sorted(OPERATIONS).accepted.select(KEY))
+        return sort_lines(self._lines[source], source, parents, self._fact_table(source).read(without=self.delivery))
 
+    def _write_quarantine(self, source: str) -> DataFrame:
+        schema = f"{self._lines[source].schema.toDDL()}, cause string, bad_columns string, delivery string"
+        table = AppendedTable(self._spark, table_path(self._output.folder, f"quarantine/{source}"), schema)
+        return table.add(self.delivery, lambda: self._sorted(source).refused.withColumn("delivery", F.lit(self.delivery)))
 
-def load_warehouse(spark: SparkSession, delivery_dir: str, warehouse_dir: str, load_id: str | None = None) -> DataFrame:
-    """Load all 22 tables and count their rows."""
-    load = WarehouseLoad(spark, delivery_dir, warehouse_dir, load_id=load_id)
-
-    def parents() -> dict[str, DataFrame]:
-        dimensions, time = together(spark, lambda: for_each(spark, ALL_DIMENSIONS, load.dimension), load.time)
-        tables = {f"dim_{name}": rows for name, rows in dimensions.items()}
-        return tables | {TIME: time, f"fact_{OPERATIONS}": load.fact(OPERATIONS)}
 
-    tables, _ = together(spark, parents, lambda: for_each(spark, SOURCES, load.quarantine))
-    children = for_each(spark, CHILDREN, load.fact)
-    return row_counts(spark, tables | {f"fact_{source}": rows for source, rows in children.items()})
+def load_warehouse(spark: SparkSession, delivery_dir: str, warehouse_dir: str) -> DataFrame:
+    """Append a delivery to a new or existing warehouse, and count the rows of its 22 tables."""
+    return row_counts(spark, WarehouseLoad.of_delivery(spark, delivery_dir, warehouse_dir).run())
 
 
 def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +118,8 @@ def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load after the operations, finish it, run it once more, and count operations and people per centre."""
     warehouse_dir, sources = new_run_folder(spark, "warehouse"), [OPERATIONS, PEOPLE]
-    for load_id, written in (("first", [OPERATIONS]), ("first", sources), ("again", sources)):
-        load = WarehouseLoad(spark, data_dir, warehouse_dir, sources, load_id)
+    for written in ([OPERATIONS], sources, sources):
+        load = WarehouseLoad.of_delivery(spark, data_dir, warehouse_dir, sources)
         facts = {source: load.fact(source) for source in written}
 
     people = facts[PEOPLE].groupBy(KEY).agg(F.count("*").alias("n_rows"), F.sum("nombre").alias("n_people"))
@@ -139,4 +164,4 @@ def star_refused_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_of(spark: SparkSession, data_dir: str, *sources: str) -> WarehouseLoad:
-    return WarehouseLoad(spark, data_dir, new_run_folder(spark, "warehouse"), sources)
+    return WarehouseLoad.of_delivery(spark, data_dir, new_run_folder(spark, "warehouse"), sources)

@@ -14,10 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-}
-
-# Settings that suit wide, well-compressed tables. They change how fast a job runs, never its result.
-TUNING = {
     # A few megabytes of these tables are hundreds of thousands of rows, which is enough work for several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # Valid and rejected rows are written side by side, without being sorted first.
@@ -33,14 +29,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Give the session those `TUNING` settings that its owner has not set."""
-    for setting, value in TUNING.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
-
-
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once and return their results, so that one job's tail does not idle the cluster."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

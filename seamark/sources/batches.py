@@ -1,11 +1,13 @@
 """Tables that grow batch by batch, where a batch that is written again changes nothing."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seamark.functions.sql_text import name
+from seamark.operators.joins import key_filter, lookup
 from seamark.sources import folders
 from seamark.sources.tables import empty_table, is_committed
 
@@ -13,22 +15,26 @@ from seamark.sources.tables import empty_table, is_committed
 INITIAL = "+initial"
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PAGE_ROWS = 2000
 
 
 class AppendedTable:
     """Parquet rows in one `batch=<id>` folder per batch. Readers see only the batches whose write has committed."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, page_rows: int | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._options = {_MARK_SUCCESS: "true"} | ({"parquet.page.row.count.limit": page_rows} if page_rows else {})
+        self._written: set[str] = set()
 
     def add(self, batch_id: int | str, build: Callable[[], DataFrame]) -> DataFrame:
         """The batch as written. `build` is called only if no earlier attempt has committed it."""
         path = self._batch_path(batch_id)
         if not is_committed(self.spark, path):
             rows = build().selectExpr(*map(name, self.schema.names))
-            rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(path)
+            rows.write.mode("overwrite").options(**self._options).parquet(path)
+            self._written.add(str(batch_id))
         return self.read_batches([batch_id])
 
     def read(self, without: int | str | None = None) -> DataFrame:
@@ -40,22 +46,28 @@ class AppendedTable:
         paths = [self._batch_path(batch_id) for batch_id in batch_ids]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
-    def batch_ids(self, wanted: Callable[[str], bool] = bool) -> list[str]:
-        """The ids of the committed batches among the wanted ones."""
-        children = folders.child_names(self.spark, self.path)
-        found = [child.removeprefix("batch=") for child in children if child.startswith("batch=")]
-        return [batch for batch in found if wanted(batch) and is_committed(self.spark, self._batch_path(batch))]
+    def batch_ids(self) -> list[str]:
+        """The ids of the committed batches."""
+        markers = folders.matching(self.spark, self.path, "batch=*/_SUCCESS")
+        return sorted(marker.split("/")[-2].removeprefix("batch=") for marker in markers)
+
+    def discard_own(self, batch_ids: Iterable[str]) -> None:
+        """Remove those of the batches that this object has written itself."""
+        for batch_id in self._written.intersection(batch_ids):
+            folders.remove_own(self.spark, self._batch_path(batch_id))
+            self._written.remove(batch_id)
 
     def _batch_path(self, batch_id: int | str) -> str:
         return folders.join(self.path, f"batch={batch_id}")
 
 
 class MergedTable:
-    """A table with one row per `keys`, which a stream updates.
+    """A table with one row per `keys`, which a stream updates at the cost of its batches, not of its history.
 
-    Rewriting the table for every batch would cost its full size each time. So a batch writes only the rows it
-    changes, and `combine` reduces a key's rows from several batches to one when they are read. Every `snapshot_every`
-    batches the combined rows are written as a snapshot, after which older folders are not read again.
+    A batch writes only the rows it changes, and `combine` reduces a key's rows from several parts to one when they
+    are read. Every `fan_in` parts of one size are merged into one of the next, so a row is rewritten, and parts pile
+    up, only with the logarithm of the number of batches. Merged parts are sorted by the first key, in small pages, so
+    that a lookup skips most of them. Parts that this run has written are removed one merge after they were replaced.
     """
 
     def __init__(
@@ -65,42 +77,58 @@ class MergedTable:
         schema: StructType | str,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = 32,
+        fan_in: int = 4,
     ):
-        self._changes = AppendedTable(spark, folders.join(path, "changes"), schema)
-        self._snapshots = AppendedTable(spark, folders.join(path, "snapshots"), self._changes.schema)
+        self._parts = AppendedTable(spark, folders.join(path, "parts"), schema, _PAGE_ROWS)
+        self._start = AppendedTable(spark, folders.join(path, "start"), schema, _PAGE_ROWS)
         self._keys = list(keys)
         self._combine = combine
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
 
     def start_from(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The rows that the table held before its first batch; they are built and written only once."""
-        return self._snapshots.add(-1, build)
+        return self._start.add(INITIAL, lambda: build().orderBy(self._keys))
 
     def merge(self, batch_id: int, build: Callable[[], DataFrame]) -> DataFrame:
         """Write a batch's changed rows, one per key, unless that has been done, and return them as written."""
-        if batch_id > 0 and batch_id % self._snapshot_every == 0:
-            self._snapshots.add(batch_id - 1, lambda: self.read(before=batch_id))
-        return self._changes.add(batch_id, build)
-
-    def read(self, before: float = float("inf"), only: DataFrame | None = None) -> DataFrame:
-        """The table as the batches before `before` left it; with `only`, just the rows that match one of its rows.
-
-        The snapshot's rows that no later batch has touched pass through without being combined.
+        span = 1
+        while batch_id > 0 and batch_id % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        if span > 1:
+            parts = self._parts.batch_ids()
+            self._parts.discard_own(set(parts) - set(_widest(parts)))
+            recent = self._parts.read_batches(_widest(parts, batch_id - span, batch_id))
+            self._parts.add(f"{batch_id - span}-{batch_id - 1}", lambda: self._combine(recent).orderBy(self._keys))
+        return self._parts.add(f"{batch_id}-{batch_id}", build)
+
+    def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was `before` the latest batch; with `only`, the rows of its first keys.
+
+        Rows of the start that no batch has touched pass through without being combined.
         """
-        snapshot_ids = sorted(map(int, self._snapshots.batch_ids(lambda batch: int(batch) < before)))[-1:]
-        since = snapshot_ids[0] if snapshot_ids else -1
-        change_ids = self._changes.batch_ids(lambda batch: since < int(batch) < before)
-
-        def part(table: AppendedTable, batch_ids: list) -> DataFrame:
-            rows = table.read_batches(batch_ids)
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
-
-        if not change_ids:
-            return part(self._snapshots, snapshot_ids)
-        changes = part(self._changes, change_ids)
-        if not snapshot_ids:
-            return self._combine(changes) if len(change_ids) > 1 else changes
-        snapshot = part(self._snapshots, snapshot_ids)
-        touched = snapshot.join(changes, self._keys, "left_semi").unionByName(changes)
-        return snapshot.join(changes, self._keys, "left_anti").unionByName(self._combine(touched))
+        part_ids, has_start = _widest(self._parts.batch_ids(), 0, before), bool(self._start.batch_ids())
+        changes, start = self._parts.read_batches(part_ids), self._start.read_batches([INITIAL] * has_start)
+        if only is not None:
+            changes = rows_of_keys(changes, only, self._keys[0]) if part_ids else changes
+            start = rows_of_keys(start, only, self._keys[0]) if has_start else start
+        if not has_start:
+            return self._combine(changes) if len(part_ids) > 1 else changes
+        touched = start.join(changes, self._keys, "left_semi").unionByName(changes)
+        return start.join(changes, self._keys, "left_anti").unionByName(self._combine(touched))
+
+
+def rows_of_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows with a whole-number key that `wanted` has, read only from the files and pages that can hold one."""
+    near = rows.where(key_filter(wanted, key))
+    return lookup(near, wanted.select(key).distinct(), [key], "left_semi")
+
+
+def _widest(part_ids: Iterable[str], since: int = 0, before: float = math.inf) -> list[str]:
+    """The parts, named `<first batch>-<last batch>`, that lie in a range of batches and in no wider part of it."""
+    chosen = []
+    spans = (tuple(map(int, part_id.split("-"))) for part_id in part_ids)
+    for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if first >= since and last < before:
+            chosen.append(f"{first}-{last}")
+            since = last + 1
+    return chosen

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from seamark.functions.sql_text import literal
+from seamark.functions.sql_text import literal, name
 from seamark.operators.joins import lookup
 from seamark.operators.ordering import KeyOrder
 from seamark.operators.shape import nan_to_null
-from seamark.sources.csv_text import FIELD, QUOTED_BODY
+from seamark.sources import folders
+from seamark.sources.csv_text import FIELD, QUOTED_BODY, split_fields
 from seamark.sources.tables import stage
 
-WHOLE_FILE_SETTING = "spark.seamark.csv.maxWholeFileBytes"
-_DEFAULT_WHOLE_FILE_BYTES = 512 * 1024**2
+MAX_RECORD_BYTES = 256 * 1024**2
 
 _DIALECT = {"escape": '"', "timeZone": "UTC"}
 _WRITING = {
@@ -26,6 +25,12 @@ _WRITING = {
 _READING = {**_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 
 _LEAVES_QUOTE_OPEN = literal(rf'\A(?:{FIELD},)*+"{QUOTED_BODY}\z')
+_IS_RECORD = literal(rf"\A{FIELD}(?:,{FIELD})*+[\r\n]\z")
+_PROBLEMS_SHOWN = 10
+
+
+class UnreadableCsv(ValueError):
+    """A file breaks the rules of CSV, so that its records cannot be told apart with certainty."""
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -38,68 +43,90 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).options(**_READING, **layout, mode="FAILFAST").csv(path)
 
 
-def read_csv_as_text(spark: SparkSession, path: str, position: str) -> DataFrame:
-    """A CSV file, or a folder of files with one header, as text columns. Nothing is inferred.
+def read_csv_as_text(
+    spark: SparkSession, path: str, position: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """A CSV file, or a folder of files with one header, as text columns. Empty fields are null; nothing is inferred.
 
-    Unless the files have a `position` column of their own, it numbers the records from 1 by file name and place in
-    the file. They are parsed once, into Parquet, so later steps read only the columns they need.
-    """
-    records = spark.read.options(**_READING, header=True, enforceSchema=False).csv(path)
-    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
-    if largest > int(spark.conf.get(WHOLE_FILE_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES))):
-        records = _read_in_parts(spark, path, records.schema)
-    else:
-        # One task reads a file from start to end, so these ids are consecutive within it.
-        records = records.selectExpr("*", "_metadata.file_path as _file", "monotonically_increasing_id() as _id")
-    if position in records.columns:
-        return stage(records.drop("_file", "_id").withColumn(position, F.col(position).cast("bigint")), "records")
-
-    records = stage(records, "records")
-    files = records.groupBy("_file").agg(F.count("*").alias("n_records"), F.max("_id").alias("last_id"))
-    shifts = stage(files.selectExpr("_file", "sum(n_records) over (order by _file) - last_id as _shift"), "shifts")
-    numbered = lookup(records, shifts, ["_file"])
-    return numbered.selectExpr(f"_id + _shift as {position}", "* except (_file, _id, _shift)")
-
-
-def _read_in_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The records of files too large for one task each, with their `_file` and their number in it as `_id`.
-
-    Spark cannot split a file whose quoted fields may hold line breaks. It can split one into lines, though, and the
-    lines of such a record can be put together again.
+    LF, CRLF and CR all end a record, in any mix, and blank lines are skipped. A short record is padded with nulls, and
+    of a repeated header name the first counts. Unless the files have a `position` column of their own, it numbers the
+    records from 1 by file name and place in the file.
+
+    No record is guessed at or passed over. `UnreadableCsv` names those that leave a quote open, have text after a
+    closing quote, have more fields than the header, or span lines of more than `max_record_bytes` in all.
+
+    Files of any size are read by many tasks. They are parsed once, into Parquet, so later steps read only the columns
+    they need.
     """
     lines = _lines_by_record(spark, path)
-    joined = "array_join(sort_array(collect_list((block, line_id, text))).text, '\\n') as text"
-    pieced = lines.where("not is_whole").groupBy("_file", "_id").agg(F.expr(joined))
-    records = lines.where("is_whole").select(pieced.columns).union(pieced)
-    # An empty first field keeps the parser from taking a value's leading U+FEFF for a byte order mark.
-    text = F.concat(F.lit(","), F.regexp_replace("text", r"\r\z", ""))
-    records = records.withColumn("fields", F.from_csv(text, f"_nothing string, {schema.toDDL()}", _READING))
-    if records.where("_id = 1").select("fields").distinct().count() > 1:
-        raise ValueError(f"the files in {path} have different headers")
-    return records.where("_id > 1").select("fields.*", "_file", "_id").drop("_nothing")
+    pieces = lines.where("continues or is_open").groupBy("file", "record_no")
+    broken = f"""case when max_by(is_open, (block, line_id)) then 'leaves a quote open'
+        when sum(octet_length(text)) > {max_record_bytes} then 'is too long' end as problem"""
+    _refuse_problems(pieces.agg(F.expr(broken)))
+    pieced = pieces.agg(F.expr("array_join(sort_array(collect_list((block, line_id, text))).text, '') as text"))
+    records = lines.where("not (continues or is_open)").select(pieced.columns).union(pieced)
+    records = records.withColumn("body", F.expr("substring(text, 1, length(text) - 1)"))
+    records = records.withColumn("fields", F.expr(split_fields("body")))
+
+    headers = records.where("record_no = 0").select("fields").distinct().take(2)
+    if len(headers) != 1:
+        raise UnreadableCsv(f"the files in {path} have {'different headers' if headers else 'no header'}")
+    header, places = headers[0].fields, {}
+    for place, title in enumerate(header):
+        places.setdefault(title.lower(), place)
+    problem = f"""case when contains(text, '"') and text not rlike {_IS_RECORD} then 'has text after a closing quote'
+        when size(fields) > {len(header)} then 'has more fields than the header' end as problem"""
+    values = [f"nullif(get(fields, {place}), '') as field_{place}" for place in places.values()]
+    records = stage(records.selectExpr("file", "record_no", problem, *values), "records")
+    _refuse_problems(records)
+
+    records = records.where("record_no > 0")
+    columns = [f"field_{place} as {name(header[place])}" for title, place in places.items() if title]
+    if position in header:
+        return records.selectExpr(*columns).withColumn(position, F.col(position).cast("bigint"))
+    sizes = records.groupBy("file").agg(F.max("record_no").alias("size"))
+    shifts = stage(sizes.selectExpr("file", "sum(size) over (order by file) - size as shift"), "shifts")
+    return lookup(records, shifts, ["file"]).selectExpr(f"record_no + shift as {position}", *columns)
+
+
+def _refuse_problems(records: DataFrame) -> None:
+    found = records.where("problem is not null").select("file", "record_no", "problem")
+    if shown := found.orderBy("file", "record_no").take(_PROBLEMS_SHOWN):
+        raise UnreadableCsv("; ".join(f"record {number} of {file} {problem}" for file, number, problem in shown))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files cut after every CR and every LF, with each piece's `file`, `block` and `line_id`.
+
+    Spark splits files at one separator. It is given the one that the first file seems to use, which decides only how
+    evenly the work is shared: the other is split at afterwards.
+    """
+    first = folders.head(spark, min(spark.read.text(path).inputFiles(), default=None))
+    given, other = ("\r", "\n") if b"\r" in first and b"\n" not in first else ("\n", "\r")
+    ended = F.concat("value", F.lit(given))
+    pieces = F.when(F.col("value").contains(other), F.split(ended, f"(?<={other})")).otherwise(F.array(ended))
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    lines = spark.read.text(path, lineSep=given).select(*place, F.explode(pieces).alias("text"))
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def _lines_by_record(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with the number of the record that it belongs to, and whether it `is_whole` record.
+    """Each line with its `record_no` (0 for the header), and whether it `continues` a quote and leaves one open.
 
     A line ends inside quotes or outside, depending on where it began. Most lines with a quote end the same either
     way, which settles the matter for what follows them. The others keep the state or, rarely, flip it.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value as text",
-        "_metadata.file_path as _file",
-        "_metadata.file_block_start as block",
-        "monotonically_increasing_id() as line_id",
-        r"value in ('', '\r') as is_blank",
-        f"value rlike {_LEAVES_QUOTE_OPEN} as opens",
-        f"""concat('"', value) rlike {_LEAVES_QUOTE_OPEN} as stays_open""",
+    lines = _lines(spark, path).selectExpr(
+        "*",
+        f"""contains(text, '"') and text rlike {_LEAVES_QUOTE_OPEN} as opens""",
+        f"""not contains(text, '"') or concat('"', text) rlike {_LEAVES_QUOTE_OPEN} as stays_open""",
     )
-    lines = stage(lines, "lines")
-    order = KeyOrder(lines, ["_file"], ["block", "line_id"])
+    lines = stage(lines.withColumn("is_blank", F.octet_length("text") == 1), "lines")
+    order = KeyOrder(lines, ["file"], ["block", "line_id"])
     flips = "int(opens and not stays_open)"
     lines = order.scan(order.sliced(lines), totals={"n_flips": flips})
     lines = order.scan(lines, before={"settled": "if(opens = stays_open, int(opens) + n_flips, null)"})
     lines = lines.withColumn("continues", F.expr(f"(coalesce(settled, 0) + n_flips - {flips}) % 2 = 1"))
-    lines = order.scan(lines.where("continues or not is_blank"), totals={"_id": "int(not continues)"})
-    kept = ("_file", "_id", "block", "line_id", "text", "not (continues or opens) as is_whole")
-    return stage(lines.selectExpr(*kept), "lines")
+    lines = order.scan(lines.where("continues or not is_blank"), totals={"n_begun": "int(not continues)"})
+    kept = ("file", "n_begun - 1 as record_no", "block", "line_id", "text", "continues")
+    return stage(lines.selectExpr(*kept, "if(continues, stays_open, opens) as is_open"), "lines")

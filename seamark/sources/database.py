@@ -1,6 +1,9 @@
 """Tables in a relational database, over JDBC."""
 
+import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cache
 from tempfile import TemporaryDirectory
@@ -12,6 +15,9 @@ from pyspark.sql import functions as F
 
 from seamark.operators.shape import nan_to_null
 from seamark.sources import folders
+from seamark.sources.tables import stage
+
+logger = logging.getLogger(__name__)
 
 URL_SETTING = "spark.seamark.jdbc.url"
 BATCH_ROWS = 5000
@@ -43,29 +49,84 @@ class Database:
         """The result of a query that the database runs itself."""
         return self.spark.read.format("jdbc").options(url=self.url, query=sql).load()
 
-    def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Drop and create the table and insert the rows in batches, with NaN as null.
-
-        Each task commits on its own, so one that is retried after its commit doubles its rows. The table is therefore
-        counted afterwards, and sent again if the count is off.
+    def read(self, table: str, key: str) -> DataFrame:
+        """A whole table, read by several tasks that share the range of its key."""
+        low, high = self.query(f'select min("{key}") as low, max("{key}") as high from {table}').first()
+        bounds = {"partitionColumn": key, "lowerBound": low or 0, "upperBound": high or 0}
+        return self.spark.read.format("jdbc").options(**self._options(table), **bounds).load()
+
+    def has_table(self, table: str) -> bool:
+        """Whether the database has the table."""
+        with self._connection(table) as (connection, options):
+            return self._jdbc.JdbcUtils.tableExists(connection, options)
+
+    def drop_table(self, table: str) -> None:
+        """Drop the table if it is there."""
+        if self.has_table(table):
+            self._execute(table, f"drop table {table}")
+
+    def create_table(self, table: str, like: DataFrame, key: str, parent: tuple[str, str] | None = None) -> None:
+        """Create an empty table with a primary key. `parent` names a table and a column whose deletions cascade."""
+        columns = like.withColumn(key, F.coalesce(key, F.lit(0)))._jdf.schema()
+        dialect, no_overrides = self._dialect, self.spark._jvm.scala.Option.empty()
+        parts = [self._jdbc.JdbcUtils.schemaString(dialect, columns, True, no_overrides), f'primary key ("{key}")']
+        if parent:
+            parts.append('foreign key ("{1}") references {0} ("{1}") on delete cascade'.format(*parent))
+        self._execute(table, f"create table {table} ({', '.join(parts)})")
+
+    def add_missing(self, table: str, rows: DataFrame, key: str) -> None:
+        """Insert, in batches and with NaN as null, the rows whose primary key the table lacks.
+
+        Each task commits on its own, so one that is retried after its commit fails on the key. What is then still
+        missing is worked out anew and sent again.
         """
-        expected = rows.count()
-        options = {"url": self.url, "dbtable": table, "batchsize": BATCH_ROWS, "numPartitions": self.connections}
-        for _ in range(_ATTEMPTS):
-            self._storable(rows).write.format("jdbc").mode("overwrite").options(**options).save()
-            if self.query(f"select count(*) as n_rows from {table}").first()[0] == expected:
-                return
-        raise DatabaseError(f"{table} does not hold the {expected} rows that were sent")
+        storable = self._storable(rows, table)
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            missing = stage(storable.join(self.read(table, key), key, "left_anti"), "missing")
+            try:
+                return self._insert(table, missing)
+            except (Py4JJavaError, PySparkException) as error:
+                if not attempts_left:
+                    raise DatabaseError(f"{table} does not take the rows that were sent") from error
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        rows.write.format("jdbc").mode("append").options(**self._options(table), batchsize=BATCH_ROWS).save()
+
+    def _options(self, table: str) -> dict:
+        return {"url": self.url, "dbtable": table, "numPartitions": self.connections}
+
+    def _execute(self, table: str, sql: str) -> None:
+        with self._connection(table) as (connection, _), closing(connection.createStatement()) as statement:
+            statement.execute(sql)
+
+    @contextmanager
+    def _connection(self, table: str) -> Iterator[tuple]:
+        """A connection made the way Spark makes its own, so that it finds the same driver."""
+        options = self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": table}))
+        with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
+            yield connection, options
+
+    @property
+    def _jdbc(self):
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    @property
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def _storable(self, rows: DataFrame) -> DataFrame:
-        """Derby has no infinite numbers, so there they become null too."""
+    def _storable(self, rows: DataFrame, table: str) -> DataFrame:
+        """Derby has no infinite numbers, so there they become null too, which is reported."""
         if not self._is_derby:
             return nan_to_null(rows)
         numbers = [column for column, kind in rows.dtypes if kind == "double"]
+        infinite = rows.agg(F.lit(0), *(F.count_if(F.abs(column) == float("inf")) for column in numbers)).first()[1:]
+        for column, count in zip(numbers, infinite, strict=True):
+            if count:
+                logger.warning("%s.%s: %d infinite values are sent as null", table, column, count)
         return rows.withColumns({column: F.when(F.abs(column) < float("inf"), F.col(column)) for column in numbers})
 
 

@@ -1,13 +1,20 @@
 """Folders on whatever file system the cluster shares."""
 
 import posixpath
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_PROPERTY = "seamark.scratchFolder"
+_HEAD_BYTES = 64 * 1024
+
 
 def join(folder: str, *parts: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -20,7 +27,9 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A new run folder for intermediate tables, which is removed again when the application ends."""
+    """A new folder for intermediate tables, which goes at the end of its `scratch_scope`, or else of the application."""
+    if scope := spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY):
+        return join(scope, uuid.uuid4().hex)
     folder = new_run_folder(spark, "scratch")
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
@@ -28,12 +37,49 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this thread and its helpers write inside the block once it is left."""
+    context, folder = spark.sparkContext, new_run_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made in this run."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
+def head(spark: SparkSession, file_uri: str | None) -> bytes:
+    """The first kilobytes of a file as they are stored; none without a file."""
+    if file_uri is None:
+        return b""
+    file_system, location = _resolve(spark, unquote(file_uri))
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(_HEAD_BYTES))
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same to any other application."""
+    file_system, location = _resolve(spark, str(path))
+    return file_system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     file_system, location = _resolve(spark, folder)
@@ -42,6 +88,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob."""
+    file_system, location = _resolve(spark, join(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(folder)), pattern))
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _resolve(spark, path)

@@ -1,13 +1,17 @@
 """Parquet tables, kept as `<folder>/<name>.parquet`, so that one job's output folder is the next job's input."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seamark.session import for_each, tune
+from seamark.functions import sql_text
+from seamark.session import for_each
 from seamark.sources import folders
 
 
@@ -28,8 +32,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table. Giving the schema saves the job that would infer it."""
-    reader = tune(spark).read
-    return (reader if schema is None else reader.schema(schema)).parquet(table_path(folder, name))
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(table_path(folder, name))
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -50,6 +53,19 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, folders.new_scratch_folder(rows.sparkSession), purpose)
 
 
+def content_digest(tables: Mapping[str, DataFrame]) -> str:
+    """A name for what the tables hold, whatever the order of their rows and columns."""
+
+    def row_hashes(table: str, rows: DataFrame) -> DataFrame:
+        values = ", ".join(f"{column}, isnull({column})" for column in map(sql_text.name, sorted(rows.columns)))
+        layout = sql_text.literal(" ".join([table, *sorted(rows.columns)]))
+        return rows.selectExpr(f"cast(xxhash64({layout}, {values}) as decimal(28, 0)) as row_hash")
+
+    hashes = reduce(DataFrame.union, starmap(row_hashes, tables.items()))
+    count, total = hashes.selectExpr("count(*)", "sum(row_hash)").first()
+    return hashlib.sha256(f"{count} {total}".encode()).hexdigest()[:16]
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seamark.domain.audit_log import IS_ENTRY, IS_LIVE, LOG_ORDER, LOG_SCHEMA, last_entries
+from seamark.domain.audit_log import IS_ENTRY, IS_LIVE, LOG_ORDER, LOG_SCHEMA, last_entries, log_folders
 from seamark.domain.columns import ALERT, KEY, OPERATIONS
 from seamark.domain.requests import EDIT_ORDER, EDIT_SCHEMA, EDITS, FORM_FIELDS, as_requests
 from seamark.domain.store import FIELD_TYPES, LOG, STORED_TYPES, as_schema, read_stored
@@ -15,9 +15,11 @@ from seamark.functions.images import read_image
 from seamark.functions.text import clean
 from seamark.operators.changes import apply_changes, judge_requests, net_changes
 from seamark.operators.dedupe import last_per_key
+from seamark.operators.joins import lookup
 from seamark.operators.shape import union_all
+from seamark.sources.batches import rows_of_keys
 from seamark.sources.tables import empty_table, stage
-from seamark.streaming.job import StreamJob, kept
+from seamark.streaming.job import StreamJob
 
 
 class EditedOperations(StreamJob):
@@ -44,10 +46,10 @@ class EditedOperations(StreamJob):
         return self._keyed(self.arrivals(EDITS, EDIT_SCHEMA))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.requests.merge(batch_id, lambda: self._that_matter(batch)).select(KEY).distinct()
+        touched = self.requests.merge(batch_id, lambda: self._that_matter(batch))
 
         def changed_rows() -> DataFrame:
-            stored = self._stored().join(touched, KEY, "left_semi")
+            stored = rows_of_keys(self._stored(), touched, KEY)
             requests = self.requests.read(before=batch_id + 1, only=touched)
             judged = judge_requests(requests, stored, KEY, "edit_type", EDIT_ORDER, like=requests)
             changes = stage(net_changes(judged, KEY, EDIT_ORDER), "net_changes")
@@ -83,75 +85,94 @@ class AuditReplica(StreamJob):
         self.states = self.merged(OPERATIONS, schema, [KEY], _latest([KEY], LOG_ORDER))
 
     def stream(self) -> DataFrame:
-        return self.arrivals(LOG, LOG_SCHEMA).where(IS_ENTRY).drop("changed_by", "old_row")
+        return _log_arrivals(self).where(IS_ENTRY).drop("changed_by", "old_row")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        image = f"{read_image('new_row', self.fields)} as image"
-        states = last_entries(batch).selectExpr(KEY, *LOG_ORDER, f"{IS_LIVE} as is_live", image)
-        self.states.merge(batch_id, lambda: states.select("*", "image.*"))
+        self.states.merge(batch_id, lambda: self._last_states(batch))
 
     def result(self) -> DataFrame:
         return self.states.read().where("is_live").drop("is_live")
 
+    def _last_states(self, batch: DataFrame) -> DataFrame:
+        image = f"{read_image('new_row', self.fields)} as image"
+        return last_entries(batch).selectExpr(KEY, *LOG_ORDER, f"{IS_LIVE} as is_live", image).select("*", "image.*")
+
 
 class LiveDashboard(AuditReplica):
     """Keeps the number of operations and the latest alert per cleaned centre, from a replica of just those two fields.
 
-    A latest alert cannot be taken back by arithmetic when its operation moves, so the figures are counted anew after
-    each batch. Each set is written beside the earlier ones, so a reader never finds them half written.
+    A batch compares its operations before and after, and corrects the figures of the centres that they touch. Only a
+    latest alert cannot be taken back by arithmetic: when a centre loses that one, its operations are searched again.
     """
 
     fields = {"centre": "string", ALERT: "timestamp"}
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
-        self.figures = self.appended("figures", "centre string, n_operations bigint, last_alert timestamp")
+        schema = "centre string, n_operations bigint, last_alert timestamp, batch_id bigint"
+        self.figures = self.merged("figures", schema, ["centre"], _latest(["centre"], ["batch_id"]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        figures = F.sum("n_operations").alias("n_operations"), F.max("last_alert").alias("last_alert")
-        operations = super().result().selectExpr("centre", "1 as n_operations", f"{ALERT} as last_alert")
-        spellings = operations.groupBy("centre").agg(*figures)
-        centres = spellings.withColumn("centre", clean("centre")).groupBy("centre").agg(*figures)
-        self.figures.add(batch_id, lambda: centres)
+        arrived = self.states.merge(batch_id, lambda: self._last_states(batch).withColumn("centre", clean("centre")))
+        self.figures.merge(batch_id, lambda: self._corrected(arrived, batch_id).selectExpr("*", f"{batch_id}L batch_id"))
 
     def result(self) -> DataFrame:
-        return self.figures.read_batches(sorted(self.figures.batch_ids(), key=int)[-1:])
+        return self.figures.read().where("n_operations > 0").drop("batch_id")
+
+    def _corrected(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        before = self.states.read(before=batch_id, only=arrived)
+        after = last_per_key(before.unionByName(arrived), [KEY], LOG_ORDER)
+        terms = [
+            before.where("is_live").selectExpr("centre", "-1L as n_operations", f"{ALERT} as lost"),
+            after.where("is_live").selectExpr("centre", "1L as n_operations", f"{ALERT} as gained"),
+            self.figures.read(before=batch_id),
+        ]
+        centres = union_all(terms).groupBy(F.struct("centre").alias("place")).agg(
+            F.expr("sum(n_operations) as n_operations"),
+            F.expr("greatest(max(last_alert), max(gained)) as last_alert"),
+            F.expr("(max(lost) = max(last_alert) and (max(gained) >= max(lost)) is not true) is true as is_unsure"),
+            F.expr("any(batch_id is null) as is_touched"),
+        )
+        centres = stage(centres.where("is_touched"), "centres")
+        unsure = centres.where("is_unsure").drop("last_alert")
+        if not unsure.isEmpty():
+            operations = super().result().select(F.struct("centre").alias("place"), ALERT)
+            alerts = lookup(operations, unsure, ["place"], "left_semi").groupBy("place")
+            searched = unsure.join(alerts.agg(F.max(ALERT).alias("last_alert")), "place", "left")
+            centres = centres.where("not is_unsure").unionByName(searched)
+        return centres.select("place.centre", "n_operations", "last_alert")
 
 
 class HourlyChanges(StreamJob):
     """Counts log rows and distinct users per hour and action.
 
-    Spark's state holds a count per hour, action and user, and hands each batch the counts that changed. The figures
-    of just those hours are then summed up again.
+    Each batch adds its own counts per hour, action and user to a table, and sums up the hours that it touched again.
+    Spark holds no state, so there is no watermark, and a row may come however late.
     """
 
-    output_mode = "update"
-
-    _HOUR = ["hour_start", "audit_action"]
+    _HOUR = ["hour_no", "audit_action"]
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
-        counts, by_user = "hour_start timestamp, audit_action string, n_rows bigint", [*self._HOUR, "user_name"]
-        # Counts only ever grow, so of a key's rows from several batches the one that counts most is the latest.
-        self.users = self.merged("users", f"{counts}, user_name string", by_user, _latest(by_user, ["n_rows"]))
+        counts = "hour_no bigint, audit_action string, n_rows bigint"
+        self.users = self.merged("users", f"{counts}, user_name string", [*self._HOUR, "user_name"], self._per_user)
+        # Counts only ever grow, so of an hour's rows from several batches the one that counts most is the latest.
         self.hours = self.merged("hours", f"{counts}, n_users bigint", self._HOUR, _latest(self._HOUR, ["n_rows"]))
 
     def stream(self) -> DataFrame:
-        hour, user = utc.hour_start("changed_at").alias("hour_start"), F.lower("changed_by").alias("user_name")
-        return self.arrivals(LOG, LOG_SCHEMA).groupBy(hour, "audit_action", user).agg(F.count("*").alias("n_rows"))
+        hour, user = utc.hour_number("changed_at").alias("hour_no"), F.lower("changed_by").alias("user_name")
+        return _log_arrivals(self).select(hour, "audit_action", user, F.expr("1L as n_rows"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with kept(batch) as counts:
-            # Spark commits its state only when the batch is read to its end, even if the tables have it already.
-            counts.count()
-            touched = self.users.merge(batch_id, lambda: counts).select(self._HOUR).distinct()
-        users = self.users.read(before=batch_id + 1, only=touched)
+        users = self.users.read(before=batch_id + 1, only=self.users.merge(batch_id, lambda: self._per_user(batch)))
         figures = F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_users")
         self.hours.merge(batch_id, lambda: users.groupBy(self._HOUR).agg(*figures))
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        return self.hours.read().select(utc.hour_start(F.col("hour_no")).alias("hour_start"), "*").drop("hour_no")
+
+    def _per_user(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self._HOUR, "user_name").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,5 +195,11 @@ def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return HourlyChanges.run_afresh(spark, data_dir)
 
 
+def _log_arrivals(job: StreamJob) -> DataFrame:
+    """The rows of a store's log as they arrive, those that lie in its earlier versions included."""
+    stores = log_folders(job.spark, job.input_dir) or [job.input_dir]
+    return union_all(job.arrivals(LOG, LOG_SCHEMA, store_dir) for store_dir in stores)
+
+
 def _latest(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: last_per_key(rows, keys, order)

@@ -7,7 +7,7 @@ from seamark.domain.columns import KEY, LINE, OPERATIONS, PEOPLE, SOURCE_COLUMNS
 from seamark.domain.delivery import line_schema, raw_table
 from seamark.domain.schemas import FLAT
 from seamark.domain.store import as_schema
-from seamark.operators.joins import with_parent
+from seamark.operators.dedupe import last_per_key
 from seamark.operators.shape import union_all
 from seamark.operators.validation import check
 from seamark.plans.landing.files import LANDED, LANDED_SCHEMA, files_of, unreadable
@@ -29,11 +29,11 @@ class ValidatingJob(StreamJob):
         self.valid = self.appended("valid", no_rows.valid.schema)
         self.rejected = self.appended("rejected", no_rows.rows.drop("is_valid").schema)
 
-    def route(self, checked: DataFrame, batch_id: int) -> None:
-        """Append each checked row to its table."""
+    def route(self, checked: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Append each checked row to its table, and return the valid and the rejected ones as written."""
         with kept(checked) as rows:
-            self.valid.add(batch_id, lambda: rows.where("is_valid"))
-            self.rejected.add(batch_id, lambda: rows.where("not is_valid"))
+            valid = self.valid.add(batch_id, lambda: rows.where("is_valid"))
+            return valid, self.rejected.add(batch_id, lambda: rows.where("not is_valid"))
 
 
 class LandedVessels(ValidatingJob):
@@ -79,7 +79,8 @@ class ValidatedPeople(ValidatingJob):
 class UniqueOperations(ValidatingJob):
     """Keeps the valid operation lines, where an id must be unique over the whole stream, without a time limit.
 
-    A line whose id has been seen is rejected, and the earlier line with that id is moved to `withdrawn`.
+    A line whose id has been seen is rejected, and the earlier line with that id is moved to `withdrawn`. A batch finds
+    both in `seen`, which has each id once, with its line if that is valid, and is read only at the batch's own ids.
     """
 
     source = OPERATIONS
@@ -88,6 +89,8 @@ class UniqueOperations(ValidatingJob):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
         self.withdrawn = self.appended("withdrawn", f"{self.valid.schema.toDDL()}, reasons string")
+        seen_schema = f"{self.valid.schema.toDDL()}, batch_id bigint"
+        self.seen = self.merged("seen", seen_schema, [KEY], lambda rows: last_per_key(rows, [KEY], ["batch_id"]))
 
     def stream(self) -> DataFrame:
         return self.arrivals(raw_table(OPERATIONS), self.row_schema)
@@ -95,18 +98,16 @@ class UniqueOperations(ValidatingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         schema = FLAT[OPERATIONS]
         if batch_id > 0:
-            seen = union_all(table.read(without=batch_id).select(KEY) for table in (self.valid, self.rejected))
-            again = stage(with_parent(seen, batch.select(KEY).distinct(), KEY).distinct(), "ids_seen_before")
-            lost = self._current(without=batch_id).join(again, KEY, "left_semi")
+            again = stage(self.seen.read(before=batch_id, only=batch), "seen_before")
+            lost = again.where(f"{LINE} is not null")
             self.withdrawn.add(batch_id, lambda: lost.withColumn("reasons", F.lit(f"{KEY}:unique")))
             schema = schema.with_taken_keys(again)
-        self.route(check(batch, schema).rows, batch_id)
+        valid, rejected = self.route(check(batch, schema).rows, batch_id)
+        ids = union_all([valid, rejected.select(KEY).dropna().distinct()])
+        self.seen.merge(batch_id, lambda: ids.selectExpr("*", f"{batch_id}L as batch_id"))
 
     def result(self) -> DataFrame:
-        return self._current()
-
-    def _current(self, without: int | None = None) -> DataFrame:
-        return self.valid.read(without).join(self.withdrawn.read(without), LINE, "left_anti")
+        return self.seen.read().where(f"{LINE} is not null").drop("batch_id")
 
 
 def stream_landed_vessels(spark: SparkSession, data_dir: str) -> DataFrame:

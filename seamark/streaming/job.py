@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from seamark.session import tune
 from seamark.sources import folders
 from seamark.sources.batches import AppendedTable, MergedTable
 
@@ -19,10 +18,8 @@ _DEFAULT_BATCH_BYTES = 256 * 1024**3
 class StreamJob(ABC):
     """A stream from the tables in `input_dir` to tables in `output_dir`, where it also keeps its progress."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.input_dir = str(input_dir)
         self.output_dir = str(output_dir)
 
@@ -38,9 +35,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the output tables hold now."""
 
+    def step(self, batch: DataFrame, batch_id: int) -> None:
+        """`process` a batch and remove its intermediate tables."""
+        with folders.scratch_scope(self.spark):
+            self.process(batch, batch_id)
+
     def start(self, **trigger) -> StreamingQuery:
         """Go on from where the last run stopped, with one of Spark's triggers, such as `processingTime="1 minute"`."""
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process).trigger(**trigger)
+        writer = self.stream().writeStream.foreachBatch(self.step).trigger(**trigger)
         return writer.option("checkpointLocation", folders.join(self.output_dir, "progress")).start()
 
     def catch_up(self) -> DataFrame:
@@ -53,11 +55,11 @@ class StreamJob(ABC):
         """Process all files of the input into a new run folder."""
         return cls(spark, input_dir, folders.new_run_folder(spark, "stream")).catch_up()
 
-    def arrivals(self, table: str, schema: str) -> DataFrame:
+    def arrivals(self, table: str, schema: str, folder: str | None = None) -> DataFrame:
         """An input table as a stream of its files. The braces let the table be a folder or one single file."""
         batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
         reader = self.spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
-        return reader.parquet(folders.join(self.input_dir, f"{{{table}.parquet}}"))
+        return reader.parquet(folders.join(folder or self.input_dir, f"{{{table}.parquet}}"))
 
     def appended(self, name: str, schema: StructType | str) -> AppendedTable:
         """An output table to which each batch adds rows."""

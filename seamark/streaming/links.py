@@ -13,7 +13,6 @@ from seamark.operators.dimensions import LABEL_KEY, LABEL_SCHEMA, labels_of, new
 from seamark.operators.joins import lookup, with_parent, without_parent
 from seamark.operators.shape import union_all
 from seamark.session import together
-from seamark.sources.batches import INITIAL
 from seamark.streaming.job import StreamJob, kept
 
 
@@ -21,7 +20,8 @@ class LinkedPeople(StreamJob):
     """Links people lines to operation lines across two streams, however late either side comes.
 
     Spark's own join of two streams would need a watermark, which drops late rows, and would keep a busy operation's
-    lines in one task. Here a line goes to `linked` once its operation has arrived, and until then to `held`.
+    lines in one task. Here a line goes to `linked` once its operation has arrived, and until then to `held`, where a
+    note of its release cancels it. Both `parents` and `held` are read only at the ids of the batch.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
@@ -29,7 +29,7 @@ class LinkedPeople(StreamJob):
         parent_schema = f"{KEY} bigint, parent_line_no bigint, centre string"
         self.parents = self.merged("parents", parent_schema, [KEY], _first_parent)
         self.linked = self.appended("linked", line_schema(PEOPLE))
-        self.held = self.appended("held", line_schema(PEOPLE))
+        self.held = self.merged("held", f"{line_schema(PEOPLE)}, is_released boolean", [KEY, LINE], _unreleased)
 
     def stream(self) -> DataFrame:
         people, operations = (self.arrivals(raw_table(source), line_schema(source)) for source in (PEOPLE, OPERATIONS))
@@ -41,19 +41,18 @@ class LinkedPeople(StreamJob):
             people = lines.where("parent_line_no is null").drop("parent_line_no", "centre")
             operations = lines.where("parent_line_no is not null").select(KEY, "parent_line_no", "centre")
             arrived = self.parents.merge(batch_id, lambda: _first_parent(operations))
-            earlier = self.parents.read(before=batch_id, only=lines.select(KEY).distinct())
+            earlier = self.parents.read(before=batch_id, only=lines)
             newcomers = arrived.join(earlier, KEY, "left_anti")
             known = earlier.select(KEY).union(arrived.select(KEY))
+            released = self.held.read(before=batch_id, only=newcomers).withColumn("is_released", F.lit(True))
 
             def linked() -> DataFrame:
-                released = with_parent(self.held.read(without=batch_id), newcomers, KEY)
-                return with_parent(people, known, KEY).unionByName(released)
+                return union_all([with_parent(people, known, KEY), released])
 
-            together(
-                self.spark,
-                lambda: self.linked.add(batch_id, linked),
-                lambda: self.held.add(batch_id, lambda: without_parent(people, known, KEY)),
-            )
+            def held() -> DataFrame:
+                return without_parent(people, known, KEY).withColumn("is_released", F.lit(False)).unionByName(released)
+
+            together(self.spark, lambda: self.linked.add(batch_id, linked), lambda: self.held.merge(batch_id, held))
 
     def result(self) -> DataFrame:
         parents = self.parents.read()
@@ -67,12 +66,13 @@ class VesselDimensions(StreamJob):
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
-        self.labels = self.appended(LABELS, LABEL_SCHEMA)
+        self.labels = self.merged(LABELS, f"{LABEL_SCHEMA}, is_new boolean", LABEL_KEY, lambda rows: rows)
         usage_schema = "dim_name string, libelle string, n_lines bigint"
         self.usage = self.merged("label_usage", usage_schema, LABEL_KEY, _sum_lines)
 
     def start(self, **trigger) -> StreamingQuery:
-        self.labels.add(INITIAL, lambda: read_labels(self.spark, self.input_dir, DIMENSIONS[VESSELS]))
+        initial = read_labels(self.spark, self.input_dir, DIMENSIONS[VESSELS])
+        self.labels.start_from(lambda: initial.withColumn("is_new", F.lit(False)))
         return super().start(**trigger)
 
     def stream(self) -> DataFrame:
@@ -81,12 +81,10 @@ class VesselDimensions(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         labels = labels_of(batch, DIMENSIONS[VESSELS]).withColumn("n_lines", F.lit(1))
         used = self.usage.merge(batch_id, lambda: _sum_lines(labels))
-        self.labels.add(batch_id, lambda: new_labels(used, self.labels.read()))
+        self.labels.merge(batch_id, lambda: new_labels(used, self.labels.read()).withColumn("is_new", F.lit(True)))
 
     def result(self) -> DataFrame:
-        initial = self.labels.read_batches([INITIAL]).withColumn("is_new", F.lit(False))
-        labels = initial.unionByName(self.labels.read(without=INITIAL).withColumn("is_new", F.lit(True)))
-        counted = labels.join(self.usage.read(), LABEL_KEY, "left")
+        counted = self.labels.read().join(self.usage.read(), LABEL_KEY, "left")
         return counted.selectExpr(*LABEL_KEY, "dim_id", "is_new", "coalesce(n_lines, 0) as n_lines")
 
 
@@ -104,5 +102,10 @@ def _first_parent(parents: DataFrame) -> DataFrame:
     return first_per_key(parents, [KEY], ["parent_line_no"])
 
 
+def _unreleased(held: DataFrame) -> DataFrame:
+    """A line and the note of its release vanish together. A note stays as long as its line lies in another part."""
+    return first_per_key(held, [KEY, LINE], ["is_released"], F.count("*").alias("n")).where("n = 1").drop("n")
+
+
 def _sum_lines(usage: DataFrame) -> DataFrame:
     return usage.groupBy(LABEL_KEY).agg(F.sum("n_lines").alias("n_lines"))

@@ -1,10 +1,12 @@
 """Stopping a job the way a crash would."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from seamark.sources import folders
+from seamark.sources.batches import AppendedTable
 
 
 class Stopped(Exception):
@@ -14,13 +16,21 @@ class Stopped(Exception):
 @contextmanager
 def stopping_before_finishing(table: str):
     """Stop the job inside the block when the table's files are there but it is not yet noted as finished."""
-    touch = folders.touch
+    touch, add = folders.touch, AppendedTable.add
 
     def touch_or_stop(spark, path):
         if f"/{table}.parquet/" in path:
             raise Stopped
         touch(spark, path)
 
+    def add_or_stop(batches, batch_id, build):
+        written = add(batches, batch_id, build)
+        if batches.path.endswith(f"/{table}.parquet"):
+            Path(batches.path, f"batch={batch_id}", "_SUCCESS").unlink()
+            raise Stopped
+        return written
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(folders, "touch", touch_or_stop)
+        patch.setattr(AppendedTable, "add", add_or_stop)
         yield

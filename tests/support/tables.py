@@ -74,6 +74,20 @@ def tuples_of(table: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(table)), key=lambda row: [(v is not None, v) for v in row])
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of a query gave when it was collected."""
+
+    def scanned(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return scanned(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(scanned(node.children().apply(child)) for child in range(node.children().size()))
+
+    return scanned(collected._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows the same number of times, in any order of rows and columns."""
     found, wanted = (Counter(_comparable(row) for row in rows_of(table)) for table in (actual, expected))

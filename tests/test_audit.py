@@ -82,3 +82,9 @@ def test_compaction_loses_no_row_and_no_later_state(small, tmp_path):
 def test_rolling_forward_twice_changes_nothing(small):
     once = replay.roll_forward(small.run(read_stored), small.run(read_log), replay.STORE_COPIED_AT)
     assert_same_rows(replay.roll_forward(once.drop("audit_id"), small.run(read_log), replay.STORE_COPIED_AT), once)
+
+
+def test_restored_rows_are_written_like_the_stored_table(small, tmp_path):
+    recovered = replay.restore(small.run(read_log), tmp_path)
+    written = read_table(small.spark, tmp_path, "operations")
+    assert written.dtypes == small.run(read_stored).dtypes and written.count() == recovered.count() > 0

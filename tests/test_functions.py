@@ -1,6 +1,5 @@
 import json
 import random
-import threading
 import unicodedata
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from seamark.functions import utc
 from seamark.functions.images import is_json_object, read_image, write_image
 from seamark.functions.parsing import read_as
-from seamark.functions.sql_text import literal, name
-from seamark.functions.text import clean_text_columns, fold, reading_on_if_stalled
+from seamark.functions.sql_text import literal, name, unfused
+from seamark.functions.text import clean_text_columns, fold
+from seamark.operators.shape import where_computed
 from tests.support.rough_tables import ODD_TEXTS
 from tests.support.tables import frame, rows_of, tuples_of
 
@@ -59,20 +59,17 @@ def test_cleaning_drops_markers_before_and_after_folding_and_leaves_other_types(
     assert tuples_of(clean_text_columns(rows)) == list(enumerate([None, "na", None, None, "none", None, "e"]))
 
 
-def test_input_is_read_ahead_only_while_the_output_is_stalled():
-    third_was_read = threading.Event()
+def test_an_unfused_expression_keeps_its_projection_out_of_whole_stage_code(spark):
+    def is_fused(expression):
+        plan = spark.range(3).selectExpr(expression)._jdf.queryExecution().executedPlan()
+        return plan.toString().startswith("*(1) Project")
 
-    def source():
-        yield from (1, 2)
-        third_was_read.set()
-        yield from (3, 4)
+    assert is_fused("id + 1") and not is_fused(unfused("id + 1"))
 
-    patient = reading_on_if_stalled(source())
-    assert [next(patient), next(patient)] == [1, 2] and not third_was_read.is_set()
-    patient.close()
-    impatient = reading_on_if_stalled(source(), patience=0.01)
-    assert next(impatient) == 1 and third_was_read.wait(10)
-    assert list(impatient) == [2, 3, 4]
+
+def test_a_filter_on_a_costly_column_does_not_compute_it_again(spark):
+    rows = where_computed(spark.range(3).selectExpr("sha2(string(id), 256) as costly"), "costly > '6'")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("sha2(") == 1 and rows.count() == 2
 
 
 @pytest.mark.parametrize(
@@ -106,7 +103,8 @@ def test_text_is_read_strictly(strained, kind, readable, unreadable):
 
 def test_calendar_parts_are_those_of_utc_in_any_session(strained):
     rows = frame(strained, "at timestamp", [(datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=UTC),)])
-    parts = rows.select(utc.day("at"), utc.year("at"), utc.hour_start("at"), F.expr(utc.clock_text("at")))
+    hour = utc.hour_start(utc.hour_number("at"))
+    parts = rows.select(utc.day("at"), utc.year("at"), hour, F.expr(utc.clock_text("at")))
     last_hour = datetime(1969, 12, 31, 23, tzinfo=UTC)
     assert tuples_of(parts) == [(last_hour.date(), 1969, last_hour, "1969-12-31 23:59:59")]
     with pytest.raises(ValueError, match="no time zone"):

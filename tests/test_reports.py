@@ -2,10 +2,13 @@ import csv
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
+from seamark.domain.audit_log import read_log
 from seamark.domain.columns import OPERATIONS, SOURCES
-from seamark.domain.store import LOG, read_stored
+from seamark.domain.store import LOG, read_store, read_stored
 from seamark.plans.reports import analysis, dashboard, duckdb_sql, export
+from seamark.sources.database import Database, trial_database_url
 from tests.support.cases import stated_in
 from tests.support.tables import assert_same_rows, frame, put_table, rows_of, tuples_of
 
@@ -25,6 +28,7 @@ from tests.support.tables import assert_same_rows, frame, put_table, rows_of, tu
     analysis.peak_concurrent_operations,
     export.export_store_csv,
     export.publish_to_database,
+    export.publish_audit_log,
 )
 def test_result(assert_matches_everywhere, query, sql):
     assert_matches_everywhere(query, sql)
@@ -75,3 +79,21 @@ def test_an_export_replaces_the_last_and_holds_one_record_per_row(small, rough,
             assert header == rough.arrow(table).column_names
             n_records += len(records)
         assert n_records == rough.arrow(table).num_rows
+
+
+def test_a_few_picker_labels_reach_the_scan_as_their_ids(small, capsys):
+    labels = frame(small.spark, "picker_label string", [("7 | NaT | a | b",), ("9 | NaT | a | b",)])
+    dashboard.fetch_by_label(labels, small.run(read_stored)).explain("formatted")
+    assert "In(operation_id, [7,9])" in capsys.readouterr().out
+
+
+def test_the_published_log_survives_new_tables_whose_keys_cascade(small, tmp_path):
+    database, log = Database(small.spark, trial_database_url(small.spark, "keys")), small.run(read_log)
+    # A row with an action that is made up for the test.
+    unknown = log.limit(1).withColumns({"audit_id": F.lit(-1), "audit_action": F.lit("MERGE")})
+    for _ in range(2):
+        assert tuples_of(export.publish_log(log.union(unknown), database, tmp_path).select("audit_id")) == [(-1,)]
+        export.publish(small.run(read_store), database)
+    assert_same_rows(database.read(LOG, "audit_id"), log)
+    database._execute(OPERATIONS, f"delete from {OPERATIONS}")
+    assert database.read("flotteurs", "flotteur_id").isEmpty()

@@ -2,15 +2,16 @@ import time
 
 import pytest
 
-from seamark.session import TUNING, for_each, shared, together, tune
+from seamark.session import for_each, shared, together
+from seamark.sources.tables import read_table
 
 
-def test_tuning_fills_in_settings_but_overrides_none(spark):
-    session, (chosen, *others) = spark.newSession(), TUNING
-    session.conf.set(chosen, "7")
-    tune(session)
-    assert session.conf.get(chosen) == "7"
-    assert all(session.conf.get(setting) == TUNING[setting] for setting in others)
+def test_reading_a_table_leaves_the_callers_settings_alone(small):
+    session = small.spark.newSession()
+    session.conf.unset("spark.sql.parquet.outputTimestampType")
+    before = session.conf.getAll
+    read_table(session, small.folder, "operations").count()
+    assert session.conf.getAll == before
 
 
 def test_a_failing_step_is_raised_only_once_the_others_have_ended(spark):

@@ -10,11 +10,11 @@ from seamark.domain.delivery import MissingSource, read_source
 from seamark.operators.sizing import MIN_SLICE_SETTING
 from seamark.sources import folders
 from seamark.sources.batches import AppendedTable, MergedTable
-from seamark.sources.csv_files import WHOLE_FILE_SETTING, read_csv_as_text, write_csv
+from seamark.sources.csv_files import UnreadableCsv, read_csv_as_text, write_csv
 from seamark.sources.database import Database, DatabaseError, trial_database_url
 from seamark.sources.resumable import ResumableOutput
 from tests.support.rough_tables import ODD_TEXTS
-from tests.support.tables import assert_same_rows, frame, rows_of, tuples_of
+from tests.support.tables import assert_same_rows, frame, rows_of, rows_scanned, tuples_of
 
 
 def jumble(chance: random.Random) -> str:
@@ -32,7 +32,7 @@ def test_csv_keeps_every_value(strained, tmp_path):
     assert_same_rows(write_csv(rows, str(tmp_path / "rows.csv")), rows)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_csv_records_are_numbered_by_file_name_and_place(spark, tmp_path, line_end):
     texts = [f'{number}, "quoted"\nback\\slash ' for number in range(60)]
     for file_name, part in {"a.csv": texts[:5], "b.csv": texts[5:50], "c.csv": [], "d.csv": texts[50:]}.items():
@@ -42,10 +42,9 @@ def test_csv_records_are_numbered_by_file_name_and_place(spark, tmp_path, line_e
     assert tuples_of(records) == list(enumerate(texts, start=1))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_a_large_csv_file_is_read_by_many_tasks_despite_quoted_line_breaks(spark, tmp_path, line_end):
     session = spark.newSession()
-    session.conf.set(WHOLE_FILE_SETTING, "1000")
     session.conf.set(MIN_SLICE_SETTING, "50")
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     chance = random.Random(8)
@@ -59,6 +58,36 @@ def test_a_large_csv_file_is_read_by_many_tasks_despite_quoted_line_breaks(spark
     assert found == [(number, *record) for number, record in enumerate(expected, start=1)]
 
 
+def test_line_ends_may_be_mixed_and_the_first_of_a_repeated_name_counts(spark, tmp_path):
+    (tmp_path / "a b.csv").write_bytes(b'\ra,b,a\r\n1,"x\ry",9\n\n2\r3,"\r\n\n"\r\r\n4,')
+    found = read_csv_as_text(spark, str(tmp_path / "a b.csv"), "line_no")
+    assert found.columns == ["line_no", "a", "b"]
+    assert tuples_of(found) == [(1, "1", "x\ry"), (2, "2", None), (3, "3", "\r\n\n"), (4, "4", None)]
+
+
+# Files that are broken on purpose.
+@pytest.mark.parametrize(
+    ("text", "problem"),
+    [
+        ('a,b\n1,2\n3,"cut off\n4,5\n', "record 2 of .* leaves a quote open"),
+        ('a,b\n"1"x,2\n', "record 1 of .* has text after a closing quote"),
+        ("a,b\n1,2\n1,2,3\n", "record 2 of .* has more fields than the header"),
+        ('a,b\n1,"' + "long\n" * 30 + '"\n', "record 1 of .* is too long"),
+        ("\n\n", "no header"),
+    ],
+    ids=["open quote", "text after quote", "extra field", "runaway record", "blank"],
+)
+def test_a_broken_file_is_reported_with_the_record_at_fault(spark, tmp_path, text, problem):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(UnreadableCsv, match=problem):
+        read_csv_as_text(spark, str(tmp_path), "line_no", max_record_bytes=100)
+
+
+def test_the_text_of_an_unreadable_id_is_kept(spark, tmp_path):
+    (tmp_path / "operations.csv").write_text(f"operation_id\nabc\n{2**63 - 1}\n")
+    assert tuples_of(read_source(spark, tmp_path, OPERATIONS)) == [(1, None, "abc"), (2, 2**63 - 1, None)]
+
+
 def test_a_source_is_found_under_its_other_names_and_gets_todays_columns(spark, tmp_path):
     (tmp_path / "operations_validated.csv").write_text("cross_m999,date_operation,operation_id\nEst,2024-01-01,7.0\n")
     (tmp_path / "operations_stats.csv").write_text("date,nombre_personnes_decedees_naturellement_sans_clandestins\n")
@@ -108,15 +137,24 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     assert tuples_of(table.read()) == [(0,), (1,), (9,)]
 
 
-def test_a_merged_table_reads_the_same_across_snapshots(spark, tmp_path):
+def test_a_merged_table_reads_the_same_across_merges(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], add_up, snapshot_every=2)
+    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], add_up, fan_in=2)
     for batch_id in (0, 1, 2, 2, 3, 4):
         table.merge(batch_id, lambda: frame(spark, "id bigint, n bigint", [(batch_id, 1), (9, 1)]))
     assert tuples_of(table.read()) == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 1), (9, 5)]
-    assert tuples_of(table.read(before=3, only=spark.range(2, 10))) == [(2, 1), (9, 3)]
+    assert tuples_of(table.read(before=4, only=spark.range(2, 10))) == [(2, 1), (3, 1), (9, 4)]
+
+
+def test_a_lookup_in_a_merged_table_reads_one_page_of_a_long_history(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id bigint", ["id"], lambda rows: rows.distinct(), fan_in=6)
+    for batch_id in range(36):
+        table.merge(batch_id, lambda: spark.range(batch_id, 360_000, 36, 1))
+    table.merge(36, lambda: spark.range(0))
+    found = table.read(before=36, only=spark.range(123_456, 123_457))
+    assert found.collect() == [(123_456,)] and rows_scanned(found) <= 2000
 
 
 @pytest.mark.parametrize("url", [None, "jdbc:nothing:here", "jdbc:derby:memory:never_created"])
@@ -126,12 +164,18 @@ def test_a_missing_or_wrong_database_fails_before_any_work(spark, url):
         Database(spark, url)
 
 
-def test_a_table_is_replaced_with_text_uncut_and_sent_again_if_a_task_doubled_its_rows(spark, monkeypatch):
+def test_rows_arrive_uncut_and_once_though_a_task_fails_after_its_commit(spark, monkeypatch, caplog):
     database = Database(spark, trial_database_url(spark, "replacing"))
-    rows = frame(spark, "text string, number double", [("é" * 70_000, float("nan")), (None, 1.5)])
-    database.replace_table("notes", rows.limit(1))
-
-    storable, attempts = Database._storable, iter([rows.union(rows), rows])
-    monkeypatch.setattr(Database, "_storable", lambda self, _: storable(self, next(attempts)))
-    database.replace_table("notes", rows)
-    assert tuples_of(database.query("select * from notes")) == [(None, 1.5), ("é" * 70_000, None)]
+    values = [(1, "é" * 70_000, float("nan")), (2, None, 1.5), (3, "", float("inf"))]
+    rows, insert = frame(spark, "id bigint, text string, number double", values), Database._insert
+
+    def insert_a_part_twice(self, table, missing):
+        monkeypatch.undo()
+        for _ in range(2):
+            insert(self, table, missing.where("id = 1"))
+
+    database.create_table("notes", rows, "id")
+    monkeypatch.setattr(Database, "_insert", insert_a_part_twice)
+    database.add_missing("notes", rows, "id")
+    assert tuples_of(database.read("notes", "id")) == [(1, "é" * 70_000, None), (2, None, 1.5), (3, "", None)]
+    assert "notes.number: 1 infinite values" in caplog.text

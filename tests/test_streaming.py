@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from seamark.sources import folders
+from seamark.sources.tables import stage
 from seamark.streaming import changes, deliveries, duckdb_sql, links
 from seamark.streaming.job import BATCH_BYTES_SETTING
 from tests.support.cases import stated_in
@@ -100,3 +102,24 @@ def test_a_label_keeps_its_id_and_new_ids_are_unique(in_pieces, rough):
     assert ids(midway).items() < ids(final).items() and len(ids(final)) == len(final)
     expected = rows_of(rough.sql(duckdb_sql.STREAM_DIMENSION_UPSERT))
     assert_same_rows(*([row | {"dim_id": 0} if row["is_new"] else row for row in rows] for rows in (final, expected)))
+
+
+def test_a_long_stream_leaves_no_state_no_scratch_and_few_folders(spark, small, tmp_path):
+    session, log, inbox = spark.newSession(), small.arrow("audit_operations"), tmp_path / "audit_operations.parquet"
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    inbox.mkdir()
+    for piece in range(34):
+        pq.write_table(log.take(list(range(piece, log.num_rows, 34))), inbox / f"piece-{piece}.parquet")
+
+    class Staging(changes.HourlyChanges):
+        scratch = []
+
+        def process(self, batch, batch_id):
+            self.scratch += (batch := stage(batch, "batch")).inputFiles()
+            super().process(batch, batch_id)
+
+    assert_same_rows(Staging(session, tmp_path, tmp_path / "out").catch_up(), small.sql(duckdb_sql.STREAM_HOURLY_CHANGES))
+    assert len(Staging.scratch) >= 34 and not any(folders.exists(spark, file) for file in Staging.scratch)
+    assert not (tmp_path / "out" / "progress" / "state").exists()
+    assert all(len(list(parts.iterdir())) <= 12 for parts in (tmp_path / "out").glob("*/parts"))

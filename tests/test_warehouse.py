@@ -1,10 +1,12 @@
+import re
+
 import pyarrow.csv
 
 from seamark.domain.columns import OPERATIONS, SOURCES, STATS, VESSELS
-from seamark.domain.delivery import line_schema
+from seamark.domain.delivery import line_schema, read_delivery, read_source
 from seamark.domain.dimensions import DIMENSIONS
 from seamark.operators.dimensions import LABEL_SCHEMA, encode_labels
-from seamark.plans.warehouse import dimensions, duckdb_sql, load
+from seamark.plans.warehouse import dimensions, duckdb_sql, facts, history, load
 from seamark.sources.resumable import ResumableOutput
 from tests.support.cases import stated_in
 from tests.support.stops import stopping_before_finishing
@@ -23,6 +25,7 @@ from tests.support.tables import Tables, assert_same_rows, frame, put_table, row
     load.star_fact_resultats_humain,
     load.star_fact_operations_stats,
     load.star_refused_lines,
+    history.star_dimension_attributes,
 )
 def test_result(assert_matches_everywhere, query, sql):
     assert_matches_everywhere(query, sql)
@@ -35,8 +38,8 @@ def test_a_load_from_csv_survives_a_crash_and_a_rerun_with_every_id_in_place(sma
         pyarrow.csv.write_csv(small.arrow(f"raw_{source}").drop_columns("line_no"), delivery / f"{source}.csv")
 
     with stopping_before_finishing(f"fact_{VESSELS}"):
-        load.load_warehouse(spark, delivery, warehouse.folder, "january")
-    counts = rows_of(load.load_warehouse(spark, delivery, warehouse.folder, "january"))
+        load.load_warehouse(spark, delivery, warehouse.folder)
+    counts = rows_of(load.load_warehouse(spark, delivery, warehouse.folder))
     assert_same_rows(counts, small.sql(duckdb_sql.STAR_LOAD))
     written = {row["table_name"]: warehouse.rows(row["table_name"]) for row in counts}
 
@@ -51,11 +54,33 @@ def test_a_load_from_csv_survives_a_crash_and_a_rerun_with_every_id_in_place(sma
         for name in DIMENSIONS[source]:
             assert ids(f"fact_{source}", f"{name}_id") <= ids(f"dim_{name}", f"{name}_id") | {None}
 
-    load.load_warehouse(spark, delivery, warehouse.folder, "again")
+    load.load_warehouse(spark, delivery, warehouse.folder)
     for table, rows in written.items():
         assert_same_rows(warehouse.rows(table), rows)
 
 
+def test_deliveries_add_up_while_earlier_rows_stay_and_a_repeat_adds_nothing(small, tmp_path):
+    lines = small.run(read_delivery)
+
+    def append(remainder):
+        half = {source: rows.where(f"pmod(hash(operation_id), 2) = {remainder}") for source, rows in lines.items()}
+        return {name: rows_of(rows) for name, rows in load.WarehouseLoad(half, tmp_path).run().items()}
+
+    first, both, again = append(0), append(1), append(0)
+    expected = {row["table_name"]: row["n_rows"] for row in rows_of(small.sql(duckdb_sql.STAR_LOAD))}
+    for name, rows in both.items():
+        assert all(row in rows for row in first[name]) and (name.startswith("dim_") or len(rows) == expected[name])
+        assert_same_rows(again[name], rows)
+    assert len({row["flotteur_id"] for row in both[f"fact_{VESSELS}"]}) == expected[f"fact_{VESSELS}"]
+
+
+def test_a_line_is_parsed_once_and_never_shuffled_by_its_number(rough):
+    lines = rough.run(read_source, source=OPERATIONS)
+    judged = facts.judge_lines(lines, OPERATIONS, None, lines.limit(0))._jdf.queryExecution()
+    assert not re.search(r"partitioning\(line_no", judged.executedPlan().toString())
+    assert judged.optimizedPlan().collectLeaves().size() == 2
+
+
 def test_later_deliveries_add_labels_above_the_ids_given_so_far(spark, tmp_path):
     initial = frame(spark, LABEL_SCHEMA, [(7, "type_flotteur", "Kayak", False), (-4, "pavillon", "Français", True)])
 
