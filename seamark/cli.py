@@ -7,14 +7,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seamark.domain.audit_log import read_log
 from seamark.domain.requests import read_requests
 from seamark.domain.store import read_store
 from seamark.operators.shape import row_counts
 from seamark.plans.audit import activity, checks, replay
 from seamark.plans.edits import edit_log
-from seamark.plans.flat import load, merge, normalize, validate
+from seamark.plans.flat import load, merge, normalize, repairs, validate
 from seamark.plans.insights import incidents, predictions, wording
-from seamark.plans.landing import ingest, records
+from seamark.plans.landing import daily_load, ingest, records
 from seamark.plans.landing.files import read_landed
 from seamark.plans.quality import consistency, integrity, profile
 from seamark.plans.reports import analysis, dashboard, export
@@ -75,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
         "put each day's download of each source in the raw area",
         lambda spark, o: ingest.ingest(read_landed(spark, o.landing_dir), o.raw_dir),
     )
+    add(
+        "load-days raw_dir store_dir",
+        "load the days of the raw area that the store does not have yet",
+        lambda spark, o: row_counts(spark, daily_load.DailyLoad(spark, o.raw_dir, o.store_dir).catch_up()),
+    )
     add(
         "convert landing_dir output_dir",
         "convert all landed CSV files to Parquet",
@@ -90,6 +96,12 @@ def _parser() -> argparse.ArgumentParser:
         "split a delivery into valid and rejected lines",
         lambda spark, o: validate.validate(spark, o.delivery_dir, o.output_dir),
     )
+    add(
+        "validate-csv delivery_dir output_dir",
+        "write validated lines, rejected lines and reasons as CSV, to be loaded or repaired",
+        lambda spark, o: validate.validate_to_csv(spark, o.delivery_dir, o.output_dir),
+    )
+    add("repair repaired_dir store_dir", "check repaired rejects again and add the valid ones to the store", _repair)
     add(
         "load delivery_dir store_dir --run-id",
         "validate a delivery and replace the store's tables with it",
@@ -106,9 +118,9 @@ def _parser() -> argparse.ArgumentParser:
         _merge,
     )
     add(
-        "warehouse delivery_dir warehouse_dir --run-id",
-        "load a delivery into the star schema",
-        lambda spark, o: load_warehouse(spark, o.delivery_dir, o.warehouse_dir, o.run_id),
+        "warehouse delivery_dir warehouse_dir",
+        "append a delivery to the star schema; sending it again adds nothing",
+        lambda spark, o: load_warehouse(spark, o.delivery_dir, o.warehouse_dir),
     )
     add("edit requests_dir store_dir new_store_dir --run-id", "write a new store with the form requests applied", _edit)
     add(
@@ -117,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
         lambda spark, o: row_counts(spark, export.export_csv(spark, o.store_dir, o.export_dir)),
     )
     add("publish store_dir", f"replace the store's tables in the database named by {URL_SETTING}", _publish)
+    add("publish-log store_dir report_dir", "append to that database the log rows that it lacks", _publish_log)
     add("report report data_dir --output-dir", "run a report or check on a delivery or a store", _report)
     add("stream stream input_dir output_dir --every", "keep tables current as files arrive", _stream)
     return parser
@@ -147,6 +160,17 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return export.publish(read_store(spark, options.store_dir), database)
 
 
+def _publish_log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    database = Database(spark, spark.conf.get(URL_SETTING, None))
+    export.publish_log(read_log(spark, options.store_dir), database, options.report_dir)
+    return export.published_log_figures(database)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    repairs.merge_repairs(spark, options.repaired_dir, options.store_dir)
+    return row_counts(spark, read_store(spark, options.store_dir))
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     result = REPORTS[options.report](spark, options.data_dir)
     return write_table(result, options.output_dir, options.report) if options.output_dir else result

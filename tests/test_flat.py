@@ -1,3 +1,4 @@
+import csv
 import json
 import shutil
 from pathlib import Path
@@ -6,13 +7,14 @@ import pytest
 
 from seamark.domain.audit_log import read_log
 from seamark.domain.columns import OPERATIONS, PEOPLE, SOURCES, STATS, VESSELS
-from seamark.domain.delivery import MissingSource, read_source
+from seamark.domain.delivery import MissingSource, UnreadableSource, read_source, try_each_source
 from seamark.domain.duckdb_sql import loaded
-from seamark.domain.store import ROW_IDS, read_stored
+from seamark.domain.store import ROW_IDS, UnfinishedStore, read_stored
 from seamark.plans.audit.replay import replay
-from seamark.plans.flat import duckdb_sql, load, merge, normalize, validate
+from seamark.plans.flat import duckdb_sql, load, merge, normalize, repairs, validate
+from seamark.plans.warehouse.load import WarehouseLoad
 from seamark.sources.resumable import ResumableOutput
-from seamark.sources.tables import read_table
+from seamark.sources.tables import read_table, write_table
 from tests.support.cases import stated_in
 from tests.support.stops import stopping_before_finishing
 from tests.support.tables import assert_same_rows, rows_of, tuples_of
@@ -59,6 +61,8 @@ def test_a_load_that_crashed_resumes_to_the_tables_of_a_whole_run_and_a_reload_k
     spark, store = small.spark, tmp_path / "store"
     with stopping_before_finishing(f"store/{PEOPLE}"):
         load.load_store(spark, small.folder, store, load_id="january", user="Night Shift")
+    with pytest.raises(UnfinishedStore):
+        read_stored(spark, store)
     operation_files = set((store / "operations.parquet").iterdir())
     load.load_store(spark, small.folder, store, load_id="january")
 
@@ -105,6 +109,57 @@ def test_normalizing_goes_on_past_missing_sources(spark, partial_delivery, tmp_p
     assert list(normalize.normalize(spark, partial_delivery, tmp_path / "out")) == [OPERATIONS, PEOPLE]
 
 
+def test_a_partly_normalized_delivery_is_refused_like_the_delivery_itself(spark, partial_delivery, tmp_path):
+    normalize.normalize(spark, partial_delivery, tmp_path / "out")
+    problems = tuples_of(read_table(spark, tmp_path / "out", "input_problems"))
+    assert problems == [(VESSELS, "unreadable", None), (STATS, "missing", None)]
+    with pytest.raises(UnreadableSource):
+        load.flat_load(spark, tmp_path / "out")
+
+
+def test_a_failed_write_is_not_taken_for_bad_input(small, tmp_path):
+    (tmp_path / "a file").touch()
+    with pytest.raises(Exception, match="a file"):
+        try_each_source(small.spark, small.folder, lambda lines, name: write_table(lines, tmp_path / "a file", name))
+
+
+def test_every_record_is_accounted_for_under_mixed_line_ends(small, tmp_path):
+    records = small.arrow("raw_operations").drop_columns("line_no").to_pylist()
+    with open(tmp_path / "operations.csv", "w", newline="", encoding="utf-8") as file:
+        for number, record in enumerate([records[0].keys(), *(record.values() for record in records)]):
+            csv.writer(file, lineterminator=("\r\n", "\n", "\r")[number // 7 % 3]).writerow(record)
+    loaded = load.load_store(small.spark, tmp_path, tmp_path / "store", children=[])
+    assert loaded.tables[OPERATIONS].count() == small.sql(duckdb_sql.FLAT_LOAD).num_rows
+    assert loaded.tables[OPERATIONS].count() + loaded.checked[OPERATIONS].rejected.count() == len(records)
+    warehouse = WarehouseLoad.of_delivery(small.spark, tmp_path, tmp_path / "warehouse", [OPERATIONS])
+    assert warehouse.fact(OPERATIONS).count() + warehouse.quarantine(OPERATIONS).count() == len(records)
+
+
+def test_repaired_rejects_join_the_store_once_and_release_their_children(spark, tmp_path):
+    def put(folder, **texts):
+        (tmp_path / folder).mkdir()
+        for name, text in texts.items():
+            (tmp_path / folder / f"{name}.csv").write_text(text)
+        return tmp_path / folder
+
+    places = "operation_id,latitude,longitude,vent_force\n1,0,0,100000000000\n2,north,0,\n3,91,0,\n"
+    delivery = put("delivery", operations=places, flotteurs="operation_id,numero_ordre\n2,1\n1,1\n1,second\n3,1\n")
+    store, repaired_places = tmp_path / "store", "line_no,operation_id,latitude,longitude\n2,2,45,0\n3,3,92,0\n9,1,5,5\n"
+    repaired = put("repaired", operations=repaired_places, flotteurs="line_no,operation_id,numero_ordre\n3,1,2\n")
+
+    report = validate.validate_to_csv(spark, delivery, tmp_path / "checked")
+    assert tuples_of(report) == [(VESSELS, 3, 1, 1), (OPERATIONS, 1, 2, 2)]
+    load.load_store(spark, tmp_path / "checked", store)
+    for _ in range(2):
+        repairs.merge_repairs(spark, repaired, store)
+        assert tuples_of(read_stored(spark, store).select("latitude", "vent_force")) == [(0, 1e11), (45, None)]
+        vessels = read_stored(spark, store, VESSELS).select("flotteur_id", "operation_id", "numero_ordre")
+        assert tuples_of(vessels) == [(1, 1, 1), (2, 2, 1), (4, 1, 2)]
+        assert tuples_of(read_log(spark, store).select("audit_id", "operation_id")) == [(1, 1), (2, 2)]
+    (failed,) = store.glob("repairs/*/*/rejects/operations_reasons.parquet")
+    assert tuples_of(spark.read.parquet(str(failed))) == [(3, "latitude", "range", "92"), (9, "operation_id", "unique", "1")]
+
+
 def test_normalizing_twice_changes_nothing(rough, tmp_path):
     once = normalize.normalize(rough.spark, rough.folder, tmp_path / "once")
     twice = normalize.normalize(rough.spark, tmp_path / "once", tmp_path / "twice")
