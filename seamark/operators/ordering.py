@@ -24,14 +24,14 @@ class KeyOrder:
     retried task slices its rows the same way, and results are exact wherever the cuts fall.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice: int | None = None):
         self._keys = list(keys)
         self._order = list(order)
         self._key_hash = f"xxhash64({names(keys)})" if keys else "0L"
         self._position = F.struct(*keys, *order)
         positions = like.select(*keys, *order)
         self._cut_type = ArrayType(positions.schema.toNullable())
-        self._cuts = self._choose_cuts(positions)
+        self._cuts = self._choose_cuts(positions, min_slice)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's `_slice`. Successive scans of rows that keep this column share one shuffle and one sort."""
@@ -75,9 +75,9 @@ class KeyOrder:
             *(f"coalesce({new}, _around.{new}) as {new}" for new in [*before, *after]),
         )
 
-    def _choose_cuts(self, positions: DataFrame) -> list:
+    def _choose_cuts(self, positions: DataFrame, min_slice: int | None) -> list:
         """One cut for each slice of a large key: about four per shuffle partition at most, whatever the data."""
-        sample = sample_slices(positions)
+        sample = sample_slices(positions, min_slice)
         if sample is None:
             return []
         ranked = sample.rows.selectExpr("*", f"{self._key_hash} as _key_hash").selectExpr(

@@ -1,5 +1,6 @@
 """How big a table is, and how much of it one task should get."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,14 +50,14 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
-def sample_slices(rows: DataFrame) -> SliceSample | None:
+def sample_slices(rows: DataFrame, smallest: int | None = None) -> SliceSample | None:
     """Sample a table to find the keys that exceed a slice, which is a quarter of a task's fair share of its rows.
 
     The sample's size follows the number of shuffle partitions, not the data. A table so small that no key is worth
-    splitting gives none.
+    splitting gives none. `smallest` lowers the number of rows that a slice must have.
     """
     spark = rows.sparkSession
-    smallest = min_slice_rows(spark)
+    smallest = min(min_slice_rows(spark), smallest or math.inf)
     total = rows.count()
     if total <= _SLICES_WORTH_SPLITTING * smallest:
         return None

@@ -1,5 +1,3 @@
-import re
-
 import pyarrow.csv
 
 from seamark.domain.columns import OPERATIONS, SOURCES, STATS, VESSELS
@@ -76,9 +74,8 @@ def test_deliveries_add_up_while_earlier_rows_stay_and_a_repeat_adds_nothing(sma
 
 def test_a_line_is_parsed_once_and_never_shuffled_by_its_number(rough):
     lines = rough.run(read_source, source=OPERATIONS)
-    judged = facts.judge_lines(lines, OPERATIONS, None, lines.limit(0))._jdf.queryExecution()
-    assert not re.search(r"partitioning\(line_no", judged.executedPlan().toString())
-    assert judged.optimizedPlan().collectLeaves().size() == 2
+    plan = facts.judge_lines(lines, OPERATIONS, None, lines.limit(0))._jdf.queryExecution().executedPlan().toString()
+    assert "partitioning(line_no" not in plan and plan.count("FileScan parquet [line_no") == 1
 
 
 def test_later_deliveries_add_labels_above_the_ids_given_so_far(spark, tmp_path):
