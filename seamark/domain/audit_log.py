@@ -41,12 +41,14 @@ def log_folders(spark: SparkSession, store_dir: str) -> list[str]:
     """The stores that hold a part of this store's log: its earlier versions, and itself."""
     has_earlier = has_table(spark, store_dir, _EARLIER_STORES)
     earlier = read_table(spark, store_dir, _EARLIER_STORES, "folder string").collect() if has_earlier else []
-    return sorted(row.folder for row in earlier) + [folders.qualified(spark, store_dir)] * has_table(spark, store_dir, LOG)
+    own = [folders.qualified(spark, store_dir)] if has_table(spark, store_dir, LOG) else []
+    return sorted(row.folder for row in earlier) + own
 
 
 def read_log(spark: SparkSession, store_dir: str) -> DataFrame:
     """A store's log; empty if it has none yet."""
-    parts = [read_table(spark, folder, LOG, LOG_SCHEMA).select(*LOG_COLUMNS) for folder in log_folders(spark, store_dir)]
+    stores = log_folders(spark, store_dir)
+    parts = [read_table(spark, folder, LOG, LOG_SCHEMA).select(*LOG_COLUMNS) for folder in stores]
     return union_all(parts) if parts else empty_table(spark, LOG_SCHEMA)
 
 

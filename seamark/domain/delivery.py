@@ -56,7 +56,8 @@ def read_source(spark: SparkSession, folder: str, source: str, csv_names: Sequen
     If a file has ids that are no numbers, their text is kept in a further column, `unreadable_id`.
     """
     if has_table(spark, folder, PROBLEMS):
-        if not read_table(spark, folder, PROBLEMS).where(f"source_name = '{source}' and problem = 'unreadable'").isEmpty():
+        problems = read_table(spark, folder, PROBLEMS).where(F.col("source_name") == source)
+        if not problems.where("problem = 'unreadable'").isEmpty():
             raise UnreadableSource(f"{folder} was made from a delivery whose {source} could not be read")
     if has_table(spark, folder, raw_table(source)):
         return read_table(spark, folder, raw_table(source))

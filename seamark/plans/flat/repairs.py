@@ -33,7 +33,9 @@ logger = logging.getLogger(__name__)
 REPAIRED_NAMES = ("{}_repaired.csv", "{}_rejected.csv", "{}.csv")
 
 
-def merge_repairs(spark: SparkSession, repaired_dir: str, store_dir: str, user: str | None = None) -> dict[str, DataFrame]:
+def merge_repairs(
+    spark: SparkSession, repaired_dir: str, store_dir: str, user: str | None = None
+) -> dict[str, DataFrame]:
     """Check repaired files on their own, add their valid lines to the store, and return each source's ledger.
 
     A line whose number and operation were accepted before is passed over. Lines that fail again go, with their

@@ -50,9 +50,10 @@ def harmonize(
     """
     labels = _describe_labels(lines, known, dimensions).withColumn("meant", _with_usual_words(synonyms or {}))
     labels = stage(labels, "labels")
-    read = labels.withColumn("label", F.col("meant"))
-    standard = labels.where("is_standard").selectExpr(*_LABEL, "label as target", "dim_id as target_id", "1d as similarity")
-    similar = _best_matches(_candidates(read).drop("key").distinct()).select(standard.columns)
+    candidates = _candidates(labels.withColumn("label", F.col("meant"))).drop("key").distinct()
+    itself = "label as target", "dim_id as target_id", "1d as similarity"
+    standard = labels.where("is_standard").selectExpr(*_LABEL, *itself)
+    similar = _best_matches(candidates).select(standard.columns)
     matches = standard.union(similar).withColumnRenamed("label", "meant").withColumn("is_standard", F.lit(False))
     return labels.where("n_lines > 0").join(matches, ["dim_name", "meant", "is_standard"], "left").selectExpr(
         *_LABEL,

@@ -42,10 +42,8 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         per_id = tagged.groupBy(KEY).agg(*(F.expr(f"count_if(source_name = '{name}') as {name}") for name in found))
         parentless = per_id.where(f"{KEY} is null or {OPERATIONS} = 0")
         orphans = parentless.selectExpr(*(f"coalesce(sum({child}), 0) as {child}" for child in children))
-    rows = (
-        f"struct('{source}' as source_name, {figures[source]}, {source if source in children else 'bigint(null)'} as n_orphans)"
-        for source in SOURCES
-    )
+    n_orphans = dict.fromkeys(SOURCES, "bigint(null)") | {child: child for child in children}
+    rows = (f"struct('{name}' as source_name, {figures[name]}, {n_orphans[name]} as n_orphans)" for name in SOURCES)
     volume = f"case when n_rows = 0 then 'empty' when n_rows < {SMALL_VOLUME} then 'small' else 'ok' end"
     return orphans.selectExpr(f"inline(array({', '.join(rows)}))").selectExpr(
         "source_name",

@@ -38,7 +38,7 @@ def yearly_deliveries(files: DataFrame, report_dir: str) -> dict[int, dict[str,
     def lines_of(source: str) -> DataFrame:
         records = stage(source_records(opened, source, ["year", "file_id"]), "records")
         lines = number_rows(records, ["file_id", "record_no"], LINE)
-        return stage(lines.withColumn("delivered_id", F.col(KEY)).withColumn(KEY, F.expr(read_as(KEY, "bigint"))), "lines")
+        return stage(lines.withColumns({"delivered_id": F.col(KEY), KEY: F.expr(read_as(KEY, "bigint"))}), "lines")
 
     lines = for_each(spark, SOURCES, lines_of)
     years = sorted(year for (year,) in opened.select("year").distinct().collect())
@@ -49,7 +49,7 @@ def label_attributes(labels: DataFrame, operations: DataFrame, vessels: DataFram
     """The rows of five dimensions, with the years in which each centre worked and the systems that use other labels."""
     operations = operations.withColumn("year", utc.year(ALERT))
     context = ["systeme_source_id", "year"]
-    vessels = lookup(vessels.select(KEY, "type_flotteur_id").distinct(), operations.select(KEY, *context), [KEY], "inner")
+    vessels = vessels.select(KEY, "type_flotteur_id").distinct().join(operations.select(KEY, *context), KEY)
 
     def uses(fact: DataFrame) -> DataFrame:
         ids = [F.col(f"{name}_id").alias(name) for name in _ATTRIBUTES if f"{name}_id" in fact.columns]
@@ -72,13 +72,14 @@ def star_append_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw tables and then each year's landed files into one warehouse, and sum up each of its operations."""
     warehouse_dir = new_run_folder(spark, "warehouse")
     loads = {None: WarehouseLoad.of_delivery(spark, data_dir, warehouse_dir)}
-    tables, later = together(spark, loads[None].run, lambda: yearly_deliveries(read_landed(spark, data_dir), warehouse_dir))
+    files = read_landed(spark, data_dir)
+    tables, later = together(spark, loads[None].run, lambda: yearly_deliveries(files, warehouse_dir))
     for year, lines in later.items():
         loads[year] = WarehouseLoad(lines, warehouse_dir)
         tables = loads[year].run()
 
     *_, last = loads.values()
-    added = (load.added(OPERATIONS).withColumn("delivery_year", F.lit(year).cast("int")) for year, load in loads.items())
+    added = (loads[year].added(OPERATIONS).withColumn("delivery_year", F.lit(year).cast("int")) for year in loads)
     stats = lookup(tables[f"fact_{STATS}"], last.time().select("temps_id", *CALENDAR_KEY), ["temps_id"])
     facts = {source: tables[f"fact_{source}"] for source in SOURCES} | {
         OPERATIONS: decode_labels(union_all(added), last.labels(), ["centre", "evenement"]),

@@ -102,7 +102,8 @@ class WarehouseLoad:
     def _write_quarantine(self, source: str) -> DataFrame:
         schema = f"{self._lines[source].schema.toDDL()}, cause string, bad_columns string, delivery string"
         table = AppendedTable(self._spark, table_path(self._output.folder, f"quarantine/{source}"), schema)
-        return table.add(self.delivery, lambda: self._sorted(source).refused.withColumn("delivery", F.lit(self.delivery)))
+        delivery = F.lit(self.delivery)
+        return table.add(self.delivery, lambda: self._sorted(source).refused.withColumn("delivery", delivery))
 
 
 def load_warehouse(spark: SparkSession, delivery_dir: str, warehouse_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Session defaults and concurrent submission of independent Spark jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from threading import Lock
 
@@ -29,6 +30,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the jobs inside the block with other settings, and leave the session as it was."""
+    before = {setting: spark.conf.get(setting, None) for setting in settings}
+    try:
+        for setting, value in settings.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once and return their results, so that one job's tail does not idle the cluster."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

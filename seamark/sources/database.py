@@ -102,7 +102,8 @@ class Database:
     @contextmanager
     def _connection(self, table: str) -> Iterator[tuple]:
         """A connection made the way Spark makes its own, so that it finds the same JDBC library."""
-        options = self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": table}))
+        settings = self.spark._jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": table})
+        options = self._jdbc.JdbcOptionsInWrite(settings)
         with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
             yield connection, options
 

@@ -27,7 +27,7 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate tables, which goes at the end of its `scratch_scope`, or else of the application."""
+    """A new folder for intermediate tables, which goes when its `scratch_scope` ends, or else the application."""
     if scope := spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY):
         return join(scope, uuid.uuid4().hex)
     folder = new_run_folder(spark, "scratch")

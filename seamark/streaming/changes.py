@@ -114,7 +114,7 @@ class LiveDashboard(AuditReplica):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.states.merge(batch_id, lambda: self._last_states(batch).withColumn("centre", clean("centre")))
-        self.figures.merge(batch_id, lambda: self._corrected(arrived, batch_id).selectExpr("*", f"{batch_id}L batch_id"))
+        self.figures.merge(batch_id, lambda: self._corrected(arrived, batch_id))
 
     def result(self) -> DataFrame:
         return self.figures.read().where("n_operations > 0").drop("batch_id")
@@ -140,7 +140,7 @@ class LiveDashboard(AuditReplica):
             alerts = lookup(operations, unsure, ["place"], "left_semi").groupBy("place")
             searched = unsure.join(alerts.agg(F.max(ALERT).alias("last_alert")), "place", "left")
             centres = centres.where("not is_unsure").unionByName(searched)
-        return centres.select("place.centre", "n_operations", "last_alert")
+        return centres.selectExpr("place.centre", "n_operations", "last_alert", f"{batch_id}L as batch_id")
 
 
 class HourlyChanges(StreamJob):

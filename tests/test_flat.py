@@ -144,7 +144,8 @@ def test_repaired_rejects_join_the_store_once_and_release_their_children(spark,
 
     places = "operation_id,latitude,longitude,vent_force\n1,0,0,100000000000\n2,north,0,\n3,91,0,\n"
     delivery = put("delivery", operations=places, flotteurs="operation_id,numero_ordre\n2,1\n1,1\n1,second\n3,1\n")
-    store, repaired_places = tmp_path / "store", "line_no,operation_id,latitude,longitude\n2,2,45,0\n3,3,92,0\n9,1,5,5\n"
+    store = tmp_path / "store"
+    repaired_places = "line_no,operation_id,latitude,longitude\n2,2,45,0\n3,3,92,0\n9,1,5,5\n"
     repaired = put("repaired", operations=repaired_places, flotteurs="line_no,operation_id,numero_ordre\n3,1,2\n")
 
     report = validate.validate_to_csv(spark, delivery, tmp_path / "checked")
@@ -157,7 +158,8 @@ def test_repaired_rejects_join_the_store_once_and_release_their_children(spark,
         assert tuples_of(vessels) == [(1, 1, 1), (2, 2, 1), (4, 1, 2)]
         assert tuples_of(read_log(spark, store).select("audit_id", "operation_id")) == [(1, 1), (2, 2)]
     (failed,) = store.glob("repairs/*/*/rejects/operations_reasons.parquet")
-    assert tuples_of(spark.read.parquet(str(failed))) == [(3, "latitude", "range", "92"), (9, "operation_id", "unique", "1")]
+    reasons = tuples_of(spark.read.parquet(str(failed)))
+    assert reasons == [(3, "latitude", "range", "92"), (9, "operation_id", "unique", "1")]
 
 
 def test_normalizing_twice_changes_nothing(rough, tmp_path):

@@ -54,7 +54,8 @@ def test_hundreds_of_types_and_thousands_of_events_are_all_learned(spark, tmp_pa
     def operation(number, year):
         event = number % 6000
         labels = {"type_operation": event // 40, "evenement": event, "categorie_evenement": (event + 4) // 40}
-        return {"operation_id": number, ALERT: datetime(year, 1, 1, tzinfo=UTC)} | {k: f"x{v}" for k, v in labels.items()}
+        labels = {column: f"x{value}" for column, value in labels.items()}
+        return {"operation_id": number, ALERT: datetime(year, 1, 1, tzinfo=UTC), **labels}
 
     rows = [operation(number, 2010 if number < 60_000 else 2022) for number in range(66_000)]
     put_table(tmp_path, OPERATIONS, as_schema(STORED_TYPES[OPERATIONS]), rows)

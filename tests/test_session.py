@@ -2,7 +2,7 @@ import time
 
 import pytest
 
-from seamark.session import for_each, shared, together
+from seamark.session import for_each, shared, together, using
 from seamark.sources.tables import read_table
 
 
@@ -14,6 +14,14 @@ def test_reading_a_table_leaves_the_callers_settings_alone(small):
     assert session.conf.getAll == before
 
 
+def test_borrowed_settings_are_put_back(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    with using(session, {"spark.sql.shuffle.partitions": "1", "spark.sql.files.minPartitionNum": "2"}):
+        assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert session.conf.getAll == before
+
+
 def test_a_failing_step_is_raised_only_once_the_others_have_ended(spark):
     ended = []
 

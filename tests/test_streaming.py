@@ -119,7 +119,8 @@ def test_a_long_stream_leaves_no_state_no_scratch_and_few_folders(spark, small,
             self.scratch += (batch := stage(batch, "batch")).inputFiles()
             super().process(batch, batch_id)
 
-    assert_same_rows(Staging(session, tmp_path, tmp_path / "out").catch_up(), small.sql(duckdb_sql.STREAM_HOURLY_CHANGES))
+    hours = Staging(session, tmp_path, tmp_path / "out").catch_up()
+    assert_same_rows(hours, small.sql(duckdb_sql.STREAM_HOURLY_CHANGES))
     assert len(Staging.scratch) >= 34 and not any(folders.exists(spark, file) for file in Staging.scratch)
     assert not (tmp_path / "out" / "progress" / "state").exists()
     assert all(len(list(parts.iterdir())) <= 12 for parts in (tmp_path / "out").glob("*/parts"))
