@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import cache
 
@@ -14,6 +15,7 @@ from seamark.domain.delivery import read_source
 from seamark.functions.text import MISSING_MARKERS, fold_constant
 from seamark.plans.landing import duckdb_sql, ingest, records
 from seamark.plans.landing.files import LANDED, LANDED_SCHEMA, read_landed
+from seamark.sources.csv_files import UnreadableCsv, read_csv_as_text
 from seamark.sources.tables import read_table
 from seamark.streaming.deliveries import stream_landed_vessels
 from tests.support.tables import Tables, assert_same_rows, put_table, rows_of, tuples_of
@@ -91,6 +93,23 @@ def test_the_raw_area_holds_the_winners_as_a_delivery_per_day(small, tmp_path):
     assert read_source(small.spark, *readable[:2]).count() == readable[2]
 
 
+def test_a_file_on_disk_is_read_like_its_landed_text(garbled, tmp_path):
+    def compare(file):
+        path = tmp_path / f"{file['file_id']}.csv"
+        path.write_bytes(file["csv_text"].encode())
+        if not (parsed := parse(file["csv_text"])):
+            with pytest.raises(UnreadableCsv):
+                read_csv_as_text(garbled.spark, str(path), "line_no")
+            return
+        header, records = parsed
+        named = [{name: value or None for name, value in reversed([*zip(header, row)]) if name} for row in records]
+        expected = [fields | {"line_no": number} for number, fields in enumerate(named, start=1)]
+        assert_same_rows(read_csv_as_text(garbled.spark, str(path), "line_no"), expected)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, garbled.rows(LANDED)[1:40]))
+
+
 def test_staging_matches_columns_by_name(landed):
     def staged(fields):
         fields.setdefault("date_heure_reception_alerte", fields.get("date_operation"))
