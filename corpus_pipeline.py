@@ -6,6 +6,8 @@ Each stage takes the session, what the stage before it kept, and the folder with
 Extra columns pass through all stages, and a table without rows gives one without rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from seamark.llm.mixing import mix_sources, repeat_copies
 from seamark.llm.queries import SOURCE_WEIGHTS, is_held_out
 from seamark.llm.simhash import drop_near_duplicates
 from seamark.llm.toxicity import drop_toxic, train_toxicity_model
-from seamark.sources.tables import read_table, stage
+from seamark.session import build_session
+from seamark.sources.tables import read_table, stage, write_table
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="the folder in which to write the table training_mix")
+    options = parser.parse_args()
+    write_table(run(build_session(), options.data_dir), options.output_dir, "training_mix")
+
+
+if __name__ == "__main__":
+    main()
