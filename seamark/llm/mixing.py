@@ -26,6 +26,9 @@ MAX_COPIES = 2
 _TOLERANCE = 1e-4
 _MAX_ITERATIONS = 100
 
+# Sources are few and uneven, so even small ones are shared between tasks.
+_MIN_SLICE_ROWS = 64
+
 
 def mix_sources(
     docs: DataFrame,
@@ -154,8 +157,8 @@ def _with_cutoffs(lots: DataFrame, sources: DataFrame, cap: int) -> DataFrame:
         changes = {"gap": F.expr("gap - coalesce(words, 0)"), "flipped": F.expr(flipped)}
         return stage(sources.join(chosen, "group", "left").withColumns(changes).drop("words", "draw"), "gaps")
 
-    order = KeyOrder(rated, ["group"], ["priority", "draw"])
-    fitting = order.scan(lookup(rated, sources.select("group", "gap"), ["group"]), totals={"so_far": "words"})
+    order = KeyOrder(rated, ["group"], ["priority", "draw"], _MIN_SLICE_ROWS)
+    fitting = lookup(order.scan(rated, totals={"so_far": "words"}), sources, ["group"], like=rated)
     fitting = fitting.where("so_far <= gap").groupBy("group")
     chosen = fitting.agg(F.max("priority").alias("cutoff"), F.max("so_far").alias("words"))
     sources = filled(sources, chosen, "cast(array() as array<bigint>)")
