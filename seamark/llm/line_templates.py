@@ -78,7 +78,8 @@ def _template_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     recurring = places.select("template_id", "identity").distinct().groupBy("template_id").agg(*map(F.expr, spread))
     recurring = recurring.where(F.col("n_documents") >= rules.min_documents)
     names = templates.groupBy("template_id").agg(F.min("template").alias("template"))
-    return lookup(places, recurring.join(names, "template_id", "left"), ["template_id"], "inner")
+    recurring = stage(recurring.join(names, "template_id", "left"), "recurring")
+    return lookup(places, recurring, ["template_id"], "inner")
 
 
 def _tokens(line: Column) -> Column:
@@ -135,7 +136,7 @@ def _generalised(forms: DataFrame, rules: TemplateRules) -> DataFrame:
         "coalesce(array_min(constants.support), n_lines) as rarest",
     )
     shaped = stage(shaped.withColumn("shape_id", _id_of("shape")), "shapes")
-    totals = shaped.groupBy("shape_id").agg(F.sum("n_lines").alias("shape_lines"))
+    totals = stage(shaped.groupBy("shape_id").agg(F.sum("n_lines").alias("shape_lines")), "totals")
     holds = F.col("shape_lines") >= F.greatest(_LEAST_COHESION * F.col("rarest"), F.lit(rules.min_documents))
     templates = lookup(shaped, totals, ["shape_id"], "inner").where(holds | (F.col("n_lines") >= rules.min_documents))
     templates = templates.withColumn("template", F.when(holds, F.col("shape")).otherwise(F.col("form")))
