@@ -96,7 +96,7 @@ def _offer_candidates(shorter: int, length: int, buckets: int, block: pa.Table,
     words = Words.of(block["text"])
     hashes = np.sort(words.window_hashes(_survivors(words, shorter, length, answers), length))
     hashes = np.concatenate([hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]]])
-    return _to_buckets(block, hashes, buckets, keys=hashes.astype(np.int32))
+    return _messages(block, _bucket_of(hashes, buckets), keys=hashes.astype(np.int32))
 
 
 def _answer_repeated(offers: pa.Table) -> pa.Table:
@@ -111,9 +111,11 @@ def _claim_windows(shorter: int, length: int, buckets: int, block: pa.Table, ans
     firsts = _survivors(words, shorter, length, answers)
     hashes = words.window_hashes(firsts, length)
     owners = _smallest_per_key(hashes, _ids(block)[words.owners[firsts]])
-    hashes, chosen = np.unique(hashes, return_index=True)
+    places, (_, chosen) = _bucket_of(hashes, buckets), np.unique(hashes, return_index=True)
+    # In the order of the texts, a message's owners come in runs that compress well.
+    chosen = chosen[np.lexsort((chosen, places[chosen]))]
     keys = words.window_hashes(firsts[chosen], length, seed=1).view(np.int64)
-    return _to_buckets(block, hashes, buckets, keys=keys, owners=owners[chosen])
+    return _messages(block, places[chosen], keys=keys, owners=owners[chosen])
 
 
 def _answer_beaten(claims: pa.Table) -> pa.Table:
@@ -149,9 +151,13 @@ def _flat(messages: pa.Table, column: str) -> np.ndarray:
     return messages[column].combine_chunks().flatten().to_numpy()
 
 
-def _to_buckets(block: pa.Table, ordered_hashes: np.ndarray, buckets: int, **lists: np.ndarray) -> pa.Table:
-    """One message for each bucket that the leading bits of the hashes name."""
-    places = (((ordered_hashes >> 32) * np.uint64(buckets)) >> 32).astype(np.int64)
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The leading bits choose the bucket, so sorted hashes are sorted by bucket too."""
+    return (((hashes >> 32) * np.uint64(buckets)) >> 32).astype(np.int64)
+
+
+def _messages(block: pa.Table, places: np.ndarray, **lists: np.ndarray) -> pa.Table:
+    """One message for each bucket, from values that are sorted by their buckets' `places`."""
     starts = run_starts(places)
     offsets = np.append(starts, len(places))
     packed = {column: pa.ListArray.from_arrays(offsets, values) for column, values in lists.items()}
@@ -162,5 +168,5 @@ def _answers(messages: pa.Table, keys: np.ndarray, chosen: np.ndarray) -> pa.Tab
     """The messages with only their chosen keys, leaving out those that have none."""
     ends = np.cumsum(messages["keys"].combine_chunks().value_lengths().to_numpy())
     offsets = np.concatenate([[0], np.cumsum(chosen)[ends - 1]])
-    answers = messages.select(["block", "bucket"]).append_column("keys", pa.ListArray.from_arrays(offsets, keys[chosen]))
-    return answers.filter(np.diff(offsets) > 0)
+    lists = pa.ListArray.from_arrays(offsets, keys[chosen])
+    return messages.select(["block", "bucket"]).append_column("keys", lists).filter(np.diff(offsets) > 0)
