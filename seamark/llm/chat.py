@@ -92,7 +92,7 @@ def unescape(text: str) -> str:
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text`. Other columns pass through unless one of these replaces them:
+    """Format rows of `conv_id`, `turn`, `role` and `text`. These columns are added, or replace their namesakes:
 
     * `position`, the row's place in its conversation, from 1;
     * `segments`, each a `text` and a `loss` flag; in the order of positions they spell the conversation;
@@ -140,7 +140,8 @@ def _segments(template: ChatTemplate) -> Column:
         return F.array(segment(F.concat(begin, opening), False), text, segment(F.lit(role.closing), role.learn_closing))
 
     before_name, after_name, closing = template.other
-    segments = turn(F.concat(F.lit(before_name), template.escape(F.col("role")), F.lit(after_name)), Role("", closing, ()))
+    named = F.concat(F.lit(before_name), template.escape(F.col("role")), F.lit(after_name))
+    segments = turn(named, Role(before_name, closing, followed_by=()))
     for name, role in template.roles.items():
         segments = F.when(F.col("role") == name, turn(F.lit(role.opening), role)).otherwise(segments)
     return segments

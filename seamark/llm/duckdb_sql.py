@@ -5,14 +5,17 @@ with texts as (
     select is_item, id, coalesce(regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), []) as words
-    from (select false as is_item, doc_id as id, text from documents union all select true, item_id, text from benchmark)),
+    from (select false as is_item, doc_id as id, text from documents
+          union all select true, item_id, text from benchmark)),
 item_windows as (
     select id as item_id, least(len(words), 10) as width,
-        unnest([array_to_string(words[place:place + 9], ' ') for place in range(1, greatest(len(words) - 9, 1) + 1)]) as phrase
+        unnest([array_to_string(words[place:place + 9], ' ')
+                for place in range(1, greatest(len(words) - 9, 1) + 1)]) as phrase
     from texts where is_item and len(words) > 0),
 doc_windows as (
     select id as doc_id, width, unnest(range(1, len(words) - width + 2)) as place,
-        unnest([array_to_string(words[start:start + width - 1], ' ') for start in range(1, len(words) - width + 2)]) as phrase
+        unnest([array_to_string(words[start:start + width - 1], ' ')
+                for start in range(1, len(words) - width + 2)]) as phrase
     from texts, (select distinct width from item_windows) where not is_item),
 hits as (
     select doc_id, count(distinct word) as n_hit, count(distinct item_id) as n_items,

@@ -109,35 +109,44 @@ def _id_of(line: str) -> Column:
 def _generalised(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     """`form_id`, `template` and `template_id` of the forms whose template has enough lines to recur.
 
-    A template must account for half of the lines that have its rarest constant. That tells a true template from the
-    frequent words that unrelated sentences of one leaf share by chance. A form without one stands for itself.
+    A shape becomes a template if it accounts for half of the lines that have its rarest constant. That tells it from
+    the frequent words that unrelated sentences of one leaf share by chance. A form without one stands for itself.
     """
-    forms = forms.withColumn("form_id", _id_of("form"))
-    fields = forms.select("form_id", "n_lines", F.posexplode(F.split("form", " ")).alias("place", "token"))
-    fields = fields.where(F.col("place") >= rules.depth)
-    fields = fields.select("form_id", "n_lines", "place", F.xxhash64("form_id.leaf", "place", "token").alias("field"))
-    common = fields.groupBy("field").agg(F.sum("n_lines").alias("support"), F.count("*").alias("n_forms"))
-    common = stage(common.where(f"support >= {rules.min_documents} and n_forms > 1").drop("n_forms"), "fields")
-    supported = lookup(stage(sieve(fields.drop("n_lines"), common, "field"), "fields"), common, ["field"], "inner")
-    supported = supported.groupBy("form_id").agg(F.expr("sort_array(collect_list(struct(support, place)), false) ranked"))
+    shaped = stage(_shapes(forms.withColumn("form_id", _id_of("form")), rules), "shapes")
+    totals = stage(shaped.groupBy("shape_id").agg(F.sum("n_lines").alias("shape_lines")), "totals")
+    holds = F.col("shape_lines") >= F.greatest(_LEAST_COHESION * F.col("rarest"), F.lit(rules.min_documents))
+    templates = lookup(shaped, totals, ["shape_id"], "inner").where(holds | (F.col("n_lines") >= rules.min_documents))
+    templates = templates.withColumn("template", F.when(holds, F.col("shape")).otherwise(F.col("form")))
+    return templates.select(_id_of("form").alias("form_id"), "template", _id_of("template").alias("template_id"))
+
 
+def _shapes(forms: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each form's `shape`, in which its rare tokens are wildcards, and the lines that have its `rarest` constant."""
     needed = f"greatest({_LEAST_CONSTANTS}, int(ceil({rules.similarity} * (size(tokens) - {rules.depth}))))"
-    shaped = forms.join(supported, "form_id", "left").withColumn("tokens", F.split("form", " "))
+    shaped = forms.join(_common_fields(forms, rules), "form_id", "left").withColumn("tokens", F.split("form", " "))
     shaped = shaped.withColumn("usual", F.expr(f"try_element_at(ranked, {needed}).support"))
     shaped = shaped.withColumn("constants", F.expr("filter(ranked, field -> 2 * field.support > usual)"))
-    variables = f"array_except(sequence({rules.depth}, size(tokens) - 1), constants.place)"
-    places = f"""sort_array(transform(sequence(0, {rules.depth} - 1) || constants.place, at -> struct(at, tokens[at] as token))
-        || transform({variables}, at -> struct(at, '{WILDCARD}' as token)))"""
+    constant_places = f"sequence(0, {rules.depth} - 1) || constants.place"
+    variable_places = f"array_except(sequence({rules.depth}, size(tokens) - 1), constants.place)"
+    tokens = f"""sort_array(transform({constant_places}, at -> struct(at, tokens[at] as token))
+        || transform({variable_places}, at -> struct(at, '{WILDCARD}' as token))).token"""
     shaped = shaped.where(f"usual is not null or n_lines >= {rules.min_documents}").selectExpr(
         "leaf",
         "form",
         "n_lines",
-        f"if(usual is null, form, array_join({places}.token, ' ')) as shape",
+        f"if(usual is null, form, array_join({tokens}, ' ')) as shape",
         "coalesce(array_min(constants.support), n_lines) as rarest",
     )
-    shaped = stage(shaped.withColumn("shape_id", _id_of("shape")), "shapes")
-    totals = stage(shaped.groupBy("shape_id").agg(F.sum("n_lines").alias("shape_lines")), "totals")
-    holds = F.col("shape_lines") >= F.greatest(_LEAST_COHESION * F.col("rarest"), F.lit(rules.min_documents))
-    templates = lookup(shaped, totals, ["shape_id"], "inner").where(holds | (F.col("n_lines") >= rules.min_documents))
-    templates = templates.withColumn("template", F.when(holds, F.col("shape")).otherwise(F.col("form")))
-    return templates.select(_id_of("form").alias("form_id"), "template", _id_of("template").alias("template_id"))
+    return shaped.withColumn("shape_id", _id_of("shape"))
+
+
+def _common_fields(forms: DataFrame, rules: TemplateRules) -> DataFrame:
+    """For each `form_id`, the `place` and `support` of the tokens it shares with its leaf, `ranked` by support."""
+    fields = forms.select("form_id", "n_lines", F.posexplode(F.split("form", " ")).alias("place", "token"))
+    fields = fields.where(F.col("place") >= rules.depth)
+    fields = fields.select("form_id", "n_lines", "place", F.xxhash64("form_id.leaf", "place", "token").alias("field"))
+    common = fields.groupBy("field").agg(F.sum("n_lines").alias("support"), F.count("*").alias("n_forms"))
+    common = stage(common.where(f"support >= {rules.min_documents} and n_forms > 1").drop("n_forms"), "fields")
+    supported = lookup(stage(sieve(fields.drop("n_lines"), common, "field"), "fields"), common, ["field"], "inner")
+    ranked = F.sort_array(F.collect_list(F.struct("support", "place")), asc=False)
+    return supported.groupBy("form_id").agg(ranked.alias("ranked"))

@@ -11,6 +11,7 @@ stand. The classifier adds the others: disguised e-mail addresses, local phone n
 street addresses, secrets and names.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -53,19 +54,7 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     candidates = stage(vote_on_candidates(docs), "candidates")
     scored = candidates.withColumn("probability", _probability(train_span_model(candidates)))
     scored = scored.where(F.col("is_base") | (F.col("probability") >= threshold))
-
-    order = Window.partitionBy("identity").orderBy("start", F.desc("is_base"), "detector")
-    base_until = F.max(F.when(F.col("is_base"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    next_base = F.expr("lead(if(is_base, start, null)) ignore nulls").over(order)
-    overlaps = F.coalesce((base_until > F.col("start")) | (next_base < F.col("end")), F.lit(False))
-    kept = scored.withColumn("overlaps", overlaps).where("is_base or not `overlaps`")
-
-    ranks = ", ".join(str(KINDS.index(detector.kind)) for detector in DETECTORS)
-    ranked = f"sort_array(collect_list(struct(array({ranks})[detector] as rank, start, end, is_base, probability)))"
-    span = f"struct(array({literals(KINDS)})[it.rank] as kind, it.start, it.end, it.is_base, it.probability)"
-    kept = kept.groupBy("identity").agg(F.expr(f"cast(transform({ranked}, it -> {span}) as {_SPANS}) as spans"))
-    same = "struct(it.kind, it.start, it.end) <=> struct(get(spans, at - 1).kind, get(spans, at - 1).start, get(spans, at - 1).end)"
-    kept = stage(kept.withColumn("spans", F.expr(f"filter(spans, (it, at) -> not {same})")), "spans")
+    kept = stage(_spans_per_document(_without_overlaps(scored)), "spans")
     found = lookup(wrap(docs, identity=identity()), kept, ["identity"], like=kept)
     return unwrap(found, {"spans": F.coalesce("spans", F.array().cast(_SPANS))})
 
@@ -75,7 +64,7 @@ def redact(found: DataFrame) -> DataFrame:
     ordered = "sort_array(transform(spans, it -> struct(it.start, it.end, it.kind)))"
     redacted = f"""aggregate({ordered}, struct('' as done, 0L as upto),
         (so_far, it) -> struct(
-            concat(so_far.done, substr(text, so_far.upto + 1, it.start - so_far.upto), '<', upper(it.kind), '>') as done,
+            concat(so_far.done, substr(text, so_far.upto + 1, it.start - so_far.upto), '<', upper(it.kind), '>') done,
             greatest(so_far.upto, it.end) as upto),
         so_far -> concat(so_far.done, substr(text, so_far.upto + 1)))"""
     return found.withColumn("text", F.expr(redacted))
@@ -89,19 +78,19 @@ def vote_on_candidates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.col("text").rlike("[0-9]").alias("has_digit"))
     found = [f"if({each.guard}, regexp_extract_all(text, {literal(each.pattern)}, 0), null)" for each in DETECTORS]
     proposals = texts.select("doc_id", "text", F.posexplode(F.array(*map(F.expr, found))).alias("detector", "founds"))
-    gaps = _by_detector(lambda detector: f"split(text, {literal(detector.pattern)}, -1)")
+    gaps = _by_detector(lambda detector: f"split(text, {literal(detector.pattern)}, -1)").alias("gaps")
     proposals = proposals.where("size(founds) > 0").select(identity().alias("identity"), "detector", "founds", gaps)
-    pieces = f"""transform(founds, (found, place) -> struct(place, found, length(value[place]) as gap,
-        right(value[place], {_CONTEXT_CHARS}) as before, left(value[place + 1], 2) as after))"""
+    pieces = f"""transform(founds, (found, place) -> struct(place, found, length(gaps[place]) as gap,
+        right(gaps[place], {_CONTEXT_CHARS}) as before, left(gaps[place + 1], 2) as after))"""
     spans = proposals.selectExpr("identity", "detector", f"inline({pieces})")
-    spans = spans.withColumn("digits", F.regexp_replace("found", "[^0-9]+", ""))
-    spans = spans.select("identity", "detector", "place", "gap", F.length("found").alias("length"), _by_detector(_votes))
+    spans = spans.withColumns({"digits": F.regexp_replace("found", "[^0-9]+", ""), "length": F.length("found")})
+    spans = spans.select("identity", "detector", "place", "gap", "length", _by_detector(_votes).alias("votes"))
 
     running = Window.partitionBy("identity", "detector").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     spans = spans.distinct().withColumn("end", F.sum(F.col("gap") + F.col("length")).over(running))
     is_base = F.col("detector").isin([number for number, detector in enumerate(DETECTORS) if detector.is_base])
-    spans = spans.withColumn("is_base", is_base).where("not is_base or value[0] = 1")
-    return spans.selectExpr("identity", "detector", "end - length as start", "end", "is_base", "value as votes")
+    spans = spans.withColumn("is_base", is_base).where("not is_base or votes[0] = 1")
+    return spans.selectExpr("identity", "detector", "end - length as start", "end", "is_base", "votes")
 
 
 def train_span_model(candidates: DataFrame) -> SpanModel:
@@ -116,9 +105,26 @@ def train_span_model(candidates: DataFrame) -> SpanModel:
     return SpanModel(dict(zip(LABELLERS, reliabilities.tolist(), strict=True)), *(part.tolist() for part in parts))
 
 
-def _by_detector(expression) -> Column:
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """The base spans, and once each of the others that touch none of them."""
+    order = Window.partitionBy("identity").orderBy("start", F.desc("is_base"), "end", "detector")
+    base_until = F.max(F.when(F.col("is_base"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    next_base = F.expr("lead(if(is_base, start, null)) ignore nulls").over(order)
+    is_repeat = F.lag(F.struct("start", "end")).over(order) == F.struct("start", "end")
+    is_covered = ((base_until > F.col("start")) | (next_base < F.col("end")) | is_repeat).eqNullSafe(True)
+    return spans.withColumn("is_covered", is_covered).where("is_base or not is_covered")
+
+
+def _spans_per_document(spans: DataFrame) -> DataFrame:
+    ranks = ", ".join(str(KINDS.index(detector.kind)) for detector in DETECTORS)
+    ranked = f"sort_array(collect_list(struct(array({ranks})[detector] as rank, start, end, is_base, probability)))"
+    span = f"struct(array({literals(KINDS)})[it.rank] as kind, it.start, it.end, it.is_base, it.probability)"
+    return spans.groupBy("identity").agg(F.expr(f"cast(transform({ranked}, it -> {span}) as {_SPANS}) as spans"))
+
+
+def _by_detector(expression: Callable[[Detector], str]) -> Column:
     cases = " ".join(f"when {number} then {expression(detector)}" for number, detector in enumerate(DETECTORS))
-    return F.expr(f"case detector {cases} end").alias("value")
+    return F.expr(f"case detector {cases} end")
 
 
 def _votes(detector: Detector) -> str:

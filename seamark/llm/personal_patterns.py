@@ -73,6 +73,8 @@ _LUHN = f"""aggregate(sequence(1, length(digits)), 0, (total, place) ->
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _NAME = r"\p{Lu}\p{Ll}{1,30}+"
 _ONE_DIGIT_ONLY = matches(r"^([0-9])\1*+$", "digits")
+_AMERICAN_PHONE = r"(?:\([2-9]..\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}"
+_FRENCH_PHONE = "0[1-9](?:[ .][0-9]{2}){4}"
 _MAIL_CUES = "contact|courriel|correo|e-?mail|mail|write"
 _PHONE_CUES = "call|cell|contact|fax|mobile|phone|tel|telefon|teléfono|telephone|tél|téléphone"
 _SECRET_NAMES = "(?i:password|passwd|secret|token|key)"
@@ -127,8 +129,8 @@ DETECTORS = (
         r"(?=[(0-9])(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![\w-])",
         guard="has_digit",
         cues=_PHONE_CUES,
-        well_formed=f"""case when {matches(r"^(?:(?:\([2-9]..\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9](?:[ .][0-9]{2}){4})$")}
-            then true when length(digits) not between 7 and 12 then false end""",
+        well_formed=f"""case when {matches(f"^(?:{_AMERICAN_PHONE}|{_FRENCH_PHONE})$")} then true
+            when length(digits) not between 7 and 12 then false end""",
         barred=f"{_ONE_DIGIT_ONLY} or {matches('^(?:19|20)[0-9]{2}[ .-]|[.-][0-9]{2}[.-](?:19|20)[0-9]{2}$')}",
     ),
     Detector(

@@ -150,7 +150,8 @@ def _class_factors(totals: list[int], model: int) -> str:
     shares = [(sum(totals[cell] for cell in side) + 1) / (sum(totals[cell] for cell in both) + 2) for side in sides]
 
     def rates(column: str) -> list[str]:
-        return [f"try_divide({_sum(column, side)}, {share!r}d * {_sum(column, both)})" for side, share in zip(sides, shares)]
+        shared = _sum(column, both)
+        return [f"try_divide({_sum(column, side)}, {share!r}d * {shared})" for side, share in zip(sides, shares)]
 
     def if_clearly_different(documents: str, occurrences: str) -> str:
         """Significance is judged on documents, so that one text cannot make an n-gram its class's own."""

@@ -60,7 +60,7 @@ def test_another_template_needs_only_to_be_declared(spark):
 
 def test_odd_rows_are_read_back_in_a_defined_order(spark):
     long = "</s>" * 100_000
-    rows = [(None, None, "user", "last"), (None, 1, "assistant", long), (None, 1, "assistant", long), (None, 1, None, None)]
+    rows = [(None, None, "user", "last"), *[(None, 1, "assistant", long)] * 2, (None, 1, None, None)]
     turns = with_clashing_columns(frame(spark, TURNS, rows))
     assert_clashing_columns_kept(rows_of(format_turns(turns)))
     (read,) = rows_of(chat_read_back(turns))

@@ -42,21 +42,23 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
     texts = CLEAN | TOXIC | FOOTED | COPIES | LEAKED
     results = through_stages(spark, [(at, text, "en", f"s{at % 3}", len(text)) for at, text in texts.items()], folder)
     left = set(texts)
-    removed = {"toxicity": TOXIC, "line_dedup": range(510, 520), "simhash_near_dedup": COPIES, "decontamination": LEAKED}
+    removed = dict(zip(results, [TOXIC, range(510, 520), COPIES, LEAKED]))
     for name, ids in removed.items():
         left -= set(ids)
         assert sorted(row["doc_id"] for row in results[name]) == sorted(left)
     assert [row["doc_id"] for row in results["decontamination"] if "archive" in row["text"]] == [400]
     assert all(row["n_chars"] == len(row["text"]) for row in results["source_mixing"])
     before, after = (sum(len(row["text"].split()) for row in results[name]) for name in list(results)[-2:])
-    assert after == pytest.approx(1.5 * before, rel=0.01) and {row["copy"] for row in results["source_mixing"]} == {1, 2}
+    assert after == pytest.approx(1.5 * before, rel=0.01)
+    assert {row["copy"] for row in results["source_mixing"]} == {1, 2}
 
 
 def test_odd_rows_pass_through_every_stage(spark, folder):
     rows = [(doc_id, text, None, None, None) for doc_id, text in odd_documents()]
     results = through_stages(spark, rows, folder)
     assert [len(left) for left in results.values()][:4] == [len(rows), len(rows), 8, 8]
-    assert {row["text"] for row in results["source_mixing"]} == {row["text"] for row in results["decontamination"]} - {None}
+    before, after = ({row["text"] for row in results[name]} for name in ("decontamination", "source_mixing"))
+    assert after == before - {None}
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder):

@@ -45,7 +45,8 @@ def test_removal_is_that_of_a_dictionary_of_all_windows(strained, window, first_
     assert len(found) == len(rows) and any(row["n_removed"] for row in found)
     assert_clashing_columns_kept(found)
     results = [(row["doc_id"], row["n_words"], row["n_removed"], words_of(row["text"])) for row in found]
-    wanted = [(row[0], len(words_of(row[1])), len(words_of(row[1])) - len(expected[row]), expected[row]) for row in rows]
+    sizes = {row: len(words_of(row[1])) for row in rows}
+    wanted = [(row[0], sizes[row], sizes[row] - len(expected[row]), expected[row]) for row in rows]
     assert sorted(results, key=repr) == sorted(wanted, key=repr)
 
 

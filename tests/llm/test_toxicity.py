@@ -51,7 +51,8 @@ def plain_log_ratios():
         if not suffix:
             return 1 / 256
         beside = [count for other, count in continuations[len(suffix)].items() if other[:-1] == suffix[:-1]]
-        return (continuations[len(suffix)][suffix] - DISCOUNT + DISCOUNT * len(beside) * backoff(suffix[1:])) / sum(beside)
+        own = continuations[len(suffix)][suffix] - DISCOUNT
+        return (own + DISCOUNT * len(beside) * backoff(suffix[1:])) / sum(beside)
 
     def own_factors(grams):
         held, seen = ([sum(side[gram] for gram in grams) for side in counts] for counts in (holders, occurrences))
