@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamark.domain.columns import KEY, LINE, OPERATIONS
-from seamark.domain.store import FIELD_TYPES, LOG, STORED_TYPES, as_schema
+from seamark.domain.store import EARLIER_STORES, FIELD_TYPES, LOG, STORED_TYPES, as_schema, log_folders, read_stored
 from seamark.functions.images import read_image, write_image
 from seamark.functions.sql_text import literals, names, unfused
 from seamark.operators.dedupe import last_per_key
 from seamark.operators.ordering import ids_from_position
-from seamark.operators.shape import union_all
-from seamark.sources import folders
 from seamark.sources.batches import AppendedTable
 from seamark.sources.resumable import ResumableOutput
-from seamark.sources.tables import empty_table, has_table, read_table, table_path, text_table, write_table
+from seamark.sources.tables import table_path, text_table, write_table
 
 ACTIONS = ("INSERT", "UPDATE", "DELETE")
 LOG_ORDER = ("changed_at", "audit_id")
@@ -33,23 +31,10 @@ IS_LIVE = "audit_action != 'DELETE'"
 # All columns of a stored operation as one struct, from which an image is written.
 WHOLE_ROW = f"struct({names(STORED_TYPES[OPERATIONS])})"
 
-# Lists the earlier versions of a store, in which the older part of its log lies.
-_EARLIER_STORES = "earlier_stores"
-
-
-def log_folders(spark: SparkSession, store_dir: str) -> list[str]:
-    """The stores that hold a part of this store's log: its earlier versions, and itself."""
-    has_earlier = has_table(spark, store_dir, _EARLIER_STORES)
-    earlier = read_table(spark, store_dir, _EARLIER_STORES, "folder string").collect() if has_earlier else []
-    own = [folders.qualified(spark, store_dir)] if has_table(spark, store_dir, LOG) else []
-    return sorted(row.folder for row in earlier) + own
-
 
 def read_log(spark: SparkSession, store_dir: str) -> DataFrame:
     """A store's log; empty if it has none yet."""
-    stores = log_folders(spark, store_dir)
-    parts = [read_table(spark, folder, LOG, LOG_SCHEMA).select(*LOG_COLUMNS) for folder in stores]
-    return union_all(parts) if parts else empty_table(spark, LOG_SCHEMA)
+    return read_stored(spark, store_dir, LOG)
 
 
 def append_to_log(output: ResumableOutput, build: Callable[[], DataFrame]) -> DataFrame:
@@ -59,7 +44,7 @@ def append_to_log(output: ResumableOutput, build: Callable[[], DataFrame]) -> Da
 
 def inherit_log(spark: SparkSession, store_dir: str, new_store_dir: str) -> None:
     """Let a new version of a store continue the log of an older one, which stays where it is and must be kept."""
-    write_table(text_table(spark, ["folder"], list(zip(log_folders(spark, store_dir)))), new_store_dir, _EARLIER_STORES)
+    write_table(text_table(spark, ["folder"], list(zip(log_folders(spark, store_dir)))), new_store_dir, EARLIER_STORES)
 
 
 def last_entries(log: DataFrame, columns: Sequence[str] = ("new_row",)) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seamark.domain.columns import FILE_RENAMES, HEADER_TAG, KEY, LINE, SHORT_NAMES, SOURCE_COLUMNS, SOURCES
 from seamark.functions.parsing import read_as
-from seamark.operators.shape import rename_if_absent, strip_from_names, union_labelled
+from seamark.operators.shape import rename_if_absent, set_apart_from, strip_from_names, union_labelled
 from seamark.session import for_each
 from seamark.sources import folders
 from seamark.sources.csv_files import UnreadableCsv, read_csv_as_text
@@ -64,11 +64,12 @@ def read_source(spark: SparkSession, folder: str, source: str, csv_names: Sequen
     for path in (folders.join(folder, name.format(source)) for name in csv_names):
         if folders.exists(spark, path):
             lines = strip_from_names(read_csv_as_text(spark, path, LINE), HEADER_TAG)
-            return with_numeric_id(rename_if_absent(rename_if_absent(lines, FILE_RENAMES[source]), SHORT_NAMES))
+            lines = rename_if_absent(rename_if_absent(lines, FILE_RENAMES[source]), SHORT_NAMES)
+            return _with_numeric_id(set_apart_from(lines, (LINE, *SOURCE_COLUMNS[source])))
     raise MissingSource(f"{folder} holds no {source}")
 
 
-def with_numeric_id(lines: DataFrame) -> DataFrame:
+def _with_numeric_id(lines: DataFrame) -> DataFrame:
     """Turn the text of `operation_id` into a number. Unlike other whole numbers, an id may use all 19 digits."""
     if KEY not in lines.columns:
         return lines.withColumn(KEY, F.expr("bigint(null)"))

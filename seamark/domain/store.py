@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seamark.domain.columns import KEY, OPERATIONS, PEOPLE, SOURCES, STATS, VESSELS
 from seamark.domain.schemas import FLAT
+from seamark.operators.shape import union_all
 from seamark.sources import folders
-from seamark.sources.tables import is_committed, read_table, table_path
+from seamark.sources.tables import empty_table, has_table, is_committed, read_table, table_path
 
 LOG = "audit_operations"
 
+# The earlier versions of a store, in which the older part of its log lies.
+EARLIER_STORES = "earlier_stores"
+
 # The ids of all requests that a store has dealt with, so that one which is delivered again is not applied again.
 HANDLED = "handled_requests"
 
@@ -66,14 +70,29 @@ def as_schema(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
+def log_folders(spark: SparkSession, store_dir: str) -> list[str]:
+    """The stores that hold a part of this store's log: its earlier versions, and itself."""
+    has_earlier = has_table(spark, store_dir, EARLIER_STORES)
+    earlier = read_table(spark, store_dir, EARLIER_STORES, "folder string").collect() if has_earlier else []
+    own = [folders.qualified(spark, store_dir)] if has_table(spark, store_dir, LOG) else []
+    return sorted(row.folder for row in earlier) + own
+
+
 def read_stored(spark: SparkSession, store_dir: str, table: str = OPERATIONS) -> DataFrame:
-    """One table of a store, with its declared columns. A half-written store or table raises `UnfinishedStore`."""
-    last_load(spark, store_dir)
-    path = table_path(store_dir, table)
-    if folders.exists(spark, folders.join(path, "_temporary")) and not is_committed(spark, path):
-        raise UnfinishedStore(f"{path} is half written")
-    types = STORED_TYPES[table]
-    return read_table(spark, store_dir, table, as_schema(types)).selectExpr(*types)
+    """One table of a store, with its declared columns.
+
+    A half-written store or table raises `UnfinishedStore`. The log only ever grows, so it can always be read.
+    """
+    schema, holders = as_schema(STORED_TYPES[table]), [store_dir]
+    if table == LOG:
+        holders = log_folders(spark, store_dir)
+    else:
+        last_load(spark, store_dir)
+        path = table_path(store_dir, table)
+        if folders.exists(spark, folders.join(path, "_temporary")) and not is_committed(spark, path):
+            raise UnfinishedStore(f"{path} is half written")
+    parts = [read_table(spark, folder, table, schema).selectExpr(*STORED_TYPES[table]) for folder in holders]
+    return union_all(parts) if parts else empty_table(spark, schema)
 
 
 def read_store(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:

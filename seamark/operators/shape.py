@@ -25,6 +25,14 @@ def strip_from_names(rows: DataFrame, tag: str) -> DataFrame:
     return rename_if_absent(rows, {column: column.replace(tag, "") for column in rows.columns})
 
 
+def set_apart_from(rows: DataFrame, reserved: Iterable[str]) -> DataFrame:
+    """Number the columns that differ only in case from a reserved name or an earlier one: Spark would mix them up."""
+    taken, columns = {column.lower(): column for column in reserved}, []
+    for place, column in enumerate(rows.columns):
+        columns.append(column if taken.setdefault(column.lower(), column) == column else f"{column}_{place}")
+    return rows.toDF(*columns)
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     return _rewrite(rows, ("double", "float"), lambda column: f"nanvl({column}, null)")

@@ -71,9 +71,8 @@ def read_csv_as_text(
     headers = records.where("record_no = 0").select("fields").distinct().take(2)
     if len(headers) != 1:
         raise UnreadableCsv(f"the files in {path} have {'different headers' if headers else 'no header'}")
-    header, places = headers[0].fields, {}
-    for place, title in enumerate(header):
-        places.setdefault(title.lower(), place)
+    header = headers[0].fields
+    places = {title: header.index(title) for title in header if title}
     problem = f"""case when contains(text, '"') and text not rlike {_IS_RECORD} then 'has text after a closing quote'
         when size(fields) > {len(header)} then 'has more fields than the header' end as problem"""
     values = [f"nullif(get(fields, {place}), '') as field_{place}" for place in places.values()]
@@ -81,9 +80,10 @@ def read_csv_as_text(
     _refuse_problems(records)
 
     records = records.where("record_no > 0")
-    columns = [f"field_{place} as {name(header[place])}" for title, place in places.items() if title]
+    columns = [f"field_{place} as {name(title)}" for title, place in places.items()]
     if position in header:
-        return records.selectExpr(*columns).withColumn(position, F.col(position).cast("bigint"))
+        numbers = f"field_{places[position]}"
+        return records.withColumn(numbers, F.col(numbers).cast("bigint")).selectExpr(*columns)
     sizes = records.groupBy("file").agg(F.max("record_no").alias("size"))
     shifts = stage(sizes.selectExpr("file", "sum(size) over (order by file) - size as shift"), "shifts")
     return lookup(records, shifts, ["file"]).selectExpr(f"record_no + shift as {position}", *columns)

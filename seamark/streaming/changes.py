@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seamark.domain.audit_log import IS_ENTRY, IS_LIVE, LOG_ORDER, LOG_SCHEMA, last_entries, log_folders
+from seamark.domain.audit_log import IS_ENTRY, IS_LIVE, LOG_ORDER, LOG_SCHEMA, last_entries
 from seamark.domain.columns import ALERT, KEY, OPERATIONS
 from seamark.domain.requests import EDIT_ORDER, EDIT_SCHEMA, EDITS, FORM_FIELDS, as_requests
-from seamark.domain.store import FIELD_TYPES, LOG, STORED_TYPES, as_schema, read_stored
+from seamark.domain.store import FIELD_TYPES, LOG, STORED_TYPES, as_schema, log_folders, read_stored
 from seamark.functions import utc
 from seamark.functions.images import read_image
 from seamark.functions.text import clean

@@ -88,6 +88,11 @@ def test_the_text_of_an_unreadable_id_is_kept(spark, tmp_path):
     assert tuples_of(read_source(spark, tmp_path, OPERATIONS)) == [(1, None, "abc"), (2, 2**63 - 1, None)]
 
 
+def test_a_name_in_another_case_is_another_column(spark, tmp_path):
+    (tmp_path / "operations.csv").write_text("Centre,centre,operation_id\nother,own,1\n")
+    assert tuples_of(read_source(spark, tmp_path, OPERATIONS).select("centre", "Centre_1")) == [("own", "other")]
+
+
 def test_a_source_is_found_under_its_other_names_and_gets_todays_columns(spark, tmp_path):
     (tmp_path / "operations_validated.csv").write_text("cross_m999,date_operation,operation_id\nEst,2024-01-01,7.0\n")
     (tmp_path / "operations_stats.csv").write_text("date,nombre_personnes_decedees_naturellement_sans_clandestins\n")
