@@ -1,7 +1,7 @@
 """Parquet tables, kept as `<folder>/<name>.parquet`, so that one job's output folder is the next job's input."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import starmap
 
@@ -53,6 +53,13 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, folders.new_scratch_folder(rows.sparkSession), purpose)
 
 
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`stage` what `build` gives, and remove the tables that were staged on the way to it."""
+    folder = folders.new_scratch_folder(spark)
+    with folders.scratch_scope(spark):
+        return write_table(build(), folder, purpose)
+
+
 def content_digest(tables: Mapping[str, DataFrame]) -> str:
     """A name for what the tables hold, whatever the order of their rows and columns."""
 
