@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamark.llm.columns import of_texts, unwrap, wrap
-from seamark.llm.words import Words, odd_constants, run_starts, scramble, text_bytes
+from seamark.llm.words import Words, odd_constants, run_starts, scramble
 from seamark.operators.components import connected_components, local_roots, with_component
 from seamark.operators.joins import lookup, sieve
 from seamark.sources.tables import stage
@@ -44,11 +44,13 @@ def signature(text: Column | str = "text", shingle: int = SHINGLE_WORDS, size: i
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of places in which two signatures agree, from 0 to 1."""
 
-    def agreement(ones: pa.Array, others: pa.Array) -> pa.Array:
-        left, right = (text_bytes(side)[0].view(np.uint16).reshape(len(side), -1) for side in (ones, others))
-        return pa.array((left == right).mean(axis=1))
+    def agreement(pair: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(pair[0]), F.lit(2))
+        agreeing = F.filter(places, lambda place: F.substring(pair[0], place, 2) == F.substring(pair[1], place, 2))
+        return F.size(agreeing) / F.size(places)
 
-    return F.arrow_udf(agreement, "double")(one, other)
+    # Handed over as a lambda's argument, the signatures are computed once and not for every place.
+    return F.transform(F.array(F.array(one, other)), agreement)[0]
 
 
 def near_duplicate_classes(
@@ -78,24 +80,24 @@ def near_duplicate_classes(
     verify = partial(_verified_links, texts, partial(_verify_tile, shingle, threshold), tile_texts)
 
     firsts = members.selectExpr("first as crowd", "node", "node as part", "node = first as is_probe").distinct()
-    links = stage(verify(firsts), "links")
-    placed = with_component(members, "node", components := connected_components(links), "part")
+    components = connected_components(verify(firsts))
+    placed = with_component(members, "node", components, "part")
     placed = stage(with_component(placed, "first", components, "first_part", like=members), "placed")
     rest = placed.where("node != first and size > 2").selectExpr("bucket as crowd", "node", "part", "first_part")
     strays = rest.where("part != first_part").withColumn("is_probe", F.lit(True))
-    links = links.union(verify(strays.union(rest.withColumn("is_probe", F.lit(False))).drop("first_part")))
+    links = verify(strays.union(rest.withColumn("is_probe", F.lit(False))).drop("first_part")).union(components)
 
     copies = lookup(signed.select("doc_id", "digest"), originals, ["digest"], "inner").where("doc_id != node")
     components = connected_components(links.union(copies.select("node", "doc_id")))
-    names = components.groupBy("component").agg(F.min("node").alias("class_id"))
+    names = stage(components.groupBy("component").agg(F.min("node").alias("class_id")), "names")
     classes = lookup(components, names, ["component"], "inner").selectExpr("node as doc_id", "class_id")
     classes = signed.select("doc_id").distinct().join(classes, "doc_id", "left")
-    return classes.selectExpr("doc_id", "coalesce(class_id, doc_id) as class_id")
+    return stage(classes.selectExpr("doc_id", "coalesce(class_id, doc_id) as class_id"), "classes")
 
 
 def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the `class_id` of `near_duplicate_classes` to any rows with a `doc_id`. It is null where the id is."""
-    classed = lookup(wrap(rows, doc_id=F.col("doc_id")), classes := stage(classes, "classes"), ["doc_id"], like=classes)
+    classed = lookup(wrap(rows, doc_id=F.col("doc_id")), classes, ["doc_id"], like=classes)
     return unwrap(classed, {"class_id": F.col("class_id")})
 
 

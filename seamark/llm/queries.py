@@ -17,13 +17,13 @@ from seamark.llm import quality, toxicity
 from seamark.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_turns, unescape
 from seamark.llm.decontamination import find_contamination
 from seamark.llm.line_templates import drop_template_lines
-from seamark.llm.minhash import likeness, near_duplicate_classes, signature, with_class
+from seamark.llm.minhash import likeness, near_duplicate_classes, signature
 from seamark.llm.mixing import mix_sources
 from seamark.llm.personal_data import find_personal_data
 from seamark.llm.personal_patterns import DETECTORS
 from seamark.llm.simhash import near_duplicate_groups
 from seamark.llm.substrings import remove_repeated_passages
-from seamark.sources.tables import read_table
+from seamark.sources.tables import read_table, stage, stage_alone
 
 SOURCE_WEIGHTS = (3, 1, 2)
 
@@ -110,22 +110,28 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_revisions(docs: DataFrame, revisions: DataFrame) -> DataFrame:
-    """MinHash fingerprints for rows of `doc_id`, `text`, `edited_text` and `next_text`, and the likeness of the first
-    to each of the others. `class_id` names the document's class of verified near-duplicates among `docs`."""
-    signed = revisions.select(
-        "doc_id",
-        F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        *(signature(text).alias(text) for text in ("text", "edited_text", "next_text")),
-    )
-    compared = {"near_edited": likeness("text", "edited_text"), "near_next": likeness("text", "next_text")}
-    return with_class(signed.withColumns(compared).drop("next_text"), near_duplicate_classes(docs)).selectExpr(
+    """Liken each document's fingerprint to that of its `edited_text` in `revisions`, and to that of its `next_id`.
+
+    `class_id` names the document's class of verified near-duplicates. Only signatures are shuffled for the comparison.
+    """
+
+    def sign_edits() -> DataFrame:
+        # Written down first, so that whatever makes the revisions does not share a task's memory with the hashing.
+        edits = stage(revisions, "revisions").withColumn("edited_sha256", F.sha2("edited_text", 256))
+        return edits.select("doc_id", "next_id", "edited_sha256", signature("edited_text").alias("edited"))
+
+    edits = stage_alone(docs.sparkSession, sign_edits, "edits")
+    classes = stage_alone(docs.sparkSession, lambda: near_duplicate_classes(docs), "classes")
+    signed = stage(docs.select("doc_id", F.length("text").alias("n_chars"), signature().alias("own")), "signed")
+    compared = edits.join(signed.selectExpr("doc_id as next_id", "own as next"), "next_id").join(signed, "doc_id")
+    return compared.join(classes, "doc_id").select(
         "doc_id",
-        "n_chars",
+        F.col("n_chars").cast("bigint"),
         "edited_sha256",
-        "lower(hex(text)) as fingerprint",
-        "lower(hex(edited_text)) as edited_fingerprint",
-        *compared,
+        F.lower(F.hex("own")).alias("fingerprint"),
+        F.lower(F.hex("edited")).alias("edited_fingerprint"),
+        likeness("own", "edited").alias("near_edited"),
+        likeness("own", "next").alias("near_next"),
         "class_id",
     )
 
@@ -143,7 +149,8 @@ def chat_read_back(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLA
         return (pa.RecordBatch.from_pylist(list(rows), schema) for rows in batched(digests, _CONVERSATIONS_PER_BATCH))
 
     formatted = format_turns(turns, template).select("conv_id", "position", "segments", "problem")
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(read_back, _READ_BACK)
+    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return in_order.mapInArrow(read_back, _READ_BACK)
 
 
 def _digest_turns(turns: Iterator[dict], template: ChatTemplate) -> dict:
