@@ -4,7 +4,7 @@ Distinct fingerprints are packed into tiles, and pairs of tiles are compared exa
 Fingerprints differ in at least as many bits as their population counts do, and that holds for each segment of the
 bits on its own. So a tile holds fingerprints with the same population count in every segment, and a pair of tiles is
 skipped when these counts differ, in sum, beyond the radius. No link is lost that way. The more fingerprints there
-are, the more segments are counted, which keeps the number of tiles that each must meet from growing with the corpus.
+are, the more segments are counted, so that the number of tiles which each must meet grows only slowly with the corpus.
 
 Copies are compared as one fingerprint. A crowd of similar ones is cut into many tiles, and a pair of tiles passes on
 a spanning forest of its links, never all of them.
