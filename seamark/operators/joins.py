@@ -10,6 +10,9 @@ from seamark.functions.sql_text import name
 from seamark.operators.sizing import SliceSample, fits_broadcast, sample_slices
 from seamark.sources.tables import stage
 
+# With up to this many keys, a sieve lets through no more than one in sixteen of the other rows.
+SIEVE_CAPACITY = 2**20
+
 _SALTS_PER_SLICE = 8
 _SIEVE_WORDS = 2**18
 _LISTED_KEYS = 1000
