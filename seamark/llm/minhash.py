@@ -9,6 +9,7 @@ Shingles are runs of words between white space, with A-Z lowered. A text of fewe
 words, null included, have one signature and one class, and are like no other text.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from seamark.llm.columns import of_texts, unwrap, wrap
 from seamark.llm.words import Words, odd_constants, run_starts, scramble
 from seamark.operators.components import connected_components, local_roots, with_component
-from seamark.operators.joins import lookup, sieve
+from seamark.operators.joins import SIEVE_CAPACITY, lookup, sieve
 from seamark.sources.tables import stage
 
 SHINGLE_WORDS = 5
@@ -75,8 +76,7 @@ def near_duplicate_classes(
     originals = stage(signed.groupBy("digest").agg(F.min("doc_id").alias("node")), "originals")
     members = _shared_buckets(signed.withColumnRenamed("doc_id", "node").join(originals, ["digest", "node"], "semi"))
 
-    wanted = members.select("node").distinct()
-    texts = stage(sieve(docs.toDF("node", "text"), wanted, "node").join(wanted, "node", "left_semi"), "texts")
+    texts = stage(_texts_of(docs, members.select("node").distinct()), "texts")
     verify = partial(_verified_links, texts, partial(_verify_tile, shingle, threshold), tile_texts)
 
     firsts = members.selectExpr("first as crowd", "node", "node as part", "node = first as is_probe").distinct()
@@ -111,7 +111,13 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return stage(lookup(stage(sieve(seats, buckets, "bucket"), "seats"), buckets, ["bucket"], "inner"), "members")
 
 
-def _verified_links(texts: DataFrame, verify_tile, tile_texts: int, seats: DataFrame) -> DataFrame:
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts of the nodes and of few others. They are shuffled only if the nodes are too many for a sieve."""
+    texts = sieve(docs.toDF("node", "text"), nodes, "node")
+    return texts if nodes.count() <= SIEVE_CAPACITY else texts.join(nodes, "node", "left_semi")
+
+
+def _verified_links(texts: DataFrame, verify_tile: Callable, tile_texts: int, seats: DataFrame) -> DataFrame:
     """Within each `crowd`, verify its probes against its other seats, a tile of each per task group."""
     seats = stage(seats, "seats")
     counts = [f"ceil(count_if({side}) / {tile_texts})" for side in ("is_probe", "not is_probe")]
@@ -121,7 +127,7 @@ def _verified_links(texts: DataFrame, verify_tile, tile_texts: int, seats: DataF
         transform(sequence(0L, columns - 1), place -> pmod(xxhash64(node), rows) * columns + place),
         transform(sequence(0L, rows - 1), place -> place * columns + pmod(xxhash64(node), columns)))"""
     seated = stage(sized.selectExpr("crowd", f"explode({tiles}) as tile", "node", "part", "is_probe"), "seated")
-    filled = lookup(seated, texts, ["node"], "inner")
+    filled = lookup(seated, sieve(texts, seated, "node"), ["node"], "inner")
     return filled.groupBy("crowd", "tile").applyInArrow(lambda tile: verify_tile(tile), "one bigint, other bigint")
 
 
