@@ -30,6 +30,7 @@ BAND_WIDTH = 5
 TILE_TEXTS = 64
 
 _SHINGLES_AT_ONCE = 2**15
+_ROUNDING = 1e-9
 
 
 def signature(text: Column | str = "text", shingle: int = SHINGLE_WORDS, size: int = BANDS * BAND_WIDTH) -> Column:
@@ -67,8 +68,9 @@ def near_duplicate_classes(
     There is one row per id. Rows that share an id count as one document, and rows without an id are left out.
 
     Texts with the same shingles are handled as one. Each text is first verified against the first of each of its
-    buckets, which joins a crowd of near copies at linear cost. Only the members that are then still in another class
-    than that first text are verified against the rest of their bucket, in tiles of about `tile_texts` texts.
+    buckets, which joins a crowd of near copies at linear cost. Only the members that are then still outside their
+    bucket's largest class are verified against the rest of it, in tiles of about `tile_texts` texts. Where they are
+    many, as when thousands of texts share a long passage, counts of shingles first rule out the pairs that cannot link.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sketch = of_texts(partial(_band_keys, shingle, bands, band_width), "digest binary, buckets array<bigint>")
@@ -81,11 +83,8 @@ def near_duplicate_classes(
 
     firsts = members.selectExpr("first as crowd", "node", "node as part", "node = first as is_probe").distinct()
     components = connected_components(verify(firsts))
-    placed = with_component(members, "node", components, "part")
-    placed = stage(with_component(placed, "first", components, "first_part", like=members), "placed")
-    rest = placed.where("node != first and size > 2").selectExpr("bucket as crowd", "node", "part", "first_part")
-    strays = rest.where("part != first_part").withColumn("is_probe", F.lit(True))
-    links = verify(strays.union(rest.withColumn("is_probe", F.lit(False))).drop("first_part")).union(components)
+    placed = stage(with_component(members.where("node != first and size > 2"), "node", components, "part"), "placed")
+    links = verify(_open_seats(placed, texts, shingle, threshold, tile_texts)).union(components)
 
     copies = lookup(signed.select("doc_id", "digest"), originals, ["digest"], "inner").where("doc_id != node")
     components = connected_components(links.union(copies.select("node", "doc_id")))
@@ -117,6 +116,46 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts if nodes.count() <= SIEVE_CAPACITY else texts.join(nodes, "node", "left_semi")
 
 
+def _open_seats(placed: DataFrame, texts: DataFrame, shingle: int, threshold: float, tile_texts: int) -> DataFrame:
+    """Seats at which all members of a bucket meet that are in different parts and may still link.
+
+    One text of such a pair is a stray, outside the bucket's largest part. At a threshold of t, both have at least the
+    share t of their shingles in common, and the shorter one is central: it has at least 2t / (1 + t) in common.
+    """
+    parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("texts")).groupBy("bucket")
+    summary = ["max_by(part, struct(texts, part)) as largest", "sum(texts) - max(texts) as strays"]
+    unsettled = stage(parts.agg(*map(F.expr, summary)).where("strays > 0"), "unsettled")
+    members = lookup(placed, unsettled, ["bucket"], "inner").withColumn("is_stray", F.expr("part != largest"))
+    is_crowded = F.col("strays") > tile_texts
+    seats = _seats(members.where(~is_crowded), "bucket", "is_stray", "true")
+    if unsettled.where(is_crowded).isEmpty():
+        return seats
+
+    crowded = members.where(is_crowded)
+    shares = _common_shares(texts, crowded.select("node", "part").distinct(), shingle)
+    crowded = stage(crowded.join(shares.where(F.col("share") >= threshold), "node"), "crowded")
+    crowded = crowded.withColumn("is_central", F.col("share") >= 2 * threshold / (1 + threshold) - _ROUNDING)
+    seats = seats.union(_seats(crowded, "bucket", "is_stray and is_central", "true"))
+    return seats.union(_seats(crowded, "~bucket", "is_stray and not is_central", "is_central and not is_stray"))
+
+
+def _seats(members: DataFrame, crowd: str, probes: str, others: str) -> DataFrame:
+    """A seat in its `crowd` for each member that is one of the `probes`, and one for each that is of the `others`."""
+    sides = f"explode(array_compact(array(if({probes}, true, null), if({others}, false, null))))"
+    return members.selectExpr(f"{crowd} as crowd", "node", "part", f"{sides} as is_probe")
+
+
+def _common_shares(texts: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
+    """The `share` of each node's shingles that any other part has too. Several rows of one id can only raise it."""
+    hashes = of_texts(partial(_shingle_hashes, shingle), "hashes array<bigint>")["hashes"]
+    sets = sieve(texts, nodes, "node").join(nodes, "node").select("node", "part", F.array_distinct(hashes).alias("own"))
+    held = stage(sets, "shingles").selectExpr("node", "part", "size(own) as size", "own")
+    held = held.selectExpr("node", "part", "size", "explode(own) as shingle")
+    common = held.groupBy("shingle").agg(F.expr("min(part) != max(part) as is_common")).where("is_common")
+    held = lookup(held, stage(common.select("shingle"), "common"), ["shingle"], "left_semi")
+    return held.groupBy("node").agg(F.expr("count(*) / min(size) as share"))
+
+
 def _verified_links(texts: DataFrame, verify_tile: Callable, tile_texts: int, seats: DataFrame) -> DataFrame:
     """Within each `crowd`, verify its probes against its other seats, a tile of each per task group."""
     seats = stage(seats, "seats")
@@ -151,6 +190,12 @@ def _verify_tile(shingle: int, threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table({"one": nodes[roots], "other": nodes}).filter(nodes != nodes[roots])
 
 
+def _shingle_hashes(shingle: int, texts: pa.Array) -> dict:
+    words = Words.of(texts, lower=True)
+    firsts, _, hashes = words.shingles(shingle)
+    return {"hashes": pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), hashes.view(np.int64))}
+
+
 def _sketch(texts: pa.Array, shingle: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit minimum of each permutation for each text, and 128 bits that sum up all shingles of each text."""
     words = Words.of(texts, lower=True)

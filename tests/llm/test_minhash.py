@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 
 import pytest
 
+from seamark.llm import minhash
 from seamark.llm.minhash import likeness, near_duplicate_classes, signature, with_class
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
@@ -50,6 +52,39 @@ def test_classes_match_a_comparison_of_all_pairs(strained):
     assert dict(tuples_of(near_duplicate_classes(documents(strained, enumerate(texts)), tile_texts=8))) == expected
 
 
+def distinct_words(mark, count):
+    return " ".join(f"{mark}-{place}" for place in range(count))
+
+
+def test_texts_that_only_share_a_long_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    pairs, verified_links = [], minhash._verified_links
+
+    def counting(*arguments):
+        sides = Counter(tuples_of(arguments[-1].select("crowd", "is_probe")))
+        pairs.extend(count * sides[crowd, False] for (crowd, is_probe), count in sides.items() if is_probe)
+        return verified_links(*arguments)
+
+    monkeypatch.setattr(minhash, "_verified_links", counting)
+    texts = [f"{distinct_words('passage', 100)} {distinct_words(doc_id, 20)}" for doc_id in range(2000)]
+    classes = near_duplicate_classes(documents(spark, enumerate([*texts, f"{texts[1500]} more"])))
+    assert tuples_of(classes) == [*((doc_id, doc_id) for doc_id in range(2000)), (2000, 1500)]
+    assert sum(pairs) < minhash.BANDS * len(texts)
+
+
+def test_ruling_out_pairs_in_a_crowded_bucket_loses_no_link(spark):
+    tails = [0, 2, 5, 30, 12, 12, 13, 20, 22, 24, 25, 40]
+    texts = [f"{distinct_words('passage', 100)} {distinct_words(node, tail)}" for node, tail in enumerate(tails)]
+    parts = [0, 0, 0, 0, *range(4, len(texts))]
+    placed = frame(spark, "bucket bigint, node bigint, part bigint", [(7, *member) for member in enumerate(parts)])
+    seats = tuples_of(minhash._open_seats(placed, documents(spark, enumerate(texts)).toDF("node", "text"), 5, 0.8, 2))
+    probes, others = ([(crowd, node) for crowd, node, _, side in seats if side == wanted] for wanted in (True, False))
+    met = {frozenset((probe, node)) for crowd, probe in probes for same, node in others if same == crowd}
+    apart = [(one, other) for one in range(len(texts)) for other in range(one) if parts[one] != parts[other]]
+    linked = {frozenset(pair) for pair in apart if jaccard(*(shingles(texts[node]) for node in pair)) >= 0.8}
+    assert {frozenset((0, 9)), frozenset((4, 5))} <= linked <= met
+    assert not {frozenset((7, 8)), frozenset((0, 10))} & met
+
+
 def test_odd_rows_get_a_class_unless_they_lack_an_id(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()))
     rows = rows_of(with_class(docs, near_duplicate_classes(docs)))
