@@ -41,6 +41,7 @@ class WarehouseLoad:
         self.labels = shared(lambda: load_labels(lines, first_labels, output))
         self.time = shared(lambda: load_time(lines[STATS], output))
         self.quarantine = shared(self._write_quarantine)
+        self._new_facts = shared(self._write_facts)
         self._sorted = shared(self._sort)
 
     @classmethod
@@ -55,13 +56,14 @@ class WarehouseLoad:
         """Bring all 22 tables up to date and return them by name."""
         spark = self._spark
 
-        def parents() -> dict[str, DataFrame]:
+        def dimensions_and_facts() -> dict[str, DataFrame]:
             dimensions, time = together(spark, lambda: for_each(spark, ALL_DIMENSIONS, self.dimension), self.time)
-            tables = {f"dim_{name}": rows for name, rows in dimensions.items()}
-            return tables | {TIME: time, f"fact_{OPERATIONS}": self.fact(OPERATIONS)}
+            tables = {f"dim_{name}": rows for name, rows in dimensions.items()} | {TIME: time}
+            self._new_facts(OPERATIONS)
+            for_each(spark, CHILDREN, self._new_facts)
+            return tables | {f"fact_{source}": self._fact_table(source).read() for source in SOURCES}
 
-        tables, _ = together(spark, parents, lambda: for_each(spark, SOURCES, self.quarantine))
-        return tables | {f"fact_{source}": rows for source, rows in for_each(spark, CHILDREN, self.fact).items()}
+        return together(spark, dimensions_and_facts, lambda: for_each(spark, SOURCES, self.quarantine))[0]
 
     def dimension(self, name: str) -> DataFrame:
         """A label dimension as a table of its own."""
@@ -69,15 +71,8 @@ class WarehouseLoad:
         return self._output.table(f"dim_{name}", lambda: rows)
 
     def added(self, source: str) -> DataFrame:
-        """The rows that this delivery adds to a source's fact table."""
-        table, dimensions = self._fact_table(source), [self.labels, self.time] if source == STATS else [self.labels]
-
-        def build() -> DataFrame:
-            _, labels, *_ = together(self._spark, lambda: self.quarantine(source), *dimensions)
-            after = highest(table.read(), FACT_ROW_IDS[source]) if source in FACT_ROW_IDS and table.batch_ids() else 0
-            return fact_rows(self._sorted(source).accepted, source, labels, self._lines[source], after)
-
-        return table.add(self.delivery, build)
+        """The rows that this delivery adds to a source's fact table. Its other lines go to the quarantine."""
+        return together(self._spark, lambda: self._new_facts(source), lambda: self.quarantine(source))[0]
 
     def fact(self, source: str) -> DataFrame:
         """A source's whole fact table, this delivery included."""
@@ -99,6 +94,16 @@ class WarehouseLoad:
             parents = operations.select(KEY).union(self._sorted(OPERATIONS).accepted.select(KEY))
         return sort_lines(self._lines[source], source, parents, self._fact_table(source).read(without=self.delivery))
 
+    def _write_facts(self, source: str) -> DataFrame:
+        table, dimensions = self._fact_table(source), [self.labels, self.time] if source == STATS else [self.labels]
+
+        def build() -> DataFrame:
+            judged, labels, *_ = together(self._spark, lambda: self._sorted(source), *dimensions)
+            after = highest(table.read(), FACT_ROW_IDS[source]) if source in FACT_ROW_IDS and table.batch_ids() else 0
+            return fact_rows(judged.accepted, source, labels, self._lines[source], after)
+
+        return table.add(self.delivery, build)
+
     def _write_quarantine(self, source: str) -> DataFrame:
         schema = f"{self._lines[source].schema.toDDL()}, cause string, bad_columns string, delivery string"
         table = AppendedTable(self._spark, table_path(self._output.folder, f"quarantine/{source}"), schema)
