@@ -37,6 +37,8 @@ DISCOUNT = 0.75
 FOLDS = 4
 BROADCAST_NGRAMS = 2**20
 
+_CLASSES = ("ordinary", "toxic")
+_COUNTS = ("documents", "occurrences", "context_documents", "context_occurrences", "all_documents")
 _BACKOFF_ORDER = 3
 _HISTORY_BITS = 24
 _LEAST_DOCUMENTS = 3
@@ -119,15 +121,18 @@ def class_models(counts: DataFrame) -> DataFrame:
         f"sum(total) {in_context} as context_total",
         f"array({', '.join(f'sum(documents[{cell}]) {in_context}' for cell in cells)}) as context_documents",
         f"array({', '.join(f'sum(occurrences[{cell}]) {in_context}' for cell in cells)}) as context_occurrences",
+        f"array({', '.join(f'{total}L' for total in totals)}) as all_documents",
     )
-    models = ", ".join(_class_factors(totals, model) for model in range(FOLDS + 1))
-    grams = grams.where(f"choices > 1 and context_total >= {_LEAST_DOCUMENTS}").selectExpr(
+    grams = grams.where(f"choices > 1 and context_total >= {_LEAST_DOCUMENTS}")
+    grams = grams.withColumn("model", F.expr(f"explode(sequence(0, {FOLDS}))")).selectExpr(
+        "model",
         "gram",
         "context",
         f"(total - {DISCOUNT}d) / (context_total - {DISCOUNT}d * choices) as shared",
         f"{DISCOUNT}d * choices / context_total as spare",
-        f"inline(array({models}))",
+        *(f"{_seen(column, label)} as {label}_{column}" for column in _COUNTS for label in _CLASSES),
     )
+    grams = grams.withColumn("factors", F.expr(_class_factors())).select("*", "factors.*")
     own = "coalesce(try_divide(shared * {0}, sum(shared * {0}) over (partition by context, model)), shared) as {0}"
     grams = grams.selectExpr("model", "gram", "spare", own.format("toxic"), own.format("ordinary"))
     grams = grams.where("abs(toxic - ordinary) > 1e-12").withColumn("suffix", F.col("gram") % 256**_BACKOFF_ORDER)
@@ -140,30 +145,36 @@ def _sum(column: str, cells) -> str:
     return f"({' + '.join(f'{column}[{cell}]' for cell in cells)})"
 
 
-def _class_factors(totals: list[int], model: int) -> str:
+def _seen(column: str, label: str) -> str:
+    """SQL for a class's count in all folds but the one that the row's `model` leaves out."""
+    place = _CLASSES.index(label)
+    return f"{_sum(column, range(place, 2 * FOLDS, 2))} - coalesce(get({column}, 2 * model + {place}), 0)"
+
+
+def _class_factors() -> str:
     """SQL for each class's rate of an n-gram over the shared rate.
 
     Unless the classes clearly differ in the n-gram it takes the factors of its context, and failing that, 1.
     """
-    sides = [[2 * fold + is_toxic for fold in range(FOLDS) if fold != model] for is_toxic in (0, 1)]
-    both = sides[0] + sides[1]
-    shares = [(sum(totals[cell] for cell in side) + 1) / (sum(totals[cell] for cell in both) + 2) for side in sides]
 
-    def rates(column: str) -> list[str]:
-        shared = _sum(column, both)
-        return [f"try_divide({_sum(column, side)}, {share!r}d * {shared})" for side, share in zip(sides, shares)]
+    def both(column: str) -> str:
+        return f"(ordinary_{column} + toxic_{column})"
+
+    def rate(column: str, label: str) -> str:
+        share = f"({label}_all_documents + 1) / ({both('all_documents')} + 2)"
+        return f"try_divide({label}_{column}, {share} * {both(column)})"
 
     def if_clearly_different(documents: str, occurrences: str) -> str:
         """Significance is judged on documents, so that one text cannot make an n-gram its class's own."""
-        terms = (f"coalesce({_sum(documents, side)} * ln({rate}), 0)" for side, rate in zip(sides, rates(documents)))
-        ordinary, toxic = rates(occurrences)
-        return f"""when {_sum(documents, both)} >= {_LEAST_DOCUMENTS} and 2 * ({" + ".join(terms)}) >= {_LEAST_G}
+        terms = (f"coalesce({label}_{documents} * ln({rate(documents, label)}), 0)" for label in _CLASSES)
+        ordinary, toxic = (rate(occurrences, label) for label in _CLASSES)
+        return f"""when {both(documents)} >= {_LEAST_DOCUMENTS} and 2 * ({" + ".join(terms)}) >= {_LEAST_G}
             and greatest({ordinary}, {toxic}) >= {_LEAST_RATE_RATIO} * least({ordinary}, {toxic})
-            then struct({model} as model, {ordinary} as ordinary, {toxic} as toxic)"""
+            then struct({ordinary} as ordinary, {toxic} as toxic)"""
 
     return f"""case {if_clearly_different("documents", "occurrences")}
         {if_clearly_different("context_documents", "context_occurrences")}
-        else struct({model} as model, 1d as ordinary, 1d as toxic) end"""
+        else struct(1d as ordinary, 1d as toxic) end"""
 
 
 def _shared_backoff(counts: DataFrame) -> DataFrame:

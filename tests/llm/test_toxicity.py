@@ -6,6 +6,7 @@ import pytest
 
 from seamark.llm import queries
 from seamark.llm.toxicity import DISCOUNT, drop_toxic, score_toxicity, train_toxicity_model
+from seamark.session import using
 from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_documents, prose, with_clashing_columns
 from tests.support.tables import Tables, frame, put_table, rows_of, tuples_of
 
@@ -28,7 +29,10 @@ def model(strained):
     rows = list(examples())
     docs = documents(strained, [row[:2] for row in rows] + [(1000 + n, rows[0][1]) for n in range(50)])
     labels = [(doc_id, toxic) for doc_id, _, toxic in rows] + [(1000 + n, 1) for n in range(50)]
-    return train_toxicity_model(docs, frame(strained, LABELS, [*labels, (0, 0), (None, 1), (1, None), (5000, 1)]))
+    labels = frame(strained, LABELS, [*labels, (0, 0), (None, 1), (1, None), (5000, 1)])
+    # A step whose generated code is too long to compile must fail here, instead of falling back to a slower path.
+    with using(strained, {"spark.sql.codegen.fallback": "false"}):
+        return train_toxicity_model(docs, labels)
 
 
 def ngrams(text):
