@@ -75,8 +75,8 @@ def near_duplicate_classes(
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sketch = of_texts(partial(_band_keys, shingle, bands, band_width), "digest binary, buckets array<bigint>")
     signed = stage(docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"), "signed")
-    originals = stage(signed.groupBy("digest").agg(F.min("doc_id").alias("node")), "originals")
-    members = _shared_buckets(signed.withColumnRenamed("doc_id", "node").join(originals, ["digest", "node"], "semi"))
+    originals = stage(signed.groupBy("digest", "buckets").agg(F.min("doc_id").alias("node")), "originals")
+    members = _shared_buckets(originals)
 
     texts = stage(_texts_of(docs, members.select("node").distinct()), "texts")
     verify = partial(_verified_links, texts, partial(_verify_tile, shingle, threshold), tile_texts)
@@ -86,8 +86,8 @@ def near_duplicate_classes(
     placed = stage(with_component(members.where("node != first and size > 2"), "node", components, "part"), "placed")
     links = verify(_open_seats(placed, texts, shingle, threshold, tile_texts)).union(components)
 
-    copies = lookup(signed.select("doc_id", "digest"), originals, ["digest"], "inner").where("doc_id != node")
-    components = connected_components(links.union(copies.select("node", "doc_id")))
+    copies = lookup(signed.select("doc_id", "digest"), originals.select("digest", "node"), ["digest"], "inner")
+    components = connected_components(links.union(copies.where("doc_id != node").select("node", "doc_id")))
     names = stage(components.groupBy("component").agg(F.min("node").alias("class_id")), "names")
     classes = lookup(components, names, ["component"], "inner").selectExpr("node as doc_id", "class_id")
     classes = signed.select("doc_id").distinct().join(classes, "doc_id", "left")
