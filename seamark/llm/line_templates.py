@@ -3,6 +3,7 @@
 Lines descend a tree of fixed depth: first by their number of tokens, then by each of their leading tokens. A token
 with a digit in it is a variable field from the start. Within a leaf, the tokens at each further position are counted,
 and a line keeps those that are about as common there as its commoner half; the others become variable fields too. A
+frequent value of a field passes for a constant at first, so each such shape also counts towards more general ones. A
 template that recurs across documents is boilerplate.
 
 A leaf is never gathered. All steps are counts, which are combined before they are shuffled, and joins to those counts.
@@ -10,7 +11,7 @@ A leaf is never gathered. All steps are counts, which are combined before they a
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamark.llm.columns import identity, unwrap, wrap
@@ -102,42 +103,85 @@ def _lines_in_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     return lines.withColumn("form_id", _id_of("form"))
 
 
-def _id_of(line: str) -> Column:
-    return F.struct("leaf", F.xxhash64(line).alias("line_hash"))
+def _id_of(*line: str) -> Column:
+    return F.struct("leaf", F.xxhash64(*line).alias("line_hash"))
 
 
 def _generalised(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     """`form_id`, `template` and `template_id` of the forms whose template has enough lines to recur.
 
-    A shape becomes a template if it accounts for half of the lines that have its rarest constant. That tells it from
-    the frequent words that unrelated sentences of one leaf share by chance. A form without one stands for itself.
+    A form that shares no template with others stands for itself.
     """
     shaped = stage(_shapes(forms.withColumn("form_id", _id_of("form")), rules), "shapes")
-    totals = stage(shaped.groupBy("shape_id").agg(F.sum("n_lines").alias("shape_lines")), "totals")
-    holds = F.col("shape_lines") >= F.greatest(_LEAST_COHESION * F.col("rarest"), F.lit(rules.min_documents))
-    templates = lookup(shaped, totals, ["shape_id"], "inner").where(holds | (F.col("n_lines") >= rules.min_documents))
-    templates = templates.withColumn("template", F.when(holds, F.col("shape")).otherwise(F.col("form")))
+    totals = shaped.where("shape is not null").groupBy("shape_id", "shape", "constants")
+    totals = stage(totals.agg(F.sum("n_lines").alias("n_lines")), "totals")
+    templates = lookup(shaped, stage(_shape_templates(totals, rules), "general"), ["shape_id"])
+    templates = templates.where(f"template is not null or n_lines >= {rules.min_documents}")
+    templates = templates.withColumn("template", F.coalesce("template", "form"))
     return templates.select(_id_of("form").alias("form_id"), "template", _id_of("template").alias("template_id"))
 
 
+def _needed(rules: TemplateRules) -> str:
+    """SQL for how many of the `tokens` after the leading ones must stay constant."""
+    return f"greatest({_LEAST_CONSTANTS}, int(ceil({rules.similarity} * (size(tokens) - {rules.depth}))))"
+
+
+def _keeping(places: str, rules: TemplateRules) -> str:
+    """SQL for the line of `tokens` with wildcards for all but the leading ones and those at the `places`."""
+    constant_places = f"sequence(0, {rules.depth} - 1) || {places}"
+    variable_places = f"array_except(sequence({rules.depth}, size(tokens) - 1), {places})"
+    return f"""array_join(sort_array(transform({constant_places}, at -> struct(at, tokens[at] as token))
+        || transform({variable_places}, at -> struct(at, '{WILDCARD}' as token))).token, ' ')"""
+
+
 def _shapes(forms: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each form's `shape`, in which its rare tokens are wildcards, and the lines that have its `rarest` constant."""
-    needed = f"greatest({_LEAST_CONSTANTS}, int(ceil({rules.similarity} * (size(tokens) - {rules.depth}))))"
+    """Each form's `constants`, and its `shape`, in which the other tokens are wildcards. With too few it has none."""
     shaped = forms.join(_common_fields(forms, rules), "form_id", "left").withColumn("tokens", F.split("form", " "))
-    shaped = shaped.withColumn("usual", F.expr(f"try_element_at(ranked, {needed}).support"))
+    shaped = shaped.withColumn("usual", F.expr(f"try_element_at(ranked, {_needed(rules)}).support"))
     shaped = shaped.withColumn("constants", F.expr("filter(ranked, field -> 2 * field.support > usual)"))
-    constant_places = f"sequence(0, {rules.depth} - 1) || constants.place"
-    variable_places = f"array_except(sequence({rules.depth}, size(tokens) - 1), constants.place)"
-    tokens = f"""sort_array(transform({constant_places}, at -> struct(at, tokens[at] as token))
-        || transform({variable_places}, at -> struct(at, '{WILDCARD}' as token))).token"""
-    shaped = shaped.where(f"usual is not null or n_lines >= {rules.min_documents}").selectExpr(
-        "leaf",
-        "form",
-        "n_lines",
-        f"if(usual is null, form, array_join({tokens}, ' ')) as shape",
-        "coalesce(array_min(constants.support), n_lines) as rarest",
-    )
-    return shaped.withColumn("shape_id", _id_of("shape"))
+    shaped = shaped.where(f"usual is not null or n_lines >= {rules.min_documents}")
+    shape = f"if(usual is null, null, {_keeping('constants.place', rules)}) as shape"
+    shaped = shaped.selectExpr("leaf", "form", "n_lines", "constants", shape)
+    return shaped.withColumn("shape_id", _id_of("shape", "constants"))
+
+
+def _shape_templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The `template` of each `shape_id` that has one: of its cores that hold, that with the most lines.
+
+    A core holds if the shapes that share it account for half of the lines that have its rarest constant. That tells it
+    from the frequent words that unrelated sentences of one leaf share by chance.
+    """
+    shapes = shapes.withColumn("tokens", F.split("shape", " "))
+    cores = stage(_cores(shapes, rules), "cores")
+    totals = stage(cores.groupBy("core_id").agg(F.sum("n_lines").alias("core_lines")), "totals")
+    holds = F.col("core_lines") >= F.greatest(_LEAST_COHESION * F.col("rarest"), F.lit(rules.min_documents))
+    best = lookup(cores, totals, ["core_id"], "inner").where(holds).groupBy("shape_id")
+    best = best.agg(F.expr("max_by(places, struct(core_lines, size(places), core_id)) as places"))
+    return shapes.join(best, "shape_id").selectExpr("shape_id", f"{_keeping('places', rules)} as template")
+
+
+def _cores(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each shape's cores: the `places` of all its constants, and of those left as the weakest are given up in turn.
+
+    A frequent value has less `support` than its template's own words. Where several templates of a leaf share the value
+    it may have more, but then its place has less `firmness`: fewer lines have any constant there. Both orders are the
+    same throughout a leaf, so the shapes of a template meet in a core without being compared in pairs.
+    """
+    shape = ["shape_id", "n_lines", "needed"]
+    fields = f"""inline(transform(constants, it -> struct(it.support, it.place,
+        if(tokens[it.place] = '{WILDCARD}', 0L, xxhash64(it.place, tokens[it.place])) as field)))"""
+    fields = shapes.withColumn("needed", F.expr(_needed(rules))).selectExpr(*shape, "shape_id.leaf", fields)
+    firmness = stage(fields.groupBy("leaf", "place").agg(F.sum("n_lines").alias("firmness")), "firmness")
+    weighed = lookup(fields, firmness, ["leaf", "place"], "inner").groupBy(*shape)
+    weighed = weighed.agg(F.expr("collect_list(struct(place, field, support, firmness)) as constants"))
+    floors = """inline(array_union(
+        transform(constants, it -> struct(it.support as least_support, 0L as least_firmness)),
+        transform(constants, it -> struct(0L as least_support, it.firmness as least_firmness))))"""
+    kept = "sort_array(filter(constants, it -> it.support >= least_support and it.firmness >= least_firmness)) as kept"
+    cores = weighed.selectExpr("*", floors).selectExpr(*shape, kept).where("size(kept) >= needed")
+    core_id = F.expr("struct(shape_id.leaf, xxhash64(array_remove(kept.field, 0L)) as core_hash) as core_id")
+    cores = cores.select("shape_id", "n_lines", core_id, "kept").groupBy("shape_id", "n_lines", "core_id")
+    return cores.agg(F.min("kept.place").alias("places"), F.min(F.array_min("kept.support")).alias("rarest"))
 
 
 def _common_fields(forms: DataFrame, rules: TemplateRules) -> DataFrame:

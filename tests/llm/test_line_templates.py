@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from seamark.llm import queries
 from seamark.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_documents, prose, with_clashing_columns
@@ -26,6 +28,25 @@ def test_templates_generalise_variable_fields(strained):
     assert tuples_of(drop_template_lines(docs)) == [(doc_id, body, 6, 3) for doc_id, body, _ in pages()]
 
 
+def field(rng, frequent="", share=0.0):
+    """A made-up word that is new each time, or else the frequent one."""
+    return frequent if rng.random() < share else "".join(rng.choices("abcdefgh", k=10))
+
+
+@pytest.mark.parametrize("shares", [(0.6, 0, 0), (0.997, 0, 0), (0.6, 0.6, 0.6)])
+def test_frequent_values_of_fields_do_not_split_a_template(spark, shares):
+    rng, line = random.Random(1), "Article written by {} in {} for the {} weekly letter"
+    rows = [(at, line.format(*(field(rng, "admin", share) for share in shares))) for at in range(1000)]
+    assert tuples_of(recurring_templates(documents(spark, rows))) == [(line.format(*["<*>"] * 3), 1000)]
+
+
+def test_templates_of_one_leaf_may_share_their_frequent_values(spark):
+    rng = random.Random(2)
+    lines = ["Written by {} {} and checked with great care", "Written by {} {} for the new weekly letter"]
+    rows = [(at, lines[at % 2].format(field(rng, "site", 0.6), field(rng, "admin", 0.6))) for at in range(1000)]
+    assert tuples_of(recurring_templates(documents(spark, rows))) == [(it.format("<*>", "<*>"), 500) for it in lines]
+
+
 def test_the_first_document_can_keep_its_lines(spark):
     docs = documents(spark, [(None, "All rights reserved."), *((doc_id, page) for doc_id, _, page in pages())])
     dropped = dict(tuples_of(drop_template_lines(docs, keep_first=True).select("doc_id", "n_dropped")))
