@@ -31,9 +31,11 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each recurring line template in its first document only, and bring `n_chars` up to date where lines went.
 
-    A document that loses all its words goes. One that had none, null included, stays as it is.
+    A document that loses all its words goes. One that had none, null included, stays as it is. A near copy keeps the
+    long lines it shares with its original, since the next stage could not recognise what would be left of it.
     """
-    cleaned = drop_template_lines(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")), keep_first=True)
+    rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    cleaned = drop_template_lines(rows, keep_first=True, spare_near_copies=True)
     is_untouched = F.col("n_dropped") == 0
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:

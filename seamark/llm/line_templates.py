@@ -4,7 +4,7 @@ Lines descend a tree of fixed depth: first by their number of tokens, then by ea
 with a digit in it is a variable field from the start. Within a leaf, the tokens at each further position are counted,
 and a line keeps those that are about as common there as its commoner half; the others become variable fields too. A
 frequent value of a field passes for a constant at first, so each such shape also counts towards more general ones. A
-template that recurs across documents is boilerplate.
+template that recurs across documents is boilerplate. So is a long line that an earlier text has word for word.
 
 A leaf is never gathered. All steps are counts, which are combined before they are shuffled, and joins to those counts.
 """
@@ -24,29 +24,41 @@ _SPACE = r"\x20\x09-\x0D"
 _TOKEN_WITH_DIGIT = rf"(?<![^{_SPACE}])[^{_SPACE}0-9]*+[0-9][^{_SPACE}]*+"
 _LEAST_CONSTANTS = 2
 _LEAST_COHESION = 0.5
+_NEAR_COPY_SIMILARITY = 0.8
+_FIRST = "min_by(identity, struct(identity.doc_id is null, identity)) as first"
 
 
 class TemplateRules(NamedTuple):
     """`depth` leading tokens choose the leaf, and at least the share `similarity` of the others stays constant.
 
-    A template recurs if `min_documents` documents have it.
+    A template recurs if `min_documents` documents have it. A line of `long_tokens` tokens or more does not repeat by
+    chance, so it recurs as soon as two different texts have it.
     """
 
     min_documents: int = 5
     depth: int = 2
     similarity: float = 0.5
+    long_tokens: int = 6
 
 
-def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False) -> DataFrame:
+def drop_template_lines(
+    docs: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False, spare_near_copies: bool = False
+) -> DataFrame:
     """Remove from `text` every line of a recurring template, and add `n_lines` and `n_dropped`.
 
+    A long line that is too rare for a template stays only in the first text that has it, and in that text's copies.
+    With `spare_near_copies` it stays in near copies too, so that a later search for near-duplicates still finds them.
+
     With `keep_first` the document with the smallest id keeps its lines of each template, so that a text which is
     copied often survives once. Lines end at LF, and blank ones always stay. A null text has no lines and stays null;
     an empty one has none either. Rows that are equal in id and text count as one document and fare alike. Otherwise
     null and repeated ids count as documents of their own, with null ids last.
     """
-    lines = _template_lines(docs, rules)
+    keys = stage(_lines(docs, rules).drop("tokens"), "keys")
+    lines, repeats = _template_lines(docs, keys, rules), _long_repeats(keys)
     lines = lines.where("identity != first") if keep_first else lines
+    repeats = _outside_near_copies(stage(repeats, "repeats"), docs) if spare_near_copies else repeats
+    lines = lines.select("identity", "line_no").union(repeats.select("identity", "line_no"))
     dropped = stage(lines.groupBy("identity").agg(F.collect_set("line_no").alias("dropped")), "dropped")
     marked = lookup(wrap(docs, identity=identity()), dropped, ["identity"], like=dropped)
     marked = marked.withColumn("lines", F.split("row.text", "\n"))
@@ -63,19 +75,19 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(),
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Each recurring `template`, with `<*>` for its variable fields, and its `n_documents`."""
-    return _template_lines(docs, rules).select("template", "n_documents").distinct()
+    return _template_lines(docs, _lines(docs, rules), rules).select("template", "n_documents").distinct()
 
 
-def _template_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+def _template_lines(docs: DataFrame, keys: DataFrame, rules: TemplateRules) -> DataFrame:
     """`identity` and `line_no` of each line of a recurring `template`, with its `n_documents` and `first` identity."""
-    lines = stage(_lines_in_busy_leaves(docs, rules), "lines")
+    lines = stage(_lines_in_busy_leaves(docs, keys, rules), "lines")
     forms = lines.groupBy("leaf", "form").agg(F.count("*").alias("n_lines"))
     templates = stage(_generalised(stage(forms, "forms"), rules), "templates")
 
     places = lines.select("identity", "line_no", "form_id")
     places = lookup(places, templates.select("form_id", "template_id"), ["form_id"], "inner").drop("form_id")
     places = stage(places, "places")
-    spread = ["count(*) as n_documents", "min_by(identity, struct(identity.doc_id is null, identity)) as first"]
+    spread = ["count(*) as n_documents", _FIRST]
     recurring = places.select("template_id", "identity").distinct().groupBy("template_id").agg(*map(F.expr, spread))
     recurring = recurring.where(F.col("n_documents") >= rules.min_documents)
     names = templates.groupBy("template_id").agg(F.min("template").alias("template"))
@@ -83,6 +95,26 @@ def _template_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     return lookup(places, recurring, ["template_id"], "inner")
 
 
+def _long_repeats(keys: DataFrame) -> DataFrame:
+    """`identity` and `line_no` of each long line whose `first` document has another text."""
+    lines = keys.where("long_hash is not null")
+    shared = lines.groupBy("long_hash").agg(F.expr("min(identity.text_hash) != max(identity.text_hash) as is_shared"))
+    lines = stage(sieve(lines, shared.where("is_shared"), "long_hash"), "shared")
+    firsts = stage(lines.groupBy("leaf", "long_hash").agg(F.expr(_FIRST)), "firsts")
+    return lookup(lines, firsts, ["leaf", "long_hash"], "inner").where("identity.text_hash != first.text_hash")
+
+
+def _outside_near_copies(repeats: DataFrame, docs: DataFrame) -> DataFrame:
+    """The repeats whose document is no near copy of their `first`, by the Jaccard similarity of the two's words."""
+    pairs = repeats.select("identity", "first").distinct()
+    involved = repeats.selectExpr("explode(array(identity, first)) as identity")
+    texts = sieve(docs.select(identity().alias("identity"), "text"), involved, "identity").distinct()
+    words = stage(texts.select("identity", F.array_distinct(_tokens(F.col("text"))).alias("words")), "words")
+    pairs = lookup(pairs, words.toDF("first", "first_words"), ["first"], "inner").join(words, "identity")
+    similarity = F.size(F.array_intersect("words", "first_words")) / F.size(F.array_union("words", "first_words"))
+    return repeats.join(pairs.where(similarity < _NEAR_COPY_SIMILARITY), ["identity", "first"], "left_semi")
+
+
 def _tokens(line: Column) -> Column:
     """Splitting at a plain space is several times faster than at a pattern, so other white space is replaced first."""
     return F.array_remove(F.split(F.regexp_replace(line, r"[\x09-\x0D]", " "), " "), "")
@@ -92,14 +124,20 @@ def _masked(tokens: Column) -> Column:
     return F.regexp_replace(F.array_join(tokens, " "), _TOKEN_WITH_DIGIT, WILDCARD)
 
 
-def _lines_in_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The lines as their `form`, in which numbers are masked, without most of those that are alone in their leaf."""
+def _lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """`identity`, `line_no`, `tokens` and `leaf` of each line that is not blank, and the `long_hash` of a long one."""
     lines = docs.select(identity().alias("identity"), F.split("text", "\n").alias("lines"))
     lines = lines.select("identity", F.posexplode(F.transform("lines", _tokens)).alias("line_no", "tokens"))
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, rules.depth)))
-    lines = lines.where("size(tokens) > 0").withColumn("leaf", leaf)
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
-    lines = sieve(lines, busy, "leaf").select("identity", "line_no", "leaf", _masked(F.col("tokens")).alias("form"))
+    long_hash = F.when(F.size("tokens") >= rules.long_tokens, F.xxhash64("tokens"))
+    return lines.where("size(tokens) > 0").withColumns({"leaf": leaf, "long_hash": long_hash})
+
+
+def _lines_in_busy_leaves(docs: DataFrame, keys: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The lines as their `form`, in which numbers are masked, without most of those that are alone in their leaf."""
+    busy = keys.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
+    lines = sieve(_lines(docs, rules), busy, "leaf")
+    lines = lines.select("identity", "line_no", "leaf", _masked(F.col("tokens")).alias("form"))
     return lines.withColumn("form_id", _id_of("form"))
 
 

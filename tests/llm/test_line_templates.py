@@ -53,6 +53,24 @@ def test_the_first_document_can_keep_its_lines(spark):
     assert dropped == {None: 1, 10: 0} | dict.fromkeys(range(11, 50), 3)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_long_line_of_a_few_documents_stays_in_the_first_only(spark, keep_first):
+    rng = random.Random(3)
+    passage, sentence, own = prose(rng, 60), prose(rng, 6), [f"{prose(rng, 30)}\nThank you." for _ in range(4)]
+    rows = [(1, f"{own[0]}\n{passage}"), (2, f"{passage}\r\n{own[1]}\n{sentence}"), (3, f"{own[2]}\n{passage}")]
+    docs = documents(spark, [*rows, (None, f"{sentence}\n{own[3]}\n{passage}")])
+    left = dict(tuples_of(drop_template_lines(docs, keep_first=keep_first).select("doc_id", "text")))
+    assert left == {1: rows[0][1], 2: f"{own[1]}\n{sentence}", 3: own[2], None: own[3]}
+
+
+def test_near_copies_can_keep_their_long_lines(strained):
+    rng = random.Random(4)
+    passage, rest = prose(rng, 60), prose(rng, 30)
+    docs = documents(strained, enumerate(f"{passage}\n{end}" for end in (rest, f"{rest} indeed", prose(rng, 30))))
+    dropped = drop_template_lines(docs, spare_near_copies=True).select("doc_id", "n_dropped")
+    assert tuples_of(dropped) == [(0, 0), (1, 0), (2, 1)]
+
+
 def test_prose_stays_though_it_fills_one_leaf_or_repeats_within_a_document(spark):
     rng = random.Random(6)
     rows = [(doc_id, f"Of the {prose(rng, 8)}") for doc_id in range(3000)] + [(-1, "again and again\n" * 50)]
