@@ -6,6 +6,9 @@ and a line keeps those that are about as common there as its commoner half; the
 frequent value of a field passes for a constant at first, so each such shape also counts towards more general ones. A
 template that recurs across documents is boilerplate. So is a long line that an earlier text has word for word.
 
+A short line has too few further tokens to go by. There the leading ones count as constants too, and tokens are counted
+among all lines of the same length.
+
 A leaf is never gathered. All steps are counts, which are combined before they are shuffled, and joins to those counts.
 """
 
@@ -32,13 +35,15 @@ class TemplateRules(NamedTuple):
     """`depth` leading tokens choose the leaf, and at least the share `similarity` of the others stays constant.
 
     A template recurs if `min_documents` documents have it. A line of `long_tokens` tokens or more does not repeat by
-    chance, so it recurs as soon as two different texts have it.
+    chance, so it recurs as soon as two different texts have it. Short lines easily agree by chance, so it takes
+    `min_short_lines` of them to make a word a variable field.
     """
 
     min_documents: int = 5
     depth: int = 2
     similarity: float = 0.5
     long_tokens: int = 6
+    min_short_lines: int = 20
 
 
 def drop_template_lines(
@@ -124,19 +129,28 @@ def _masked(tokens: Column) -> Column:
     return F.regexp_replace(F.array_join(tokens, " "), _TOKEN_WITH_DIGIT, WILDCARD)
 
 
+def _is_short(rules: TemplateRules) -> Column:
+    """Whether there are `tokens` after the leading ones, but too few for a field beside the constants it needs."""
+    return F.size("tokens").between(rules.depth + 1, rules.depth + _LEAST_CONSTANTS)
+
+
 def _lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """`identity`, `line_no`, `tokens` and `leaf` of each line that is not blank, and the `long_hash` of a long one."""
+    """`identity`, `line_no`, `tokens` and `leaf` of each line that is not blank, and the `long_hash` of a long one.
+
+    A line's `peers` are those that its tokens are counted with: its leaf, or all short lines.
+    """
     lines = docs.select(identity().alias("identity"), F.split("text", "\n").alias("lines"))
     lines = lines.select("identity", F.posexplode(F.transform("lines", _tokens)).alias("line_no", "tokens"))
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, rules.depth)))
     long_hash = F.when(F.size("tokens") >= rules.long_tokens, F.xxhash64("tokens"))
-    return lines.where("size(tokens) > 0").withColumns({"leaf": leaf, "long_hash": long_hash})
+    lines = lines.where("size(tokens) > 0").withColumns({"leaf": leaf, "long_hash": long_hash})
+    return lines.withColumn("peers", F.when(_is_short(rules), 0).otherwise(F.col("leaf")))
 
 
 def _lines_in_busy_leaves(docs: DataFrame, keys: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The lines as their `form`, in which numbers are masked, without most of those that are alone in their leaf."""
-    busy = keys.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
-    lines = sieve(_lines(docs, rules), busy, "leaf")
+    """The lines as their `form`, in which numbers are masked, without most of those that have too few peers."""
+    busy = keys.groupBy("peers").count().where(F.col("count") >= rules.min_documents)
+    lines = sieve(_lines(docs, rules), busy, "peers")
     lines = lines.select("identity", "line_no", "leaf", _masked(F.col("tokens")).alias("form"))
     return lines.withColumn("form_id", _id_of("form"))
 
@@ -150,15 +164,46 @@ def _generalised(forms: DataFrame, rules: TemplateRules) -> DataFrame:
 
     A form that shares no template with others stands for itself.
     """
-    shaped = stage(_shapes(forms.withColumn("form_id", _id_of("form")), rules), "shapes")
+    forms = forms.withColumns({"form_id": _id_of("form"), "tokens": F.split("form", " ")})
+    shaped = stage(_shapes(forms.where(~_is_short(rules)), rules), "shapes")
     totals = shaped.where("shape is not null").groupBy("shape_id", "shape", "constants")
     totals = stage(totals.agg(F.sum("n_lines").alias("n_lines")), "totals")
     templates = lookup(shaped, stage(_shape_templates(totals, rules), "general"), ["shape_id"])
+    short = forms.where(_is_short(rules))
+    short = short.join(_short_templates(short, rules), "form_id", "left").select("leaf", "form", "n_lines", "template")
+    templates = templates.select(short.columns).union(short)
     templates = templates.where(f"template is not null or n_lines >= {rules.min_documents}")
     templates = templates.withColumn("template", F.coalesce("template", "form"))
     return templates.select(_id_of("form").alias("form_id"), "template", _id_of("template").alias("template_id"))
 
 
+def _short_templates(forms: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The `template` of each short `form_id` that has one. Every run of tokens after the leading ones is tried.
+
+    Each field must take many values, and the template must account for half of the forms of its length that have its
+    rarest word in that place. Forms are counted instead of lines, so one frequent line neither makes nor hides it.
+    """
+    words = forms.selectExpr("form_id", "n_lines", "tokens", "posexplode(tokens) as (place, token)")
+    words = words.where(F.col("token") != WILDCARD).withColumn("field", F.xxhash64(F.size("tokens"), "place", "token"))
+    supports = stage(words.groupBy("field").agg(F.count("*").alias("support")), "fields")
+    tried = lookup(words, supports, ["field"], "inner").groupBy("form_id", "n_lines", "tokens")
+    tried = tried.agg(F.expr("collect_list(struct(place, support)) as words"))
+    tried = tried.selectExpr("*", "form_id.leaf", f"explode(sequence({rules.depth}, size(tokens) - 1)) as low")
+    tried = tried.selectExpr("*", "explode(sequence(low, size(tokens) - 1)) as high").selectExpr(
+        "*",
+        f"array_join(transform(tokens, (it, at) -> if(at between low and high, '{WILDCARD}', it)), ' ') as template",
+        "filter(words, it -> it.place not between low and high).support as supports",
+    )
+    tried = tried.where(f"size(supports) >= greatest({_LEAST_CONSTANTS}, {rules.similarity} * size(tokens))")
+    tried = tried.withColumns({"template_id": _id_of("template"), "rarest": F.array_min("supports")})
+    tried = stage(tried.where(F.col("rarest") >= rules.min_documents).drop("words", "supports"), "tried")
+    n_values = F.expr("least(count(distinct tokens[low]), count(distinct tokens[high])) as n_values")
+    totals = tried.groupBy("template_id").agg(F.count("*").alias("n_forms"), F.sum("n_lines").alias("total"), n_values)
+    totals = stage(totals.where(f"n_values >= {rules.min_documents} and total >= {rules.min_short_lines}"), "totals")
+    held = lookup(tried, totals, ["template_id"], "inner").where(F.col("n_forms") >= _LEAST_COHESION * F.col("rarest"))
+    return held.groupBy("form_id").agg(F.expr("max_by(template, struct(n_forms, template)) as template"))
+
+
 def _needed(rules: TemplateRules) -> str:
     """SQL for how many of the `tokens` after the leading ones must stay constant."""
     return f"greatest({_LEAST_CONSTANTS}, int(ceil({rules.similarity} * (size(tokens) - {rules.depth}))))"
@@ -174,7 +219,7 @@ def _keeping(places: str, rules: TemplateRules) -> str:
 
 def _shapes(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each form's `constants`, and its `shape`, in which the other tokens are wildcards. With too few it has none."""
-    shaped = forms.join(_common_fields(forms, rules), "form_id", "left").withColumn("tokens", F.split("form", " "))
+    shaped = forms.join(_common_fields(forms, rules), "form_id", "left")
     shaped = shaped.withColumn("usual", F.expr(f"try_element_at(ranked, {_needed(rules)}).support"))
     shaped = shaped.withColumn("constants", F.expr("filter(ranked, field -> 2 * field.support > usual)"))
     shaped = shaped.where(f"usual is not null or n_lines >= {rules.min_documents}")

@@ -71,6 +71,14 @@ def test_near_copies_can_keep_their_long_lines(strained):
     assert tuples_of(dropped) == [(0, 0), (1, 0), (2, 1)]
 
 
+def test_short_lines_get_variable_fields_and_short_prose_stays(strained):
+    rng = random.Random(7)
+    bylines = [f"Posted by {field(rng, 'admin', 0.6)}{end}" for end in ("", " today") for _ in range(40)]
+    sentences = sorted({prose(rng, 3 + at % 2) for at in range(20_000)} | {"Posted by mistake, sorry"})
+    left = drop_template_lines(documents(strained, enumerate(bylines + sentences))).where("text != ''")
+    assert sorted(row["text"] for row in rows_of(left)) == sentences
+
+
 def test_prose_stays_though_it_fills_one_leaf_or_repeats_within_a_document(spark):
     rng = random.Random(6)
     rows = [(doc_id, f"Of the {prose(rng, 8)}") for doc_id in range(3000)] + [(-1, "again and again\n" * 50)]
