@@ -19,14 +19,12 @@ from seamark.functions.text import clean_text_columns
 from seamark.operators.joins import lookup
 from seamark.sources.tables import stage
 
-# So many of the commonest classes are thought possible for any row, beside those seen with its first label.
-_ALWAYS_POSSIBLE = 8
 _BAND_WIDTH = 2
 
 
 @dataclass(frozen=True)
 class Traits:
-    """The columns that describe a row: `labels`, from the broadest on, and `levels`, which count in bands of two."""
+    """The columns that describe a row: `labels`, and `levels`, which count in bands of two."""
 
     labels: Sequence[str]
     levels: Sequence[str] = ()
@@ -44,20 +42,19 @@ class Traits:
 
 @dataclass(frozen=True)
 class Classifier:
-    """The `share` of each `class`, the classes seen with each first `trait`, and per column a table of `factor`s."""
+    """The `share` of each `class`, and per column a table of `factor`s."""
 
     traits: Traits
     shares: DataFrame
-    seen: DataFrame
     factors: Sequence[DataFrame]
 
     def predict(self, rows: DataFrame, **figures: Column) -> DataFrame:
-        """The rows with their text cleaned, and aggregates over each possible `class` and its `chance`.
+        """The rows with their text cleaned, and aggregates over each `class` and its `chance`.
 
         The figures are null if there was nothing to learn from.
         """
         rows = stage(clean_text_columns(rows).withColumn("traits", self.traits.of_row()), "described")
-        chances = _chances(_possible(rows, self.shares, self.seen), self.factors).groupBy("traits")
+        chances = _chances(_with_classes(rows, self.shares), self.factors).groupBy("traits")
         summaries = chances.agg(*(figure.alias(column) for column, figure in figures.items()))
         return lookup(rows, summaries, ["traits"], expect_few=True).drop("traits")
 
@@ -73,9 +70,8 @@ def fit_classifier(rows: DataFrame, traits: Traits, target: str, caution: float,
     examples = stage(examples.agg(F.sum("count").alias("n_seen")), "examples")
     total = examples.agg(F.sum("n_seen")).first()[0] or 1
     shares = stage(examples.groupBy("class").agg((F.sum("n_seen") / total).alias("share")), "shares")
-    seen = examples.selectExpr("traits[0] as trait", "class").distinct()
 
-    cells = _possible(examples, shares, seen).join(examples, ["traits", "class"], "left").fillna({"n_seen": 0})
+    cells = _with_classes(examples, shares).join(examples, ["traits", "class"], "left").fillna({"n_seen": 0})
     cells = stage(cells.withColumn("n_rows", F.sum("n_seen").over(Window.partitionBy("traits"))), "cells")
     factors = []
     for step in range(sweeps * len(traits.columns)):
@@ -84,16 +80,12 @@ def fit_classifier(rows: DataFrame, traits: Traits, target: str, caution: float,
         fitted = (F.sum("n_seen") + caution) / (F.sum(F.col("n_rows") * F.col("chance") / own) + caution)
         by_trait = _chances(cells, factors).groupBy(F.col("traits")[place].alias("trait"), "class")
         factors[place : place + 1] = [stage(by_trait.agg(fitted.alias("factor")), "factors")]
-    return Classifier(traits, shares, seen, factors)
+    return Classifier(traits, shares, factors)
 
 
-def _possible(rows: DataFrame, shares: DataFrame, seen: DataFrame) -> DataFrame:
-    """For the distinct `traits` of the rows, each `class` that is thought possible, and its `share`."""
-    commonest = [row["class"] for row in shares.orderBy(F.desc("share"), "class").take(_ALWAYS_POSSIBLE)]
-    commonest = F.array(*map(F.lit, commonest)).cast(f"array<{dict(shares.dtypes)['class']}>")
-    described = rows.select("traits").distinct()
-    usual = described.join(seen, F.col("traits")[0] == F.col("trait")).select("traits", "class")
-    return lookup(usual.union(described.select("traits", F.explode(commonest))).distinct(), shares, ["class"], "inner")
+def _with_classes(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """The distinct `traits` of the rows, each with every `class` and its `share`: any one trait may decide."""
+    return rows.select("traits").distinct().crossJoin(shares)
 
 
 def _chances(cells: DataFrame, factors: Sequence[DataFrame]) -> DataFrame:

@@ -64,6 +64,20 @@ def test_hundreds_of_types_and_thousands_of_events_are_all_learned(spark, tmp_pa
     assert (predicted.predicted_type == predicted.actual_type).mean() >= 0.9 + 0.03
 
 
+def test_a_rare_type_is_predicted_from_its_event_or_its_wind_in_an_unseen_event_group(spark, tmp_path):
+    def operation(year, kind, group, event, wind):
+        labels = {"type_operation": kind, "categorie_evenement": group, "evenement": event}
+        return {ALERT: datetime(year, 1, 1, tzinfo=UTC), "vent_force": wind, **labels}
+
+    rows = [operation(2010, f"type {n}", f"group {n}", f"event {n}", 2.0) for n in range(12) for _ in range(50 - n)]
+    rows += [operation(2010, "storm", "weather", "gale", 12.0)] * 30
+    rows += [operation(2022, "type 11", "new", "event 11", 2.0), operation(2022, "storm", "new", "new", 12.0)]
+    rows = [row | {"operation_id": number} for number, row in enumerate(rows)]
+    put_table(tmp_path, OPERATIONS, as_schema(STORED_TYPES[OPERATIONS]), rows)
+    predicted = tuples_of(predictions.predict_operation_type(spark, tmp_path))
+    assert [row[1:] for row in predicted] == [("type 11", "type 11"), ("storm", "storm")]
+
+
 def test_every_row_gets_a_prediction_whatever_its_values(rough):
     types = rows_of(rough.run(predictions.predict_operation_type))
     not_learned = known(rough, "is_early is not true or kind is null")
