@@ -25,7 +25,7 @@ THRESHOLD = 0.5
 
 _PRIOR = 0.8
 _PENALTY = 0.1
-_LEAST_WORDS_TO_JUDGE = 10
+_SHORT_BELOW_WORDS = 10
 _SAMPLE_STEPS = 2**40
 
 # What a word holds, as bits. Characters beyond ASCII count as small letters.
@@ -39,11 +39,16 @@ _KINDS[list(b" \t\n\x0b\x0c\r")] = 0
 
 
 class Heuristic(NamedTuple):
-    """Votes against a document whose statistic lies outside `tolerated`, and for it within `typical`, if given."""
+    """Votes against a document whose statistic lies outside `tolerated`, and for it within `typical`, if given.
+
+    A sentence starts with a capital and ends with a stop, which in a short text makes up a large share. There the
+    statistic may miss the tolerated range by `excused` words.
+    """
 
     statistic: str
     tolerated: tuple[float, float]
     typical: tuple[float, float] | None = None
+    excused: int = 0
 
 
 # Statistics are shares of a document's words, but for `word_bytes`, their mean length. Being free of one fault does
@@ -51,14 +56,14 @@ class Heuristic(NamedTuple):
 HEURISTICS = (
     Heuristic("with_symbols", (0, 0.15)),
     Heuristic("without_letters", (0, 0.3)),
-    Heuristic("in_capitals", (0, 0.4)),
-    Heuristic("punctuated", (0, 0.7)),
-    Heuristic("stuttered", (0, 0.2)),
-    Heuristic("commonest_word", (0, 0.35)),
+    Heuristic("in_capitals", (0, 0.4), excused=1),
+    Heuristic("punctuated", (0, 0.7), excused=1),
+    Heuristic("stuttered", (0, 0.2), excused=1),
+    Heuristic("commonest_word", (0, 0.35), excused=1),
     Heuristic("repeated_triples", (0, 0.5)),
     Heuristic("word_bytes", (2.5, 15)),
-    Heuristic("plain_words", (0.35, 1), (0.6, 0.97)),
-    Heuristic("flowing_words", (0.2, 1), (0.4, 1)),
+    Heuristic("plain_words", (0.35, 1), (0.6, 0.97), excused=2),
+    Heuristic("flowing_words", (0.2, 1), (0.4, 1), excused=1),
 )
 
 
@@ -105,8 +110,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `quality`, the scorer's probability that a text is good prose, and `weak_label`, that of the heuristics.
 
-    Each row is scored on its text alone, so null and repeated ids change nothing and equal texts score alike. The
-    heuristics abstain on fewer than ten words. A text without any, null included, gets 0 for both.
+    Each row is scored on its text alone, so null and repeated ids change nothing and equal texts score alike. A
+    text without words, null included, gets 0 for both.
     """
     return annotate(docs, partial(_scores, model), "weak_label double, quality double")
 
@@ -158,12 +163,13 @@ def _tally(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _votes(profile: _Profile, heuristics: Sequence[Heuristic]) -> np.ndarray:
     votes = np.zeros((len(profile.words.counts), len(heuristics)), np.int8)
-    for place, (statistic, tolerated, typical) in enumerate(heuristics):
-        values = profile.statistics[statistic]
-        votes[(values < tolerated[0]) | (values > tolerated[1]), place] = -1
+    word_share = (profile.words.counts < _SHORT_BELOW_WORDS) / np.maximum(profile.words.counts, 1)
+    for place, (statistic, tolerated, typical, excused) in enumerate(heuristics):
+        values, margin = profile.statistics[statistic], excused * word_share
+        votes[(values < tolerated[0] - margin) | (values > tolerated[1] + margin), place] = -1
         if typical:
             votes[(values >= typical[0]) & (values <= typical[1]), place] = 1
-    votes[profile.words.counts < _LEAST_WORDS_TO_JUDGE] = 0
+    votes[profile.words.counts == 0] = 0
     return votes
 
 
@@ -179,7 +185,7 @@ def _features(profile: _Profile, size: int) -> np.ndarray:
         (words.owners, shapes << 8 | lengths, per_word),
         (words.owners[pairs], shapes[pairs] << 8 | shapes[pairs + 1], per_word),
     ]
-    is_judged = (words.counts >= _LEAST_WORDS_TO_JUDGE) / len(profile.statistics)
+    is_judged = (words.counts > 0) / len(profile.statistics)
     for values in profile.statistics.values():
         groups.append((np.arange(count), (8 * np.sqrt(values)).astype(np.uint64), is_judged))
 

@@ -43,6 +43,21 @@ def test_a_model_from_a_bounded_sample_judges_new_documents(spark):
     assert train_quality_model(corpus(0), training_documents=200).weights == pytest.approx(model.weights)
 
 
+def test_texts_of_few_words_are_judged_too(spark):
+    rng = random.Random(2)
+    good = [prose(rng, 80) for _ in range(200)]
+    good += [prose(rng, 1 + at % 9, 10**4).capitalize().rstrip(".,") + "." for at in range(90)]
+    # Junk that is made up for the test: symbols, an encoded blob, minified code and one word over and over.
+    junk = [prose(rng, 5).replace(" ", "*** $$$ ") for _ in range(10)]
+    junk += ["".join(rng.choices("ABCDEFabcdef0123+/", k=2000)) for _ in range(10)]
+    junk += [f"var a{at}=function(b){{return b*{at}+c[b]}};a{at}(1);" * 2 for at in range(10)]
+    junk += [f"{word} " * 8 for word in ("spam", "buy", "click", "free", "win")]
+    docs = documents(spark, enumerate(good + junk))
+    rows = rows_of(score_quality(docs, train_quality_model(docs)))
+    for column in ("weak_label", "quality"):
+        assert sorted(row["text"] for row in rows if row[column] < 0.5) == sorted(junk)
+
+
 def test_odd_rows_are_scored_and_those_without_words_get_zero(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()))
     rows = rows_of(score_quality(docs, train_quality_model(docs)))
