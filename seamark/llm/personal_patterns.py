@@ -119,7 +119,7 @@ DETECTORS = (
     Detector(
         "email",
         r"(?<![\w.])[\w.]++ ?[\[(](?i:at)[\])] ?[\w-]++(?:(?: ?[\[(](?i:dot)[\])] ?|\.)[\w-]++)++",
-        guard=" or ".join(f"contains(text, '{mark}')" for mark in ("at]", "at)", "AT]", "AT)")),
+        guard=" or ".join(f"contains(text, '{at}{bracket}')" for at in ("at", "At", "aT", "AT") for bracket in "])"),
         cues=_MAIL_CUES,
         well_formed=matches("[A-Za-z]{2}$"),
         listed=matches(rf"\b{any_of(DOMAINS)}$"),
