@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamark.functions.sql_text import name
-from seamark.operators.sizing import SliceSample, fits_broadcast, sample_slices
+from seamark.operators.sizing import counted_fits_broadcast, fits_broadcast, sample_slices
 from seamark.sources.tables import stage
 
 # With up to this many keys, a sieve lets through no more than one in sixteen of the other rows.
@@ -26,6 +26,7 @@ def lookup(
     *,
     like: DataFrame | None = None,
     expect_few: bool = False,
+    count_first: bool = False,
 ) -> DataFrame:
     """Join rows to a table with one row per key; `how` is left, inner, left_semi or left_anti.
 
@@ -34,22 +35,34 @@ def lookup(
 
     `like` has keys distributed like those of `rows` and is read in their place to find the hot ones; give it when
     `rows` is costly to compute. With `expect_few` the table is computed first to learn its true size, which spares
-    `rows` the shuffle if it turns out small.
+    `rows` the shuffle if it turns out small. With `count_first` a table that seems small is counted, and nothing is
+    broadcast unless it is; give it when the table is a few columns of a wide one.
     """
     keys = list(keys)
-    joined = _join(rows, table, keys, how, rows if like is None else like, expect_few)
+    if expect_few and not fits_broadcast(table):
+        table = stage(table, "lookup")
+    if counted_fits_broadcast(table) if count_first else fits_broadcast(table):
+        joined = rows.join(F.broadcast(table), keys, how)
+    else:
+        left, right, salt = _salted(rows, table, keys, _hot_keys(rows if like is None else like, keys))
+        joined = left.join(never_broadcast(right) if count_first else right, [*keys, *salt], how).drop(*salt)
     columns = rows.columns
     return joined.selectExpr(*(name(column) for column in dict.fromkeys([*columns, *joined.columns])))
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Make the next join with this table shuffle both sides, however small their compressed files make them seem."""
+    return table.hint("merge")
+
+
 def with_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children whose key is that of a parent. Without parents there are none."""
-    return lookup(children, parents.select(key), [key], "left_semi")
+    return lookup(children, parents.select(key), [key], "left_semi", count_first=True)
 
 
 def without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children whose key is null or that of no parent."""
-    return lookup(children, parents.select(key), [key], "left_anti")
+    return lookup(children, parents.select(key), [key], "left_anti", count_first=True)
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -76,33 +89,31 @@ def key_filter(wanted: DataFrame, key: str) -> Column:
     return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, like: DataFrame, expect_few: bool) -> DataFrame:
-    if expect_few and not fits_broadcast(table):
-        table = stage(table, "lookup")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    sample = sample_slices(like.select(keys))
-    hot_keys = sample and _hot_keys(sample, keys)
-    if not hot_keys:
-        return rows.join(table, keys, how)
-    listed = F.from_json(F.lit(json.dumps(hot_keys)), "array<struct<_key_hash: bigint, _salts: int>>")
-    return _salted_join(rows, table, keys, how, rows.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)))
-
-
-def _hot_keys(sample: SliceSample, keys: list[str]) -> list[dict]:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
     """The hash and number of salts of each key that fills a slice: about four keys per shuffle partition at most."""
+    sample = sample_slices(rows.select(*keys))
+    if sample is None:
+        return []
     counts = sample.rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(f"count >= {sample.step}")
     salts = counts.selectExpr("_key_hash", f"int(count * {_SALTS_PER_SLICE} / {sample.step}) as _salts")
     return [row.asDict() for row in salts.collect()]
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: list[dict]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with their hot keys spread, and the columns that were added to join them on."""
+    if not hot_keys:
+        return rows, table, []
+    listed = F.from_json(F.lit(json.dumps(hot_keys)), "array<struct<_key_hash: bigint, _salts: int>>")
+    salts = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(listed))
+
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        side = side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        side = side.join(F.broadcast(salts), F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return side.selectExpr("*", f"{salt} as _salt").drop("_key_hash", "_salts")
 
     # Ids tell a key's rows apart, and the partition number spreads exact copies. A retried task gets both again.
     ids = [name(column) for column, kind in rows.dtypes if kind == "bigint"]
     one_salt = f"pmod(hash({', '.join(['spark_partition_id()', *ids])}), coalesce(_salts, 1))"
     all_salts = "explode(sequence(0, coalesce(_salts, 1) - 1))"
-    return salted(rows, one_salt).join(salted(table, all_salts), [*keys, "_salt"], how).drop("_salt")
+    return salted(rows, one_salt), salted(table, all_salts), ["_salt"]

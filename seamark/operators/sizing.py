@@ -14,6 +14,8 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _BYTES_WORTH_SPREADING = 256 * 1024
 _BYTES_PER_BUSY_CORE = 2 * 1024 * 1024
+_BYTES_PER_HASHED_ROW = 32
+_BYTES_PER_VALUE = 8
 
 
 class SliceSample(NamedTuple):
@@ -25,7 +27,17 @@ class SliceSample(NamedTuple):
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the table's size, derived from the size of its files, is within the session's broadcast threshold."""
-    return _size_in_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size_in_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def counted_fits_broadcast(rows: DataFrame) -> bool:
+    """`fits_broadcast`, borne out by counting the rows.
+
+    A few columns of a wide table are credited with their share of its compressed files. For a key beside many labels
+    that is about a byte per row, where a broadcast takes dozens.
+    """
+    row_bytes = _BYTES_PER_HASHED_ROW + _BYTES_PER_VALUE * len(rows.columns)
+    return fits_broadcast(rows) and rows.count() * row_bytes <= _broadcast_threshold(rows.sparkSession)
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -66,5 +78,9 @@ def sample_slices(rows: DataFrame, smallest: int | None = None) -> SliceSample |
     return SliceSample(rows.sample(fraction=step / slice_rows, seed=0), step)
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

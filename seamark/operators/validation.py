@@ -212,7 +212,7 @@ def _with_match(
         return lookup(rows, parent.withColumn(flag, F.lit(True)), keys, like=key_rows)
     all_keys = key_rows if rule.taken is None else key_rows.unionByName(rule.taken.select(keys))
     repeated = all_keys.groupBy(keys).agg((F.count("*") > 1).alias(flag)).where(flag)
-    return lookup(rows, repeated, keys, like=key_rows, expect_few=True)
+    return lookup(rows, repeated, keys, like=key_rows, expect_few=True, count_first=True)
 
 
 def _is_broken(rule: Rule | Unique | ForeignKey, flag: str) -> str:

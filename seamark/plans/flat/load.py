@@ -13,7 +13,7 @@ from seamark.domain.delivery import read_delivery, read_source
 from seamark.domain.schemas import FLAT
 from seamark.domain.store import ROW_IDS, STORED_TYPES, replacing_tables
 from seamark.functions.images import read_image
-from seamark.operators.joins import with_parent, without_parent
+from seamark.operators.joins import never_broadcast, with_parent, without_parent
 from seamark.operators.ordering import highest, number_rows
 from seamark.operators.shape import count_each, union_all, union_labelled
 from seamark.operators.validation import Checked, check, check_verdicts
@@ -129,7 +129,7 @@ def summarize_store(
         *(F.max(column).alias(column) for column in statistics),
     )
     without_children = {"n_flotteurs": 0, "n_people_rows": 0, "n_people": 0, "has_stats": False}
-    return tables[OPERATIONS].join(figures, KEY, "left").fillna(without_children)
+    return tables[OPERATIONS].join(never_broadcast(figures), KEY, "left").fillna(without_children)
 
 
 def load_sample(

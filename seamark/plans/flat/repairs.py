@@ -16,7 +16,7 @@ from seamark.domain.columns import CHILDREN, KEY, LINE, OPERATIONS, SOURCES
 from seamark.domain.delivery import MissingSource, read_source
 from seamark.domain.schemas import FLAT
 from seamark.domain.store import ROW_IDS, STORED_TYPES, as_schema, last_load, read_stored
-from seamark.operators.joins import with_parent, without_parent
+from seamark.operators.joins import never_broadcast, with_parent, without_parent
 from seamark.operators.ordering import highest, number_rows
 from seamark.operators.validation import Checked, check
 from seamark.plans.flat.load import log_load
@@ -63,7 +63,7 @@ def merge_repairs(
     ledgers = for_each(spark, SOURCES, accept)
 
     def append_due(source: str) -> None:
-        due = ledgers[source].join(read_stored(spark, store_dir, source), ROW_IDS[source], "left_anti")
+        due = without_parent(ledgers[source], read_stored(spark, store_dir, source), ROW_IDS[source])
         due = due if source == OPERATIONS else with_parent(due, read_stored(spark, store_dir), KEY)
         due.selectExpr(*STORED_TYPES[source]).write.mode("append").parquet(table_path(store_dir, source))
 
@@ -91,8 +91,9 @@ class _Ledger:
 
         def build() -> DataFrame:
             known = self._loaded.select(LINE, KEY).union(self.table.read().select(LINE, KEY))
-            new = stage(lines.join(known, [LINE, KEY], "left_anti"), "repaired")
-            schema = FLAT[self._source].with_taken_keys(known.join(new, KEY, "left_semi"))
+            new = stage(lines.join(never_broadcast(known), [LINE, KEY], "left_anti"), "repaired")
+            taken = known.join(never_broadcast(new.select(KEY).distinct()), KEY, "left_semi")
+            schema = FLAT[self._source].with_taken_keys(taken)
             checked = Checked(stage(check(new, schema).rows, "checked"), is_saved=True)
             quarantine(checked, self._source, output)
             return self._entered(checked.valid, True)

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from seamark.operators.joins import lookup
+from seamark.operators.joins import lookup, with_parent, without_parent
 from seamark.operators.ordering import KeyOrder, ids_from_position, number_rows
 from seamark.operators.sizing import MIN_SLICE_SETTING
+from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, frame, tuples_of
 
 N_ROWS = 6000
@@ -48,6 +49,18 @@ def test_a_lookup_spreads_hot_keys_over_tasks(wide, skewed):
     assert largest_task(lookup(skewed, table, ["key"])) < N_ROWS / 8
 
 
+@pytest.mark.parametrize(("choose", "n_chosen"), [(with_parent, 10), (without_parent, 5)])
+def test_many_parents_are_not_broadcast_because_their_files_are_small(spark, tmp_path, choose, n_chosen):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    labels = [f"'same' as label_{number}" for number in range(20)]
+    session.range(0, 50_000, 1, 1).selectExpr("id", *labels).write.parquet(str(tmp_path / "parents"))
+    parents, children = session.read.parquet(str(tmp_path / "parents")), session.range(-5, 10)
+    assert "Broadcast" not in plan_of(choose(children, parents, "id"))
+    assert choose(children, parents, "id").count() == n_chosen
+    assert "Broadcast" in plan_of(choose(children, parents.where("id < 100"), "id"))
+
+
 def test_a_scan_equals_the_plain_window(skewed):
     window = "over (partition by key order by at, id)"
     plain = skewed.selectExpr(
