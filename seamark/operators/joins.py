@@ -65,6 +65,11 @@ def without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFra
     return lookup(children, parents.select(key), [key], "left_anti", count_first=True)
 
 
+def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key, null included, has more rows than one task should get."""
+    return bool(_hot_keys(rows, keys))
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose key is in `wanted`, and some others, without a shuffle. Use it ahead of a selective join.
 

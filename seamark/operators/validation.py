@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamark.functions.parsing import read_as
-from seamark.functions.sql_text import labels_that_hold, literals, name, unfused
-from seamark.operators.joins import lookup
+from seamark.functions.sql_text import labels_that_hold, literals, name, names, unfused
+from seamark.operators.joins import has_hot_keys, lookup
 from seamark.operators.rules import Field, ForeignKey, Rule, TableSchema, Unique
 from seamark.operators.shape import where_computed
-from seamark.operators.sizing import spread
+from seamark.operators.sizing import counted_fits_broadcast, spread
 from seamark.sources.resumable import ResumableOutput
 
 logger = logging.getLogger(__name__)
@@ -209,12 +209,26 @@ def _with_match(
     key_rows = typed_values(keys_from.select(keys), schema.only(keys))
     if isinstance(rule, ForeignKey):
         parent = rule.parent.withColumnsRenamed({theirs: ours for ours, theirs in rule.keys.items()})
-        return lookup(rows, parent.withColumn(flag, F.lit(True)), keys, like=key_rows)
+        return lookup(rows, parent.withColumn(flag, F.lit(True)), keys, like=key_rows, count_first=True)
+    if shared := _keys_shuffled_for_parent(rule, schema, key_rows):
+        # With the parent's keys first, its join needs neither a shuffle nor a sort of its own.
+        n_alike = f"count(*) over (partition by {names(dict.fromkeys([*shared, *keys]))})"
+        is_repeated = " and ".join([f"{n_alike} > 1", *(f"{name(key)} is not null" for key in keys)])
+        return rows.repartition(*map(name, shared)).selectExpr("*", f"{is_repeated} as {flag}")
     all_keys = key_rows if rule.taken is None else key_rows.unionByName(rule.taken.select(keys))
     repeated = all_keys.groupBy(keys).agg((F.count("*") > 1).alias(flag)).where(flag)
     return lookup(rows, repeated, keys, like=key_rows, expect_few=True, count_first=True)
 
 
+def _keys_shuffled_for_parent(unique: Unique, schema: TableSchema, key_rows: DataFrame) -> list[str]:
+    """The part of a unique key by which the join to a large parent deals out the rows anyway, if it does so evenly."""
+    for rule in schema.rules:
+        is_part = isinstance(rule, ForeignKey) and unique.taken is None and set(rule.keys) <= set(unique.keys)
+        if is_part and not counted_fits_broadcast(rule.parent) and not has_hot_keys(key_rows, list(rule.keys)):
+            return list(rule.keys)
+    return []
+
+
 def _is_broken(rule: Rule | Unique | ForeignKey, flag: str) -> str:
     if isinstance(rule, ForeignKey):
         return " and ".join([f"{flag} is null", *(f"{name(key)} is not null" for key in rule.keys)])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seamark.operators.rules import Field, ForeignKey, Rule, TableSchema, Unique
 from seamark.operators.validation import check_and_save
+from seamark.session import UNSORTED_WRITES, using
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
 from seamark.sources.tables import read_table
@@ -15,7 +16,8 @@ def validate_table(rows: DataFrame, schema: TableSchema, output_dir: str, table:
 
     The valid rows are written to `<table>.parquet/is_valid=true`, and the others with their `reasons` next to them.
     """
-    checked = check_and_save(rows, schema, ResumableOutput(rows.sparkSession, output_dir), table)
+    with using(rows.sparkSession, UNSORTED_WRITES):
+        checked = check_and_save(rows, schema, ResumableOutput(rows.sparkSession, output_dir), table)
     return checked.rows.groupBy("reasons").agg(F.count("*").alias("n_rows"))
 
 

@@ -9,6 +9,9 @@ from threading import Lock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Valid and rejected rows are written side by side, without being sorted first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,8 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A few megabytes of these tables are hundreds of thousands of rows, which is enough work for several tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # Valid and rejected rows are written side by side, without being sorted first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    **UNSORTED_WRITES,
     # Parquet keeps no minimum and maximum for the default type, so a filter on time could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

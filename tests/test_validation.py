@@ -8,6 +8,7 @@ from seamark.domain.schemas import FLAT, WAREHOUSE
 from seamark.operators.rules import Field, ForeignKey, Rule, TableSchema, Unique
 from seamark.operators.shape import rename_if_absent, strip_from_names
 from seamark.operators.validation import SchemaMismatch, check, list_failures
+from tests.support.plans import plan_of
 from tests.support.tables import frame, tuples_of
 
 BOATS = TableSchema(
@@ -102,6 +103,18 @@ def test_rules_across_rows_and_tables(request, session):
     assert reasons(check(frame(spark, "id bigint, port string, berth int", rows), schema)) == expected
 
 
+def test_a_unique_key_and_its_large_parent_share_one_shuffle_of_the_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ports = frame(session, "code bigint", [(1,), (2,)])
+    schema = TableSchema((), (Unique("taken", ("berth", "port")), ForeignKey("port", ports, {"port": "code"})))
+    places = [(1, 1), (1, 1), (2, 1), (1, None), (1, None), (None, 1), (None, 1), (9, 1), (9, 1)]
+    rows = frame(session, "id bigint, port bigint, berth int", [(n, *place) for n, place in enumerate(places)])
+    checked = check(rows, schema)
+    assert plan_of(checked.rows).count("Exchange ") == plan_of(checked.rows).count("Sort [") == 2
+    assert list(reasons(checked).values()) == ["taken"] * 2 + [None] * 5 + ["port,taken"] * 2
+
+
 def test_renames_never_make_two_columns_of_one_name(spark):
     rows = frame(spark, "old int, new int, a_x int, b_x int, b int", [])
     assert rename_if_absent(rows, {"old": "new", "b": "c", "absent": "d"}).columns == ["old", "new", "a_x", "b_x", "c"]
