@@ -35,7 +35,7 @@ class KeyOrder:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's `_slice`. Successive scans of rows that keep this column share one shuffle and one sort."""
-        return rows if "_slice" in rows.columns else rows.withColumn("_slice", self._slice())
+        return rows if "_slice" in rows.columns else self._bisected(rows)
 
     def prepared(self, costly_rows: DataFrame) -> DataFrame:
         """`sliced`, and written down if a key is split, because a scan then reads its input twice."""
@@ -76,7 +76,7 @@ class KeyOrder:
         )
 
     def _choose_cuts(self, positions: DataFrame, min_slice: int | None) -> list:
-        """One cut for each slice of a large key: about four per shuffle partition at most, whatever the data."""
+        """In order, a cut for each slice of a large key: about four per shuffle partition at most, for any data."""
         sample = sample_slices(positions, min_slice)
         if sample is None:
             return []
@@ -84,24 +84,27 @@ class KeyOrder:
             "*", f"row_number() over (partition by _key_hash order by {names(self._order)}) as _rank"
         )
         cuts = ranked.where(f"_rank % {sample.step} = 0")
+        cuts = cuts.repartition(1).sortWithinPartitions(self._position)
         return cuts.select("_key_hash", F.to_json(self._position, _CUT_FORMAT)).collect()
 
     def _is_split(self) -> Column:
         hashes = ", ".join(sorted({f"{key_hash}L" for key_hash, _ in self._cuts}))
         return F.expr(f"{self._key_hash} in ({hashes})")
 
-    def _slice(self) -> Column:
-        """The number of cuts at or before the row, found by bisection."""
-        if not self._cuts:
-            return F.lit(0)
-        listed = "[" + ",".join(cut for _, cut in self._cuts) + "]"
-        cuts = F.sort_array(F.from_json(F.lit(listed), self._cut_type, _CUT_FORMAT))
-        strides = F.lit([1 << power for power in reversed(range(len(self._cuts).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= self._position, passed + stride).otherwise(passed)
+    def _bisected(self, rows: DataFrame) -> DataFrame:
+        """Add as `_slice` the number of cuts at or before the row.
 
-        return F.when(self._is_split(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        Each step of the bisection is a projection with the cuts that it can meet. Spark compiles these, whereas it
+        would interpret a loop over the steps, row by row.
+        """
+        rows, part = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+        if not self._cuts:
+            return rows
+        for power in reversed(range(len(self._cuts).bit_length())):
+            listed = ",".join(cut for _, cut in self._cuts[2**power - 1 :: 2 ** (power + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{listed}]"), self._cut_type, _CUT_FORMAT), part)
+            rows = rows.withColumn("_slice", 2 * part + F.when(middle <= self._position, 1).otherwise(0))
+        return rows.withColumn("_slice", F.when(self._is_split(), part).otherwise(0))
 
     def _around_slices(self, rows: DataFrame, totals: list[str], before: list[str], after: list[str]) -> DataFrame:
         """What the other slices hold for each slice of a split key. That is two rows per cut at most."""

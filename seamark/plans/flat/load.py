@@ -19,7 +19,7 @@ from seamark.operators.shape import count_each, union_all, union_labelled
 from seamark.operators.validation import Checked, check, check_verdicts
 from seamark.plans.flat.normalize import normalize
 from seamark.plans.flat.validate import Rejects, check_source, quarantine, valid_operation_ids
-from seamark.session import for_each, shared, together
+from seamark.session import UNSORTED_WRITES, for_each, shared, together, using
 from seamark.sources.folders import new_run_folder
 from seamark.sources.resumable import ResumableOutput
 from seamark.sources.tables import stage
@@ -70,7 +70,8 @@ def load_store(
     def keep_rejects(source: str) -> Rejects:
         return quarantine(checked(source), source, output)
 
-    tables, _ = together(spark, store_tables, lambda: for_each(spark, lines, keep_rejects))
+    with using(spark, UNSORTED_WRITES):
+        tables, _ = together(spark, store_tables, lambda: for_each(spark, lines, keep_rejects))
     return Load({source: checked(source) for source in lines}, tables)
 
 

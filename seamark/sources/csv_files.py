@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamark.functions.sql_text import literal, name
-from seamark.operators.joins import lookup
-from seamark.operators.ordering import KeyOrder
+from seamark.functions.sql_text import literal, name, unfused
+from seamark.operators.joins import lookup, without_parent
+from seamark.operators.ordering import KeyOrder, number_rows
 from seamark.operators.shape import nan_to_null
 from seamark.sources import folders
 from seamark.sources.csv_text import FIELD, QUOTED_BODY, split_fields
@@ -26,7 +26,9 @@ _READING = {**_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 
 _LEAVES_QUOTE_OPEN = literal(rf'\A(?:{FIELD},)*+"{QUOTED_BODY}\z')
 _IS_RECORD = literal(rf"\A{FIELD}(?:,{FIELD})*+[\r\n]\z")
+_LINE_KINDS = ("opens", "stays_open", "is_blank")
 _PROBLEMS_SHOWN = 10
+_RUN_LINES = 4096
 
 
 class UnreadableCsv(ValueError):
@@ -58,41 +60,39 @@ def read_csv_as_text(
     Files of any size are read by many tasks. They are parsed once, into Parquet, so later steps read only the columns
     they need.
     """
-    lines = _lines_by_record(spark, path)
-    pieces = lines.where("continues or is_open").groupBy("file", "record_no")
-    broken = f"""case when max_by(is_open, (block, line_id)) then 'leaves a quote open'
-        when sum(octet_length(text)) > {max_record_bytes} then 'is too long' end as problem"""
-    _refuse_problems(pieces.agg(F.expr(broken)))
-    pieced = pieces.agg(F.expr("array_join(sort_array(collect_list((block, line_id, text))).text, '') as text"))
-    records = lines.where("not (continues or is_open)").select(pieced.columns).union(pieced)
+    lines = _numbered_lines(spark, path)
+    records = _records(lines, max_record_bytes)
     records = records.withColumn("body", F.expr("substring(text, 1, length(text) - 1)"))
     records = records.withColumn("fields", F.expr(split_fields("body")))
 
-    headers = records.where("record_no = 0").select("fields").distinct().take(2)
+    headers = records.where("line = header_line").select("fields").distinct().take(2)
     if len(headers) != 1:
         raise UnreadableCsv(f"the files in {path} have {'different headers' if headers else 'no header'}")
     header = headers[0].fields
     places = {title: header.index(title) for title in header if title}
     problem = f"""case when contains(text, '"') and text not rlike {_IS_RECORD} then 'has text after a closing quote'
-        when size(fields) > {len(header)} then 'has more fields than the header' end as problem"""
-    values = [f"nullif(get(fields, {place}), '') as field_{place}" for place in places.values()]
-    records = stage(records.selectExpr("file", "record_no", problem, *values), "records")
-    _refuse_problems(records)
+        when size(fields) > {len(header)} then 'has more fields than the header' end"""
+    values = [f"if(get(fields, {at}) = '', null, get(fields, {at})) as field_{at}" for at in places.values()]
+    records = stage(records.selectExpr("line", "header_line", f"{unfused(problem)} as problem", *values), "records")
+    _refuse_problems(records, records, lines)
 
-    records = records.where("record_no > 0")
+    records = records.where("line > header_line")
     columns = [f"field_{place} as {name(title)}" for title, place in places.items()]
     if position in header:
         numbers = f"field_{places[position]}"
         return records.withColumn(numbers, F.col(numbers).cast("bigint")).selectExpr(*columns)
-    sizes = records.groupBy("file").agg(F.max("record_no").alias("size"))
-    shifts = stage(sizes.selectExpr("file", "sum(size) over (order by file) - size as shift"), "shifts")
-    return lookup(records, shifts, ["file"]).selectExpr(f"record_no + shift as {position}", *columns)
+    numbered = stage(number_rows(records, ["line"], "record_no"), "records")
+    return numbered.selectExpr(f"record_no as {position}", *columns)
 
 
-def _refuse_problems(records: DataFrame) -> None:
-    found = records.where("problem is not null").select("file", "record_no", "problem")
-    if shown := found.orderBy("file", "record_no").take(_PROBLEMS_SHOWN):
-        raise UnreadableCsv("; ".join(f"record {number} of {file} {problem}" for file, number, problem in shown))
+def _refuse_problems(judged: DataFrame, records: DataFrame, lines: DataFrame) -> None:
+    """Name the first records that have a `problem` by their file and their number in it, which is 0 for the header."""
+    found = judged.where("problem is not null").select("header_line", "line", "problem")
+    if shown := found.orderBy("line").take(_PROBLEMS_SHOWN):
+        numbers = records.selectExpr(*(f"count_if(line >= {header} and line < {line})" for header, line, _ in shown))
+        files = dict(lines.where(F.col("line").isin([row.line for row in shown])).select("line", "file").collect())
+        named = (f"record {number} of {files[row.line]} {row.problem}" for number, row in zip(numbers.first(), shown))
+        raise UnreadableCsv("; ".join(named))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -110,23 +110,62 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _lines_by_record(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its `record_no` (0 for the header), and whether it `continues` a quote and leaves one open.
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's `file` and `text`, its number `line` through all files, and its file's `header_line`.
 
-    A line ends inside quotes or outside, depending on where it began. Most lines with a quote end the same either
-    way, which settles the matter for what follows them. The others keep the state or, rarely, flip it.
+    `opens` tells whether a line that begins outside quotes ends inside, and `stays_open` the same of one that begins
+    inside. Ids count up within a block, so the numbers follow from one row per block, and no text is shuffled.
     """
     lines = _lines(spark, path).selectExpr(
         "*",
         f"""contains(text, '"') and text rlike {_LEAVES_QUOTE_OPEN} as opens""",
         f"""not contains(text, '"') or concat('"', text) rlike {_LEAVES_QUOTE_OPEN} as stays_open""",
+        "octet_length(text) = 1 as is_blank",
+        "xxhash64(file, block) as block_id",
     )
-    lines = stage(lines.withColumn("is_blank", F.octet_length("text") == 1), "lines")
-    order = KeyOrder(lines, ["file"], ["block", "line_id"])
+    lines = stage(lines, "lines")
+    figures = ("count(*) as size", "min(line_id) as first_id", "min(line_id) filter (where not is_blank) as filled_id")
+    blocks = lines.groupBy("block_id", "file", "block").agg(*map(F.expr, figures))
+    blocks = blocks.selectExpr("*", "sum(size) over (order by file, block) - size - first_id as shift")
+    header_line = "min(filled_id + shift) over (partition by file) as header_line"
+    blocks = stage(blocks.selectExpr("block_id", "shift", header_line), "blocks")
+    numbered = lines.join(F.broadcast(blocks), "block_id")
+    return numbered.selectExpr("file", "line_id + shift as line", "header_line", "text", *_LINE_KINDS)
+
+
+def _records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Each record's first `line`, `header_line` and `text`. Only the records of several lines are put together."""
+    columns, filled = ("line", "header_line", "text"), lines.where("not is_blank")
+    if lines.where("opens").isEmpty():
+        return filled.select(*columns)
+
+    # Lines are listed in runs, so that no array grows with the length of a runaway record.
+    spans = _spans(lines).selectExpr("first_line", "last_line is null as is_open", "nvl(last_line, first_line) as stop")
+    runs = spans.selectExpr("*", f"explode(sequence(first_line, stop, {_RUN_LINES}L)) as run")
+    each_line = f"explode(sequence(run, least(run + {_RUN_LINES - 1}, stop))) as line"
+    spanned = stage(runs.selectExpr("first_line", "is_open", each_line), "spanned")
+    whole = without_parent(filled.select(*columns), spanned, "line")
+
+    pieces = stage(lookup(lines.select(*columns), spanned, ["line"], "inner", count_first=True), "pieces")
+    pieces = pieces.withColumnRenamed("line", "piece").groupBy(F.col("first_line").alias("line"), "header_line")
+    broken = f"""case when bool_or(is_open) then 'leaves a quote open'
+        when sum(octet_length(text)) > {max_record_bytes} then 'is too long' end as problem"""
+    judged = pieces.agg(F.expr(broken))
+    _refuse_problems(judged, whole.select("line").union(judged.select("line")), lines)
+    return whole.union(pieces.agg(F.expr("array_join(sort_array(collect_list((piece, text))).text, '') as text")))
+
+
+def _spans(lines: DataFrame) -> DataFrame:
+    """The `first_line` and `last_line` of each record that has several. A quote that is left open has no last line.
+
+    A line ends inside quotes or outside, depending on where it began. Most lines keep the state and play no part.
+    Most others end the same either way, which settles the matter for what follows them. The rest flip the state.
+    """
+    turns = stage(lines.where("opens or not stays_open").select("header_line", "line", "opens", "stays_open"), "turns")
+    order = KeyOrder(turns, ["header_line"], ["line"])
     flips = "int(opens and not stays_open)"
-    lines = order.scan(order.sliced(lines), totals={"n_flips": flips})
-    lines = order.scan(lines, before={"settled": "if(opens = stays_open, int(opens) + n_flips, null)"})
-    lines = lines.withColumn("continues", F.expr(f"(coalesce(settled, 0) + n_flips - {flips}) % 2 = 1"))
-    lines = order.scan(lines.where("continues or not is_blank"), totals={"n_begun": "int(not continues)"})
-    kept = ("file", "n_begun - 1 as record_no", "block", "line_id", "text", "continues")
-    return stage(lines.selectExpr(*kept, "if(continues, stays_open, opens) as is_open"), "lines")
+    turns = order.prepared(order.scan(order.sliced(turns), totals={"n_flips": flips}))
+    settled = "if(opens = stays_open, int(opens) + n_flips, null)"
+    turns = order.scan(turns, before={"settled": settled}, after={"last_line": "if(stays_open, null, line)"})
+    begins_outside = f"(coalesce(settled, 0) + n_flips - {flips}) % 2 = 0"
+    return turns.where(f"opens and {begins_outside}").selectExpr("line as first_line", "last_line")

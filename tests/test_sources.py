@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from seamark.domain.columns import ALERT, OPERATIONS, STATS
 from seamark.domain.delivery import MissingSource, read_source
+from seamark.operators.shape import text_columns
 from seamark.operators.sizing import MIN_SLICE_SETTING
 from seamark.sources import folders
 from seamark.sources.batches import AppendedTable, MergedTable
 from seamark.sources.csv_files import UnreadableCsv, read_csv_as_text, write_csv
 from seamark.sources.database import Database, DatabaseError, trial_database_url
 from seamark.sources.resumable import ResumableOutput
+from tests.support.plans import plan_of, watching_writes
 from tests.support.rough_tables import ODD_TEXTS
 from tests.support.tables import assert_same_rows, frame, rows_of, rows_scanned, tuples_of
 
@@ -58,6 +60,16 @@ def test_a_large_csv_file_is_read_by_many_tasks_despite_quoted_line_breaks(spark
     assert found == [(number, *record) for number, record in enumerate(expected, start=1)]
 
 
+def test_a_record_of_many_lines_sends_no_text_through_windows(spark, tmp_path):
+    records = [(number, "long\n" * 5000 if number == 7 else f"{number}, quoted") for number in range(1, 500)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("line_no", "text"), *records, *((number, "plain") for number in range(500, 5000))])
+    with watching_writes() as written:
+        found = tuples_of(read_csv_as_text(spark, str(tmp_path), "line_no"))
+    assert found == records + [(number, "plain") for number in range(500, 5000)]
+    assert {"Window" in plan_of(table) for table in written if text_columns(table)} == {False}
+
+
 def test_line_ends_may_be_mixed_and_the_first_of_a_repeated_name_counts(spark, tmp_path):
     (tmp_path / "a b.csv").write_bytes(b'\ra,b,a\r\n1,"x\ry",9\n\n2\r3,"\r\n\n"\r\r\n4,')
     found = read_csv_as_text(spark, str(tmp_path / "a b.csv"), "line_no")
