@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -9,6 +10,12 @@ from tests.llm.corpus import words_of
 TEXTS = st.lists(st.none() | st.text("aAé \n\x00", max_size=12) | st.text("ab", min_size=30, max_size=35), max_size=6)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def loaded_arrow():
+    """Arrow imports pandas when it builds its first array, which would count towards an example's deadline."""
+    pa.array([], pa.string())
+
+
 @given(TEXTS, st.booleans())
 def test_words_are_those_of_split_and_hash_alike_only_if_equal(texts, lower):
     words = Words.of(pa.array(["left out", *texts], pa.string())[1:], lower=lower)
