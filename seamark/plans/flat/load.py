@@ -85,7 +85,8 @@ def store_table(valid: DataFrame, source: str, output: ResumableOutput, parents:
         return rows.selectExpr(*STORED_TYPES[source])
 
     table = output.table(source, build)
-    logger.info("%s: %d rows loaded", source, table.count())
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s: %d rows loaded", source, table.count())
     return table
 
 

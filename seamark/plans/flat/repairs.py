@@ -7,6 +7,7 @@ files are sent or a merge is started again.
 """
 
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +64,14 @@ def merge_repairs(
     ledgers = for_each(spark, SOURCES, accept)
 
     def append_due(source: str) -> None:
-        due = without_parent(ledgers[source], read_stored(spark, store_dir, source), ROW_IDS[source])
-        due = due if source == OPERATIONS else with_parent(due, read_stored(spark, store_dir), KEY)
+        due, stored, row_id = ledgers[source], read_stored(spark, store_dir, source), ROW_IDS[source]
+        if source != OPERATIONS:
+            # The next join counts and samples these rows, and would run this one again each time.
+            due = stage(with_parent(due, read_stored(spark, store_dir), KEY), "due")
+        if row_id != KEY:
+            # A ledger's ids lie above those of the load, so the scan skips the load's files.
+            stored = stored.where(F.col(row_id) >= F.lit(due.agg(F.min(row_id)).first()[0]))
+        due = without_parent(due, stored, row_id)
         due.selectExpr(*STORED_TYPES[source]).write.mode("append").parquet(table_path(store_dir, source))
 
     append_due(OPERATIONS)
@@ -83,26 +90,36 @@ class _Ledger:
         schema = as_schema(STORED_TYPES[source] | {LINE: "bigint", "is_repaired": "boolean"})
         self.table = AppendedTable(spark, table_path(repairs_dir, source), schema)
         if source != OPERATIONS:
-            operations = read_stored(spark, store_dir)
-            self.table.add(INITIAL, lambda: self._entered(without_parent(self._loaded, operations, KEY), False))
+            self.table.add(INITIAL, lambda: self._orphans(read_stored(spark, store_dir)))
 
     def accept(self, lines: DataFrame, output: ResumableOutput) -> DataFrame:
         """Enter the valid lines that are new, as the batch of the output's id, and write the others there."""
 
         def build() -> DataFrame:
-            known = self._loaded.select(LINE, KEY).union(self.table.read().select(LINE, KEY))
+            known = self._loaded.select(LINE, KEY).union(self.table.read().where("is_repaired").select(LINE, KEY))
+            if ROW_IDS[self._source] == KEY:
+                # One search finds both the lines that are sent again and the unique ids that are taken.
+                known = stage(known.join(never_broadcast(lines.select(KEY).distinct()), KEY, "left_semi"), "known")
             new = stage(lines.join(never_broadcast(known), [LINE, KEY], "left_anti"), "repaired")
-            taken = known.join(never_broadcast(new.select(KEY).distinct()), KEY, "left_semi")
-            schema = FLAT[self._source].with_taken_keys(taken)
+            schema = FLAT[self._source].with_taken_keys(known)
             checked = Checked(stage(check(new, schema).rows, "checked"), is_saved=True)
             quarantine(checked, self._source, output)
             return self._entered(checked.valid, True)
 
         return self.table.add(output.load_id, build)
 
+    def _orphans(self, operations: DataFrame) -> DataFrame:
+        orphans = without_parent(self._loaded, operations, KEY)
+        # Numbering reads its rows up to four times.
+        return self._entered(orphans if ROW_IDS[self._source] == KEY else stage(orphans, "orphans"), False)
+
     def _entered(self, rows: DataFrame, is_repaired: bool) -> DataFrame:
         row_id = ROW_IDS[self._source]
         if row_id != KEY:
-            given = self._stored.select(row_id).union(self.table.read().select(row_id))
-            rows = number_rows(rows, [LINE], row_id, after=highest(given, row_id))
+            after = max(self._highest_stored_id, highest(self.table.read(), row_id))
+            rows = number_rows(rows, [LINE], row_id, after=after)
         return rows.withColumn("is_repaired", F.lit(is_repaired))
+
+    @cached_property
+    def _highest_stored_id(self) -> int:
+        return highest(self._stored, ROW_IDS[self._source])

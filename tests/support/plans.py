@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -23,3 +23,18 @@ def watching_writes() -> Iterator[list[DataFrame]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", note_and_write)
         yield written
+
+
+@contextmanager
+def watching_counts(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Collect the tables whose rows are counted inside the block."""
+    kind = type(spark.range(0))
+    counted, count = [], kind.count
+
+    def note_and_count(rows):
+        counted.append(rows)
+        return count(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "count", note_and_count)
+        yield counted
