@@ -65,6 +65,10 @@ class WarehouseLoad:
 
         return together(spark, dimensions_and_facts, lambda: for_each(spark, SOURCES, self.quarantine))[0]
 
+    def quarantine_only(self) -> dict[str, DataFrame]:
+        """Each source's `quarantine`, for jobs that write no facts and so need no values of the lines that load."""
+        return for_each(self._spark, self._lines, lambda source: self._write_quarantine(source, for_facts=False))
+
     def dimension(self, name: str) -> DataFrame:
         """A label dimension as a table of its own."""
         rows = self.labels().where(F.col("dim_name") == name).selectExpr(f"dim_id as {name}_id", "libelle", "is_active")
@@ -87,28 +91,32 @@ class WarehouseLoad:
         path = table_path(self._output.folder, f"fact_{source}")
         return AppendedTable(self._spark, path, as_schema(fact_types(source)))
 
-    def _sort(self, source: str) -> SortedLines:
+    def _sort(self, source: str, for_facts: bool) -> SortedLines:
         parents = None
         if source != OPERATIONS:
             operations = self._fact_table(OPERATIONS).read(without=self.delivery)
-            parents = operations.select(KEY).union(self._sorted(OPERATIONS).accepted.select(KEY))
-        return sort_lines(self._lines[source], source, parents, self._fact_table(source).read(without=self.delivery))
+            parents = operations.select(KEY).union(self._sorted(OPERATIONS, for_facts).accepted.select(KEY))
+        earlier = self._fact_table(source).read(without=self.delivery)
+        return sort_lines(self._lines[source], source, parents, earlier, for_facts)
 
     def _write_facts(self, source: str) -> DataFrame:
         table, dimensions = self._fact_table(source), [self.labels, self.time] if source == STATS else [self.labels]
 
         def build() -> DataFrame:
-            judged, labels, *_ = together(self._spark, lambda: self._sorted(source), *dimensions)
+            judged, labels, *_ = together(self._spark, lambda: self._sorted(source, True), *dimensions)
             after = highest(table.read(), FACT_ROW_IDS[source]) if source in FACT_ROW_IDS and table.batch_ids() else 0
             return fact_rows(judged.accepted, source, labels, self._lines[source], after)
 
         return table.add(self.delivery, build)
 
-    def _write_quarantine(self, source: str) -> DataFrame:
+    def _write_quarantine(self, source: str, for_facts: bool = True) -> DataFrame:
         schema = f"{self._lines[source].schema.toDDL()}, cause string, bad_columns string, delivery string"
         table = AppendedTable(self._spark, table_path(self._output.folder, f"quarantine/{source}"), schema)
-        delivery = F.lit(self.delivery)
-        return table.add(self.delivery, lambda: self._sorted(source).refused.withColumn("delivery", delivery))
+
+        def build() -> DataFrame:
+            return self._sorted(source, for_facts).refused.withColumn("delivery", F.lit(self.delivery))
+
+        return table.add(self.delivery, build)
 
 
 def load_warehouse(spark: SparkSession, delivery_dir: str, warehouse_dir: str) -> DataFrame:
@@ -164,7 +172,7 @@ def star_fact_operations_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_refused_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that the warehouse leaves out, and say why."""
-    refused = for_each(spark, SOURCES, _load_of(spark, data_dir, *SOURCES).quarantine)
+    refused = _load_of(spark, data_dir, *SOURCES).quarantine_only()
     reasons = {source: rows.select(LINE, KEY, "cause", "bad_columns") for source, rows in refused.items()}
     return union_labelled(reasons, "source_name")
 
