@@ -50,6 +50,23 @@ def lookup(
     return joined.selectExpr(*(name(column) for column in dict.fromkeys([*columns, *joined.columns])))
 
 
+def lookup_rare(rows: DataFrame, table: DataFrame, key: str, *, like: DataFrame) -> DataFrame:
+    """A left `lookup` in which few rows have a partner. The key has the same whole-number type on both sides.
+
+    If the table is too large to broadcast, a bitmap of its hashed keys is, which has a fixed size. The rows are then
+    read twice: those that the bitmap knows are shuffled for the join, and all others pass it by.
+    """
+    table = stage(table, "lookup")
+    if counted_fits_broadcast(table):
+        return lookup(rows, table, [key])
+    place = f"pmod(xxhash64({name(key)}), {64 * _SIEVE_WORDS})"
+    word, bit = f"{place} div 64", f"shiftleft(1L, int({place} % 64))"
+    bitmap = F.broadcast(table.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bit}) as _bits")))
+    is_known = F.expr(f"{word} = _word and _bits & {bit} != 0")
+    joined = lookup(rows.join(bitmap, is_known, "left_semi"), table, [key], like=like, count_first=True)
+    return joined.unionByName(rows.join(bitmap, is_known, "left_anti"), allowMissingColumns=True)
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Make the next join with this table shuffle both sides, however small their compressed files make them seem."""
     return table.hint("merge")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seamark.functions.parsing import read_as
 from seamark.functions.sql_text import labels_that_hold, literals, name, names, unfused
-from seamark.operators.joins import has_hot_keys, lookup
+from seamark.operators.joins import has_hot_keys, lookup, lookup_rare
 from seamark.operators.rules import Field, ForeignKey, Rule, TableSchema, Unique
 from seamark.operators.shape import where_computed
 from seamark.operators.sizing import counted_fits_broadcast, spread
@@ -72,7 +72,7 @@ def check(rows: DataFrame, schema: TableSchema, keys_from: DataFrame | None = No
     def with_matches(table: DataFrame, before_typing: bool) -> DataFrame:
         for flag, rule in flags.items():
             if not isinstance(rule, Rule) and _can_join_untyped(rule, schema, kinds) == before_typing:
-                table = _with_match(table, keys_from, schema, rule, flag)
+                table = _with_match(table, keys_from, schema, rule, flag, is_cheap=before_typing and keys_from is rows)
         return table
 
     typed, parsed = _typed(with_matches(_spread_if_wide(rows), before_typing=True), schema)
@@ -202,9 +202,12 @@ def _can_join_untyped(rule: Unique | ForeignKey, schema: TableSchema, kinds: dic
 
 
 def _with_match(
-    rows: DataFrame, keys_from: DataFrame, schema: TableSchema, rule: Unique | ForeignKey, flag: str
+    rows: DataFrame, keys_from: DataFrame, schema: TableSchema, rule: Unique | ForeignKey, flag: str, is_cheap: bool
 ) -> DataFrame:
-    """Set `flag` on the rows whose key is repeated, or on those that have a parent, whose columns are added too."""
+    """Set `flag` on the rows whose key is repeated, or on those that have a parent, whose columns are added too.
+
+    `is_cheap` says that the rows are still as they came, so that reading them again costs less than shuffling them.
+    """
     keys = list(rule.keys)
     key_rows = typed_values(keys_from.select(keys), schema.only(keys))
     if isinstance(rule, ForeignKey):
@@ -217,6 +220,8 @@ def _with_match(
         return rows.repartition(*map(name, shared)).selectExpr("*", f"{is_repeated} as {flag}")
     all_keys = key_rows if rule.taken is None else key_rows.unionByName(rule.taken.select(keys))
     repeated = all_keys.groupBy(keys).agg((F.count("*") > 1).alias(flag)).where(flag)
+    if is_cheap and len(keys) == 1 and rule.taken is None:
+        return lookup_rare(rows, repeated, keys[0], like=key_rows)
     return lookup(rows, repeated, keys, like=key_rows, expect_few=True, count_first=True)
 
 

@@ -105,6 +105,20 @@ def test_validation_goes_on_past_missing_sources_and_columns(spark, partial_deli
         assert problem in caplog.text
 
 
+def test_validation_writes_both_verdicts_unsorted_in_any_session(spark, partial_delivery, tmp_path, monkeypatch):
+    session, setting, open_files = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters", []
+    session.conf.set(setting, "0")
+    write = ResumableOutput.partitioned_table
+
+    def note_and_write(*arguments):
+        open_files.append(int(session.conf.get(setting)))
+        return write(*arguments)
+
+    monkeypatch.setattr(ResumableOutput, "partitioned_table", note_and_write)
+    validate.validate(session, partial_delivery, tmp_path / "out")
+    assert min(open_files) > 2 and session.conf.get(setting) == "0"
+
+
 def test_normalizing_goes_on_past_missing_sources(spark, partial_delivery, tmp_path):
     assert list(normalize.normalize(spark, partial_delivery, tmp_path / "out")) == [OPERATIONS, PEOPLE]
 

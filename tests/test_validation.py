@@ -115,6 +115,15 @@ def test_a_unique_key_and_its_large_parent_share_one_shuffle_of_the_rows(spark):
     assert list(reasons(checked).values()) == ["taken"] * 2 + [None] * 5 + ["port,taken"] * 2
 
 
+def test_only_lines_whose_id_may_repeat_are_shuffled(strained):
+    schema = TableSchema((), (Unique("taken", ("boat",)),))
+    boats = [*range(-50, 50), *[7] * 40, 2**63 - 1, 2**63 - 1, None, None]
+    checked = check(frame(strained, "id bigint, boat bigint", list(enumerate(boats))), schema)
+    expected = [(number, "taken" if boat in (7, 2**63 - 1) else "") for number, boat in enumerate(boats)]
+    assert tuples_of(checked.rows.select("id", "reasons")) == expected
+    assert all(step in plan_of(checked.rows) for step in ("Union", "LeftSemi, BuildRight", "LeftAnti, BuildRight"))
+
+
 def test_renames_never_make_two_columns_of_one_name(spark):
     rows = frame(spark, "old int, new int, a_x int, b_x int, b int", [])
     assert rename_if_absent(rows, {"old": "new", "b": "c", "absent": "d"}).columns == ["old", "new", "a_x", "b_x", "c"]
